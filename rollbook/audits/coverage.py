@@ -37,7 +37,7 @@ def student_report_coverage(
         booked.select(*STUDENT_KEY, passed.alias("booked"), "eligible"),
         attendance.per_booking().select(*STUDENT_KEY, passed.alias("attended")),
     )
-    failures = (F.when(~passed.eqNullSafe(F.col(name)), status) for name, status in _HURDLES.items())
+    failures = (F.when(~F.equal_null(name, passed), status) for name, status in _HURDLES.items())
     return (
         evidence.groupBy(*STUDENT_KEY)
         .agg(*(F.bool_or(name).alias(name) for name in _HURDLES))

@@ -32,8 +32,8 @@ def _requirements() -> dict[str, Column]:
     }
 
 
-def judge_orders(warehouse: Warehouse) -> DataFrame:
-    """Each distinct order with its number of ``copies`` and its first fault, if any, as ``reason``."""
+def check_orders(warehouse: Warehouse) -> DataFrame:
+    """Each distinct order with its number of ``copies`` and any first fault as ``reason``."""
     orders = warehouse[ENROLMENTS]
     students = warehouse[STUDENTS].select(*STUDENT_KEY, F.lit(True).alias("student_known"))
     classes = (
@@ -41,11 +41,11 @@ def judge_orders(warehouse: Warehouse) -> DataFrame:
         .groupBy(F.col("cla_id").alias("cur_cla_id"), "city_id")
         .agg(F.max("total_cuc_cnt").alias("planned"), F.lit(True).alias("class_known"))
     )
-    judged = orders.groupBy(*orders.columns).agg(F.count("*").alias("copies"))
-    judged = skew_join(judged, students.distinct(), STUDENT_KEY, "left")
-    judged = skew_join(judged, classes, ["cur_cla_id", "city_id"], "left")
+    checked = orders.groupBy(*orders.columns).agg(F.count("*").alias("copies"))
+    checked = skew_join(checked, students.distinct(), STUDENT_KEY, "left")
+    checked = skew_join(checked, classes, ["cur_cla_id", "city_id"], "left")
     faults = (F.when(~met.eqNullSafe(True), reason) for reason, met in _requirements().items())
-    return judged.select(*orders.columns, F.coalesce(*faults).alias("reason"), "copies")
+    return checked.select(*orders.columns, F.coalesce(*faults).alias("reason"), "copies")
 
 
 def enrolment_quarantine(
@@ -57,9 +57,9 @@ def enrolment_quarantine(
     two tables together hold exactly the input. A rerun replaces both.
     """
     target = target or Database.scratch(spark)
-    judged = materialize(judge_orders(open_warehouse(spark, source, validate=True)))
+    checked = materialize(check_orders(open_warehouse(spark, source, validate=True)))
     sound = F.isnull("reason")
-    rejected = judged.withColumns(
+    rejected = checked.withColumns(
         {
             "copies": F.col("copies") - sound.cast("long"),
             "reason": F.coalesce("reason", F.lit("repeat")),
@@ -67,7 +67,7 @@ def enrolment_quarantine(
     )
     _, quarantine = concurrently(
         spark,
-        lambda: target.replace(ACCEPTED_TABLE, judged.where(sound).drop("reason", "copies")),
+        lambda: target.replace(ACCEPTED_TABLE, checked.where(sound).drop("reason", "copies")),
         lambda: target.replace(QUARANTINE_TABLE, repeat_rows(rejected, "copies")),
     )
     return quarantine

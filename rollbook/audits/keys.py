@@ -12,6 +12,7 @@ from rollbook.sources.schemas import (
     CLASSES,
     ENROLMENTS,
     LESSONS,
+    OWN_IDS,
     REFUNDS,
     STUDENTS,
     TEACHERS,
@@ -19,15 +20,6 @@ from rollbook.sources.schemas import (
 )
 from rollbook.sources.warehouse import Source, open_warehouse
 
-# The column that, with ``city_id``, ought to identify a row.
-OWN_IDS = {
-    STUDENTS: "stu_id",
-    CLASSES: "cla_id",
-    LESSONS: "cuc_id",
-    TEACHERS: "tea_id",
-    TUTORS: "tutor_id",
-}
-
 # For each table, the columns that point to the own id of another.
 LINKS = {
     ENROLMENTS: {"stu_id": STUDENTS, "cur_cla_id": CLASSES},

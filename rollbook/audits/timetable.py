@@ -11,6 +11,7 @@ from rollbook.operators.joins import skew_join
 from rollbook.plans import rules
 from rollbook.sources.schemas import CLASS_KEY, CLASSES, LESSONS, STAFF_KEY
 from rollbook.sources.warehouse import Source, open_warehouse
+from rollbook.storage.scratch import materialize
 
 
 def timetable_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -62,7 +63,7 @@ def teacher_timetable_clashes(
     """
     length = round(config.lesson_hours * 60)
     exact = (F.length("cuc_date") == len("yyyy-MM-dd")) & (F.length("cuc_s_time") == len("HH:mm"))
-    lessons = (
+    lessons = materialize(
         open_warehouse(spark, source)[LESSONS]
         .where(exact & F.isnotnull("tea_id"))
         .select(*STAFF_KEY, "cuc_id", rules.lesson_start().alias("start"))

@@ -26,7 +26,8 @@ def expand(template: str, as_of: date = DEFAULT_CONFIG.as_of) -> str:
     def fill(match: re.Match) -> str:
         if match["name"] == "as_of":
             return as_of.isoformat()
-        return definition(match["name"], date.fromisoformat(match["day"]) if match["day"] else as_of)
+        day = date.fromisoformat(match["day"]) if match["day"] else as_of
+        return definition(match["name"], day)
 
     return _PLACEHOLDER.sub(fill, template)
 

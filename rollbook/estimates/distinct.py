@@ -47,7 +47,7 @@ def approx_active_students(
     sketches = (
         student_attendance(spark, source, config)
         .dated()
-        .per_booking(month_text("lesson_day").alias("month"))
+        .per_booking(month_text("class_time").alias("month"))
         .groupBy("month", "city_id")
         .agg(_student_sketch())
     )

@@ -47,6 +47,7 @@ def approx_seniority_percentile(
 ) -> DataFrame:
     """Roughly what share of their branch signed up after each active student."""
     bands = 2**BAND_BITS
+    shares = [n / bands for n in range(1, bands)]
     students = materialize(
         rules.active_students(open_warehouse(spark, source), config.as_of)
         .groupBy(*STUDENT_KEY)
@@ -54,7 +55,7 @@ def approx_seniority_percentile(
         .dropna()
     )
     borders = students.groupBy("city_id").agg(
-        F.percentile_approx("signup", [n / bands for n in range(1, bands)], ACCURACY).alias("borders")
+        F.percentile_approx("signup", shares, ACCURACY).alias("borders")
     )
     banded = skew_join(students, broadcast_if_small(borders, MAX_BROADCAST_BRANCHES), ["city_id"])
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 # The calendar starts on a Monday, so weeks counted from it run Monday to Sunday.
 _FIRST_MONDAY = "DATE '0001-01-01'"
@@ -23,6 +24,11 @@ def day_text(time: Column | str) -> Column:
     return F.substring(time, 1, 10)
 
 
+def month_text(time: Column | str) -> Column:
+    """The ``yyyy-MM`` of a date, or of a time as stored: its first seven characters."""
+    return F.substring(time, 1, 7)
+
+
 def time_text(time: Column | str) -> Column:
     """A time as stored, without any fraction of a second: its first nineteen characters."""
     return F.substring(time, 1, 19)
@@ -51,19 +57,13 @@ def real_day(time: Column | str) -> Column:
 def real_seconds(time: Column | str) -> Column:
     """Wall-clock seconds since 1970, if the text begins with a real ``yyyy-MM-dd HH:mm:ss``."""
     text = time_text(time)
-    instant = F.concat(text, F.lit("Z")).try_cast("timestamp")
-    return F.when(text.rlike(f"^{_DATE} {_CLOCK}"), F.unix_seconds(instant))
+    elapsed = text.try_cast("timestamp_ntz") - F.expr(_EPOCH)
+    return F.when(text.rlike(f"^{_DATE} {_CLOCK}"), elapsed.cast("long"))
 
 
 def seconds_text(seconds: Column | str) -> Column:
     """The ``yyyy-MM-dd HH:mm:ss`` text that :func:`real_seconds` parsed."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_add("SECOND", seconds, epoch).cast("string")
-
-
-def month_text(day: Column | str) -> Column:
-    """The ``yyyy-MM`` of a date."""
-    return F.date_format(day, "yyyy-MM")
+    return F.timestamp_add("SECOND", seconds, F.expr(_EPOCH)).cast("string")
 
 
 def day_number(day: Column | str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # What clerks add to tell namesakes apart: ASCII digits, commas and brackets of both widths.
 _NAME_MARKS = "0-9,()（）"
-_WHITE_SPACE = " \t\n\r　"
+_WHITE_SPACE = " \t\n\r\u3000"
 
 
 def clean_name(name: Column | str) -> Column:

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollbook.config import DEFAULT_CONFIG, ReportConfig
-from rollbook.functions.dates import week_number, week_start
+from rollbook.functions.dates import month_text, week_number, week_start
 from rollbook.functions.measures import first_row, hours
 from rollbook.functions.text import clean_name
 from rollbook.operators.calendars import WORD_BITS, bit_of, calendars, word_of
 from rollbook.operators.joins import broadcast_if_small, skew_join
 from rollbook.operators.ranking import number_rows, top_per_group
 from rollbook.plans import rules
-from rollbook.plans.attendance import student_attendance
+from rollbook.plans.attendance import PACKAGE_KEY, student_attendance
 from rollbook.plans.students import lesson_counts
 from rollbook.sources.schemas import STAFF_KEY, STUDENT_KEY, TEACHERS
 from rollbook.sources.warehouse import Source, open_warehouse
@@ -113,10 +113,11 @@ def _milestones_up_to(lessons: Column) -> Column:
     return early + F.floor(lessons / MILESTONE_STEP)
 
 
-def _passing_milestones(rows: DataFrame, running_total: Column) -> DataFrame:
+def _passing_milestones(rows: DataFrame, in_order: WindowSpec, head_start: Column) -> DataFrame:
     """The rows whose ``lessons`` take a student over a milestone, from ``before`` to ``after``."""
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        rows.withColumn("after", running_total)
+        rows.withColumn("after", head_start + F.sum("lessons").over(so_far))
         .withColumn("before", F.col("after") - F.col("lessons"))
         .where(_milestones_up_to(F.col("after")) > _milestones_up_to(F.col("before")))
     )
@@ -131,27 +132,30 @@ def student_milestones(
     lessons and put in order, each month by itself.
     """
     attendance = student_attendance(spark, source, config).of_lessons(F.isnotnull("class_time"))
-    month = F.substring("class_time", 1, len("yyyy-MM"))
+    month = month_text("class_time")
     student_month = [*STUDENT_KEY, "month"]
     lesson = ["class_time", "cla_id", "tea_id", "subj_id"]
 
     booked_months = attendance.per_booking(month.alias("month"))
     due_months = _passing_milestones(
         booked_months.groupBy(*student_month).agg(F.sum("lessons").alias("lessons")),
-        F.sum("lessons").over(Window.partitionBy(*STUDENT_KEY).orderBy("month")),
+        Window.partitionBy(*STUDENT_KEY).orderBy("month"),
+        head_start=F.lit(0),
     ).select(*student_month, F.col("before").alias("earlier_months"))
 
-    in_month = Window.partitionBy(*student_month).orderBy(*lesson)
+    due_packages = (
+        skew_join(booked_months, due_months, student_month)
+        .groupBy("stu_id", "month", "earlier_months", *PACKAGE_KEY)
+        .agg(F.count("*").alias("lessons"))
+    )
     due_lessons = _passing_milestones(
-        attendance.lessons_of(skew_join(booked_months, due_months, student_month))
-        .where(month == F.col("month"))
-        .groupBy(*student_month, "earlier_months", *lesson)
-        .agg(F.count("*").alias("lessons")),
-        F.col("earlier_months") + F.sum("lessons").over(in_month),
+        attendance.lessons_of(due_packages).where(month == F.col("month")),
+        Window.partitionBy(*student_month).orderBy(*lesson),
+        head_start=F.col("earlier_months"),
     )
 
     before, after, number = F.col("before"), F.col("after"), F.col("lesson_no")
-    steps = F.sequence(F.floor(before / MILESTONE_STEP) * MILESTONE_STEP, after, F.lit(MILESTONE_STEP))
+    steps = F.sequence(before - before % MILESTONE_STEP, after, F.lit(MILESTONE_STEP))
     return (
         due_lessons.withColumn("lesson_no", F.explode(F.concat(F.lit([*EARLY_MILESTONES]), steps)))
         .where((number > before) & (number <= after))

@@ -4,6 +4,7 @@ SELECT city_id, stu_id, (row_number() OVER in_order)::INT AS lesson_no, class_ti
 FROM (${student_lessons})
 WHERE stu_id IS NOT NULL AND class_time IS NOT NULL
 WINDOW in_order AS (
-    PARTITION BY city_id, stu_id ORDER BY class_time, cla_id, tea_id NULLS FIRST, subj_id NULLS FIRST
+    PARTITION BY city_id, stu_id
+    ORDER BY class_time, cla_id, tea_id NULLS FIRST, subj_id NULLS FIRST
 )
 QUALIFY lesson_no IN (10, 50) OR lesson_no % 100 = 0

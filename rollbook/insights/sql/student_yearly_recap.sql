@@ -9,6 +9,7 @@ WITH yearly AS (
     SELECT city_id, stu_id, study_year + 1 AS study_year, lessons AS earlier FROM yearly
 )
 SELECT yearly.*,
-    (sum(lessons) OVER (PARTITION BY city_id, stu_id ORDER BY study_year))::BIGINT AS running_lessons,
+    (sum(lessons) OVER (PARTITION BY city_id, stu_id ORDER BY study_year))::BIGINT
+        AS running_lessons,
     lessons - coalesce(earlier, 0) AS lesson_change
 FROM yearly LEFT JOIN year_before USING (city_id, stu_id, study_year)

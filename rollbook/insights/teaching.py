@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.config import DEFAULT_CONFIG, ReportConfig
-from rollbook.functions.dates import day_number, real_date
+from rollbook.functions.dates import day_number, month_text, real_date
 from rollbook.operators.graphs import page_rank
 from rollbook.operators.joins import skew_join
 from rollbook.operators.sequences import consecutive_pairs
@@ -142,10 +142,10 @@ def teacher_flow_rank(
         .groupBy(*STUDENT_KEY, "tea_id")
         .agg(F.min("met").alias("met"))
     )
-    month = F.substring("met", 1, len("yyyy-MM"))
+    src, dst = F.col("earlier.tea_id").alias("src"), F.col("later.tea_id").alias("dst")
     flows = materialize(
-        consecutive_pairs(meetings, STUDENT_KEY, ["met", "tea_id"], month)
-        .groupBy("city_id", F.col("earlier.tea_id").alias("src"), F.col("later.tea_id").alias("dst"))
+        consecutive_pairs(meetings, STUDENT_KEY, ["met", "tea_id"], month_text("met"))
+        .groupBy("city_id", src, dst)
         .agg(F.count("*").alias("weight"))
     )
     inflows = flows.groupBy(F.col("dst").alias("node"), "city_id").agg(

@@ -44,18 +44,18 @@ def branch_report_summary(
     return summary.select("level", *summary.columns[:-1])
 
 
-def _distinct_per_cell(rows: DataFrame, member: str, name: str) -> DataFrame:
-    """Per branch, the distinct ``member`` values for each month and mode, where null means all.
+def _students_per_cell(attended: DataFrame) -> DataFrame:
+    """Partial counts of a branch's distinct students by month and mode, where null means all.
 
-    A member's modes are folded into a mask, so the rows are only doubled, not multiplied by four.
+    A student's modes are folded into a mask, so the rows are only doubled, not multiplied by four.
     """
-    key = [member, "city_id"]
+    monthly = [*STUDENT_KEY, "lesson_month"]
     has_mode = F.col("modes").bitwiseAND(F.col("class_type").cast("long")) > 0
     return (
-        rows.groupingSets([[*key, "lesson_month"], key], *key, "lesson_month")
+        attended.groupingSets([monthly, [*STUDENT_KEY]], *monthly)
         .agg(mode_mask().alias("modes"))
         .groupBy("city_id", "lesson_month", "modes")
-        .agg(F.count("*").alias(name))
+        .agg(F.count("*").alias("students"))
         .withColumn("class_type", F.explode(F.lit([*MODES, None])))
         .where(F.isnull("class_type") | has_mode)
         .drop("modes")
@@ -71,14 +71,14 @@ def lesson_volume_cube(
     school's distinct counts are sums over the branches.
     """
     attendance = student_attendance(spark, source, config).dated()
-    month = month_text("lesson_day").alias("lesson_month")
+    month = month_text("class_time").alias("lesson_month")
     cell = ["lesson_month", "class_type"]
-    classes = attendance.volume(*CLASS_KEY, month, "class_type")
     subsets = [["city_id", *subset] for subset in (cell, cell[:1], cell[1:], [])]
     per_branch = stack(
-        classes.groupingSets(subsets, "city_id", *cell).agg(F.sum("lessons").alias("lessons")),
-        _distinct_per_cell(attendance.per_booking(month, "class_type"), "stu_id", "students"),
-        _distinct_per_cell(classes, "cla_id", "classes"),
+        attendance.volume(*CLASS_KEY, month, "class_type")
+        .groupingSets(subsets, "city_id", *cell)
+        .agg(F.sum("lessons").alias("lessons"), F.count_distinct("cla_id").alias("classes")),
+        _students_per_cell(attendance.per_booking(month, "class_type")),
     )
     return per_branch.groupingSets([["city_id", *cell], cell], "city_id", *cell).agg(
         *(F.sum(measure).alias(measure) for measure in ("lessons", "students", "classes"))

@@ -30,7 +30,8 @@ def timelines(warehouse: Warehouse, config: ReportConfig) -> DataFrame:
             F.sum("lessons").alias("lessons"),
         )
     )
-    in_order = F.sort_array(F.collect_list(F.struct("first_time", "cla_id", "last_time", "lessons")))
+    by_first_time = F.struct("first_time", "cla_id", "last_time", "lessons")
+    in_order = F.sort_array(F.collect_list(by_first_time))
     fields = ("cla_id", "first_time", "last_time", "lessons")
     classes = F.transform(in_order, lambda seat: F.struct(*(seat[f].alias(f) for f in fields)))
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.config import DEFAULT_CONFIG, ReportConfig
-from rollbook.jobs.publishing import staff_report, student_report
+from rollbook.jobs.publishing import STUDENT_REPORT, Report, staff_report, student_report
 from rollbook.sources.warehouse import Source
 from rollbook.storage.database import Database
 
@@ -15,9 +15,9 @@ SPOT_CHECK_FRAGMENT = "澜"
 PREVIEW_ROWS = 100
 
 
-def students_named(report: DataFrame, fragment: str) -> DataFrame:
-    """The rows whose ``stu_name`` contains ``fragment`` as is; ``%`` and ``_`` are no wildcards."""
-    return report.where(F.col("stu_name").contains(fragment))
+def rows_named(report: Report, rows: DataFrame, fragment: str) -> DataFrame:
+    """A report's rows whose name contains ``fragment`` as is; ``%`` and ``_`` are not wildcards."""
+    return rows.where(F.col(report.name_column).contains(fragment))
 
 
 def student_name_lookup(
@@ -29,7 +29,8 @@ def student_name_lookup(
     target: Database | None = None,
 ) -> DataFrame:
     """Publish the student report and find the students whose name contains ``fragment``."""
-    return students_named(student_report(spark, source, config, target=target), fragment)
+    published = student_report(spark, source, config, target=target)
+    return rows_named(STUDENT_REPORT, published, fragment)
 
 
 def student_report_preview(

@@ -35,10 +35,11 @@ def membership_events(warehouse: Warehouse) -> DataFrame:
             time_text(time).alias("first_time"),
         )
 
-    payments, refunds = warehouse[ENROLMENTS], warehouse[REFUNDS]
+    payments = warehouse[ENROLMENTS].where(rules.is_paid())
+    refunds = warehouse[REFUNDS].where(rules.is_refund())
     return (
-        events(payments.where(rules.is_paid()), "cur_cla_id", "reg_time", "paid")
-        .unionByName(events(refunds.where(rules.is_refund()), "rc_cla_id", "refund_time", "refunded"))
+        events(payments, "cur_cla_id", "reg_time", "paid")
+        .unionByName(events(refunds, "rc_cla_id", "refund_time", "refunded"))
         .dropna(subset=["stu_id", "cla_id"])
     )
 

@@ -8,7 +8,7 @@ the last publication whole. A stopped run is simply started again.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from hashlib import sha256
@@ -37,6 +37,7 @@ class Report:
     name: str
     build: Callable[[SparkSession, Source, ReportConfig], DataFrame]
     columns: Mapping[str, str]
+    name_column: str
     lessons_column: str
 
     @property
@@ -58,9 +59,19 @@ class Report:
 
 
 STUDENT_REPORT = Report(
-    "student", students.build_student_report, students.REPORT_COLUMNS, "stu_curriculum_amounts"
+    name="student",
+    build=students.build_student_report,
+    columns=students.REPORT_COLUMNS,
+    name_column="stu_name",
+    lessons_column="stu_curriculum_amounts",
+)
+STAFF_REPORT = Report(
+    name="staff",
+    build=staff.build_staff_report,
+    columns=staff.REPORT_COLUMNS,
+    name_column="tea_name",
+    lessons_column="tea_cuc_amounts",
 )
-STAFF_REPORT = Report("staff", staff.build_staff_report, staff.REPORT_COLUMNS, "tea_cuc_amounts")
 REPORTS = (STUDENT_REPORT, STAFF_REPORT)
 
 
@@ -117,6 +128,7 @@ def publish_reports(
     *,
     work: Database | None = None,
     target: Database | None = None,
+    reports: Sequence[Report] = REPORTS,
     resume: bool = False,
 ) -> DataFrame:
     """Publish both retrospectives and return one :class:`Publication` row for each.
@@ -129,7 +141,7 @@ def publish_reports(
     work, target = work or Database.scratch(spark), target or Database.scratch(spark)
     jobs = (
         partial(publish, report, warehouse, config, work, target, resume=resume)
-        for report in REPORTS
+        for report in reports
     )
     results = [asdict(result) for result in concurrently(spark, *jobs)]
     return spark.createDataFrame(pa.Table.from_pylist(results))

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.config import DEFAULT_CONFIG, ReportConfig
-from rollbook.jobs.publishing import STUDENT_REPORT, publish, stage
+from rollbook.jobs.publishing import STUDENT_REPORT, stage
 from rollbook.operators.joins import skew_join
+from rollbook.session import concurrently
 from rollbook.sources.schemas import STUDENT_KEY
 from rollbook.sources.warehouse import Source, open_warehouse
 from rollbook.storage.database import Database
@@ -84,11 +85,17 @@ def student_report_refresh(
     """
     warehouse = open_warehouse(spark, source, validate=True)
     work, target = work or Database.scratch(spark), target or Database.scratch(spark)
-    if not target.exists(STUDENT_REPORT.published_table):
-        last_week = config.on(config.as_of - REFRESH_INTERVAL)
-        publish(STUDENT_REPORT, warehouse, last_week, work, target)
 
-    outcomes = write_change_set(stage(STUDENT_REPORT, warehouse, config, work), work, target)
+    def publish_baseline() -> None:
+        if not target.exists(STUDENT_REPORT.published_table):
+            last_week = config.on(config.as_of - REFRESH_INTERVAL)
+            rows = STUDENT_REPORT.build(spark, warehouse, last_week)
+            target.replace(STUDENT_REPORT.published_table, rows)
+
+    new, _ = concurrently(
+        spark, lambda: stage(STUDENT_REPORT, warehouse, config, work), publish_baseline
+    )
+    outcomes = write_change_set(new, work, target)
     rows_now = apply_change_set(work, target).groupBy(*STUDENT_KEY).count()
     return outcomes.join(rows_now, list(STUDENT_KEY), "left").select(
         *outcomes.columns, F.zeroifnull("count").alias("report_rows")

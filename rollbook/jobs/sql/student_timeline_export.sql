@@ -6,7 +6,8 @@ WITH seats AS (
     GROUP BY ALL
 )
 SELECT city_id, stu_id, sum(lessons)::BIGINT AS lessons,
-    list(struct_pack(cla_id, first_time, last_time, lessons) ORDER BY first_time NULLS FIRST, cla_id)
-        AS classes
+    list(
+        struct_pack(cla_id, first_time, last_time, lessons) ORDER BY first_time NULLS FIRST, cla_id
+    ) AS classes
 FROM seats
 GROUP BY ALL

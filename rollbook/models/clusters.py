@@ -33,8 +33,9 @@ def _standardised(rows: DataFrame, traits: Sequence[Column]) -> list[Column]:
 def _centres(rows: DataFrame, point: Sequence[Column], clusters: int) -> list[list[float]]:
     """k-means centres in ascending order, fitted to the distinct points weighted by their rows."""
     points = materialize(rows.groupBy(F.array(*point).alias("point")).count())
-    if points.isEmpty():
-        return [[0.0] * len(point)]
+    few = points.take(clusters + 1)
+    if len(few) <= clusters:
+        return sorted(row.point for row in few) or [[0.0] * len(point)]
     weighted = points.withColumn("features", array_to_vector(F.col("point")))
     starts = (
         KMeans(k=clusters, weightCol="count", maxIter=MAX_ITERATIONS, tol=1e-3, seed=seed)

@@ -36,9 +36,9 @@ def suggestions(histories: DataFrame, places: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct(-F.col("students"), "subj_id")))["subj_id"])
         .scalar()
     )
+    enough = F.slice("popular", 1, F.size("history") + places)
     popular = histories.withColumn("popular", by_popularity).select(
-        "history",
-        F.posexplode(F.slice("popular", 1, F.size("history") + places)).alias("position", "subj_id"),
+        "history", F.posexplode(enough).alias("position", "subj_id")
     )
     candidates = (
         stack(related, popular)

@@ -101,7 +101,8 @@ class Overlaps:
         if self.has_crowds:
             # Two candidates per profile are enough, as at most one of them is the member itself.
             candidates = self.across_links(self._smallest_members(2))
-            best = top_per_group(candidates, ["profile", *self.scope], [F.desc("shared"), "other"], 2)
+            profile = ["profile", *self.scope]
+            best = top_per_group(candidates, profile, [F.desc("shared"), "other"], places=2)
             crowd_ties = self.to_members(best).where(F.col("member") != F.col("other"))
             ties = stack(ties, crowd_ties, self._crowd_partners(1))
         rank = F.when(F.isnotnull("other"), F.struct(-F.col("shared"), "other"))

@@ -39,7 +39,8 @@ def number_rows(
         )
     )
     run = F.struct("_slice", *within).alias("_run")
-    earlier_rows = F.sum("_size").over(Window.partitionBy(*within).orderBy("_slice")) - F.col("_size")
+    by_slice = Window.partitionBy(*within).orderBy("_slice")
+    earlier_rows = F.sum("_size").over(by_slice) - F.col("_size")
     shifts = (
         ordered.groupBy("_slice", *within)
         .agg(F.count("*").alias("_size"), F.min("_position").alias("_first"))

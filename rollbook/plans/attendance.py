@@ -156,7 +156,7 @@ class Attendance:
         return self.bookings.groupBy(*PACKAGE_KEY).agg(F.count("*").alias("bookings"))
 
     def per_package(self, *by: Column | str, **measures: Column) -> DataFrame:
-        """Per package and ``by`` group of its lessons, their number ``lessons`` and ``measures``."""
+        """The number of ``lessons``, and ``measures``, per package and ``by`` group of lessons."""
         return (
             self.lessons_of(self.packages())
             .groupBy(*PACKAGE_KEY, *by)
@@ -168,7 +168,8 @@ class Attendance:
 
     def per_booking(self, *by: Column | str, **measures: Column) -> DataFrame:
         """:meth:`per_package`, repeated for each booking that attended anything."""
-        return skew_join(self.bookings, self.per_package(*by, **measures).hint("merge"), PACKAGE_KEY)
+        summaries = self.per_package(*by, **measures)
+        return skew_join(self.bookings, summaries.hint("merge"), PACKAGE_KEY)
 
     def seats(self) -> DataFrame:
         """Each distinct student and class with an attended lesson."""

@@ -1,5 +1,6 @@
 -- The retrospective of teachers and tutors.
-SELECT city_id || tea_id AS id, tea_id, regexp_replace(tea_name, '[0-9,()（）]', '', 'g') AS tea_name,
+SELECT city_id || tea_id AS id, tea_id,
+    regexp_replace(tea_name, '[0-9,()（）]', '', 'g') AS tea_name,
     city_id AS tea_city_id, city_name AS tea_city_name, tea_city_rank,
     first_lesson.* EXCLUDE (city_id, tea_id), tea_stu_nums AS tea_teach_student_amounts,
     totals.* EXCLUDE (city_id, tea_id), tea_strive_ratio

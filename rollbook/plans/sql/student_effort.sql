@@ -2,7 +2,9 @@
 WITH ranked AS (
     SELECT city_id, stu_id, (row_number() OVER busiest)::INT AS stu_strive_rank
     FROM (${student_totals})
-    WINDOW busiest AS (PARTITION BY city_id ORDER BY stu_curriculum_amounts DESC, stu_id NULLS FIRST)
+    WINDOW busiest AS (
+        PARTITION BY city_id ORDER BY stu_curriculum_amounts DESC, stu_id NULLS FIRST
+    )
 ), sizes AS (
     SELECT city_id, count(*) AS city_stu_num FROM (${active_students}) GROUP BY ALL
 ), shares AS (

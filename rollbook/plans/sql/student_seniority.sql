@@ -7,4 +7,6 @@ FROM (
     SELECT *, regexp_replace(stu_real_name, '[0-9,()（）]', '', 'g') AS stu_name
     FROM (${active_students})
 )
-WINDOW joined AS (PARTITION BY city_id, city_name ORDER BY create_time, stu_id, stu_name NULLS FIRST)
+WINDOW joined AS (
+    PARTITION BY city_id, city_name ORDER BY create_time, stu_id, stu_name NULLS FIRST
+)

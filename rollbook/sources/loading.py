@@ -50,7 +50,7 @@ def column_profile(table: str, rows: DataFrame) -> DataFrame:
             F.lit(kind).alias("data_type"),
             F.count("*").alias("row_count"),
             F.count_if(F.isnull(name)).alias("null_count"),
-            F.count_if(F.col(name) == "" if kind == "string" else F.lit(False)).alias("empty_count"),
+            F.count_if(F.col(name).cast("string") == "").alias("empty_count"),
         )
         for number, (name, kind) in enumerate(rows.dtypes, start=1)
     ]

@@ -22,6 +22,15 @@ CLASS_KEY = ("cla_id", "city_id")
 STAFF_KEY = ("tea_id", "city_id")
 SEAT_KEY = ("stu_id", "cla_id", "city_id")
 
+# The column that, with ``city_id``, ought to identify a row.
+OWN_IDS = {
+    STUDENTS: "stu_id",
+    CLASSES: "cla_id",
+    LESSONS: "cuc_id",
+    TEACHERS: "tea_id",
+    TUTORS: "tutor_id",
+}
+
 _INTEGER_COLUMNS = {"reg_cuc_cnt", "ret_cuc_cnt", "total_cuc_cnt", "cuc_no"}
 
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
 from os import PathLike, fspath
 from typing import Self
-from uuid import uuid4
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,14 +37,20 @@ class Database:
             spark.sql(create)
         else:
             spark.sql(f"{create} LOCATION :location", args={"location": wanted})
-        self.location = spark.catalog.getDatabase(_quoted(name)).locationUri
+        self.location = unquote(spark.catalog.getDatabase(_quoted(name)).locationUri)
         if wanted not in (None, self.location):
             raise ValueError(f"database {name} is at {self.location}, not at {wanted}")
 
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str | PathLike) -> Self:
+        """The database in a folder, under a name derived from its path."""
+        location = files.qualified(spark, fspath(folder))
+        return cls(spark, f"rollbook_{sha256(location.encode()).hexdigest()[:24]}", location)
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
         """A new, empty database whose files last as long as the application."""
-        return cls(spark, f"rollbook_{uuid4().hex}", scratch_path(spark, "database"))
+        return cls.at(spark, scratch_path(spark, "database"))
 
     def full_name(self, table: str) -> str:
         """The table's name as SQL refers to it."""

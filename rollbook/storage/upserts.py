@@ -38,20 +38,23 @@ class UpsertTable:
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or those before a batch; optionally only of the keys in ``among``."""
-        parts = self._parts(before)
+        parts = []
+        for batch, path in self._parts(before).items():
+            rows = self.spark.read.schema(self.schema).parquet(path)
+            rows = rows if among is None else self._match_keys(rows, among, "left_semi")
+            parts.append(rows.withColumn("_batch", F.lit(batch)))
         if not parts:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.schema(self.schema)
-        rows = stack(
-            *(reader.parquet(path).withColumn("_batch", F.lit(n)) for n, path in parts.items())
-        )
-        if among is not None:
-            key = F.struct(*self.key).alias("_key")
-            rows = rows.select("*", key).join(among.select(key), "_key", "left_semi").drop("_key")
-        if len(parts) > 1:
+
+        # The oldest part is by far the largest. It is only filtered, and stays out of the window.
+        *later, current = parts
+        if later:
+            changes = stack(*later)
             age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_batch")))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-        return rows.drop("_batch")
+            newest = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+            kept = self._match_keys(current, changes, "left_anti")
+            current = kept.unionByName(newest if len(later) > 1 else changes)
+        return current.drop("_batch")
 
     def next_batch(self) -> int:
         """The number after that of the last complete batch."""
@@ -75,6 +78,10 @@ class UpsertTable:
             changes = combine(changes.unionByName(self.read(before=batch, among=changes)))
         self.upsert(changes, batch)
 
+    def _match_keys(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
+        keys = other.select(*(F.col(name).alias(f"_{name}") for name in self.key))
+        return rows.join(keys, [F.equal_null(name, f"_{name}") for name in self.key], how)
+
     def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
         rows.write.mode("overwrite").parquet(f"{self.folder}/{batch:012d}-{kind}")
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rollbook.session import concurrently
@@ -83,23 +83,25 @@ def replay(
 ) -> DataFrame:
     """Feed the stored ``tables`` through a stream job in scratch space, and read its result.
 
-    All rows are dealt at random into a few deliveries, so they arrive in no particular order. The
-    job is resumed from its checkpoint for each delivery, as a scheduler would run it. This shows
-    what a live table would hold had it been running all along.
+    All rows are cut, in their stored order, into a few deliveries of files. The job is resumed from
+    its checkpoint for each delivery, as a scheduler would run it. This shows what a live table
+    would hold had it been running all along.
     """
     spark = warehouse.spark
     folder = scratch_path(spark, "replay")
     waiting, landing = f"{folder}/waiting", f"{folder}/landing"
 
-    def deal(table: str) -> None:
-        dealt = warehouse[table].withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
-        dealt.write.partitionBy("delivery").parquet(f"{waiting}/{table}")
+    def cut(table: str) -> list[list[str]]:
+        rows, path = warehouse[table], f"{waiting}/{table}"
+        rows.write.option("maxRecordsPerFile", rows.count() // deliveries + 1).parquet(path)
+        parts = [name for name in files.children(spark, path) if name.endswith(".parquet")]
+        ends = [len(parts) * delivery // deliveries for delivery in range(deliveries + 1)]
+        return [[f"{table}/{name}" for name in parts[start:end]] for start, end in pairwise(ends)]
 
-    concurrently(spark, *(partial(deal, table) for table in tables))
+    cut_tables = concurrently(spark, *(partial(cut, table) for table in tables))
     live = job(with_streams(warehouse, landing, tables), f"{folder}/output")
-    for delivery in range(deliveries):
-        for part in (f"{table}/delivery={delivery}" for table in tables):
-            if files.exists(spark, f"{waiting}/{part}"):
-                files.move(spark, f"{waiting}/{part}", f"{landing}/{part}")
+    for delivery in zip(*cut_tables, strict=True):
+        for part in chain(*delivery):
+            files.move(spark, f"{waiting}/{part}", f"{landing}/{part}")
         live.catch_up()
     return live.read()

@@ -4,7 +4,8 @@ WITH marked AS (
     FROM (${timed_orders}) WHERE stu_id IS NOT NULL
     WINDOW in_time AS (PARTITION BY city_id, stu_id ORDER BY moment)
 ), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY city_id, stu_id ORDER BY moment) AS session_no
+    SELECT *,
+        count(*) FILTER (opens) OVER (PARTITION BY city_id, stu_id ORDER BY moment) AS session_no
     FROM marked
 )
 SELECT city_id, stu_id, min(moment) AS session_start, max(moment) AS session_end,
