@@ -30,7 +30,7 @@ def student_report_coverage(
     attendance = student_attendance(spark, warehouse, config)
     passed = F.lit(True)
     active = rules.is_active_student(config.as_of).eqNullSafe(passed)
-    eligible = attendance.classes.select(*CLASS_KEY, passed.alias("eligible"))
+    eligible = attendance.classes.select(*CLASS_KEY, passed.alias("eligible")).distinct()
     booked = skew_join(attendance.bookings, eligible, CLASS_KEY, "left")
     evidence = stack(
         warehouse[STUDENTS].select(*STUDENT_KEY, active.alias("active")),

@@ -173,12 +173,11 @@ def student_overall_effort(
     counts = lesson_counts(student_attendance(spark, source, config))
     order = [F.desc("lessons"), "city_id", "stu_id"]
     ranked = number_rows(counts, [], order, "overall_rank", "long")
+    students = ranked.count()
     # One row per distinct lesson count: fewer than the square root of twice all lessons.
-    students = F.max("last_rank").over(Window.partitionBy())
-    ties = (
-        ranked.groupBy("lessons")
-        .agg(F.min("overall_rank").alias("shared_rank"), F.max("overall_rank").alias("last_rank"))
-        .withColumn("share_below", (students - F.col("last_rank")) / students)
+    ties = ranked.groupBy("lessons").agg(
+        F.min("overall_rank").alias("shared_rank"),
+        ((students - F.max("overall_rank")) / students).alias("share_below"),
     )
     return skew_join(ranked, broadcast_if_small(ties), ["lessons"]).select(
         "city_id", "stu_id", "lessons", "overall_rank", "shared_rank", "share_below"
@@ -191,7 +190,7 @@ def subject_top_students(
     """The active students with most lessons per branch and subject; ties go to the smallest id."""
     warehouse = open_warehouse(spark, source)
     counts = lesson_counts(student_attendance(spark, warehouse, config).with_subject(), "subj_id")
-    active = rules.active_students(warehouse, config.as_of).select(*STUDENT_KEY)
+    active = rules.active_students(warehouse, config.as_of).select(*STUDENT_KEY).distinct()
     candidates = counts.join(active, list(STUDENT_KEY), "left_semi")
     return top_per_group(
         candidates, ["city_id", "subj_id"], [F.desc("lessons"), "stu_id"], places

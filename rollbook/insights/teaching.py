@@ -92,7 +92,7 @@ def teacher_renewal_rates(
     # those with the same teacher.
     track = [*STUDENT_KEY, "subj_id", "same_teacher", "track_teacher"]
     seats = (
-        skew_join(booked.dropna(), classes.dropna(), CLASS_KEY)
+        skew_join(booked.dropna(), classes.dropna().distinct(), CLASS_KEY)
         .distinct()
         .withColumn("same_teacher", F.explode(F.lit([False, True])))
         .withColumn("track_teacher", F.when(F.col("same_teacher"), F.col("tea_id")).otherwise(""))

@@ -95,13 +95,14 @@ def lesson_headcounts(
     """
     attendance = student_attendance(spark, source, config)
     first, last = covered_range(config.refund_bounds)
-    spans = skew_join(attendance.bookings, attendance.classes, CLASS_KEY).select(
+    classes = attendance.classes.select(*CLASS_KEY, "total_cuc_cnt").distinct()
+    spans = skew_join(attendance.bookings, classes, CLASS_KEY).select(
         *SEAT_KEY, first.alias("first"), last.alias("last")
     )
     steps = disjoint_intervals(spans, SEAT_KEY, "first", "last").select(
         *CLASS_KEY, interval_steps("first", "last", at="cuc_no", step="joining")
     )
-    held = skew_join(attendance.timetable, attendance.classes, CLASS_KEY, "left_semi")
+    held = skew_join(attendance.timetable, classes, CLASS_KEY, "left_semi")
     by_number = Window.partitionBy(*CLASS_KEY).orderBy("cuc_no")
     return (
         stack(steps, held.select(*CLASS_KEY, "cuc_no", F.lit(True).alias("held")).dropna())

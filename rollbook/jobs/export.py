@@ -11,6 +11,7 @@ from rollbook.sources.schemas import SEAT_KEY, STUDENT_KEY
 from rollbook.sources.warehouse import Source, Warehouse, open_warehouse
 from rollbook.storage.scratch import scratch_path
 
+EXPORT_NAME = "student_timelines"
 TIMELINE_SCHEMA = (
     "city_id string, stu_id string, lessons bigint, "
     "classes array<struct<cla_id: string, first_time: string, last_time: string, lessons: bigint>>"
@@ -42,8 +43,9 @@ def timelines(warehouse: Warehouse, config: ReportConfig) -> DataFrame:
 
 
 def read_timelines(spark: SparkSession, folder: str) -> DataFrame:
-    """An export, or one branch's folder of it, with the declared schema."""
-    return spark.read.json(folder, TIMELINE_SCHEMA, mode="FAILFAST", recursiveFileLookup=True)
+    """The export in ``folder``, with its declared schema."""
+    reader = spark.read.schema(TIMELINE_SCHEMA)
+    return reader.json(f"{folder}/{EXPORT_NAME}", mode="FAILFAST", recursiveFileLookup=True)
 
 
 def student_timeline_export(
@@ -53,10 +55,11 @@ def student_timeline_export(
     *,
     folder: str | None = None,
 ) -> DataFrame:
-    """Replace the export of :func:`timelines` in ``folder`` and read it back.
+    """Export the :func:`timelines` as ``<folder>/student_timelines`` and read them back.
 
     It consists of UTF-8 JSON lines in one ``branch=<city_id>`` folder per branch. Each record
-    carries its ``city_id`` too, so that readers need not parse folder names.
+    carries its ``city_id`` too, so that readers need not parse folder names. A rerun replaces the
+    export and nothing else in ``folder``.
     """
     folder = folder or scratch_path(spark, "timelines")
     (
@@ -66,6 +69,6 @@ def student_timeline_export(
         .hint("rebalance", "branch")
         .write.partitionBy("branch")
         .option("partitionOverwriteMode", "static")
-        .json(folder, mode="overwrite", encoding="UTF-8", ignoreNullFields=False)
+        .json(f"{folder}/{EXPORT_NAME}", mode="overwrite", encoding="UTF-8", ignoreNullFields=False)
     )
     return read_timelines(spark, folder)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import atexit
 from hashlib import sha256
 from os import PathLike, fspath
 from typing import Self
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rollbook.storage import files
 from rollbook.storage.scratch import materialize, scratch_path
@@ -49,8 +51,15 @@ class Database:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
-        """A new, empty database whose files last as long as the application."""
-        return cls.at(spark, scratch_path(spark, "database"))
+        """A new, empty database that lasts as long as the application."""
+        database = cls.at(spark, scratch_path(spark, "database"))
+
+        @atexit.register
+        def leave_no_trace_in_a_metastore() -> None:
+            if spark.sparkContext._jsc is not None:
+                spark.sql(f"DROP DATABASE IF EXISTS {_quoted(database.name)} CASCADE")
+
+        return database
 
     def full_name(self, table: str) -> str:
         """The table's name as SQL refers to it."""
@@ -62,7 +71,7 @@ class Database:
             return True
         if not files.exists(self.spark, f"{self._folder(table)}/_SUCCESS"):
             return False
-        self.spark.catalog.createTable(self.full_name(table), self._folder(table), "parquet")
+        self._attach(table)
         return True
 
     def read(self, table: str) -> DataFrame:
@@ -96,10 +105,13 @@ class Database:
         Raises:
             TargetMismatchError: The table has another number of columns. It is left unchanged.
         """
-        target = self.read(table) if self.exists(table) else self.replace(table, rows.limit(0))
-        if len(target.columns) != len(rows.columns):
+        if not self.exists(table):
+            files.make_folder(self.spark, self._folder(table))
+            self._attach(table, rows.schema)
+        width = len(self.read(table).columns)
+        if width != len(rows.columns):
             raise TargetMismatchError(
-                f"{self.name}.{table} has {len(target.columns)} columns, "
+                f"{self.name}.{table} has {width} columns, "
                 f"but the rows to publish have {len(rows.columns)}"
             )
         rows.write.insertInto(self.full_name(table), overwrite=True)
@@ -114,6 +126,10 @@ class Database:
         kept = self.read(table).toDF(*rows.columns).join(keys, keys.columns, "left_anti")
         return self.overwrite(table, materialize(rows.unionByName(kept)))
 
+    def _attach(self, table: str, schema: StructType | None = None) -> None:
+        catalog = self.spark.catalog
+        catalog.createTable(self.full_name(table), self._folder(table), "parquet", schema)
+
     def _folder(self, table: str) -> str:
         return f"{self.location}/{table}"
 

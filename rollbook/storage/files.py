@@ -45,13 +45,22 @@ def make_folder(spark: SparkSession, folder: str) -> None:
         raise OSError(f"could not create {folder}")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a folder with a fresh name in ``parent``; it goes when the application ends."""
-    folder = f"{parent}/rollbook-{uuid4().hex}"
-    make_folder(spark, folder)
-    file_system, location = _resolve(spark, folder)
-    file_system.deleteOnExit(location)
-    return folder
+class TemporaryFolder:
+    """A new folder with a fresh name in ``parent``, which goes when the application ends.
+
+    This is the only place where the library deletes files.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/rollbook-{uuid4().hex}"
+        make_folder(spark, self.path)
+        self._file_system, self._location = _resolve(spark, self.path)
+        self._file_system.deleteOnExit(self._location)
+
+    def close(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def move(spark: SparkSession, path: str, destination: str) -> None:

@@ -7,11 +7,13 @@ nothing. Each application works in a folder of its own, which is removed when it
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.storage import files
+from rollbook.storage.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -30,12 +32,16 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path that lasts as long as the application."""
+def _own_folder(spark: SparkSession) -> str:
     parent = shared_folder(spark)
     if parent not in _own_folders:
-        _own_folders[parent] = files.make_temporary_folder(spark, parent)
-    return f"{_own_folders[parent]}/{label}-{uuid4().hex}"
+        _own_folders[parent] = TemporaryFolder(spark, parent).path
+    return _own_folders[parent]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path that lasts as long as the application."""
+    return f"{_own_folder(spark)}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -43,7 +49,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Parquet lets later readers prune columns, and gives the planner the table's true size.
     """
+    return _store(rows, scratch_path(rows.sparkSession, "table"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for one block only, so that a stream does not fill up scratch space."""
     spark = rows.sparkSession
-    path = scratch_path(spark, "table")
+    with closing(TemporaryFolder(spark, _own_folder(spark))) as folder:
+        yield _store(rows, f"{folder.path}/table")
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

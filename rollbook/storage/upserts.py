@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.joins import stack
 from rollbook.storage import files
-from rollbook.storage.scratch import materialize
+from rollbook.storage.scratch import materialized
 
 _PART = re.compile(r"(?P<batch>[0-9]{12})-(changes|snapshot)")
 
@@ -72,18 +72,22 @@ class UpsertTable:
 
         ``combine`` folds each key's rows into one of the same shape, as a sum or a minimum does.
         """
-        changes = combine(rows)
-        if self._parts(before=batch):
-            changes = materialize(changes)
-            changes = combine(changes.unionByName(self.read(before=batch, among=changes)))
-        self.upsert(changes, batch)
+        if not self._parts(before=batch):
+            self.upsert(combine(rows), batch)
+            return
+        with materialized(combine(rows)) as changes:
+            stored = self.read(before=batch, among=changes)
+            self.upsert(combine(changes.unionByName(stored)), batch)
 
     def _match_keys(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
         keys = other.select(*(F.col(name).alias(f"_{name}") for name in self.key))
         return rows.join(keys, [F.equal_null(name, f"_{name}") for name in self.key], how)
 
     def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.folder}/{batch:012d}-{kind}")
+        path = f"{self.folder}/{batch:012d}-{kind}"
+        rows.write.mode("overwrite").parquet(path)
+        # Spark leaves this marker itself, unless the cluster has turned that off.
+        files.touch(self.spark, f"{path}/_SUCCESS")
 
     def _parts(self, before: int | None = None) -> dict[int, str]:
         """The folders to read by batch number: the newest snapshot and all changes since."""

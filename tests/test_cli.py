@@ -40,7 +40,7 @@ def test_stream_catches_up_with_a_landing_folder(run, spark, small, tmp_path):
 @pytest.mark.parametrize("command", ["backfill", "export", "memberships"])
 def test_folder_jobs_write_where_they_are_told(run, small, tmp_path, command):
     run(command, "--source", small, "--folder", tmp_path)
-    assert list(tmp_path.glob("*/part-*"))
+    assert list(tmp_path.rglob("part-*"))
 
 
 def test_list_describes_every_query(run):

@@ -96,10 +96,12 @@ def test_backfilling_a_day_replaces_that_day_alone(spark, small, empty, tmp_path
 
 
 def test_export_has_a_folder_per_branch_and_a_rerun_replaces_it(spark, messy, small, tmp_path):
+    (tmp_path / "notes.txt").touch()
     student_timeline_export(spark, messy, folder=str(tmp_path))
     student_timeline_export(spark, small, folder=str(tmp_path))
-    assert sorted(path.name for path in tmp_path.glob("branch=*")) == ["branch=01", "branch=02"]
-    (south,) = tmp_path.glob("branch=02/*.json")
+    assert (tmp_path / "notes.txt").exists()
+    assert sorted(path.name for path in tmp_path.glob("*/branch=*")) == ["branch=01", "branch=02"]
+    (south,) = tmp_path.glob("student_timelines/branch=02/*.json")
     time = "2018-01-06 09:00"
     assert json.loads(south.read_text(encoding="utf-8")) == {
         "city_id": "02",
