@@ -45,7 +45,7 @@ def timetable_audit(spark: SparkSession, source: Source) -> DataFrame:
         "reversals": F.count_if(F.col("day") < F.col("day_before")),
     }
     return (
-        plans.join(numbers, list(CLASS_KEY), "left")
+        plans.join(numbers.hint("merge"), list(CLASS_KEY), "left")
         .withColumn("day_before", F.last(F.when(numbered, F.col("day")), True).over(lower))
         .groupBy("city_id", "cla_id", "planned")
         .agg(*(fault.alias(name) for name, fault in faults.items()))

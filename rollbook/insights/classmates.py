@@ -11,7 +11,7 @@ from rollbook.functions.measures import first_row
 from rollbook.operators.graphs import connected_components, trace_roots
 from rollbook.operators.joins import skew_join, stack
 from rollbook.operators.overlaps import CROWD_SIZE, Overlaps
-from rollbook.plans.attendance import Attendance, student_attendance
+from rollbook.plans.attendance import PACKAGE_KEY, Attendance, student_attendance
 from rollbook.sources.schemas import CLASS_KEY
 from rollbook.sources.warehouse import Source
 from rollbook.storage.scratch import materialize
@@ -87,14 +87,20 @@ def class_progression_chains(
     and at least ``min_shared``. Ties go to the latest start, then to the smallest id.
     """
     attendance = student_attendance(spark, source, config).dated()
+    packages = materialize(
+        attendance.per_package(start=day_number(F.min("lesson_day")), subj_id=F.min("subj_id"))
+    )
     classes = materialize(
-        attendance.lessons_of(attendance.packages())
-        .groupBy(*CLASS_KEY)
-        .agg(day_number(F.min("lesson_day")).alias("start"), F.min("subj_id").alias("subj_id"))
+        packages.groupBy(*CLASS_KEY).agg(
+            F.min("start").alias("start"), F.min("subj_id").alias("subj_id")
+        )
     )
     # Here the roles are swapped: a student is the group, and their classes are its members.
-    memberships = skew_join(attendance.seats(), classes.dropna(), CLASS_KEY).withColumnsRenamed(
-        {"stu_id": "group", "cla_id": "member"}
+    memberships = (
+        attendance.bookings_of(packages.select(*PACKAGE_KEY).join(classes, list(CLASS_KEY)))
+        .selectExpr("stu_id AS group", "cla_id AS member", "city_id", "subj_id")
+        .dropna()
+        .distinct()
     )
     overlaps = Overlaps(memberships, ["city_id", "subj_id"], crowd_size)
     best = first_row(-F.col("shared"), -F.col("other_start"), "other")["other"]

@@ -9,7 +9,7 @@ from rollbook.config import DEFAULT_CONFIG, ReportConfig
 from rollbook.functions.dates import month_text, week_number, week_start
 from rollbook.functions.measures import first_row, hours
 from rollbook.functions.text import clean_name
-from rollbook.operators.calendars import WORD_BITS, bit_of, calendars, word_of
+from rollbook.operators.calendars import WORD_BITS, bit_of, calendars, spell_out, word_of
 from rollbook.operators.joins import broadcast_if_small, skew_join
 from rollbook.operators.ranking import number_rows, top_per_group
 from rollbook.plans import rules
@@ -91,18 +91,20 @@ def student_study_streaks(
         .dated()
         .per_booking(word_of(week), weeks=F.bit_or(bit_of(week)))
     )
+    weeks, origin = spell_out(F.col("calendar"), "weeks")
     # ``weeks`` has one character per week. Among runs of one digit, the largest is the longest.
     streak = F.array_max(F.split("weeks", "0+"))
     longest_break = F.array_max(F.split(F.btrim("weeks", F.lit("0")), "1+"))
     return (
         calendars(attended, STUDENT_KEY, "weeks")
+        .withColumn("weeks", weeks)
         .withColumn("streak", streak)
         .select(
             "city_id",
             "stu_id",
             F.length(F.replace("weeks", F.lit("0"))).cast("long").alias("active_weeks"),
             F.length("streak").cast("long").alias("streak_weeks"),
-            week_start(F.col("origin") + F.position("streak", "weeks") - 1).alias("streak_start"),
+            week_start(origin + F.position("streak", "weeks") - 1).alias("streak_start"),
             F.length(longest_break).cast("long").alias("break_weeks"),
         )
     )

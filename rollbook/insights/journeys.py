@@ -6,12 +6,12 @@ from fractions import Fraction
 from math import ceil
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.config import DEFAULT_CONFIG, ReportConfig
 from rollbook.functions.dates import day_number, month_text, numbered_day, on_or_before, real_day
-from rollbook.operators.calendars import bit_of, calendars, word_of
+from rollbook.operators.calendars import bit_of, calendars, first_position, word_of
 from rollbook.operators.joins import stack
 from rollbook.operators.sequences import consecutive_pairs
 from rollbook.plans import rules
@@ -71,9 +71,6 @@ def signup_conversion(
             .select(*STUDENT_KEY, word_of(day), bit_of(day).alias(name))
         )
 
-    def next_day(calendar: str, start: Column) -> Column:
-        return F.nullifzero(F.position(F.lit("1"), calendar, start))
-
     lesson_day = day_number("lesson_day")
     events = stack(
         days(warehouse[STUDENTS].where(F.col("is_del") == rules.UNSET), "create_time", "signups"),
@@ -83,14 +80,13 @@ def signup_conversion(
         .per_booking(word_of(lesson_day), studies=F.bit_or(bit_of(lesson_day)))
         .select(*STUDENT_KEY, "word", "studies"),
     )
-    signed_up = F.col("signed_up")
-    signup_month = month_text(numbered_day(F.col("origin") + signed_up - 1))
+    calendar, signed_up = F.col("calendar"), F.col("signed_up")
     return (
         calendars(events, STUDENT_KEY, "signups", "payments", "studies")
-        .withColumn("signed_up", next_day("signups", F.lit(1)))
-        .withColumn("paid", next_day("payments", signed_up))
-        .withColumn("started", next_day("studies", F.col("paid")))
-        .groupBy("city_id", signup_month.alias("signup_month"))
+        .withColumn("signed_up", first_position(calendar, "signups", since=F.lit(0)))
+        .withColumn("paid", first_position(calendar, "payments", since=signed_up))
+        .withColumn("started", first_position(calendar, "studies", since=F.col("paid")))
+        .groupBy("city_id", month_text(numbered_day(signed_up)).alias("signup_month"))
         .agg(
             F.count(signed_up).alias("signups"),
             F.count("paid").alias("paid"),

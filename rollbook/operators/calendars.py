@@ -1,4 +1,4 @@
-"""Sets of days or weeks per key, packed into 64-bit words.
+"""Sets of numbered days or weeks per key, packed into words of bits.
 
 ``bit_or`` unites such sets in a plain hash aggregation with a buffer of fixed size. However many
 rows a key has, what is shuffled and collected for it is bounded by the length of the calendar.
@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD_BITS = 64
+# The sign bit stays free, so that arithmetic on a word cannot overflow.
+WORD_BITS = 63
 
 
 def word_of(position: Column) -> Column:
@@ -21,33 +22,41 @@ def word_of(position: Column) -> Column:
 
 def bit_of(position: Column) -> Column:
     """The word with only this position's bit set."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), position.bitwiseAND(WORD_BITS - 1))
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position % WORD_BITS)
 
 
-def calendars(rows: DataFrame, key: Sequence[str], *columns: str) -> DataFrame:
-    """Unite each key's bits, and spell out each of ``columns`` as a text of ``0`` and ``1``.
+def calendars(rows: DataFrame, key: Sequence[str], *sets: str) -> DataFrame:
+    """Unite each key's bits into one ``calendar``: its words in order, with a field per set.
 
-    ``rows`` holds :func:`word_of` a position and, in ``columns``, bits of that word or null. A
-    key's texts are aligned: their first character stands for the position in column ``origin``.
+    ``rows`` holds :func:`word_of` a position and, in the columns ``sets``, bits of it or null.
     """
-    first, last = F.min("word"), F.max("word")
-    words = F.map_from_entries(F.collect_list(F.struct("word", F.struct(*columns))))
-
-    def spelt_out(column: str) -> Column:
-        def spell(number: Column) -> Column:
-            bits = F.coalesce(F.try_element_at("_words", number)[column], F.lit(0))
-            return F.reverse(F.lpad(F.bin(bits), WORD_BITS, "0"))
-
-        return F.array_join(F.transform("_numbers", spell), "").alias(column)
-
     return (
         rows.groupBy(*key, "word")
-        .agg(*(F.bit_or(column).alias(column) for column in columns))
+        .agg(*(F.bit_or(name).alias(name) for name in sets))
         .groupBy(*key)
-        .agg(
-            (first * WORD_BITS).alias("origin"),
-            F.sequence(first, last).alias("_numbers"),
-            words.alias("_words"),
-        )
-        .select(*key, "origin", *map(spelt_out, columns))
+        .agg(F.sort_array(F.collect_list(F.struct("word", *sets))).alias("calendar"))
     )
+
+
+def first_position(calendar: Column, name: str, since: Column) -> Column:
+    """The lowest position from ``since`` on in a calendar's set ``name``; null if there is none."""
+
+    def first_in(entry: Column) -> Column:
+        start = F.greatest(since, entry.word * WORD_BITS)
+        bits = F.call_function("shiftright", entry[name], start % WORD_BITS)
+        trailing_zeros = F.bit_count(bits.bitwiseXOR(bits - 1)) - 1
+        return F.when((since < (entry.word + 1) * WORD_BITS) & (bits > 0), start + trailing_zeros)
+
+    return F.array_min(F.transform(calendar, first_in))
+
+
+def spell_out(calendar: Column, name: str) -> tuple[Column, Column]:
+    """A calendar's set ``name`` as a text of ``0`` and ``1``, and the position it starts at."""
+    words = F.map_from_arrays(calendar.word, calendar[name])
+    first, last = F.array_min(calendar.word), F.array_max(calendar.word)
+
+    def spell(number: Column) -> Column:
+        bits = F.coalesce(F.try_element_at(words, number), F.lit(0))
+        return F.reverse(F.lpad(F.bin(bits), WORD_BITS, "0"))
+
+    return F.array_join(F.transform(F.sequence(first, last), spell), ""), first * WORD_BITS

@@ -166,10 +166,13 @@ class Attendance:
             )
         )
 
+    def bookings_of(self, packages: DataFrame) -> DataFrame:
+        """Hand rows that carry a package key to each booking of that package."""
+        return skew_join(self.bookings, packages.hint("merge"), PACKAGE_KEY)
+
     def per_booking(self, *by: Column | str, **measures: Column) -> DataFrame:
         """:meth:`per_package`, repeated for each booking that attended anything."""
-        summaries = self.per_package(*by, **measures)
-        return skew_join(self.bookings, summaries.hint("merge"), PACKAGE_KEY)
+        return self.bookings_of(self.per_package(*by, **measures))
 
     def seats(self) -> DataFrame:
         """Each distinct student and class with an attended lesson."""
@@ -280,15 +283,10 @@ def refund_bounds_compare(
 ) -> DataFrame:
     """The lessons credited per withdrawn student and class under each :class:`RefundBounds`."""
     warehouse = open_warehouse(spark, source)
-    refunds = rules.bookings(warehouse, config.as_of).where(F.col("kind") == rules.REFUND)
-    classes = rules.started_classes(warehouse, config).select(*CLASS_KEY, "total_cuc_cnt")
-    numbers = rules.held_lessons(warehouse, config.as_of).groupBy(*CLASS_KEY, "cuc_no").count()
-    credited = [
-        F.sum(F.when(covers(bounds), F.col("count")).otherwise(0)).alias(f"{bounds}_lessons")
-        for bounds in RefundBounds
-    ]
+    refunds = booked_classes(warehouse, config).where(F.col("kind") == rules.REFUND)
+    held = rules.held_lessons(warehouse, config.as_of)
     return (
-        skew_join(refunds, classes.join(numbers, list(CLASS_KEY), "left"), CLASS_KEY)
+        skew_join(refunds, held.hint("merge"), CLASS_KEY, "left")
         .groupBy("city_id", "stu_id", "cla_id")
-        .agg(*credited)
+        .agg(*(F.count_if(covers(bounds)).alias(f"{bounds}_lessons") for bounds in RefundBounds))
     )

@@ -36,25 +36,17 @@ class UpsertTable:
     key: Sequence[str]
     max_parts: int = 16
 
-    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those before a batch; optionally only of the keys in ``among``."""
-        parts = []
-        for batch, path in self._parts(before).items():
-            rows = self.spark.read.schema(self.schema).parquet(path)
-            rows = rows if among is None else self._match_keys(rows, among, "left_semi")
-            parts.append(rows.withColumn("_batch", F.lit(batch)))
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a batch."""
+        parts = self._read_parts(before)
         if not parts:
             return self.spark.createDataFrame([], self.schema).limit(0)
-
+        *later, oldest = parts
+        if not later:
+            return oldest.drop("_batch")
         # The oldest part is by far the largest. It is only filtered, and stays out of the window.
-        *later, current = parts
-        if later:
-            changes = stack(*later)
-            age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_batch")))
-            newest = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-            kept = self._match_keys(current, changes, "left_anti")
-            current = kept.unionByName(newest if len(later) > 1 else changes)
-        return current.drop("_batch")
+        kept = self._match_keys(oldest.drop("_batch"), stack(*later), "left_anti")
+        return kept.unionByName(self._newest(stack(*later)))
 
     def next_batch(self) -> int:
         """The number after that of the last complete batch."""
@@ -72,13 +64,22 @@ class UpsertTable:
 
         ``combine`` folds each key's rows into one of the same shape, as a sum or a minimum does.
         """
-        if not self._parts(before=batch):
+        parts = self._read_parts(before=batch)
+        if not parts:
             self.upsert(combine(rows), batch)
             return
         with materialized(combine(rows)) as changes:
-            stored = self.read(before=batch, among=changes)
+            stored = self._newest(self._match_keys(stack(*parts), changes, "left_semi"))
             self.upsert(combine(changes.unionByName(stored)), batch)
 
+    def _read_parts(self, before: int | None) -> list[DataFrame]:
+        reader, parts = self.spark.read.schema(self.schema), self._parts(before)
+        return [reader.parquet(path).withColumn("_batch", F.lit(n)) for n, path in parts.items()]
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_batch")))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "_batch")
+
     def _match_keys(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
         keys = other.select(*(F.col(name).alias(f"_{name}") for name in self.key))
         return rows.join(keys, [F.equal_null(name, f"_{name}") for name in self.key], how)
@@ -90,7 +91,7 @@ class UpsertTable:
         files.touch(self.spark, f"{path}/_SUCCESS")
 
     def _parts(self, before: int | None = None) -> dict[int, str]:
-        """The folders to read by batch number: the newest snapshot and all changes since."""
+        """The folders to read by batch number, newest first: all changes back to a snapshot."""
         parts = {}
         for name in reversed(files.children(self.spark, self.folder)):
             match, path = _PART.fullmatch(name), f"{self.folder}/{name}"

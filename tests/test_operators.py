@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rollbook.definitions import definition
 from rollbook.insights import classmates
-from rollbook.operators.calendars import bit_of, calendars, word_of
+from rollbook.operators.calendars import bit_of, calendars, first_position, spell_out, word_of
 from rollbook.operators.graphs import connected_components, page_rank, trace_roots
 from rollbook.operators.joins import broadcast_if_small, skew_join
 from rollbook.operators.overlaps import Overlaps
@@ -74,11 +74,18 @@ def test_repeat_rows_across_chunks(spark):
 
 
 def test_calendars_keep_every_position(spark):
-    positions = [64, 127, 128, 128, 500]
+    positions = [63, 125, 126, 126, 500]
     rows = spark.createDataFrame([("a", n) for n in positions], "key string, n int")
     marked = rows.select("key", word_of(F.col("n")), bit_of(F.col("n")).alias("bits"))
-    ((_, origin, bits),) = rows_of(calendars(marked, ["key"], "bits"))
-    assert {origin + n for n, bit in enumerate(bits) if bit == "1"} == set(positions)
+    united, calendar = calendars(marked, ["key"], "bits"), F.col("calendar")
+
+    ((text, origin),) = rows_of(united, *spell_out(calendar, "bits"))
+    assert {origin + n for n, bit in enumerate(text) if bit == "1"} == set(positions)
+
+    asked = united.withColumn("since", F.expr("explode(sequence(0, 600))"))
+    assert rows_of(asked, "since", first_position(calendar, "bits", F.col("since"))) == [
+        (since, next((n for n in positions if n >= since), None)) for since in range(601)
+    ]
 
 
 def test_connected_components_of_a_long_path_a_star_and_a_loop(spark):
