@@ -23,7 +23,7 @@ from rollbook.jobs.history import student_snapshots_backfill
 from rollbook.jobs.inspection import PREVIEW_ROWS, rows_named
 from rollbook.jobs.memberships import membership_events, upsert_memberships
 from rollbook.jobs.publishing import REPORTS, publish_reports
-from rollbook.jobs.refresh import student_report_refresh
+from rollbook.jobs.refresh import refresh
 from rollbook.session import build_session
 from rollbook.sources.loading import load_sources
 from rollbook.sources.schemas import ENROLMENTS, LESSONS, REFUNDS
@@ -89,9 +89,9 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Upsert the students whose rows in the published report have changed."""
-    student_report_refresh(
-        spark,
+    """Upsert the people whose rows in a published report have changed."""
+    refresh(
+        REPORTS_BY_NAME[args.report],
         _warehouse(spark, args.source),
         _config(args),
         work=_database(spark, args.work),
@@ -158,7 +158,7 @@ _ARGUMENTS = {
     "table": dict(choices=STREAMS),
     "--as-of": dict(type=date.fromisoformat, default=DEFAULT_CONFIG.as_of, help="the report day"),
     "--days": dict(type=date.fromisoformat, nargs="+", default=(), help="the days to write"),
-    "--folder": dict(required=True, help="the folder that holds this job's output and no other"),
+    "--folder": dict(required=True, help="where the job keeps its output"),
     "--interval": dict(help="keep running and look for files this often, as in '1 minute'"),
     "--landing": dict(required=True, help="where Parquet files arrive, in a folder per table"),
     "--name": dict(help="only people whose name contains this text"),
@@ -175,7 +175,7 @@ _BY_THE_RULES = ("--source", "--as-of", "--refund-bounds")
 _COMMANDS = {
     "load": (_load, ["--source", "--target"]),
     "publish": (_publish, [*_BY_THE_RULES, "--work", "--target", "--only", "--resume"]),
-    "refresh": (_refresh, [*_BY_THE_RULES, "--work", "--target"]),
+    "refresh": (_refresh, ["report", *_BY_THE_RULES, "--work", "--target"]),
     "show": (_show, ["report", "--target", "--name", "--rows"]),
     "backfill": (_backfill, [*_BY_THE_RULES, "--folder", "--days"]),
     "export": (_export, [*_BY_THE_RULES, "--folder"]),

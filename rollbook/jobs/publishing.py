@@ -20,6 +20,15 @@ from pyspark.sql import functions as F
 from rollbook.config import DEFAULT_CONFIG, ReportConfig
 from rollbook.plans import staff, students
 from rollbook.session import concurrently
+from rollbook.sources.schemas import (
+    CLASSES,
+    ENROLMENTS,
+    LESSONS,
+    REFUNDS,
+    STUDENTS,
+    TEACHERS,
+    TUTORS,
+)
 from rollbook.sources.warehouse import Source, open_warehouse
 from rollbook.storage.database import Database
 
@@ -32,11 +41,19 @@ class ReconciliationError(RuntimeError):
 
 @dataclass(frozen=True)
 class Report:
-    """A retrospective and the tables it lives in."""
+    """A retrospective and the tables it lives in.
+
+    Attributes:
+        sources: The source tables that ``build`` reads.
+        columns: The published columns in order, with their types.
+        key: The columns that identify a person. A person may have several rows.
+    """
 
     name: str
     build: Callable[[SparkSession, Source, ReportConfig], DataFrame]
+    sources: tuple[str, ...]
     columns: Mapping[str, str]
+    key: tuple[str, ...]
     name_column: str
     lessons_column: str
 
@@ -61,14 +78,18 @@ class Report:
 STUDENT_REPORT = Report(
     name="student",
     build=students.build_student_report,
+    sources=(STUDENTS, ENROLMENTS, REFUNDS, CLASSES, LESSONS, TEACHERS),
     columns=students.REPORT_COLUMNS,
+    key=("city_id", "stu_id"),
     name_column="stu_name",
     lessons_column="stu_curriculum_amounts",
 )
 STAFF_REPORT = Report(
     name="staff",
     build=staff.build_staff_report,
+    sources=(TEACHERS, TUTORS, CLASSES, LESSONS, ENROLMENTS, REFUNDS),
     columns=staff.REPORT_COLUMNS,
+    key=("tea_city_id", "tea_id"),
     name_column="tea_name",
     lessons_column="tea_cuc_amounts",
 )
@@ -97,6 +118,7 @@ def stage(
         logger.info("Keeping the staged %s report as of %s", report.name, config.as_of)
         return work.read(report.staged_table)
     warehouse = open_warehouse(work.spark, source, validate=True)
+    warehouse.open_all(report.sources)
     return work.replace(report.staged_table, report.build(work.spark, warehouse, config), stamp)
 
 

@@ -1,36 +1,34 @@
-"""Bring the published student report up to date through a change set.
+"""Bring a published report up to date through a change set.
 
 The change set is a table of its own, so that caches and mailings downstream can follow it instead
-of reloading every student.
+of reloading everyone.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.config import DEFAULT_CONFIG, ReportConfig
-from rollbook.jobs.publishing import STUDENT_REPORT, stage
+from rollbook.jobs.publishing import STAFF_REPORT, STUDENT_REPORT, Report, stage
 from rollbook.operators.joins import skew_join
 from rollbook.session import concurrently
-from rollbook.sources.schemas import STUDENT_KEY
 from rollbook.sources.warehouse import Source, open_warehouse
 from rollbook.storage.database import Database
 
-OUTCOMES_TABLE = "student_report_outcomes"
-CHANGES_TABLE = "student_report_changes"
 REFRESH_INTERVAL = timedelta(weeks=1)
 
 
-def compare_reports(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Each student's ``outcome`` and lessons between two versions of the student report.
+def compare_reports(report: Report, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each person's ``outcome`` and lessons between two versions of a report.
 
-    A student is ``unchanged`` if both versions hold the same rows equally often. Otherwise they
-    are ``inserted``, ``updated`` or, for instance after their account was deleted, ``removed``.
+    A person is ``unchanged`` if both versions hold the same rows equally often. Otherwise they are
+    ``inserted``, ``updated`` or, for instance after their account was deleted, ``removed``.
     """
-    lessons, is_new = F.col(STUDENT_REPORT.lessons_column), F.col("is_new")
+    lessons, is_new = F.col(report.lessons_column), F.col("is_new")
     outcome = (
         F.when(F.isnull("old_lessons"), "inserted")
         .when(F.isnull("new_lessons"), "removed")
@@ -40,63 +38,95 @@ def compare_reports(old: DataFrame, new: DataFrame) -> DataFrame:
     return (
         old.withColumn("is_new", F.lit(False))
         .unionByName(new.withColumn("is_new", F.lit(True)))
-        .groupBy(*STUDENT_REPORT.columns)
+        .groupBy(*report.columns)
         .agg(F.count_if(~is_new).alias("old_rows"), F.count_if(is_new).alias("new_rows"))
-        .groupBy(*STUDENT_KEY)
+        .groupBy(*report.key)
         .agg(
             F.bool_or(F.col("old_rows") != F.col("new_rows")).alias("differs"),
             F.max(F.when(F.col("old_rows") > 0, lessons)).alias("old_lessons"),
             F.max(F.when(F.col("new_rows") > 0, lessons)).alias("new_lessons"),
         )
-        .select("city_id", "stu_id", outcome.alias("outcome"), "old_lessons", "new_lessons")
+        .select(*report.key, outcome.alias("outcome"), "old_lessons", "new_lessons")
     )
 
 
-def _changed_students(work: Database) -> DataFrame:
-    return work.read(OUTCOMES_TABLE).where(F.col("outcome") != "unchanged").select(*STUDENT_KEY)
+@dataclass(frozen=True)
+class ChangeSet:
+    """How a report's published table has to change.
 
+    Attributes:
+        outcomes: Everyone's row of :func:`compare_reports`.
+        rows: All new report rows of the people who were inserted or updated.
+    """
 
-def write_change_set(new: DataFrame, work: Database, target: Database) -> DataFrame:
-    """Store how ``new`` differs from the published report, and return the students' outcomes."""
-    outcomes = work.replace(OUTCOMES_TABLE, compare_reports(STUDENT_REPORT.read(target), new))
-    changes = skew_join(new, _changed_students(work), STUDENT_KEY, "left_semi")
-    work.replace(CHANGES_TABLE, changes.select(*STUDENT_REPORT.columns))
-    return outcomes
+    report: Report
+    outcomes: DataFrame
+    rows: DataFrame
 
+    @classmethod
+    def write(cls, report: Report, old: DataFrame, new: DataFrame, work: Database) -> ChangeSet:
+        """Store the changes as work tables ``<report>_outcomes`` and ``<report>_changes``."""
+        name = report.published_table
+        outcomes = work.replace(f"{name}_outcomes", compare_reports(report, old, new))
+        rows = skew_join(new, _changed_people(report, outcomes), report.key, "left_semi")
+        return cls(report, outcomes, work.replace(f"{name}_changes", rows.select(*report.columns)))
 
-def apply_change_set(work: Database, target: Database) -> DataFrame:
-    """Replace all published rows of each changed student. Doing so again changes nothing."""
-    target.upsert(STUDENT_REPORT.published_table, _changed_students(work), work.read(CHANGES_TABLE))
-    return STUDENT_REPORT.read(target)
+    def apply(self, target: Database) -> DataFrame:
+        """Replace all published rows of each changed person. Doing so again changes nothing."""
+        changed = _changed_people(self.report, self.outcomes)
+        target.upsert(self.report.published_table, changed, self.rows)
+        return self.report.read(target)
 
 
-def student_report_refresh(
-    spark: SparkSession,
-    source: Source,
-    config: ReportConfig = DEFAULT_CONFIG,
-    *,
-    work: Database | None = None,
-    target: Database | None = None,
+def _changed_people(report: Report, outcomes: DataFrame) -> DataFrame:
+    return outcomes.where(F.col("outcome") != "unchanged").select(*report.key)
+
+
+def refresh(
+    report: Report, source: Source, config: ReportConfig, work: Database, target: Database
 ) -> DataFrame:
-    """Upsert the students whose report rows changed, and say what happened to each student.
+    """Upsert the people whose rows changed; return each one's outcome and ``report_rows`` now.
 
     If nothing is published yet, the report of a week earlier is published first, so that even the
     first change set holds one week's changes.
     """
+    spark = work.spark
     warehouse = open_warehouse(spark, source, validate=True)
-    work, target = work or Database.scratch(spark), target or Database.scratch(spark)
 
     def publish_baseline() -> None:
-        if not target.exists(STUDENT_REPORT.published_table):
+        if not target.exists(report.published_table):
             last_week = config.on(config.as_of - REFRESH_INTERVAL)
-            rows = STUDENT_REPORT.build(spark, warehouse, last_week)
-            target.replace(STUDENT_REPORT.published_table, rows)
+            target.replace(report.published_table, report.build(spark, warehouse, last_week))
 
-    new, _ = concurrently(
-        spark, lambda: stage(STUDENT_REPORT, warehouse, config, work), publish_baseline
-    )
-    outcomes = write_change_set(new, work, target)
-    rows_now = apply_change_set(work, target).groupBy(*STUDENT_KEY).count()
-    return outcomes.join(rows_now, list(STUDENT_KEY), "left").select(
-        *outcomes.columns, F.zeroifnull("count").alias("report_rows")
+    new, _ = concurrently(spark, lambda: stage(report, warehouse, config, work), publish_baseline)
+    changes = ChangeSet.write(report, report.read(target), new, work)
+    rows_now = changes.apply(target).groupBy(*report.key).count()
+    return changes.outcomes.join(rows_now, list(report.key), "left").select(
+        *changes.outcomes.columns, F.zeroifnull("count").alias("report_rows")
     )
+
+
+def student_report_refresh(
+    spark: SparkSession,
+    source: Source,
+    config: ReportConfig = DEFAULT_CONFIG,
+    *,
+    work: Database | None = None,
+    target: Database | None = None,
+) -> DataFrame:
+    """Upsert the students whose report rows changed, and say what happened to each student."""
+    work, target = work or Database.scratch(spark), target or Database.scratch(spark)
+    return refresh(STUDENT_REPORT, source, config, work, target)
+
+
+def staff_report_refresh(
+    spark: SparkSession,
+    source: Source,
+    config: ReportConfig = DEFAULT_CONFIG,
+    *,
+    work: Database | None = None,
+    target: Database | None = None,
+) -> DataFrame:
+    """Upsert the teachers and tutors whose report rows changed, and say what happened to each."""
+    work, target = work or Database.scratch(spark), target or Database.scratch(spark)
+    return refresh(STAFF_REPORT, source, config, work, target)

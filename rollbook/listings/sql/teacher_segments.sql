@@ -1,3 +1,2 @@
--- Each teacher's mode segment. The list holds the segment codes of masks 1 to 7.
-SELECT city_id, tea_id, ['2', '4', '6', '1', '3', '5', '7'][mode_mask] AS segment
-FROM (${teacher_modes})
+-- Each teacher's mode segment.
+SELECT city_id, tea_id, segment FROM (${teacher_modes}) JOIN (${segments}) USING (mode_mask)

@@ -53,7 +53,7 @@ def first_of_last(lessons: str) -> Column:
 def covered_range(bounds: RefundBounds) -> tuple[Column, Column]:
     """The lowest and highest lesson number that a booking covers in a class.
 
-    A range with a null end covers nothing.
+    A null lesson count, or an unknown ``kind``, gives a null end; such a range covers nothing.
     """
     start, end = first_of_last("reg_cuc_cnt"), first_of_last("ret_cuc_cnt")
     if bounds is RefundBounds.LITERAL:
@@ -63,8 +63,11 @@ def covered_range(bounds: RefundBounds) -> tuple[Column, Column]:
         highest = F.when(start == 1, end).otherwise(_OPEN_END)
     else:
         lowest, highest = start, end if bounds is RefundBounds.INCLUSIVE else end - 1
-    paid = F.col("kind") == rules.PAID
-    return F.when(paid, start).otherwise(lowest), F.when(paid, _OPEN_END).otherwise(highest)
+    paid, withdrew = F.col("kind") == rules.PAID, F.col("kind") == rules.REFUND
+    return (
+        F.when(paid, start).when(withdrew, lowest),
+        F.when(paid, _OPEN_END).when(withdrew, highest),
+    )
 
 
 def covers(bounds: RefundBounds) -> Column:
@@ -92,11 +95,13 @@ class Attendance:
     bounds: RefundBounds
 
     @classmethod
-    def of(cls, warehouse: Warehouse, config: ReportConfig) -> Attendance:
-        """All attendance up to the report day."""
+    def of(
+        cls, warehouse: Warehouse, config: ReportConfig, bookings: DataFrame | None = None
+    ) -> Attendance:
+        """Attendance up to the report day, of ``bookings`` or else of all made by that day."""
         held = rules.held_lessons(warehouse, config.as_of)
         return cls(
-            bookings=rules.bookings(warehouse, config.as_of),
+            bookings=rules.bookings(warehouse, config.as_of) if bookings is None else bookings,
             classes=rules.started_classes(warehouse, config).drop("tea_id"),
             timetable=held.withColumn("lesson_day", real_day("class_time")),
             bounds=config.refund_bounds,

@@ -16,7 +16,7 @@ from rollbook.config import DEFAULT_CONFIG, ONLINE, ReportConfig
 from rollbook.functions.dates import on_or_before, years_since
 from rollbook.functions.measures import first_row, hours, mode_mask, mode_segment
 from rollbook.functions.text import clean_name, percent_label, report_id
-from rollbook.operators.joins import broadcast_if_small, skew_join
+from rollbook.operators.joins import broadcast_if_small, skew_join, stack
 from rollbook.operators.ranking import number_rows
 from rollbook.plans import rules
 from rollbook.plans.attendance import PACKAGE_KEY, Attendance
@@ -211,11 +211,6 @@ def student_effort(
     )
 
 
-def _class_modes(warehouse: Warehouse, config: ReportConfig) -> DataFrame:
-    classes = rules.valid_classes(warehouse, config)
-    return classes.groupBy(*CLASS_KEY).agg(mode_mask().alias("mode_mask"))
-
-
 def student_mode_segment(
     spark: SparkSession, source: Source, config: ReportConfig = DEFAULT_CONFIG
 ) -> DataFrame:
@@ -224,10 +219,11 @@ def student_mode_segment(
     No date plays a role: later bookings and classes that have not started count too.
     """
     warehouse = open_warehouse(spark, source)
+    modes = rules.valid_classes(warehouse, config).select(*CLASS_KEY, "class_type").distinct()
     return (
-        skew_join(rules.bookings(warehouse, until=None), _class_modes(warehouse, config), CLASS_KEY)
+        skew_join(rules.bookings(warehouse, until=None), modes, CLASS_KEY)
         .groupBy("city_id", "stu_id")
-        .agg(F.bit_or("mode_mask").alias("mode_mask"))
+        .agg(mode_mask().alias("mode_mask"))
         .withColumn("class_type", mode_segment(F.col("mode_mask")))
     )
 
@@ -246,27 +242,34 @@ def study_summary(warehouse: Warehouse, config: ReportConfig) -> DataFrame:
     All are settled per package first, so the bookings are shuffled only twice: to their package
     and then to their student.
     """
-    first_online = F.when(F.col("class_type") == ONLINE, F.struct("class_time"))
-    attended = Attendance.of(warehouse, config).per_package(
-        first=first_row(*_LESSON_ORDER), first_online=F.min(first_online)
-    )
-
     # A booking that is too late or lacks a count attends nothing, but its mode still counts.
-    complete = F.col("reg_cuc_cnt").isNotNull() & F.col("ret_cuc_cnt").isNotNull()
+    complete = F.isnotnull("reg_cuc_cnt") & F.isnotnull("ret_cuc_cnt")
     in_time = on_or_before("booking_time", config.as_of)
     bookings = (
         rules.bookings(warehouse, until=None)
         .withColumn("kind", F.when(complete & in_time, F.col("kind")).otherwise("mode only"))
         .fillna(0, ["reg_cuc_cnt", "ret_cuc_cnt"])
     )
-    packages = (
-        bookings.select(*PACKAGE_KEY)
-        .distinct()
-        .join(_class_modes(warehouse, config), list(CLASS_KEY))
-        .join(attended.hint("merge"), list(PACKAGE_KEY), "left")
+    attendance = Attendance.of(warehouse, config, bookings)
+    packages = attendance.packages()
+    lessons = attendance.lessons_of(packages).select(
+        *PACKAGE_KEY,
+        F.struct(*_LESSON_ORDER).alias("lesson"),
+        F.when(F.col("class_type") == ONLINE, F.struct("class_time")).alias("online_lesson"),
+    )
+    modes = skew_join(packages, rules.valid_classes(warehouse, config), CLASS_KEY)
+    summaries = (
+        stack(lessons, modes.select(*PACKAGE_KEY, "class_type"))
+        .groupBy(*PACKAGE_KEY)
+        .agg(
+            F.count("lesson").alias("lessons"),
+            F.min("lesson").alias("first"),
+            F.min("online_lesson").alias("first_online"),
+            mode_mask().alias("mode_mask"),
+        )
     )
     return (
-        skew_join(bookings, packages.hint("merge"), PACKAGE_KEY)
+        attendance.bookings_of(summaries)
         .groupBy(*STUDENT_KEY)
         .agg(
             F.sum("lessons").alias("lessons"),

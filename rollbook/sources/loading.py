@@ -31,7 +31,7 @@ def load_sources(
     whole. Loading again replaces the tables.
     """
     warehouse = open_warehouse(spark, source, validate=True)
-    concurrently(spark, *(partial(warehouse.__getitem__, table) for table in SCHEMAS))
+    warehouse.open_all(SCHEMAS)
     target = target or Database.scratch(spark)
 
     def load(table: str) -> DataFrame:

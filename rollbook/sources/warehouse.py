@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from functools import cache
+from collections.abc import Callable, Iterable, Mapping
+from functools import cache, partial
 from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.session import concurrently
 from rollbook.sources.schemas import SCHEMAS, check_schema
 
 
@@ -24,6 +25,10 @@ class Warehouse:
     def __getitem__(self, table: str) -> DataFrame:
         return self._open_table(table)
 
+    def open_all(self, tables: Iterable[str]) -> None:
+        """Open ``tables`` now and side by side, so that a bad one stops a job before it starts."""
+        concurrently(self.spark, *(partial(self._open_table, table) for table in tables))
+
     @classmethod
     def from_folder(
         cls, spark: SparkSession, folder: str | PathLike, *, validate: bool = True

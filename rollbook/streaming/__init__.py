@@ -1,5 +1,5 @@
 """Tables that stay current as source rows arrive, on Structured Streaming.
 
-Rows reach the warehouse up to months late and must still count, so no stream drops rows behind a
-watermark. Each resumes from its checkpoint without losing or repeating any.
+Rows reach the warehouse up to months late and must still count, so no stream has a watermark
+unless it is given one. Each resumes from its checkpoint without losing or repeating rows.
 """

@@ -48,10 +48,14 @@ def stream_daily_enrolments(spark: SparkSession, source: Source) -> DataFrame:
     return replay(open_warehouse(spark, source), [ENROLMENTS], live_daily_enrolments)
 
 
-def live_refund_matching(warehouse: Warehouse, folder: str) -> LiveTable:
+def live_refund_matching(
+    warehouse: Warehouse, folder: str, max_lateness: timedelta | None = None
+) -> LiveTable:
     """Each refund with each order, paid or not, for the same seat in the 180 days before it.
 
-    Either may arrive first.
+    Either may arrive first. By default no row is ever too late, so all stay in the join's state.
+    A feed that can promise a ``max_lateness`` lets Spark forget the rows that can no longer match;
+    rows that break the promise may be missed.
     """
     orders = warehouse[ENROLMENTS].select(
         *STUDENT_KEY, F.col("cur_cla_id").alias("cla_id"), real_seconds("reg_time").alias("ordered")
@@ -68,9 +72,17 @@ def live_refund_matching(warehouse: Warehouse, folder: str) -> LiveTable:
         )
     )
     wait = F.col("refunded") - F.col("ordered")
+    in_time = wait.between(0, int(REFUND_WINDOW.total_seconds()))
+    if max_lateness is not None:
+        orders = _with_watermark(orders, "ordered", max_lateness)
+        refunds = _with_watermark(refunds, "refunded", max_lateness)
+        # The same range on the event times, with a day to spare because clocks change.
+        order_time, spare = F.col("ordered_at"), timedelta(days=1)
+        latest = order_time + F.lit(REFUND_WINDOW + spare)
+        in_time &= F.col("refunded_at").between(order_time, latest)
     pairs = (
         orders.join(refunds, list(SEAT_KEY))
-        .where(wait.between(0, int(REFUND_WINDOW.total_seconds())))
+        .where(in_time)
         .select(
             "city_id",
             "stu_id",
@@ -85,6 +97,11 @@ def live_refund_matching(warehouse: Warehouse, folder: str) -> LiveTable:
     return LiveTable.appending(pairs, folder)
 
 
+def _with_watermark(rows: DataFrame, seconds: str, lateness: timedelta) -> DataFrame:
+    timed = rows.withColumn(f"{seconds}_at", F.timestamp_seconds(seconds))
+    return timed.withWatermark(f"{seconds}_at", f"{int(lateness.total_seconds())} seconds")
+
+
 def stream_refund_matching(spark: SparkSession, source: Source) -> DataFrame:
     """Stream all stored orders and refunds through :func:`live_refund_matching`."""
     return replay(open_warehouse(spark, source), [ENROLMENTS, REFUNDS], live_refund_matching)

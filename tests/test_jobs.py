@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from rollbook import Database, ReportConfig, Warehouse
 from rollbook.audits.enrolments import ACCEPTED_TABLE, enrolment_quarantine
 from rollbook.definitions import definition
-from rollbook.jobs import refresh
 from rollbook.jobs.export import student_timeline_export
 from rollbook.jobs.history import student_snapshots_backfill
 from rollbook.jobs.inspection import rows_named, student_report_preview
 from rollbook.jobs.memberships import membership_events, upsert_memberships
 from rollbook.jobs.publishing import STAFF_REPORT, STUDENT_REPORT, publish_reports, student_report
+from rollbook.jobs.refresh import ChangeSet, student_report_refresh
 from rollbook.sources.schemas import ENROLMENTS, STUDENTS
 from tests.support import assert_equals_sql, rows_of
 
@@ -68,23 +68,25 @@ def test_preview_and_lookup_return_published_rows(spark, messy, places):
         assert rows_of(rows_named(STUDENT_REPORT, published, fragment)) == expected
 
 
-def test_refresh_ends_equal_to_a_fresh_report_and_can_be_applied_twice(spark, messy, places):
-    refresh.student_report_refresh(spark, messy, **places)
-    fresh = definition("student_report")
-    assert_equals_sql(STUDENT_REPORT.read(places["target"]).toArrow(), fresh, messy)
-    assert_equals_sql(refresh.apply_change_set(**places).toArrow(), fresh, messy)
+def test_change_set_gives_a_fresh_report_however_often_it_is_applied(spark, messy, places):
+    old = student_report(spark, messy, ReportConfig(as_of=date(2016, 6, 1)), **places)
+    new = STUDENT_REPORT.build(spark, messy, ReportConfig())
+    changes = ChangeSet.write(STUDENT_REPORT, old, new, places["work"])
+    for _ in range(2):
+        published = changes.apply(places["target"])
+        assert_equals_sql(published.toArrow(), definition("student_report"), messy)
 
 
 def test_refresh_removes_a_deleted_student_and_rewrites_nobody_else(spark, small, places):
     student_report(spark, small, **places)
     warehouse = Warehouse.from_folder(spark, small)
     without_south = warehouse.with_tables({STUDENTS: warehouse[STUDENTS].where("city_id = '01'")})
-    assert rows_of(refresh.student_report_refresh(spark, without_south, **places)) == [
+    assert rows_of(student_report_refresh(spark, without_south, **places)) == [
         ("01", "s1", "unchanged", 6, 6, 1),
         ("01", "s2", "unchanged", 3, 3, 1),
         ("02", "s1", "removed", 1, None, 0),
     ]
-    assert places["work"].read(refresh.CHANGES_TABLE).isEmpty()
+    assert places["work"].read("student_report_changes").isEmpty()
 
 
 def test_backfilling_a_day_replaces_that_day_alone(spark, small, empty, tmp_path):

@@ -5,9 +5,12 @@ from datetime import date, datetime
 import pytest
 
 from rollbook import RefundBounds, ReportConfig
+from rollbook.catalogue import QUERIES
+from rollbook.definitions import definition
 from rollbook.plans import attendance, staff, students
 from tests.schools import SOUTH
 from tests.support import (
+    assert_equals_sql,
     class_row,
     course,
     lesson,
@@ -91,6 +94,21 @@ def test_refund_bounds(spark, school, bounds, from_start, late_joiner, overbough
     assert lessons == [("a",)] * from_start + [("b",)] * late_joiner + [("c",)] * overbought
 
 
+@pytest.mark.parametrize("name", ["student_totals", "lesson_headcounts"])
+@pytest.mark.parametrize(
+    ("bounds", "refund_rule"),
+    [
+        ("exclusive", "cuc_no >= cuc_start_no AND cuc_no < cuc_end_no"),
+        ("literal", "(cuc_end_no >= cuc_no)::INT >= cuc_start_no"),
+    ],
+)
+def test_refund_bounds_carry_through_to_the_figures(spark, messy, name, bounds, refund_rule):
+    default_rule = "cuc_no >= cuc_start_no AND (kind = 'paid' OR cuc_no <= cuc_end_no)"
+    rule = f"if(kind = 'paid', cuc_no >= cuc_start_no, {refund_rule})"
+    result = QUERIES[name](spark, messy, ReportConfig(refund_bounds=bounds)).toArrow()
+    assert_equals_sql(result, definition(name).replace(default_rule, rule), messy)
+
+
 def test_rates_and_report_day_are_parameters(spark, small):
     config = ReportConfig(as_of=date(2016, 9, 10), student_handouts=2, lesson_hours=1.5)
     assert rows_of(students.student_totals(spark, small, config)) == [("01", "s1", 2, 4, 3.0)]

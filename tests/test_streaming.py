@@ -1,5 +1,8 @@
 """Live tables across late rows, stops and a crash in the middle of a batch."""
 
+from datetime import timedelta
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -94,6 +97,17 @@ def test_refund_may_arrive_long_before_its_order(feed):
     assert rows_of(pairs, "seconds_between") == [(0,), (180 * 24 * 3600,)]
 
 
+def test_promised_lateness_bounds_how_long_orders_are_remembered(feed):
+    job = partial(order_desk.live_refund_matching, max_lateness=timedelta(days=30))
+    deliver = feed(job, [ENROLMENTS, REFUNDS])
+    now = "2017-12-01 00:00:00"
+    deliver(order("old", "c", 1, "2016-01-01 00:00:00"), order("s", "c", 1, "2017-06-01 00:00:00"))
+    deliver(order("now", "c", 1, now), refund("now", "c", 1, 1, now))
+    late = refund("s", "c", 1, 1, "2017-11-10 00:00:00")
+    too_late = refund("old", "c", 1, 1, "2016-02-01 00:00:00")
+    assert rows_of(deliver(late, too_late), "stu_id") == [("now",), ("s",)]
+
+
 def test_late_order_unites_two_sessions(feed, crash):
     deliver = feed(order_desk.live_enrolment_sessions, [ENROLMENTS])
     first, last = "2017-05-01 10:00:00", "2017-05-01 11:00:00"
