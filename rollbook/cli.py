@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import inspect
 import logging
+import re
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date
@@ -207,7 +208,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in QUERIES.items():
-            print(f"{name:30}{query.__doc__.splitlines()[0]}")
+            print(name.ljust(30) + re.sub(r":\w+:|`", "", query.__doc__.splitlines()[0]))
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("rollbook").setLevel(logging.INFO)

@@ -66,10 +66,11 @@ class Database:
         return f"{_quoted(self.name)}.{_quoted(table)}"
 
     def exists(self, table: str) -> bool:
-        """Whether the table can be read. A complete folder that the catalog lacks is attached."""
+        """Whether the table can be read. A folder of data that the catalog lacks is attached."""
         if self.spark.catalog.tableExists(self.full_name(table)):
             return True
-        if not files.exists(self.spark, f"{self._folder(table)}/_SUCCESS"):
+        names = files.children(self.spark, self._folder(table))
+        if all(name.startswith(("_", ".")) for name in names):
             return False
         self._attach(table)
         return True
@@ -77,7 +78,7 @@ class Database:
     def read(self, table: str) -> DataFrame:
         """The table's current rows."""
         if not self.exists(table):
-            raise LookupError(f"database {self.name} has no table {table}")
+            raise LookupError(f"there is no table {table} in the database at {self.location}")
         return self.spark.table(self.full_name(table))
 
     def replace(self, table: str, rows: DataFrame, stamp: str | None = None) -> DataFrame:
