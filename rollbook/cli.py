@@ -30,7 +30,7 @@ from rollbook.sources.loading import load_sources
 from rollbook.sources.schemas import ENROLMENTS, LESSONS, REFUNDS
 from rollbook.sources.warehouse import Warehouse
 from rollbook.storage.database import Database
-from rollbook.streaming import figures, order_desk
+from rollbook.streaming import figures, order_desk, sessions
 from rollbook.streaming.live import with_streams
 
 CATALOG_PREFIX = "catalog:"
@@ -40,7 +40,7 @@ REPORTS_BY_NAME = {report.name: report for report in REPORTS}
 # Each live table with the source tables that it reads as streams.
 STREAMS = {
     "daily_enrolments": (order_desk.live_daily_enrolments, [ENROLMENTS]),
-    "enrolment_sessions": (order_desk.live_enrolment_sessions, [ENROLMENTS]),
+    "enrolment_sessions": (sessions.live_enrolment_sessions, [ENROLMENTS]),
     "refund_matching": (order_desk.live_refund_matching, [ENROLMENTS, REFUNDS]),
     "staff_leaderboard": (figures.live_staff_leaderboard, [LESSONS]),
     "student_scope": (figures.live_student_scope, [ENROLMENTS, REFUNDS]),

@@ -6,7 +6,7 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import stack
@@ -16,6 +16,11 @@ from rollbook.storage.scratch import materialized
 _PART = re.compile(r"(?P<batch>[0-9]{12})-(changes|snapshot)")
 
 
+def _match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    same = [F.equal_null(name, f"_{name}") for name in keys.columns]
+    return rows.join(keys.toDF(*(f"_{name}" for name in keys.columns)), same, how)
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """A table stored as one folder per numbered batch, of which a key's newest is the valid one.
@@ -38,15 +43,23 @@ class UpsertTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a batch."""
-        parts = self._read_parts(before)
-        if not parts:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        *later, oldest = parts
+        *later, oldest = self._read_parts(before)
         if not later:
             return oldest.drop("_batch")
         # The oldest part is by far the largest. It is only filtered, and stays out of the window.
-        kept = self._match_keys(oldest.drop("_batch"), stack(*later), "left_anti")
-        return kept.unionByName(self._newest(stack(*later)))
+        changes = stack(*later)
+        kept = _match_keys(oldest.drop("_batch"), changes.select(*self.key), "left_anti")
+        return kept.unionByName(self._newest(changes))
+
+    def lookup(self, keys: DataFrame, before: int, where: Column | None = None) -> DataFrame:
+        """The rows before a batch that match ``keys``, which holds some or all key columns.
+
+        ``where`` is applied while scanning, so it can skip old files. Once it holds for a key's
+        rows, it must hold for all their later versions.
+        """
+        rows = stack(*self._read_parts(before))
+        rows = rows if where is None else rows.where(where)
+        return self._newest(_match_keys(rows, keys, "left_semi"))
 
     def next_batch(self) -> int:
         """The number after that of the last complete batch."""
@@ -64,26 +77,23 @@ class UpsertTable:
 
         ``combine`` folds each key's rows into one of the same shape, as a sum or a minimum does.
         """
-        parts = self._read_parts(before=batch)
-        if not parts:
+        if not self._parts(before=batch):
             self.upsert(combine(rows), batch)
             return
         with materialized(combine(rows)) as changes:
-            stored = self._newest(self._match_keys(stack(*parts), changes, "left_semi"))
+            stored = self.lookup(changes.select(*self.key), before=batch)
             self.upsert(combine(changes.unionByName(stored)), batch)
 
     def _read_parts(self, before: int | None) -> list[DataFrame]:
-        reader, parts = self.spark.read.schema(self.schema), self._parts(before)
-        return [reader.parquet(path).withColumn("_batch", F.lit(n)) for n, path in parts.items()]
+        reader = self.spark.read.schema(self.schema)
+        parts = {batch: reader.parquet(path) for batch, path in self._parts(before).items()}
+        parts = parts or {0: self.spark.createDataFrame([], self.schema).limit(0)}
+        return [rows.withColumn("_batch", F.lit(batch)) for batch, rows in parts.items()]
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_batch")))
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "_batch")
 
-    def _match_keys(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
-        keys = other.select(*(F.col(name).alias(f"_{name}") for name in self.key))
-        return rows.join(keys, [F.equal_null(name, f"_{name}") for name in self.key], how)
-
     def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
         path = f"{self.folder}/{batch:012d}-{kind}"
         rows.write.mode("overwrite").parquet(path)

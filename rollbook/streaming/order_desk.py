@@ -1,14 +1,13 @@
-"""Live views of the order desk: daily counts, booking sessions, and refunds matched to orders."""
+"""Live views of the order desk: daily counts, and refunds matched to orders."""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import real_day, real_seconds, seconds_text
-from rollbook.operators.joins import skew_join
 from rollbook.plans import rules
 from rollbook.sources.schemas import ENROLMENTS, REFUNDS, SEAT_KEY, STUDENT_KEY
 from rollbook.sources.warehouse import Source, Warehouse, open_warehouse
@@ -16,15 +15,10 @@ from rollbook.storage.upserts import UpsertTable
 from rollbook.streaming.live import LiveTable, replay
 
 REFUND_WINDOW = timedelta(days=180)
-SESSION_GAP = timedelta(minutes=30)
 
 DAILY_SCHEMA = (
     "city_id string, reg_day date, order_rows bigint, paid_rows bigint, paid_lessons bigint"
 )
-SESSION_SCHEMA = (
-    "city_id string, stu_id string, session_start string, session_end string, "
-    "order_rows bigint, paid_rows bigint, classes bigint"
-)
 
 
 def live_daily_enrolments(warehouse: Warehouse, folder: str) -> LiveTable:
@@ -105,68 +99,3 @@ def _with_watermark(rows: DataFrame, seconds: str, lateness: timedelta) -> DataF
 def stream_refund_matching(spark: SparkSession, source: Source) -> DataFrame:
     """Stream all stored orders and refunds through :func:`live_refund_matching`."""
     return replay(open_warehouse(spark, source), [ENROLMENTS, REFUNDS], live_refund_matching)
-
-
-def booking_sessions(orders: DataFrame) -> DataFrame:
-    """Group each student's orders into sessions that end with a pause of over 30 minutes.
-
-    Orders in the same half-hour slot always share a session. The breaks are therefore found among
-    slots, of which even the busiest account has no more than the calendar holds.
-    """
-    gap = int(SESSION_GAP.total_seconds())
-    slot_key = [*STUDENT_KEY, "slot"]
-    slotted = orders.withColumn("slot", F.floor(F.col("ordered") / gap))
-    by_slot = Window.partitionBy(*STUDENT_KEY).orderBy("slot")
-    continues = F.col("first") - F.lag("last").over(by_slot) <= gap
-    sessions = (
-        slotted.groupBy(*slot_key)
-        .agg(F.min("ordered").alias("first"), F.max("ordered").alias("last"))
-        .withColumn("opens", F.when(continues, None).otherwise(F.col("first")))
-        .select(*slot_key, F.max("opens").over(by_slot).alias("start"))
-    )
-    return (
-        skew_join(slotted, sessions, slot_key)
-        .groupBy(*STUDENT_KEY, "start")
-        .agg(
-            seconds_text("start").alias("session_start"),
-            seconds_text(F.max("ordered")).alias("session_end"),
-            F.count("*").alias("order_rows"),
-            F.count_if("paid").alias("paid_rows"),
-            F.count_distinct("cur_cla_id").alias("classes"),
-        )
-        .drop("start")
-    )
-
-
-def live_enrolment_sessions(warehouse: Warehouse, folder: str) -> LiveTable:
-    """Each student's :func:`booking_sessions`, which show retries and classes booked together.
-
-    A late order can unite sessions of long ago. So each batch is added to a log of orders, and the
-    students in it get all their sessions replaced.
-    """
-    spark, log = warehouse.spark, f"{folder}/orders"
-    table = UpsertTable(spark, f"{folder}/table", SESSION_SCHEMA, STUDENT_KEY)
-    orders = (
-        warehouse[ENROLMENTS]
-        .select(
-            *STUDENT_KEY,
-            "cur_cla_id",
-            real_seconds("reg_time").alias("ordered"),
-            rules.is_paid().alias("paid"),
-        )
-        .dropna(subset=["stu_id", "ordered"])
-    )
-
-    def apply(new_orders: DataFrame, batch: int) -> None:
-        new_orders.write.mode("overwrite").parquet(f"{log}/batch={batch}")
-        reader = spark.read.schema(orders.schema)
-        touched = reader.parquet(f"{log}/batch={batch}").select(*STUDENT_KEY).distinct()
-        history = skew_join(reader.parquet(log), touched, STUDENT_KEY, "left_semi")
-        table.upsert(booking_sessions(history), batch)
-
-    return LiveTable.updating(orders, folder, apply, table.read)
-
-
-def stream_enrolment_sessions(spark: SparkSession, source: Source) -> DataFrame:
-    """Stream all stored orders through :func:`live_enrolment_sessions`."""
-    return replay(open_warehouse(spark, source), [ENROLMENTS], live_enrolment_sessions)

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from rollbook import Warehouse
 from rollbook.sources.schemas import ENROLMENTS, LESSONS, REFUNDS
 from rollbook.storage.upserts import UpsertTable
-from rollbook.streaming import figures, order_desk
+from rollbook.streaming import figures, order_desk, sessions
 from rollbook.streaming.live import with_streams
 from tests.support import class_row, course, lesson, order, refund, rows_of, teacher, write_table
 
@@ -109,8 +109,10 @@ def test_promised_lateness_bounds_how_long_orders_are_remembered(feed):
 
 
 def test_late_order_unites_two_sessions(feed, crash):
-    deliver = feed(order_desk.live_enrolment_sessions, [ENROLMENTS])
+    deliver = feed(sessions.live_enrolment_sessions, [ENROLMENTS])
     first, last = "2017-05-01 10:00:00", "2017-05-01 11:00:00"
     assert deliver(order("s", "a", 1, first), order("s", "b", 1, last)).count() == 2
     crash(deliver, order("s", "a", 1, "2017-05-01 10:30:00", pay_flag="0"))
     assert rows_of(deliver()) == [("01", "s", first, last, 3, 2, 2)]
+    earlier = "2017-05-01 09:30:00"
+    assert rows_of(deliver(order("s", None, 1, earlier))) == [("01", "s", earlier, last, 4, 3, 2)]
