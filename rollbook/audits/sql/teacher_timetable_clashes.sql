@@ -1,12 +1,5 @@
 -- Lessons of one teacher that start less than a lesson's 156 minutes apart.
-WITH slots AS (
-    SELECT DISTINCT city_id, tea_id, cuc_id, cuc_date || ' ' || cuc_s_time AS begins,
-        try_cast(begins || ':00' AS TIMESTAMP) AS moment
-    FROM dw_curriculum
-    WHERE regexp_full_match(cuc_s_time, '([01]\d|2[0-3]):[0-5]\d')
-        AND regexp_full_match(cuc_date, '\d{4}-\d\d-\d\d')
-        AND try_cast(cuc_date AS DATE) >= DATE '0001-01-01'
-)
+WITH slots AS (SELECT DISTINCT city_id, tea_id, cuc_id, begins, moment FROM (${timed_lessons}))
 SELECT city_id, tea_id, a.cuc_id AS first_cuc_id, a.begins AS first_start,
     b.cuc_id AS second_cuc_id, b.begins AS second_start,
     (156 - date_diff('minute', a.moment, b.moment))::INT AS overlap_minutes

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.config import DEFAULT_CONFIG, ReportConfig
-from rollbook.functions.dates import real_date, real_seconds
+from rollbook.functions.dates import real_date, real_minutes
 from rollbook.operators.joins import skew_join
 from rollbook.plans import rules
 from rollbook.sources.schemas import CLASS_KEY, CLASSES, LESSONS, STAFF_KEY
@@ -61,14 +61,13 @@ def teacher_timetable_clashes(
     Time is cut into slots of one lesson's length, and a lesson is compared only with those in its
     own slot and the next. The work follows the number of clashes, not the teacher's workload.
     """
-    length = round(config.lesson_hours * 60)
-    exact = (F.length("cuc_date") == len("yyyy-MM-dd")) & (F.length("cuc_s_time") == len("HH:mm"))
+    length = config.lesson_minutes
     lessons = materialize(
-        open_warehouse(spark, source)[LESSONS]
-        .where(exact & F.isnotnull("tea_id"))
-        .select(*STAFF_KEY, "cuc_id", rules.lesson_start().alias("start"))
+        rules.timed_lessons(open_warehouse(spark, source))
+        .where(F.isnotnull("tea_id"))
+        .select(*STAFF_KEY, "cuc_id", "start")
         .distinct()
-        .withColumn("minute", (real_seconds(F.concat("start", F.lit(":00"))) / 60).cast("long"))
+        .withColumn("minute", real_minutes("start"))
     )
     slot, lesson = F.floor(F.col("minute") / length), F.struct("minute", "cuc_id", "start")
     firsts = lessons.select(

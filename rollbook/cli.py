@@ -19,6 +19,7 @@ from pyspark.sql import SparkSession
 from rollbook.audits.enrolments import enrolment_quarantine
 from rollbook.catalogue import QUERIES
 from rollbook.config import DEFAULT_CONFIG, RefundBounds, ReportConfig
+from rollbook.jobs.cleaning import clean_sources
 from rollbook.jobs.export import student_timeline_export
 from rollbook.jobs.history import student_snapshots_backfill
 from rollbook.jobs.inspection import PREVIEW_ROWS, rows_named
@@ -76,6 +77,12 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     load_sources(spark, _warehouse(spark, args.source), target=target).show(100, truncate=False)
 
 
+def _clean(spark: SparkSession, args: Namespace) -> None:
+    """Store a copy of the source tables with one row per id and one name per branch."""
+    target = _database(spark, args.target)
+    clean_sources(spark, _warehouse(spark, args.source), target=target).show()
+
+
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Build the retrospectives and publish them over the existing tables."""
     publish_reports(
@@ -175,6 +182,7 @@ _ARGUMENTS = {
 _BY_THE_RULES = ("--source", "--as-of", "--refund-bounds")
 _COMMANDS = {
     "load": (_load, ["--source", "--target"]),
+    "clean": (_clean, ["--source", "--target"]),
     "publish": (_publish, [*_BY_THE_RULES, "--work", "--target", "--only", "--resume"]),
     "refresh": (_refresh, ["report", *_BY_THE_RULES, "--work", "--target"]),
     "show": (_show, ["report", "--target", "--name", "--rows"]),

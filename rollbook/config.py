@@ -58,6 +58,11 @@ class ReportConfig:
             raise ValueError(f"lesson_hours must be positive, not {self.lesson_hours}")
         object.__setattr__(self, "refund_bounds", RefundBounds(self.refund_bounds))
 
+    @property
+    def lesson_minutes(self) -> int:
+        """The length of one lesson in whole minutes."""
+        return round(self.lesson_hours * 60)
+
     def on(self, day: date) -> ReportConfig:
         """The same rules as of another day."""
         return replace(self, as_of=day)

@@ -61,6 +61,11 @@ def real_seconds(time: Column | str) -> Column:
     return F.when(text.rlike(f"^{_DATE} {_CLOCK}"), elapsed.cast("long"))
 
 
+def real_minutes(time: Column | str) -> Column:
+    """Wall-clock minutes since 1970, if a text of that length is a real ``yyyy-MM-dd HH:mm``."""
+    return (real_seconds(F.concat(time, F.lit(":00"))) / 60).cast("long")
+
+
 def seconds_text(seconds: Column | str) -> Column:
     """The ``yyyy-MM-dd HH:mm:ss`` text that :func:`real_seconds` parsed."""
     return F.timestamp_add("SECOND", seconds, F.expr(_EPOCH)).cast("string")

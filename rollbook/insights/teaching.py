@@ -1,4 +1,4 @@
-"""How teachers and tutors fare: their reach, substitutions, renewals and pull."""
+"""How teachers and tutors fare: their years, reach, substitutions, renewals and pull."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.config import DEFAULT_CONFIG, ReportConfig
-from rollbook.functions.dates import day_number, month_text, real_date
+from rollbook.functions.dates import day_number, month_text, real_date, real_day
+from rollbook.functions.measures import hours
 from rollbook.operators.graphs import page_rank
 from rollbook.operators.joins import skew_join
 from rollbook.operators.sequences import consecutive_pairs
@@ -18,6 +19,32 @@ from rollbook.sources.warehouse import Source, open_warehouse
 from rollbook.storage.scratch import materialize
 
 
+def staff_yearly_recap(
+    spark: SparkSession, source: Source, config: ReportConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Each teacher's and tutor's lessons, classes and venues per year, with a running total."""
+    warehouse = open_warehouse(spark, source)
+    class_years = (
+        rules.held_lessons(warehouse, config.as_of)
+        .groupBy(*CLASS_KEY, F.year(real_day("class_time")).alias("teaching_year"))
+        .count()
+        .dropna()
+    )
+    lessons = F.sum(F.col("count") * F.col("copies"))
+    years = Window.partitionBy(*STAFF_KEY).orderBy("teaching_year")
+    return (
+        skew_join(assignments(warehouse, config), class_years, CLASS_KEY)
+        .groupBy("city_id", "tea_id", "teaching_year")
+        .agg(
+            lessons.alias("lessons"),
+            hours(lessons, config.lesson_hours).alias("hours"),
+            F.count_distinct("cla_id").alias("classes"),
+            F.count_distinct("venue_id").alias("venues"),
+        )
+        .withColumn("running_lessons", F.sum("lessons").over(years))
+    )
+
+
 def staff_distinct_students(
     spark: SparkSession, source: Source, config: ReportConfig = DEFAULT_CONFIG
 ) -> DataFrame:

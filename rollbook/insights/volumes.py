@@ -1,15 +1,16 @@
-"""How much is taught where: figures per branch, month, lesson and day."""
+"""How much is taught where: figures per branch, month, lesson, day and venue."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.config import DEFAULT_CONFIG, MODES, ReportConfig
-from rollbook.functions.dates import day_number, month_text, numbered_day
-from rollbook.functions.measures import mode_mask
+from rollbook.config import CLASSROOM_MODES, DEFAULT_CONFIG, MODES, ReportConfig
+from rollbook.functions.dates import day_number, month_text, numbered_day, real_minutes
+from rollbook.functions.measures import first_row, mode_mask
 from rollbook.operators.joins import skew_join, stack
 from rollbook.operators.sequences import disjoint_intervals, interval_steps
+from rollbook.plans import rules
 from rollbook.plans.attendance import covered_range, student_attendance
 from rollbook.plans.students import join_report_rows, student_profiles, study_summary
 from rollbook.sources.schemas import CLASS_KEY, SEAT_KEY, STUDENT_KEY
@@ -151,3 +152,36 @@ def daily_enrolled_students(
         .withColumn("day", F.explode(F.sequence("day", "until")))
         .select("city_id", numbered_day(F.col("day")).alias("on_day"), "seats", "students")
     )
+
+
+def venue_peak_load(
+    spark: SparkSession, source: Source, config: ReportConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """The ``rooms`` that each venue needs per month: the most classroom lessons running at once.
+
+    The future timetable counts too. ``peak_start`` is the first lesson start with that many.
+    """
+    warehouse = open_warehouse(spark, source)
+    venue = ["venue_id", "city_id"]
+    classrooms = (
+        rules.valid_classes(warehouse, config)
+        .where(F.col("class_type").isin(*CLASSROOM_MODES) & F.isnotnull("venue_id"))
+        .select("cla_id", *venue)
+        .distinct()
+    )
+    # All lessons are equally long, so those running now are those that started recently enough.
+    recent = Window.partitionBy(*venue).orderBy("minute").rangeBetween(1 - config.lesson_minutes, 0)
+    return (
+        skew_join(rules.timed_lessons(warehouse), classrooms, CLASS_KEY)
+        .groupBy(*venue, "start")
+        .agg(F.count_distinct("cla_id").alias("starting"))
+        .withColumn("minute", real_minutes("start"))
+        .withColumn("running", F.sum("starting").over(recent))
+        .where(F.isnotnull("minute"))
+        .groupBy("city_id", "venue_id", month_text("start").alias("lesson_month"))
+        .agg(
+            F.sum("starting").alias("lessons"),
+            F.max("running").alias("rooms"),
+            first_row(-F.col("running"), "start")["start"].alias("peak_start"),
+        )
+    )

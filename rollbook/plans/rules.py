@@ -129,6 +129,15 @@ def lesson_start() -> Column:
     return F.concat("cuc_date", F.lit(" "), "cuc_s_time")
 
 
+def timed_lessons(warehouse: Warehouse) -> DataFrame:
+    """The timetable rows, past or future, whose date and time of day have the standard length.
+
+    ``start`` joins the two; :func:`rollbook.functions.dates.real_minutes` tells if it is real.
+    """
+    exact = (F.length("cuc_date") == len("yyyy-MM-dd")) & (F.length("cuc_s_time") == len("HH:mm"))
+    return warehouse[LESSONS].where(exact).withColumn("start", lesson_start())
+
+
 def staff_rows(warehouse: Warehouse) -> DataFrame:
     """All teacher and tutor rows under common column names.
 

@@ -259,7 +259,7 @@ def study_summary(warehouse: Warehouse, config: ReportConfig) -> DataFrame:
     )
     modes = skew_join(packages, rules.valid_classes(warehouse, config), CLASS_KEY)
     summaries = (
-        stack(lessons, modes.select(*PACKAGE_KEY, "class_type"))
+        stack(modes.select(*PACKAGE_KEY, "class_type"), lessons)
         .groupBy(*PACKAGE_KEY)
         .agg(
             F.count("lesson").alias("lessons"),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.session import concurrently
 from rollbook.sources.schemas import SCHEMAS, check_schema
+from rollbook.storage import files
 
 
 class Warehouse:
@@ -33,13 +34,14 @@ class Warehouse:
     def from_folder(
         cls, spark: SparkSession, folder: str | PathLike, *, validate: bool = True
     ) -> Warehouse:
-        """Tables stored as ``<folder>/<table>.parquet``, each a file or a folder of files.
+        """Parquet tables stored as ``<folder>/<table>.parquet``, or else as ``<folder>/<table>``.
 
         Validating costs one small job per table. Without it, a missing column reads as nulls.
         """
 
         def open_table(table: str) -> DataFrame:
-            path = f"{fspath(folder)}/{table}.parquet"
+            paths = (f"{fspath(folder)}/{table}.parquet", f"{fspath(folder)}/{table}")
+            path = next((path for path in paths if files.exists(spark, path)), paths[0])
             if validate:
                 check_schema(table, spark.read.parquet(path).schema)
             return spark.read.schema(SCHEMAS[table]).parquet(path)

@@ -124,6 +124,8 @@ class Database:
         A key without new rows is deleted. Columns are matched by position. Parquet files cannot
         change in place, so the merged rows go to scratch space before they overwrite the table.
         """
+        if keys.isEmpty():
+            return self.read(table)
         kept = self.read(table).toDF(*rows.columns).join(keys, keys.columns, "left_anti")
         return self.overwrite(table, materialize(rows.unionByName(kept)))
 

@@ -66,7 +66,13 @@ class UpsertTable:
         return max(self._parts(), default=-1) + 1
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Store ``rows`` as the new rows of their keys. Fits ``foreachBatch`` as it is."""
+        """Store ``rows`` as the new rows of their keys. Fits ``foreachBatch`` as it is.
+
+        Raises:
+            ValueError: A later batch is stored already, as happens if a checkpoint was lost.
+        """
+        if self.next_batch() > batch + 1:
+            raise ValueError(f"{self.folder} is ahead of batch {batch}; was its checkpoint lost?")
         earlier = self._parts(before=batch)
         if len(earlier) >= self.max_parts:
             self._write(self.read(before=batch), max(earlier), "snapshot")

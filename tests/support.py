@@ -93,6 +93,11 @@ def rows_of(frame, *columns):
     return sorted(map(tuple, rows), key=lambda row: [(v is not None, v) for v in row])
 
 
+def plan_of(frame):
+    """A DataFrame's physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def connect(folder, **frames):
     """DuckDB with a warehouse's tables, and any DataFrames, as views."""
     connection = duckdb.connect()

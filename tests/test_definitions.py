@@ -1,13 +1,15 @@
 """Every query with a fixed result returns what its SQL definition says."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from rollbook.catalogue import QUERIES
 from rollbook.definitions import SQL_FILES, definition
-from tests.support import assert_equals_sql
+from tests.support import assert_equals_sql, plan_of
 
+UNSCALABLE = "CartesianProduct|NestedLoopJoin|EvalPython"
 DEFINED = [name for name in QUERIES if name in SQL_FILES]
 CASES = [
     *((name, "messy") for name in DEFINED),
@@ -26,7 +28,9 @@ def results(request, spark):
     ]
 
     def compute(name, folder):
-        return QUERIES[name](spark, folder).toArrow()
+        rows = QUERIES[name](spark, folder)
+        assert not re.search(UNSCALABLE, plan_of(rows))
+        return rows.toArrow()
 
     pool = ThreadPoolExecutor(4)
     yield {

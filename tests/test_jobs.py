@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rollbook import Database, ReportConfig, Warehouse
 from rollbook.audits.enrolments import ACCEPTED_TABLE, enrolment_quarantine
 from rollbook.definitions import definition
+from rollbook.jobs.cleaning import clean_sources
 from rollbook.jobs.export import student_timeline_export
 from rollbook.jobs.history import student_snapshots_backfill
 from rollbook.jobs.inspection import rows_named, student_report_preview
@@ -17,7 +18,7 @@ from rollbook.jobs.memberships import membership_events, upsert_memberships
 from rollbook.jobs.publishing import STAFF_REPORT, STUDENT_REPORT, publish_reports, student_report
 from rollbook.jobs.refresh import ChangeSet, student_report_refresh
 from rollbook.sources.schemas import ENROLMENTS, STUDENTS
-from tests.support import assert_equals_sql, rows_of
+from tests.support import assert_equals_sql, course, order, rows_of, student
 
 LAST_WEEK = ReportConfig(as_of=date(2018, 1, 1))
 
@@ -121,6 +122,18 @@ def test_membership_batches_may_overlap_and_come_late(spark, messy, tmp_path):
     assert_equals_sql(table.toArrow(), definition("membership_status"), messy)
 
 
+def test_cleaned_copy_keeps_the_fullest_row_and_serves_as_a_source(spark, school, tmp_path):
+    accounts = [student("a", stu_real_name=None), student("a"), student("b", city_name="Nor")]
+    orders = [order("a", "c", 2), order("a", "c", 2, city_name=None), order("b", "c", 1)]
+    source = school(*accounts, *orders, *course("c", 2), *course("c", 2))
+    clean_sources(spark, source, target=Database.at(spark, tmp_path))
+    columns = ("stu_id", "stu_name", "city_name", "stu_city_rank", "stu_curriculum_amounts")
+    assert rows_of(student_report(spark, tmp_path), *columns) == [
+        ("a", "Ann", "North", 1, 2),
+        ("b", "Ann", "North", 2, 1),
+    ]
+
+
 def test_accepted_and_quarantined_orders_add_up_to_the_input(spark, small, messy, places):
     enrolment_quarantine(spark, small, target=places["target"])
     rejected = enrolment_quarantine(spark, messy, target=places["target"])

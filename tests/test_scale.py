@@ -13,7 +13,7 @@ from rollbook.operators.ranking import number_rows, top_per_group
 from rollbook.operators.sequences import repeat_rows
 from rollbook.plans import staff, students
 from rollbook.sources.warehouse import Warehouse
-from tests.support import rows_of, settings
+from tests.support import plan_of, rows_of, settings
 
 # Nothing is broadcast, and a few kilobytes count as a large partition.
 AS_IF_LARGE = {
@@ -35,10 +35,6 @@ def skewed(spark):
         yield spark.range(ROWS, numPartitions=16).select("id", key.alias("key"), F.rand(0))
 
 
-def plan_of(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 def largest_share(frame, part):
     parts = frame.select(part.alias("part"), "*").toPandas()["part"]
     return parts.value_counts(normalize=True).max()

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from rollbook import Database, Warehouse
@@ -13,7 +14,8 @@ from rollbook.plans.students import student_totals
 from rollbook.sources.loading import load_sources
 from rollbook.sources.schemas import SCHEMAS, SchemaError
 from rollbook.storage.database import TargetMismatchError
-from rollbook.storage.scratch import materialize, shared_folder
+from rollbook.storage.files import exists
+from rollbook.storage.scratch import materialize, materialized, shared_folder
 from rollbook.storage.upserts import UpsertTable
 from tests.support import rows_of, student
 
@@ -64,11 +66,14 @@ def test_overwrite_is_by_position_and_keeps_names_and_format(spark, tmp_path):
     assert all(path.endswith(".orc") for path in published.inputFiles())
 
 
-def test_overwrite_refuses_another_number_of_columns(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("rows", "error"), [("SELECT 1, 2", TargetMismatchError), ("SELECT 'x'", AnalysisException)]
+)
+def test_overwrite_refuses_rows_that_do_not_fit(spark, tmp_path, rows, error):
     database = Database.at(spark, tmp_path)
     database.replace("t", spark.range(2))
-    with pytest.raises(TargetMismatchError):
-        database.overwrite("t", spark.sql("SELECT 1, 2"))
+    with pytest.raises(error):
+        database.overwrite("t", spark.sql(rows))
     assert rows_of(database.read("t")) == [(0,), (1,)]
 
 
@@ -114,6 +119,12 @@ def test_repeated_merges_count_once_across_snapshots(table):
     assert len({Path(path).parent for path in table.read().inputFiles()}) <= table.max_parts
 
 
+def test_batch_numbers_cannot_start_over(table):
+    table.upsert(batch_of(table, ("a", 1)), 5)
+    with pytest.raises(ValueError, match="checkpoint"):
+        table.upsert(batch_of(table, ("a", 2)), 0)
+
+
 def test_half_written_batch_is_invisible(table, tmp_path):
     table.upsert(batch_of(table, ("a", 1)), 0)
     unfinished = tmp_path / "000000000001-changes"
@@ -128,6 +139,13 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert paths and all(shared_folder(spark).removeprefix("file:") in path for path in paths)
 
 
+def test_table_of_one_block_is_removed_after_it(spark):
+    with materialized(spark.range(3)) as rows:
+        paths = rows.inputFiles()
+        assert rows.count() == 3
+    assert not any(exists(spark, path) for path in paths)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_cluster_without_a_checkpoint_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
