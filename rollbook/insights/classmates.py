@@ -11,7 +11,7 @@ from rollbook.functions.measures import first_row
 from rollbook.operators.graphs import connected_components, trace_roots
 from rollbook.operators.joins import skew_join, stack
 from rollbook.operators.overlaps import CROWD_SIZE, Overlaps
-from rollbook.plans.attendance import PACKAGE_KEY, Attendance, student_attendance
+from rollbook.plans.attendance import PACKAGE_COLUMNS, Attendance, student_attendance
 from rollbook.sources.schemas import CLASS_KEY
 from rollbook.sources.warehouse import Source
 from rollbook.storage.scratch import materialize
@@ -95,9 +95,10 @@ def class_progression_chains(
             F.min("start").alias("start"), F.min("subj_id").alias("subj_id")
         )
     )
+    sizes = packages.select(*PACKAGE_COLUMNS)
     # Here the roles are swapped: a student is the group, and their classes are its members.
     memberships = (
-        attendance.bookings_of(packages.select(*PACKAGE_KEY).join(classes, list(CLASS_KEY)))
+        attendance.bookings_of(sizes.join(classes, list(CLASS_KEY)), sizes)
         .selectExpr("stu_id AS group", "cla_id AS member", "city_id", "subj_id")
         .dropna()
         .distinct()

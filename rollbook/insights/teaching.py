@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.config import DEFAULT_CONFIG, ReportConfig
 from rollbook.functions.dates import day_number, month_text, real_date, real_day
 from rollbook.functions.measures import hours
+from rollbook.functions.predicates import all_present
 from rollbook.operators.graphs import page_rank
 from rollbook.operators.joins import skew_join
 from rollbook.operators.sequences import consecutive_pairs
@@ -119,7 +120,8 @@ def teacher_renewal_rates(
     # those with the same teacher.
     track = [*STUDENT_KEY, "subj_id", "same_teacher", "track_teacher"]
     seats = (
-        skew_join(booked.dropna(), classes.dropna().distinct(), CLASS_KEY)
+        skew_join(booked, classes.distinct(), CLASS_KEY)
+        .where(all_present(*SEAT_KEY, "tea_id", "subj_id", "start"))
         .distinct()
         .withColumn("same_teacher", F.explode(F.lit([False, True])))
         .withColumn("track_teacher", F.when(F.col("same_teacher"), F.col("tea_id")).otherwise(""))

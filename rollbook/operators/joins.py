@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_SALTED_KEYS = 1_000
+ROWS_PER_SALT = 1_000
+SALTS_PER_PARTITION = 8
 
 
 def skew_join(
@@ -30,6 +33,39 @@ def skew_join(
     )
 
 
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    *,
+    sizes: DataFrame,
+    size: str,
+    spread_by: Sequence[str],
+    max_keys: int = MAX_SALTED_KEYS,
+) -> DataFrame:
+    """An inner join that spreads the hottest keys of ``facts`` over all tasks.
+
+    When adaptive execution splits a hot partition, every piece reads the whole matching partition
+    of the other side again. Salting copies only the hot key's own ``lookup`` rows, once per
+    thousand facts at most. Keys beyond the hottest ``max_keys`` are left to :func:`skew_join`.
+
+    Args:
+        sizes: Each key with the number of its facts, in column ``size``.
+        size: A column that ``lookup`` carries too, with the same values. The result lacks it.
+        spread_by: Columns of ``facts`` that vary within a key.
+    """
+    most = SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.expr(f"least(ceil(coalesce({size}, 1) / {ROWS_PER_SALT}), {most})")
+    hot = sizes.where(F.col(size) > ROWS_PER_SALT).orderBy(F.desc(size)).limit(max_keys)
+    salted_facts = facts.join(F.broadcast(hot), list(key), "left").withColumn(
+        "_salt", F.pmod(F.xxhash64(*spread_by), salts)
+    )
+    copied_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    # The hint keeps a moderately sized ``facts`` from being broadcast, which would undo the spread.
+    joined = skew_join(salted_facts, copied_lookup.hint("merge"), [*key, "_salt"])
+    return joined.drop("_salt", size)
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``rows`` as a broadcast table if there are at most ``max_rows``, else unchanged.
 

@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 
 from rollbook.config import DEFAULT_CONFIG, RefundBounds, ReportConfig
 from rollbook.functions.dates import real_day
-from rollbook.operators.joins import broadcast_if_small, skew_join
+from rollbook.functions.predicates import all_present
+from rollbook.operators.joins import broadcast_if_small, salted_join, skew_join
 from rollbook.plans import rules
 from rollbook.sources.schemas import CLASS_KEY, SEAT_KEY
 from rollbook.sources.warehouse import Source, Warehouse, open_warehouse
 from rollbook.storage.database import Database
 
 PACKAGE_KEY = (*CLASS_KEY, "kind", "reg_cuc_cnt", "ret_cuc_cnt")
+PACKAGE_COLUMNS = (*PACKAGE_KEY, "bookings")
 
 _CLASS_DETAILS = ("venue_id", "venue_name", "subj_id", "subj_name", "class_type")
 _LESSON_COLUMNS = (
@@ -154,26 +156,37 @@ class Attendance:
 
     def lessons(self) -> DataFrame:
         """One row per booking and attended lesson."""
-        return self.lessons_of(self.bookings).select(*_LESSON_COLUMNS)
+        return self.bookings_of(self.lessons_of(self.packages())).select(*_LESSON_COLUMNS)
 
     def packages(self) -> DataFrame:
-        """One row per package, with the number of its ``bookings``."""
-        return self.bookings.groupBy(*PACKAGE_KEY).agg(F.count("*").alias("bookings"))
+        """One row per package that can attend anything, with the number of its ``bookings``."""
+        complete = self.bookings.where(all_present(*PACKAGE_KEY))
+        return complete.groupBy(*PACKAGE_KEY).agg(F.count("*").alias("bookings"))
 
     def per_package(self, *by: Column | str, **measures: Column) -> DataFrame:
         """The number of ``lessons``, and ``measures``, per package and ``by`` group of lessons."""
         return (
             self.lessons_of(self.packages())
-            .groupBy(*PACKAGE_KEY, *by)
+            .groupBy(*PACKAGE_COLUMNS, *by)
             .agg(
                 F.count("*").alias("lessons"),
                 *(measure.alias(name) for name, measure in measures.items()),
             )
         )
 
-    def bookings_of(self, packages: DataFrame) -> DataFrame:
-        """Hand rows that carry a package key to each booking of that package."""
-        return skew_join(self.bookings, packages.hint("merge"), PACKAGE_KEY)
+    def bookings_of(self, packages: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+        """Hand rows that carry the :data:`PACKAGE_COLUMNS` to each booking of that package.
+
+        ``sizes`` may be a stored copy of :meth:`packages`, which spares counting them again.
+        """
+        return salted_join(
+            self.bookings,
+            packages,
+            PACKAGE_KEY,
+            sizes=self.packages() if sizes is None else sizes,
+            size="bookings",
+            spread_by=["stu_id", "booking_time"],
+        )
 
     def per_booking(self, *by: Column | str, **measures: Column) -> DataFrame:
         """:meth:`per_package`, repeated for each booking that attended anything."""

@@ -19,7 +19,7 @@ from rollbook.functions.text import clean_name, percent_label, report_id
 from rollbook.operators.joins import broadcast_if_small, skew_join, stack
 from rollbook.operators.ranking import number_rows
 from rollbook.plans import rules
-from rollbook.plans.attendance import PACKAGE_KEY, Attendance
+from rollbook.plans.attendance import PACKAGE_COLUMNS, Attendance
 from rollbook.session import concurrently
 from rollbook.sources.schemas import CLASS_KEY, STUDENT_KEY, TEACHERS
 from rollbook.sources.warehouse import Source, Warehouse, open_warehouse
@@ -253,14 +253,14 @@ def study_summary(warehouse: Warehouse, config: ReportConfig) -> DataFrame:
     attendance = Attendance.of(warehouse, config, bookings)
     packages = attendance.packages()
     lessons = attendance.lessons_of(packages).select(
-        *PACKAGE_KEY,
+        *PACKAGE_COLUMNS,
         F.struct(*_LESSON_ORDER).alias("lesson"),
         F.when(F.col("class_type") == ONLINE, F.struct("class_time")).alias("online_lesson"),
     )
     modes = skew_join(packages, rules.valid_classes(warehouse, config), CLASS_KEY)
     summaries = (
-        stack(modes.select(*PACKAGE_KEY, "class_type"), lessons)
-        .groupBy(*PACKAGE_KEY)
+        stack(modes.select(*PACKAGE_COLUMNS, "class_type"), lessons)
+        .groupBy(*PACKAGE_COLUMNS)
         .agg(
             F.count("lesson").alias("lessons"),
             F.min("lesson").alias("first"),

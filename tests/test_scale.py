@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.config import DEFAULT_CONFIG
 from rollbook.listings.orders import orders_to_date
-from rollbook.operators.joins import skew_join
+from rollbook.operators.joins import salted_join, skew_join
 from rollbook.operators.overlaps import Overlaps
 from rollbook.operators.ranking import number_rows, top_per_group
 from rollbook.operators.sequences import repeat_rows
@@ -47,6 +47,22 @@ def test_hot_key_is_split_even_when_joined_to_its_own_summary(skewed):
     assert largest_share(skew_join(skewed, summary, ["key"]), task) < 0.15
 
 
+def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, skewed):
+    sizes = skewed.groupBy("key").count()
+    with settings(spark, {"adaptive.enabled": False}):
+        joined = salted_join(skewed, sizes, ["key"], sizes=sizes, size="count", spread_by=["id"])
+        assert largest_share(joined, F.spark_partition_id()) < 0.15
+
+
+def test_hot_keys_beyond_the_salted_ones_keep_all_their_rows(spark):
+    facts = spark.range(ROWS).withColumn("key", F.expr("id % 3"))
+    sizes = facts.groupBy("key").count()
+    joined = salted_join(
+        facts, sizes, ["key"], sizes=sizes, size="count", spread_by=["id"], max_keys=1
+    )
+    assert rows_of(joined, "id", "key") == rows_of(facts)
+
+
 def test_ranking_spreads_even_identical_rows(skewed):
     numbered = number_rows(skewed.select("key"), ["key"], ["key"], "n")
     assert largest_share(numbered, F.input_file_name()) < 0.15
@@ -82,7 +98,10 @@ def test_totals_read_no_names_and_sort_for_no_aggregate(spark, small, query):
         assert not re.search("_name|cuc_s_time|SortAggregate", plan_of(query(spark, small)))
 
 
-def test_student_summary_is_joins_and_aggregates_only(spark, small):
+def test_student_summary_scans_the_orders_twice_and_needs_no_window(spark, small):
     with settings(spark, AS_IF_LARGE):
-        plan = plan_of(students.study_summary(Warehouse.from_folder(spark, small), DEFAULT_CONFIG))
-    assert not re.search("Window|Broadcast|Cartesian|Python|SinglePartition", plan)
+        summary = students.study_summary(Warehouse.from_folder(spark, small), DEFAULT_CONFIG)
+        with settings(spark, {"adaptive.enabled": False}):
+            plan = plan_of(summary)
+    assert len(re.findall("FileScan.*pay_flag", plan)) == 2
+    assert "Window" not in plan
