@@ -5,6 +5,8 @@ costs at most ``crowd_size`` rows per membership. Larger groups are *crowds* and
 Instead each member gets a *profile*, the list of their crowds. Members with the same profile are
 alike as far as crowds go, so crowd overlaps are worked out once between profiles. A class of a
 million students adds one profile, not half a trillion pairs.
+
+Profiles that share a crowd are paired, so ``crowd_size`` should be high enough to keep crowds few.
 """
 
 from __future__ import annotations

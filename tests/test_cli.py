@@ -21,6 +21,8 @@ def test_load_publish_and_look_up(run, small, tmp_path):
     run("publish", "--source", "catalog:raw", *places, "--as-of", "2018-01-01", "--only", "staff")
     assert run("show", "staff", *places[2:]).startswith("3 rows")
     assert "01u1" in run("show", "staff", *places[2:], "--name", "oa")
+    assert "inserted" in run("refresh", "staff", "--source", "catalog:raw", *places)
+    assert run("show", "staff", *places[2:]).startswith("4 rows")
 
 
 def test_query_stores_its_whole_result(run, spark, small, tmp_path):
@@ -37,9 +39,18 @@ def test_stream_catches_up_with_a_landing_folder(run, spark, small, tmp_path):
     assert spark.read.parquet(f"{folder}/table").count() == 6
 
 
-@pytest.mark.parametrize("command", ["backfill", "export", "memberships"])
-def test_folder_jobs_write_where_they_are_told(run, small, tmp_path, command):
-    run(command, "--source", small, "--folder", tmp_path)
+@pytest.mark.parametrize(
+    ("command", "place"),
+    [
+        ("backfill", "--folder"),
+        ("export", "--folder"),
+        ("memberships", "--folder"),
+        ("clean", "--target"),
+        ("quarantine", "--target"),
+    ],
+)
+def test_jobs_write_where_they_are_told(run, small, tmp_path, command, place):
+    run(command, "--source", small, place, tmp_path)
     assert list(tmp_path.rglob("part-*"))
 
 

@@ -58,6 +58,22 @@ def test_membership_is_announced_once_across_restarts(feed):
     assert rows_of(table, "stu_id") == [(None,), ("new",), ("s",)]
 
 
+def test_running_stream_picks_up_new_files_in_batches_of_bounded_size(spark, empty, tmp_path):
+    static, landing = Warehouse.from_folder(spark, empty), tmp_path / "landing"
+    warehouse = with_streams(static, str(landing), [ENROLMENTS], max_bytes_per_batch=1)
+    live = order_desk.live_daily_enrolments(warehouse, str(tmp_path / "output"))
+    for name in ("a", "b"):
+        write_table(tmp_path / "day" / f"{name}.parquet", ENROLMENTS, [order(name, "c", 1)])
+    query = live.start("100 milliseconds")
+    try:
+        (tmp_path / "day").rename(landing / ENROLMENTS / "day")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(live.read(), "order_rows") == [(2,)]
+    assert max(progress.numInputRows for progress in query.recentProgress) == 1
+
+
 def test_daily_counts_take_late_rows_and_survive_a_crash(feed, crash):
     deliver = feed(order_desk.live_daily_enrolments, [ENROLMENTS])
     deliver(order("s", "c", 5, "2011-01-01"), order("s", "c", 1, "2018-03-01", pay_flag="0"))
