@@ -17,14 +17,23 @@ SALTS_PER_PARTITION = 8
 def skew_join(
     left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join whose hot keys adaptive execution is always able to split.
+    """An equi-join whose hot keys adaptive execution is able to split, wherever it stands.
 
     Spark splits a skewed join partition only if both inputs come straight from a shuffle and
     nothing downstream relies on the join's partitioning. A side that was just grouped or joined on
     ``key``, or a following ``groupBy`` on it, silently turns that off. Joining on a hash of the key
     as well gives the join shuffles of its own, and its sorts a selective leading column. The
     result is that of ``left.join(right, key, how)``.
+
+    Unless the join is inner, only ``left`` can be split, so the hot side belongs there.
+
+    Raises:
+        TypeError: A key column has two types, whose equal values would hash differently.
     """
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    for name in key:
+        if left_types[name] != right_types[name]:
+            raise TypeError(f"key {name} is both {left_types[name]} and {right_types[name]}")
     route = F.xxhash64(*key)
     return (
         left.withColumn("_route", route)

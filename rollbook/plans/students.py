@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rollbook.config import DEFAULT_CONFIG, ONLINE, ReportConfig
 from rollbook.functions.dates import on_or_before, years_since
 from rollbook.functions.measures import first_row, hours, mode_mask, mode_segment
+from rollbook.functions.predicates import all_present
 from rollbook.functions.text import clean_name, percent_label, report_id
 from rollbook.operators.joins import broadcast_if_small, skew_join, stack
 from rollbook.operators.ranking import number_rows
@@ -243,7 +244,7 @@ def study_summary(warehouse: Warehouse, config: ReportConfig) -> DataFrame:
     and then to their student.
     """
     # A booking that is too late or lacks a count attends nothing, but its mode still counts.
-    complete = F.isnotnull("reg_cuc_cnt") & F.isnotnull("ret_cuc_cnt")
+    complete = all_present("reg_cuc_cnt", "ret_cuc_cnt")
     in_time = on_or_before("booking_time", config.as_of)
     bookings = (
         rules.bookings(warehouse, until=None)

@@ -39,6 +39,11 @@ def test_skew_join_equals_a_plain_join(spark, how):
     assert rows_of(skew_join(left, right, ["key"], how)) == rows_of(left.join(right, "key", how))
 
 
+def test_skew_join_refuses_keys_of_two_types(spark):
+    with pytest.raises(TypeError, match="bigint and int"):
+        skew_join(spark.range(1), spark.sql("SELECT 0 AS id"), ["id"])
+
+
 def test_only_small_tables_are_broadcast(spark):
     rows = spark.range(5)
     assert broadcast_if_small(rows, max_rows=4) is rows
