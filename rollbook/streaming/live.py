@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, pairwise
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -19,6 +21,8 @@ from rollbook.storage.scratch import scratch_path
 MAX_BYTES_PER_BATCH = 16 * 1024**3
 REPLAY_DELIVERIES = 3
 
+_changing_settings = Lock()
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -47,13 +51,14 @@ class LiveTable:
         writer = rows.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
         return cls(writer.outputMode("update").foreachBatch(apply), read)
 
-    def start(self, interval: str = "1 minute") -> StreamingQuery:
-        """Keep running, and look for new files every ``interval``."""
-        return self.writer.trigger(processingTime=interval).start()
+    def start(self, interval: str | None = None) -> StreamingQuery:
+        """Look for new files every ``interval``; without one, stop after those that are there."""
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        return self.writer.trigger(**trigger).start()
 
     def catch_up(self) -> None:
-        """Process all files that have arrived since the last run, then stop."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        """Process all files that have arrived since the last run, and wait until that is done."""
+        self.start().awaitTermination()
 
 
 def with_streams(
@@ -103,5 +108,23 @@ def replay(
     for delivery in zip(*cut_tables, strict=True):
         for part in chain(*delivery):
             files.move(spark, f"{waiting}/{part}", f"{landing}/{part}")
-        live.catch_up()
+        with _one_partition_per_core(spark):
+            query = live.start()
+        query.awaitTermination()
     return live.read()
+
+
+@contextmanager
+def _one_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """Limit the shuffle partitions of streams that start in this block to the number of cores.
+
+    Each partition commits a state store in every batch, and adaptive execution cannot merge them.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    with _changing_settings:
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, min(int(before), spark.sparkContext.defaultParallelism))
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, before)
