@@ -44,12 +44,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_own_folder(spark)}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once, store them in scratch space and return them without their lineage.
 
     Parquet lets later readers prune columns, and gives the planner the table's true size.
+    ``compression`` names a Parquet codec to use instead of the session's.
     """
-    return _store(rows, scratch_path(rows.sparkSession, "table"))
+    return _store(rows, scratch_path(rows.sparkSession, "table"), compression)
 
 
 @contextmanager
@@ -60,6 +61,6 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _store(rows, f"{folder.path}/table")
 
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _store(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
