@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     while not merges or not edges.isEmpty():
         merges.append(materialize(_merge_into_neighbours(edges, scope, salt=len(merges))))
         for end in ("src", "dst"):
-            edges = _relabel(edges, end, merges[-1], scope)
+            edges = relabel(edges, end, merges[-1], scope)
         edges = materialize(
             edges.where(F.col("src") != F.col("dst"))
             .withColumns({"src": F.least("src", "dst"), "dst": F.greatest("src", "dst")})
@@ -51,7 +51,7 @@ def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     # Later merges are the smaller tables, so compose from the last one backwards.
     labels = merges.pop()
     for earlier in reversed(merges):
-        labels = _relabel(earlier, "component", labels, scope)
+        labels = relabel(earlier, "component", labels, scope)
     return labels
 
 
@@ -68,7 +68,7 @@ def _merge_into_neighbours(edges: DataFrame, scope: Sequence[str], salt: int) ->
     )
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame, scope: Sequence[str]) -> DataFrame:
+def relabel(rows: DataFrame, column: str, labels: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Replace the nodes in ``column`` by their component in ``labels``, where they have one."""
     lookup = labels.select(*scope, F.col("node").alias(column), F.col("component").alias("_label"))
     return (
