@@ -61,7 +61,7 @@ def map_rows(
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunked(function(_tuples(batches)), row_bytes):
+        for chunk in chunked(function(tuples(batches)), row_bytes):
             columns = [pa.array(values, field.type) for values, field in zip(zip(*chunk), fields)]
             yield pa.record_batch(columns, schema=fields)
 
@@ -90,7 +90,8 @@ def row_bytes(row: tuple) -> int:
     return _BYTES_PER_VALUE * len(row) + sum(len(v) for v in row if isinstance(v, (str, bytes)))
 
 
-def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of Arrow batches as Python values."""
     for batch in batches:
         for start in range(0, batch.num_rows, ROWS_PER_SLICE):
             columns = batch.slice(start, ROWS_PER_SLICE).columns
