@@ -47,6 +47,19 @@ class KeyRanges:
 
         return range_number(*key)
 
+    def last_with_prefix(self, prefix: Column | str) -> Column:
+        """The number of the last range in which a key's first column can start with ``prefix``."""
+        texts = [splitter[0] for splitter in self.splitters]
+
+        def last(start: str) -> int:
+            return bisect_right(texts, start, key=lambda text: text[: len(start)])
+
+        @F.arrow_udf("int")
+        def last_range_number(prefixes: pa.Array) -> pa.Array:
+            return pa.array(map(last, prefixes.to_pylist()), pa.int32())
+
+        return last_range_number(prefix)
+
     def partition(self, rows: DataFrame, *key: Column | str) -> DataFrame:
         """``rows`` with their ``range``, each range in the partition of that number."""
         return rows.withColumn("range", self.number(*key)).repartitionById(len(self), "range")
