@@ -48,8 +48,8 @@ def pack_documents(
     are left out, other columns are ignored and an empty table gives no rows.
 
     Returns:
-        Per piece ``doc_id``, its ``start`` in the document, ``length``, ``ids``, the document's
-        ``doc_tokens``, ``sequence_id``, its ``offset`` there, and the document's ``curve_key``.
+        Per piece ``doc_id``, its ``start`` in the document, ``length``, the document's
+        ``doc_tokens``, ``sequence_id``, its ``offset`` there, ``curve_key`` and its ``ids``.
     """
     place = partial(
         _place_on_curve,
@@ -72,11 +72,11 @@ def pack_documents(
             "doc_id",
             start.alias("start"),
             length.alias("length"),
-            F.substring("ids", start * ID.itemsize + 1, length * ID.itemsize).alias("ids"),
             "doc_tokens",
             "sequence_id",
             (begin - opening).alias("offset"),
             "curve_key",
+            F.substring("ids", start * ID.itemsize + 1, length * ID.itemsize).alias("ids"),
         )
     )
 
@@ -98,13 +98,15 @@ def assemble_sequences(
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
-    """The pieces with ``ids_crc32`` in place of their ids."""
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    """Add the unsigned CRC-32 of each piece's ids as ``ids_crc32``."""
+    leading = ["doc_id", "start", "length"]
+    others = pieces.drop(*leading).columns
+    return pieces.select(*leading, F.crc32("ids").alias("ids_crc32"), *others)
 
 
 def packed_pieces(spark: SparkSession, source: Folder) -> DataFrame:
     """Where each piece of every document lies in sequences of 2,048 tokens, with its checksum."""
-    return with_checksums(pack_documents(read_table(spark, source, "documents")))
+    return with_checksums(pack_documents(read_table(spark, source, "documents"))).drop("ids")
 
 
 def _place_on_curve(
