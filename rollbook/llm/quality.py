@@ -1,7 +1,7 @@
 """A quality classifier that needs no labelled documents.
 
 Overlapping heuristics vote on every document. From how they agree and disagree, expectation-
-maximisation estimates how far each can be trusted (Ratner et al., "Data programming", 2016). The
+maximisation estimates how far each can be trusted (Dawid and Skene, 1979). The
 resulting posterior labels train a linear scorer on hashed features, which also decides the
 documents on which the heuristics are silent or split.
 """
@@ -9,7 +9,7 @@ documents on which the heuristics are silent or split.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -17,47 +17,72 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.corpus import Folder, read_table, text_or_empty, texts_of
-from rollbook.llm.quality_signals import FEATURE_BUCKETS, LABELLERS, Labeller, TextProfile
+from rollbook.llm.quality_signals import (
+    ABSTAIN,
+    FEATURE_BUCKETS,
+    GOOD,
+    JUNK,
+    LABELLERS,
+    Junk,
+    Labeller,
+    TextProfile,
+)
 from rollbook.llm.workers import map_rows, ship_library
 
 MAX_TRAINING_DOCUMENTS = 20_000
 THRESHOLD = 0.5
 
-# Before any evidence, a labeller is taken to have been right in 16 of 20 votes.
-PRIOR_ACCURACY, PRIOR_VOTES = 0.8, 20
+# Before any evidence, a labeller is taken to reject 16 of 20 texts of a kind that it is meant for,
+# and 1 of 20 others.
+PRIOR_HITS, PRIOR_FALSE_ALARMS, PRIOR_VOTES = 16, 1, 20
 EM_TOLERANCE, EM_MAX_ITERATIONS = 1e-7, 1_000
 RIDGE, DESCENT_STEPS = 1e-4, 250
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and each labeller's chance to be right when it votes."""
+    """How accurate each labeller is on good documents and on each kind of :class:`Junk`.
 
-    good_share: float
-    accuracies: np.ndarray
+    The kinds are kept apart because a heuristic knows some and passes the others. As one class, the
+    kinds that most labellers agree on would make the rest look good.
+
+    Attributes:
+        shares: The share of good documents, then that of each kind.
+        rejections: In the same order, a row with each labeller's chance to vote junk if it votes.
+    """
+
+    shares: np.ndarray
+    rejections: np.ndarray
 
     @classmethod
-    def fit(cls, votes: np.ndarray, counts: np.ndarray) -> Self:
+    def fit(cls, votes: np.ndarray, counts: np.ndarray, labellers: Sequence[Labeller]) -> Self:
         """Estimate both from the distinct rows of ``votes`` and how many documents got each."""
-        model = cls(0.5, np.full(votes.shape[1], PRIOR_ACCURACY))
-        cast = counts @ np.abs(votes) + PRIOR_VOTES
+        meant_for = [[bool(kind & rule.kinds) for rule in labellers] for kind in (Junk(0), *Junk)]
+        prior = np.where(meant_for, PRIOR_HITS, PRIOR_FALSE_ALARMS)
+        chances = np.zeros((len(votes), len(prior)))
         for _ in range(EM_MAX_ITERATIONS):
-            good = counts * model.posterior(votes)
-            right = good @ (votes > 0) + (counts - good) @ (votes < 0)
-            accuracies = (right + PRIOR_ACCURACY * PRIOR_VOTES) / cast
-            settled = np.allclose(accuracies, model.accuracies, rtol=0, atol=EM_TOLERANCE)
-            model = cls((good.sum() + 1) / (counts.sum() + 2), accuracies)
-            if settled:
+            documents = chances.T * counts
+            sizes = documents.sum(axis=1) + 1
+            rejected, cast = documents @ (votes == JUNK), documents @ (votes != ABSTAIN)
+            model = cls(sizes / sizes.sum(), (rejected + prior) / (cast + PRIOR_VOTES))
+            previous, chances = chances, model._chances(votes)
+            if np.allclose(chances, previous, rtol=0, atol=EM_TOLERANCE):
                 break
         return model
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """For each row of ``votes``, the chance that the document is good."""
-        return _sigmoid(_logit(self.good_share) + votes @ _logit(self.accuracies))
+        return self._chances(votes)[:, 0]
+
+    def _chances(self, votes: np.ndarray) -> np.ndarray:
+        blame = (votes == JUNK) @ np.log(self.rejections).T
+        praise = (votes == GOOD) @ np.log1p(-self.rejections).T
+        evidence = np.log(self.shares) + blame + praise
+        return np.exp(evidence - np.logaddexp.reduce(evidence, axis=1, keepdims=True))
 
 
 @dataclass(frozen=True)
@@ -97,7 +122,7 @@ def fit_quality_model(
         .agg(F.sum("count").alias("count"))
         .toArrow()
     )
-    labels = LabelModel.fit(_votes(patterns, labellers), patterns["count"].to_numpy())
+    labels = LabelModel.fit(_votes(patterns, labellers), patterns["count"].to_numpy(), labellers)
 
     sample = _sample(texts, max_training_documents).select("text")
     schema = "votes array<tinyint>, buckets array<smallint>, values array<float>"
@@ -132,7 +157,7 @@ def quality_scores(spark: SparkSession, source: Folder) -> DataFrame:
     return score_quality(documents, fit_quality_model(documents))
 
 
-def _scorer(spark: SparkSession, model: QualityModel):
+def _scorer(spark: SparkSession, model: QualityModel) -> Callable[[Column | str], Column]:
     ship_library(spark)
 
     @F.arrow_udf("double")
@@ -170,32 +195,28 @@ def _sample(texts: DataFrame, most: int) -> DataFrame:
 
 
 def _fit_scorer(examples: pa.Table, targets: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights and bias of a ridge logistic regression on soft ``targets``, by Nesterov descent."""
+    """Weights and bias of a ridge logistic regression on soft ``targets``, by Nesterov descent.
+
+    The bias is fixed at the odds of a good document, which a text unlike all others then gets.
+    """
+    weights = ahead = np.zeros(FEATURE_BUCKETS)
+    bias = float(np.log((targets.sum() + 1) / ((1 - targets).sum() + 1)))
     if not len(targets):
-        return np.zeros(FEATURE_BUCKETS), 0.0
+        return weights, bias
     sizes = pc.list_value_length(examples["buckets"]).to_numpy()
     starts = np.cumsum(sizes) - sizes
     buckets = pc.list_flatten(examples["buckets"]).to_numpy().astype(np.intp)
     values = pc.list_flatten(examples["values"]).to_numpy().astype(np.float64)
 
-    def gradient(point: np.ndarray) -> np.ndarray:
-        weights, bias = point[:-1], point[-1]
-        margins = bias + np.add.reduceat(weights.take(buckets) * values, starts)
-        errors = (_sigmoid(margins) - targets) / len(targets)
-        per_bucket = np.bincount(buckets, errors.repeat(sizes) * values, FEATURE_BUCKETS)
-        return np.append(per_bucket + RIDGE * weights, errors.sum())
-
-    curvature = (1 + np.square(values).sum() / len(targets)) / 4 + RIDGE
-    point = ahead = np.zeros(FEATURE_BUCKETS + 1)
+    curvature = np.square(values).sum() / len(targets) / 4 + RIDGE
     for step in range(DESCENT_STEPS):
-        point, previous = ahead - gradient(ahead) / curvature, point
-        ahead = point + step / (step + 3) * (point - previous)
-    return point[:-1], float(point[-1])
+        margins = bias + np.add.reduceat(ahead.take(buckets) * values, starts)
+        errors = (_sigmoid(margins) - targets) / len(targets)
+        slope = np.bincount(buckets, errors.repeat(sizes) * values, FEATURE_BUCKETS) + RIDGE * ahead
+        weights, previous = ahead - slope / curvature, weights
+        ahead = weights + step / (step + 3) * (weights - previous)
+    return weights, bias
 
 
-def _sigmoid(margin):
+def _sigmoid(margin: np.ndarray | float) -> np.ndarray:
     return (1 + np.tanh(margin / 2)) / 2
-
-
-def _logit(chance):
-    return np.log(chance / (1 - chance))

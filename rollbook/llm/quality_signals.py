@@ -10,9 +10,10 @@ import re
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
+from enum import Flag, auto
 from functools import cached_property
 from itertools import pairwise
-from math import inf, sqrt
+from math import sqrt
 from operator import eq
 from string import ascii_lowercase, ascii_uppercase, digits
 from zlib import crc32
@@ -83,15 +84,27 @@ class TextProfile:
         return {bucket: sqrt(share) for bucket, share in buckets.items() if share > 0}
 
 
+class Junk(Flag):
+    """The kinds of junk."""
+
+    DECORATION = auto()
+    SHOUTING = auto()
+    MENU = auto()
+    REPETITION = auto()
+
+
 @dataclass(frozen=True)
 class Labeller:
-    """A rule of thumb on a ``measure`` that rises with junk. Between its limits it abstains."""
+    """A rule of thumb on a ``measure`` that is meant to rise with some ``kinds`` of junk.
+
+    It abstains between its two limits, and on texts of fewer than ``min_words``.
+    """
 
-    name: str
     measure: Callable[[TextProfile], float]
-    junk_from: float = inf
-    good_below: float = -inf
-    min_words: int = 1
+    good_below: float
+    junk_from: float
+    min_words: int
+    kinds: Junk
 
     def vote(self, profile: TextProfile) -> int:
         """:data:`GOOD`, :data:`JUNK` or :data:`ABSTAIN`."""
@@ -114,14 +127,21 @@ def shape_share(pattern: bytes, matching: bool = True) -> Callable[[TextProfile]
 
 _PLAIN_WORD = rb"""^["'(]?(Aa?|a|0)(['.,-][Aa0]{1,2}){0,3}["')]?[.,;:!?]?["')]?$"""
 
+odd_words = shape_share(_PLAIN_WORD, matching=False)
+symbols = shape_share(rb"[#$%&*+<=>\\^_{|}~]")
+punctuation_runs = shape_share(rb"([^Aa0.])\1")
+capitals = shape_share(rb"^[^Aa]*A[^a]*$|aA")
+no_letters = shape_share(rb"[Aa]", matching=False)
+no_pauses = shape_share(rb"a[.,;?!]$", matching=False)
+
 LABELLERS = (
-    Labeller("odd words", shape_share(_PLAIN_WORD, False), 0.35, 0.15),
-    Labeller("sentences", shape_share(rb"a[.,;?!]$", False), good_below=0.95),
-    Labeller("symbols", shape_share(rb"[#$%&*+<=>\\^_{|}~]"), 0.25, min_words=2),
-    Labeller("no letters", shape_share(rb"[Aa]", False), 0.35, min_words=8),
-    Labeller("punctuation runs", shape_share(rb"([^Aa0.])\1"), 0.25, min_words=2),
-    Labeller("capitals", shape_share(rb"^[^a]*A[^a]*$|aA"), 0.5, min_words=4),
-    Labeller("echoes", TextProfile.echoes, 0.3, min_words=8),
-    Labeller("dominant word", TextProfile.dominance, 0.35, 0.25, min_words=20),
-    Labeller("monotony", TextProfile.monotony, 0.7, 0.3, min_words=20),
+    Labeller(odd_words, 0.2, 0.35, 2, Junk.DECORATION | Junk.SHOUTING | Junk.MENU),
+    Labeller(symbols, 0.1, 0.25, 2, Junk.DECORATION | Junk.MENU),
+    Labeller(punctuation_runs, 0.1, 0.25, 2, Junk.DECORATION | Junk.SHOUTING),
+    Labeller(capitals, 0.25, 0.5, 4, Junk.SHOUTING),
+    Labeller(no_letters, 0.2, 0.35, 20, Junk.MENU),
+    Labeller(no_pauses, 0.97, 0.99, 100, Junk.DECORATION | Junk.SHOUTING | Junk.MENU),
+    Labeller(TextProfile.echoes, 0.1, 0.3, 8, Junk.REPETITION),
+    Labeller(TextProfile.monotony, 0.5, 0.7, 20, Junk.REPETITION),
+    Labeller(TextProfile.dominance, 0.25, 0.35, 20, Junk.MENU | Junk.REPETITION),
 )
