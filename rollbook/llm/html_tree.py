@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -85,31 +84,24 @@ class Element:
 
 def parse(html: str) -> Element:
     """The tree of what a browser would show, as far as tags and inline styles decide it."""
-    builder = _TreeBuilder()
-    for text, markup in _tokens(html):
-        builder.add_text(text)
-        if markup and markup["tag"] and (tag := markup["tag"].lower()) not in _WRAPPERS:
-            if markup["closing"]:
-                builder.end(tag)
-            else:
-                builder.start(tag, markup["attributes"])
-    return builder.root
-
-
-def _tokens(html: str) -> Iterator[tuple[str, re.Match | None]]:
-    """Each tag or comment with the text before it, and finally the text that is left."""
-    position, raw = 0, None
+    builder, position = _TreeBuilder(), 0
     while True:
-        resume = _RAW_TEXT_ENDS[raw].search(html, position).start() if raw else position
+        # Inside a script or the like, only its own end tag is markup.
+        raw_end = _RAW_TEXT_ENDS.get(builder.current.tag)
+        resume = raw_end.search(html, position).start() if raw_end else position
         markup = _MARKUP.search(html, resume)
         text = html[position : markup.start() if markup else None].replace("\0", "")
-        if "&" in text and raw != "xmp":
+        if "&" in text and builder.current.tag != "xmp":
             text = unescape(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text))
-        yield text, markup
+        builder.add_text(text)
         if not markup:
-            return
-        tag = markup["tag"].lower() if markup["tag"] and not markup["closing"] else None
-        position, raw = markup.end(), tag if tag in _RAW_TEXT else None
+            return builder.root
+        position = markup.end()
+        if markup["tag"] and (tag := markup["tag"].lower()) not in _WRAPPERS:
+            if markup["closing"]:
+                builder.end(tag)
+            else:
+                builder.start(tag, markup["attributes"])
 
 
 class _TreeBuilder:
@@ -120,8 +112,12 @@ class _TreeBuilder:
         self._open = [self.root]
         self._places: defaultdict[str, list[int]] = defaultdict(list)
 
+    @property
+    def current(self) -> Element:
+        return self._open[-1]
+
     def add_text(self, text: str) -> None:
-        parent = self._open[-1]
+        parent = self.current
         if text and not (parent.removed or parent.invisible or _is_folded(parent)):
             parent.children.append(text)
 
@@ -133,7 +129,7 @@ class _TreeBuilder:
         if tag in BLOCKS:
             self._close({"p"}, _SCOPE)
 
-        parent = self._open[-1]
+        parent = self.current
         element = _styled(tag, _attributes(source), parent)
         if len(self._open) > MAX_DEPTH:
             element.children = parent.children
