@@ -111,11 +111,11 @@ def normalise_archives(
 
     Each archive is inflated once, as a stream, wherever its own members begin and end; no archive
     or record has to fit in memory. Headers and blocks are copied byte for byte, whatever their type
-    and however often they repeat. An empty folder or archive gives an empty index.
+    and however often they repeat. An empty folder or file adds nothing to the index.
 
     Args:
         salvage: Keep the records before the damage in a broken archive and report it, instead of
-            failing with :class:`MalformedArchiveError`.
+            failing with :class:`MalformedArchiveError`. Each record is then held until it is whole.
 
     Returns:
         Each ``archive`` with its ``n_records``, ``n_bytes`` and, if it was salvaged, its ``damage``.
@@ -206,7 +206,7 @@ def _normalise(
             try:
                 for record in read_records(GzipFile(fileobj=compressed, mode="rb")):
                     pieces = chain([record.head], record.block, [RECORD_END])
-                    length = write_member(archive, pieces, level)
+                    length = write_member(archive, list(pieces) if salvage else pieces, level)
                     entry = {"archive": name, "offset": offset, "length": length}
                     index.write(f"{json.dumps(entry | _indexed(record.fields))}\n".encode())
                     records, offset = records + 1, offset + length
