@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import skew_join, stack
-from rollbook.storage.scratch import materialize
+from rollbook.storage.scratch import materialize, supersede
 
 ITERATIONS_PER_PLAN = 7
 
@@ -31,28 +31,36 @@ def both_directions(edges: DataFrame, one_end: str, other_end: str) -> DataFrame
 def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Label each ``node`` of the undirected edges ``src``-``dst`` with its ``component``.
 
-    The label is one of the component's nodes. This is randomised contraction (Bögeholz, Brand and
-    Todor, "In-database connected component analysis", 2020): every node merges into the neighbour
-    with the smallest hash. The graph shrinks by a constant factor per step whatever its diameter,
-    and finished components drop out.
+    The label is one of the component's nodes.
+    """
+    return contract(edges, scope, max_edges=0)[0]
+
+
+def contract(edges: DataFrame, scope: Sequence[str], max_edges: int) -> tuple[DataFrame, DataFrame]:
+    """Merge connected nodes until at most ``max_edges`` edges are left between them.
+
+    This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
+    analysis", 2020): every node merges into the neighbour with the smallest hash. The graph shrinks
+    by a constant factor per step whatever its diameter, and finished components drop out.
+
+    Returns:
+        Each ``node`` with the ``component`` it has merged into, and the edges between those.
     """
     edges = materialize(edges.select(*scope, "src", "dst"))
     merges: list[DataFrame] = []
-    while not merges or not edges.isEmpty():
+    while not merges or edges.count() > max_edges:
         merges.append(materialize(_merge_into_neighbours(edges, scope, salt=len(merges))))
-        for end in ("src", "dst"):
-            edges = relabel(edges, end, merges[-1], scope)
-        edges = materialize(
-            edges.where(F.col("src") != F.col("dst"))
-            .withColumns({"src": F.least("src", "dst"), "dst": F.greatest("src", "dst")})
-            .distinct()
+        merged = relabel(relabel(edges, "src", merges[-1], scope), "dst", merges[-1], scope)
+        remaining = merged.where(F.col("src") != F.col("dst")).withColumns(
+            {"src": F.least("src", "dst"), "dst": F.greatest("src", "dst")}
         )
+        edges = supersede(edges, remaining.distinct())
 
     # Later merges are the smaller tables, so compose from the last one backwards.
     labels = merges.pop()
     for earlier in reversed(merges):
         labels = relabel(earlier, "component", labels, scope)
-    return labels
+    return labels, edges
 
 
 def _merge_into_neighbours(edges: DataFrame, scope: Sequence[str], salt: int) -> DataFrame:
@@ -101,7 +109,7 @@ def trace_roots(forest: DataFrame, scope: Sequence[str]) -> DataFrame:
             (F.col("depth") + F.col("_onward.depth")).alias("depth"),
             "_onward._open",
         )
-        traced = materialize(advanced.unionByName(traced.where(~F.col("_open"))))
+        traced = supersede(traced, advanced.unionByName(traced.where(~F.col("_open"))))
     return traced.drop("_open")
 
 

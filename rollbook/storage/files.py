@@ -40,12 +40,19 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file, which must not exist."""
+    """Give a small file this content."""
     file_system, location = _resolve(spark, path)
-    with closing(file_system.create(location, False)) as stream:
+    with closing(file_system.create(location, True)) as stream:
         stream.write(content)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, location = _resolve(spark, folder)
@@ -65,6 +72,10 @@ class TemporaryFolder:
         self._file_system, self._location = _resolve(spark, self.path)
         self._file_system.deleteOnExit(self._location)
 
+    def remove(self, name: str) -> None:
+        """Remove one entry of the folder now."""
+        self._file_system.delete(self._location.suffix(f"/{name}"), True)
+
     def close(self) -> None:
         """Remove the folder now."""
         self._file_system.delete(self._location, True)

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import contextmanager
+from threading import Lock
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +19,9 @@ from rollbook.storage.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_own_folders: dict[str, str] = {}
+_opening = Lock()
+_own_folders: dict[str, TemporaryFolder] = {}
+_own_tables: WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, str]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,39 +32,58 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rollbook-"))
+    context.setCheckpointDir(TemporaryFolder(spark, tempfile.gettempdir()).path)
     return context.getCheckpointDir()
 
 
-def _own_folder(spark: SparkSession) -> str:
-    parent = shared_folder(spark)
-    if parent not in _own_folders:
-        _own_folders[parent] = TemporaryFolder(spark, parent).path
-    return _own_folders[parent]
+def _own_folder(spark: SparkSession) -> TemporaryFolder:
+    with _opening:
+        parent = shared_folder(spark)
+        if parent not in _own_folders:
+            _own_folders[parent] = TemporaryFolder(spark, parent)
+        return _own_folders[parent]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that lasts as long as the application."""
-    return f"{_own_folder(spark)}/{label}-{uuid4().hex}"
+    return f"{_own_folder(spark).path}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once, store them in scratch space and return them without their lineage.
 
-    Parquet lets later readers prune columns, and gives the planner the table's true size.
-    ``compression`` names a Parquet codec to use instead of the session's.
+    Parquet lets later readers prune columns. It also gives the planner the table's true size, so a
+    small summary of a large table is broadcast, and a large one is not. ``compression`` names a
+    codec to use instead of the session's.
     """
-    return _store(rows, scratch_path(rows.sparkSession, "table"), compression)
+    spark = rows.sparkSession
+    folder, name = _own_folder(spark), f"table-{uuid4().hex}"
+    rows.write.parquet(f"{folder.path}/{name}", compression=compression)
+    stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/{name}")
+    _own_tables[stored] = folder, name
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of tables that :func:`materialize` returned. Any other is left alone."""
+    for table in tables:
+        if table in _own_tables:
+            folder, name = _own_tables.pop(table)
+            folder.remove(name)
+
+
+def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """:func:`materialize` ``rows`` and then :func:`discard` ``table``, as one step of a loop."""
+    stored = materialize(rows)
+    discard(table)
+    return stored
 
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """:func:`materialize` for one block only, so that a stream does not fill up scratch space."""
-    spark = rows.sparkSession
-    with closing(TemporaryFolder(spark, _own_folder(spark))) as folder:
-        yield _store(rows, f"{folder.path}/table")
-
-
-def _store(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
-    rows.write.parquet(path, compression=compression)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = materialize(rows)
+    try:
+        yield stored
+    finally:
+        discard(stored)
