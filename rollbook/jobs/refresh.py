@@ -27,7 +27,11 @@ def compare_reports(report: Report, old: DataFrame, new: DataFrame) -> DataFrame
 
     A person is ``unchanged`` if both versions hold the same rows equally often. Otherwise they are
     ``inserted``, ``updated`` or, for instance after their account was deleted, ``removed``.
+    Rows are compared by a digest of 128 bits, so only keys and digests are shuffled.
     """
+    # A hash skips nulls, so it is also told where they are.
+    values = [value for name in report.columns for value in (F.isnull(name), F.col(name))]
+    digest = [F.xxhash64(F.lit(half), *values).alias(f"digest{half}") for half in range(2)]
     lessons, is_new = F.col(report.lessons_column), F.col("is_new")
     outcome = (
         F.when(F.isnull("old_lessons"), "inserted")
@@ -38,7 +42,7 @@ def compare_reports(report: Report, old: DataFrame, new: DataFrame) -> DataFrame
     return (
         old.withColumn("is_new", F.lit(False))
         .unionByName(new.withColumn("is_new", F.lit(True)))
-        .groupBy(*report.columns)
+        .groupBy(*report.key, lessons, *digest)
         .agg(F.count_if(~is_new).alias("old_rows"), F.count_if(is_new).alias("new_rows"))
         .groupBy(*report.key)
         .agg(

@@ -132,7 +132,7 @@ def store_class_totals(
     work: Database | None = None,
 ) -> DataFrame:
     """Replace work table ``class_totals``, rows and schema, and read it back."""
-    totals = class_totals(spark, source, config)
+    totals = class_totals(spark, open_warehouse(spark, source, validate=True), config)
     return (work or Database.scratch(spark)).replace("class_totals", totals)
 
 

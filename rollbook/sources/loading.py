@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from rollbook.operators.joins import stack
 from rollbook.session import concurrently
 from rollbook.sources.schemas import SCHEMAS, STUDENTS
-from rollbook.sources.warehouse import Source, open_warehouse
+from rollbook.sources.warehouse import Source, Warehouse, open_warehouse
 from rollbook.storage.database import Database
 
 
@@ -22,6 +23,20 @@ def load_table(
     return (target or Database.scratch(spark)).replace(table, rows)
 
 
+def check_copy(warehouse: Warehouse, tables: Collection[str], target: Database) -> None:
+    """Fail unless all ``tables`` have their declared columns and lie outside ``target``."""
+    warehouse.open_all(tables)
+    for table in tables:
+        target.refuse_own_input(table, warehouse[table])
+
+
+def copy_tables(warehouse: Warehouse, tables: Collection[str], target: Database) -> list[DataFrame]:
+    """Copy ``tables`` into ``target`` once all have passed :func:`check_copy`, and read them."""
+    check_copy(warehouse, tables, target)
+    copies = (partial(target.replace, table, warehouse[table]) for table in tables)
+    return concurrently(warehouse.spark, *copies)
+
+
 def load_sources(
     spark: SparkSession, source: Source, *, target: Database | None = None
 ) -> DataFrame:
@@ -31,13 +46,8 @@ def load_sources(
     whole. Loading again replaces the tables.
     """
     warehouse = open_warehouse(spark, source, validate=True)
-    warehouse.open_all(SCHEMAS)
-    target = target or Database.scratch(spark)
-
-    def load(table: str) -> DataFrame:
-        return column_profile(table, load_table(spark, warehouse, table=table, target=target))
-
-    return stack(*concurrently(spark, *(partial(load, table) for table in SCHEMAS)))
+    loaded = copy_tables(warehouse, SCHEMAS, target or Database.scratch(spark))
+    return stack(*map(column_profile, SCHEMAS, loaded))
 
 
 def column_profile(table: str, rows: DataFrame) -> DataFrame:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import atexit
+import json
+import re
 from hashlib import sha256
 from os import PathLike, fspath
 from typing import Self
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from rollbook.storage import files
 from rollbook.storage.scratch import materialize, scratch_path
@@ -19,6 +20,14 @@ class TargetMismatchError(ValueError):
     """A table cannot take the rows that were to be published into it."""
 
 
+class OwnInputError(ValueError):
+    """Writing a table would destroy files that its new rows are read from."""
+
+
+def _comparable(path: str) -> str:
+    return re.sub(":/+", ":/", path, count=1)
+
+
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
@@ -67,12 +76,13 @@ class Database:
 
     def exists(self, table: str) -> bool:
         """Whether the table can be read. A folder of data that the catalog lacks is attached."""
+        self._finish_swap(table)
         if self.spark.catalog.tableExists(self.full_name(table)):
             return True
         names = files.children(self.spark, self._folder(table))
         if all(name.startswith(("_", ".")) for name in names):
             return False
-        self._attach(table)
+        self.spark.catalog.createTable(self.full_name(table), self._folder(table), "parquet")
         return True
 
     def read(self, table: str) -> DataFrame:
@@ -86,7 +96,11 @@ class Database:
 
         ``stamp`` says what the rows were built for. It is recorded once the write is complete
         and vanishes with the next replacement.
+
+        Raises:
+            OwnInputError: ``rows`` are read from the table's own folder. It is left unchanged.
         """
+        self.refuse_own_input(table, rows)
         rows.write.saveAsTable(
             self.full_name(table), format="parquet", mode="overwrite", path=self._folder(table)
         )
@@ -98,43 +112,88 @@ class Database:
         """Whether the table was written to its end by a :meth:`replace` with this stamp."""
         return files.exists(self.spark, self._stamp_file(table, stamp)) and self.exists(table)
 
-    def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
+    def restamp(self, table: str, stamp: str, new_stamp: str) -> None:
+        """Turn the table's stamp into another in one step."""
+        files.move(self.spark, self._stamp_file(table, stamp), self._stamp_file(table, new_stamp))
+
+    def refuse_own_input(self, table: str, rows: DataFrame) -> None:
+        """Raise :class:`OwnInputError` if ``rows`` read any file in the table's folder."""
+        folder = _comparable(f"{self._folder(table)}/")
+        if any(_comparable(unquote(path)).startswith(folder) for path in rows.inputFiles()):
+            raise OwnInputError(f"{self._folder(table)} is also the source; choose another target")
+
+    def overwrite(self, table: str, rows: DataFrame, *, in_place: bool = False) -> DataFrame:
         """Replace all rows of a table by column position, and read it back.
 
-        The table keeps its column names, format and location. A missing table is created first.
+        The table keeps its column names, format and location; a missing one is created. A plain
+        Parquet folder is written beside the old one and swapped in, so a failure leaves the old
+        rows readable. They stay in ``_<table>.previous`` until the next overwrite. Other tables,
+        and all with ``in_place``, are left to their format's own ``INSERT OVERWRITE``.
 
         Raises:
             TargetMismatchError: The table has another number of columns. It is left unchanged.
         """
         if not self.exists(table):
-            files.make_folder(self.spark, self._folder(table))
-            self._attach(table, rows.schema)
-        width = len(self.read(table).columns)
-        if width != len(rows.columns):
+            return self.replace(table, rows)
+        schema = self.read(table).schema
+        if len(schema) != len(rows.columns):
             raise TargetMismatchError(
-                f"{self.name}.{table} has {width} columns, "
+                f"{self.name}.{table} has {len(schema)} columns, "
                 f"but the rows to publish have {len(rows.columns)}"
             )
-        rows.write.insertInto(self.full_name(table), overwrite=True)
+        if not in_place and self._is_plain_folder(table):
+            self._swap_in(table, rows.toDF(*schema.names).to(schema))
+        else:
+            self.refuse_own_input(table, rows)
+            rows.write.insertInto(self.full_name(table), overwrite=True)
         return self.read(table)
 
     def upsert(self, table: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
         """Swap all rows of the given ``keys`` for ``rows``, keep the others, and read back.
 
-        A key without new rows is deleted. Columns are matched by position. Parquet files cannot
-        change in place, so the merged rows go to scratch space before they overwrite the table.
+        A key without new rows is deleted. Columns are matched by position. The merged rows are
+        written once, unless the table cannot be swapped and they have to be staged first.
         """
         if keys.isEmpty():
             return self.read(table)
         kept = self.read(table).toDF(*rows.columns).join(keys, keys.columns, "left_anti")
-        return self.overwrite(table, materialize(rows.unionByName(kept)))
+        merged = rows.unionByName(kept)
+        if not self._is_plain_folder(table):
+            merged = materialize(merged)
+        return self.overwrite(table, merged)
+
+    def _is_plain_folder(self, table: str) -> bool:
+        ((text,),) = self.spark.sql(f"DESCRIBE EXTENDED {self.full_name(table)} AS JSON").collect()
+        facts = json.loads(text)
+        location = facts.get("location", "")
+        return (
+            facts.get("provider", "").lower() == "parquet"
+            and not facts.keys() & {"partition_columns", "num_buckets"}
+            and self._folder(table) in (location, unquote(location))
+        )
 
-    def _attach(self, table: str, schema: StructType | None = None) -> None:
-        catalog = self.spark.catalog
-        catalog.createTable(self.full_name(table), self._folder(table), "parquet", schema)
+    def _swap_in(self, table: str, rows: DataFrame) -> None:
+        previous, incoming = self._beside(table, "previous"), self._beside(table, "incoming")
+        spare = incoming if files.exists(self.spark, incoming) else previous
+        rows.write.parquet(spare, mode="overwrite")
+        if spare == previous:
+            files.move(self.spark, previous, incoming)
+        files.move(self.spark, self._folder(table), previous)
+        self._finish_swap(table)
+
+    def _finish_swap(self, table: str) -> None:
+        """The table's folder is absent only between the last two renames of a swap."""
+        folder, incoming = self._folder(table), self._beside(table, "incoming")
+        if files.exists(self.spark, incoming) and not files.exists(self.spark, folder):
+            files.move(self.spark, incoming, folder)
+            if self.spark.catalog.tableExists(self.full_name(table)):
+                self.spark.catalog.refreshTable(self.full_name(table))
 
     def _folder(self, table: str) -> str:
         return f"{self.location}/{table}"
 
+    def _beside(self, table: str, role: str) -> str:
+        return f"{self.location}/_{table}.{role}"
+
     def _stamp_file(self, table: str, stamp: str) -> str:
         return f"{self._folder(table)}/_BUILT_FOR_{stamp}"
