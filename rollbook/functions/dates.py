@@ -71,6 +71,18 @@ def seconds_text(seconds: Column | str) -> Column:
     return F.timestamp_add("SECOND", seconds, F.expr(_EPOCH)).cast("string")
 
 
+def native_text(column: str, data_type: str, zone: str) -> Column:
+    """A column of dates or timestamps as the text that stands for it, to the second.
+
+    An instant (``timestamp``) is shown on the clocks of ``zone``; the other types have no zone.
+    """
+    value = F.col(column)
+    if data_type == "timestamp":
+        utc = F.timestamp_add("SECOND", F.unix_seconds(value), F.expr(_EPOCH))
+        value = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+    return time_text(value.cast("string"))
+
+
 def day_number(day: Column | str) -> Column:
     """A running number for a date, from 0 at the start of the calendar."""
     return F.datediff(day, F.expr(_FIRST_MONDAY))

@@ -23,6 +23,11 @@ def name_key(name: Column | str) -> Column:
     return F.translate(bare, ascii_uppercase, ascii_lowercase)
 
 
+def bare_name(name: Column | str) -> Column:
+    """The letters of a name before any bracketed note, in lower case; null if there are none."""
+    return F.nullif(F.lower(F.regexp_replace(name, r"(?s)[(（].*|\P{L}", "")), F.lit(""))
+
+
 def report_id(local_id: Column | str) -> Column:
     """A person's id in a report: ``city_id`` directly followed by their id in the branch.
 

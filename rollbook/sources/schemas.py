@@ -5,7 +5,7 @@ Ids, flags, dates and times are all text and mean exactly what is stored. No key
 
 from __future__ import annotations
 
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 STUDENTS = "dw_student"
 ENROLMENTS = "dw_regist"
@@ -14,6 +14,7 @@ CLASSES = "dw_class"
 LESSONS = "dw_curriculum"
 TEACHERS = "dw_teacher"
 TUTORS = "dw_tutor"
+CONTACTS = "dw_student_contact"
 
 # Ids are local to a branch, so every key includes ``city_id``. It comes last because Spark's sorts
 # are fastest when the first column tells most rows apart.
@@ -31,18 +32,24 @@ OWN_IDS = {
     TUTORS: "tutor_id",
 }
 
-_INTEGER_COLUMNS = {"reg_cuc_cnt", "ret_cuc_cnt", "total_cuc_cnt", "cuc_no"}
+# The text columns that a warehouse may hold in a native type instead.
+NATIVE_TYPES = {
+    **dict.fromkeys(("cla_s_date", "cuc_date"), ("date",)),
+    **dict.fromkeys(("create_time", "reg_time", "refund_time"), ("timestamp", "timestamp_ntz")),
+}
+
+_NUMBER_TYPES = {
+    **dict.fromkeys(("reg_cuc_cnt", "ret_cuc_cnt", "total_cuc_cnt", "cuc_no"), IntegerType()),
+    **dict.fromkeys(("contact_id", "phone_hash"), LongType()),
+}
 
 
 def _schema(columns: str) -> StructType:
-    return StructType(
-        [
-            StructField(name, IntegerType() if name in _INTEGER_COLUMNS else StringType())
-            for name in columns.split()
-        ]
-    )
+    names = columns.split()
+    return StructType([StructField(name, _NUMBER_TYPES.get(name, StringType())) for name in names])
 
 
+# The sources of the reports.
 SCHEMAS = {
     STUDENTS: _schema("city_id city_name stu_id stu_real_name create_time is_del"),
     ENROLMENTS: _schema("city_id city_name stu_id cur_cla_id pay_flag reg_time reg_cuc_cnt"),
@@ -59,6 +66,10 @@ SCHEMAS = {
     ),
     TUTORS: _schema("city_id city_name tutor_id tutor_real_name emp_no create_time is_freeze"),
 }
+ALL_SCHEMAS = {
+    **SCHEMAS,
+    CONTACTS: _schema("city_id contact_id stu_id birth_date guardian_name phone_hash"),
+}
 
 
 class SchemaError(ValueError):
@@ -72,7 +83,7 @@ def check_schema(table: str, found: StructType) -> None:
     """
     types = {field.name: field.dataType.simpleString() for field in found}
     problems = []
-    for field in SCHEMAS[table]:
+    for field in ALL_SCHEMAS[table]:
         declared = field.dataType.simpleString()
         if field.name not in types:
             problems.append(f"{table}.{field.name} is missing")

@@ -6,10 +6,12 @@ from collections.abc import Callable, Iterable, Mapping
 from functools import cache, partial
 from os import PathLike, fspath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.functions.dates import native_text
 from rollbook.session import concurrently
-from rollbook.sources.schemas import SCHEMAS, check_schema
+from rollbook.sources.schemas import ALL_SCHEMAS, NATIVE_TYPES, check_schema
 from rollbook.storage import files
 
 
@@ -30,28 +32,51 @@ class Warehouse:
         """Open ``tables`` now and side by side, so that a bad one stops a job before it starts."""
         concurrently(self.spark, *(partial(self._open_table, table) for table in tables))
 
+    def has(self, table: str) -> bool:
+        """Whether a table that a warehouse may lack is there."""
+        try:
+            self._open_table(table)
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+                return False
+            raise
+        return True
+
     @classmethod
     def from_folder(
-        cls, spark: SparkSession, folder: str | PathLike, *, validate: bool = True
+        cls,
+        spark: SparkSession,
+        folder: str | PathLike,
+        *,
+        validate: bool = True,
+        time_zone: str | None = None,
     ) -> Warehouse:
         """Parquet tables stored as ``<folder>/<table>.parquet``, or else as ``<folder>/<table>``.
 
-        Validating costs one small job per table. Without it, a missing column reads as nulls.
+        Args:
+            validate: Costs one small job per table. Without it, a missing column reads as nulls.
+            time_zone: The school's zone, such as ``+08:00`` or ``Asia/Shanghai``. Giving it allows
+                native dates and timestamps, which are then read as their local text.
         """
 
         def open_table(table: str) -> DataFrame:
             paths = (f"{fspath(folder)}/{table}.parquet", f"{fspath(folder)}/{table}")
             path = next((path for path in paths if files.exists(spark, path)), paths[0])
-            if validate:
-                check_schema(table, spark.read.parquet(path).schema)
-            return spark.read.schema(SCHEMAS[table]).parquet(path)
+            if validate or time_zone:
+                return _conform(table, spark.read.parquet(path), time_zone)
+            return spark.read.schema(ALL_SCHEMAS[table]).parquet(path)
 
         return cls(spark, open_table)
 
     @classmethod
-    def from_catalog(cls, spark: SparkSession, database: str) -> Warehouse:
-        """Tables of any format that the catalog knows as ``<database>.<table>``."""
-        return cls(spark, lambda table: _conform(table, spark.table(f"{database}.{table}")))
+    def from_catalog(
+        cls, spark: SparkSession, database: str, *, time_zone: str | None = None
+    ) -> Warehouse:
+        """Tables of any format that the catalog knows as ``<database>.<table>``.
+
+        ``time_zone`` is as for :meth:`from_folder`.
+        """
+        return cls(spark, lambda name: _conform(name, spark.table(f"{database}.{name}"), time_zone))
 
     def with_tables(self, tables: Mapping[str, DataFrame]) -> Warehouse:
         """This warehouse with some tables swapped, for instance for cleaned rows or a stream."""
@@ -65,13 +90,16 @@ Source = str | PathLike | Warehouse
 def open_warehouse(spark: SparkSession, source: Source, *, validate: bool = False) -> Warehouse:
     """The warehouse that a query's ``source`` argument stands for.
 
-    Jobs that overwrite published data ask for validation, so that a broken source stops them.
+    Jobs that replace a table ask for validation, so that a broken source stops them.
     """
     if isinstance(source, Warehouse):
         return source
     return Warehouse.from_folder(spark, source, validate=validate)
 
 
-def _conform(table: str, rows: DataFrame) -> DataFrame:
+def _conform(table: str, rows: DataFrame, time_zone: str | None = None) -> DataFrame:
+    if time_zone:
+        native = ((name, kind) for name, kind in rows.dtypes if kind in NATIVE_TYPES.get(name, ()))
+        rows = rows.withColumns({name: native_text(name, kind, time_zone) for name, kind in native})
     check_schema(table, rows.schema)
-    return rows.select(SCHEMAS[table].names)
+    return rows.select(ALL_SCHEMAS[table].names)

@@ -4,7 +4,7 @@ from datetime import date, datetime, timedelta
 from random import Random
 
 from rollbook.sources import schemas
-from tests.support import class_row, course, lesson, order, refund, student, teacher, tutor
+from tests.support import class_row, contact, course, lesson, order, refund, student, teacher, tutor
 
 SOUTH = {"city_id": "02", "city_name": "South"}
 
@@ -86,6 +86,9 @@ def messy_school(seed):
             while random.random() < 0.15:
                 rows.append(corrupt(*rows[-1], random.choice([0, 0.15])))
     random.shuffle(rows)
+    for row in [row for table, row in rows if table in (schemas.STUDENTS, schemas.REFUNDS)]:
+        details = random.choice(_ODD_DATES), random.choice(_ODD_NAMES)
+        rows.append(contact(row["stu_id"], *details, city_id=row["city_id"]))
     return rows
 
 

@@ -23,6 +23,12 @@ def student(stu_id, create_time="2015-01-01 09:00:00", **changes):
     return schemas.STUDENTS, _BRANCH | row | changes
 
 
+def contact(stu_id, birth_date="2005-06-07", guardian_name="Pat", phone_hash=1, **changes):
+    row = {"contact_id": 1, "stu_id": stu_id, "birth_date": birth_date}
+    row |= {"guardian_name": guardian_name, "phone_hash": phone_hash}
+    return schemas.CONTACTS, _BRANCH | row | changes
+
+
 def teacher(tea_id, create_time="2014-01-01 09:00:00", **changes):
     row = {"tea_id": tea_id, "tea_name": "Kim", "create_time": create_time, "tea_state": "0"}
     return schemas.TEACHERS, _BRANCH | row | changes
@@ -66,13 +72,13 @@ def course(cla_id, planned, start="2016-09-03", **changes):
 
 
 def write_table(path, table, rows):
-    schema = to_arrow_schema(schemas.SCHEMAS[table])
+    schema = to_arrow_schema(schemas.ALL_SCHEMAS[table])
     Path(path).parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist([row for t, row in rows if t == table], schema), path)
 
 
 def write_warehouse(folder, rows):
-    for table in schemas.SCHEMAS:
+    for table in schemas.ALL_SCHEMAS:
         write_table(folder / f"{table}.parquet", table, rows)
     return folder
 
@@ -101,7 +107,7 @@ def plan_of(frame):
 def connect(folder, **frames):
     """DuckDB with a warehouse's tables, and any DataFrames, as views."""
     connection = duckdb.connect()
-    for table in schemas.SCHEMAS:
+    for table in schemas.ALL_SCHEMAS:
         connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
     for name, frame in frames.items():
         connection.register(name, frame.toArrow())
