@@ -10,20 +10,22 @@ from rollbook.functions.dates import month_text
 from rollbook.operators.joins import skew_join
 from rollbook.plans.attendance import student_attendance
 from rollbook.sources.schemas import CLASS_KEY, STUDENT_KEY
-from rollbook.sources.warehouse import Source
+from rollbook.sources.warehouse import Source, open_warehouse
 from rollbook.storage.database import Database
 from rollbook.storage.scratch import materialize
 
 # 2**14 registers give a standard error of 0.8% in at most 16 KB. Small sets take four bytes per
 # element and are practically exact.
 PRECISION = 14
+# A class's sketch travels to each of its students, so it is half that size, with an error of 1.1%.
+CLASS_PRECISION = 13
 
 SKETCH_TABLE = "monthly_student_sketches"
 
 
-def _student_sketch() -> Column:
+def _student_sketch(precision: int = PRECISION) -> Column:
     # Hashed first, because the sketch would skip an id that is an empty text.
-    return F.hll_sketch_agg(F.xxhash64("stu_id"), PRECISION).alias("sketch")
+    return F.hll_sketch_agg(F.xxhash64("stu_id"), precision).alias("sketch")
 
 
 def students_by_period(sketches: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def approx_active_students(
 ) -> DataFrame:
     """Store one sketch of the studying students per branch and month, and answer from those."""
     sketches = (
-        student_attendance(spark, source, config)
+        student_attendance(spark, open_warehouse(spark, source, validate=True), config)
         .dated()
         .per_booking(month_text("class_time").alias("month"))
         .groupBy("month", "city_id")
@@ -55,44 +57,21 @@ def approx_active_students(
 
 
 def approx_classmate_reach(
-    spark: SparkSession,
-    source: Source,
-    config: ReportConfig = DEFAULT_CONFIG,
-    *,
-    tolerance: float = 0.02,
+    spark: SparkSession, source: Source, config: ReportConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """How many different people, themselves included, each student has learned alongside.
 
-    The reach lies between the size of the student's largest class and that of all their classes
-    together. Where the middle of these bounds is certain to be within ``tolerance``, it is the
-    answer; that spares copying a huge class's sketch to each of its students. For everyone else
-    the sketches of their classes are united.
+    The sketches of a student's classes are united, so someone met twice counts once. The estimate
+    is then held between the size of the largest class and that of all the classes together.
     """
     seats = materialize(student_attendance(spark, source, config).seats())
-    classes = materialize(
-        seats.groupBy(*CLASS_KEY).agg(F.count("*").alias("members"), _student_sketch())
-    )
-    bounds = (
-        skew_join(seats, classes.drop("sketch"), CLASS_KEY)
-        .groupBy(*STUDENT_KEY)
-        .agg(
-            F.count("*").alias("classes"),
-            F.max("members").alias("low"),
-            (F.sum(F.col("members") - 1) + 1).alias("high"),
-        )
-    )
-    low, high = F.col("low"), F.col("high")
-    settled = high - low <= 2 * tolerance * low
-    open_seats = skew_join(seats, bounds.where(~settled), STUDENT_KEY)
-    united = (
-        skew_join(open_seats, classes, CLASS_KEY)
-        .groupBy(*bounds.columns)
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("reach"))
-    )
+    members = F.count("*").alias("members")
+    classes = materialize(seats.groupBy(*CLASS_KEY).agg(members, _student_sketch(CLASS_PRECISION)))
+    united = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    reach = F.greatest(F.max("members"), F.least(united, F.sum(F.col("members") - 1) + 1))
     return (
-        bounds.where(settled)
-        .withColumn("reach", F.floor((low + high) / 2))
-        .unionByName(united)
-        .withColumn("reach", F.greatest(low, F.least("reach", high)))
+        skew_join(seats, classes, CLASS_KEY)
+        .groupBy(*STUDENT_KEY)
+        .agg(F.count("*").alias("classes"), reach.alias("reach"))
         .select("city_id", "stu_id", "classes", "reach")
     )

@@ -5,7 +5,7 @@ import pytest
 from rollbook import Database
 from rollbook.catalogue import QUERIES
 from rollbook.estimates import distinct, heavy_hitters, quantiles
-from tests.support import ask, rows_of
+from tests.support import ask, course, order, rows_of
 
 
 @pytest.fixture(params=["sample", "messy"])
@@ -50,6 +50,16 @@ def test_classmate_reach(spark, source):
     assert_close([pair for _, *pair in rows])
 
 
+def test_reach_tells_a_class_inside_a_large_one_from_a_class_of_strangers(spark, school):
+    members = {"large": range(1000), "inside": range(40), "strangers": range(999, 1039)}
+    classes = [row for cla_id in members for row in course(cla_id, 1)]
+    orders = [order(str(n), cla_id, 1) for cla_id in members for n in members[cla_id]]
+    result = distinct.approx_classmate_reach(spark, school(*classes, *orders))
+    reach = dict(rows_of(result, "stu_id", "reach"))
+    assert reach["0"] == pytest.approx(1000, abs=15)
+    assert reach["999"] == pytest.approx(1039, abs=15)
+
+
 def test_lesson_quantiles_are_within_half_a_point_of_rank(spark, source):
     ranks = """
         SELECT pct, 100 * avg((stu_curriculum_amounts < lessons)::INT),
