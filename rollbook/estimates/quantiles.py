@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook.config import DEFAULT_CONFIG, ReportConfig
 from rollbook.functions.dates import real_seconds, seconds_text
-from rollbook.operators.joins import broadcast_if_small, skew_join
+from rollbook.operators.joins import skew_join
 from rollbook.plans import rules
 from rollbook.plans.attendance import student_attendance
 from rollbook.plans.students import lesson_counts
@@ -22,7 +22,6 @@ ACCURACY = 2_000
 
 # A branch is cut into 2**7 bands of equal size, so the middle of a band is within 0.4%.
 BAND_BITS = 7
-MAX_BROADCAST_BRANCHES = 10_000
 
 
 def approx_lesson_quantiles(
@@ -57,7 +56,7 @@ def approx_seniority_percentile(
     borders = students.groupBy("city_id").agg(
         F.percentile_approx("signup", shares, ACCURACY).alias("borders")
     )
-    banded = skew_join(students, broadcast_if_small(borders, MAX_BROADCAST_BRANCHES), ["city_id"])
+    banded = skew_join(students, materialize(borders), ["city_id"])
 
     # A binary search for the number of borders up to the sign-up, one bit at a time.
     band = F.col("band")

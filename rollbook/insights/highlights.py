@@ -10,13 +10,14 @@ from rollbook.functions.dates import month_text, week_number, week_start
 from rollbook.functions.measures import first_row, hours
 from rollbook.functions.text import clean_name
 from rollbook.operators.calendars import WORD_BITS, bit_of, calendars, spell_out, word_of
-from rollbook.operators.joins import broadcast_if_small, skew_join
+from rollbook.operators.joins import skew_join
 from rollbook.operators.ranking import number_rows, top_per_group
 from rollbook.plans import rules
 from rollbook.plans.attendance import PACKAGE_KEY, student_attendance
 from rollbook.plans.students import lesson_counts
 from rollbook.sources.schemas import STAFF_KEY, STUDENT_KEY, TEACHERS
 from rollbook.sources.warehouse import Source, open_warehouse
+from rollbook.storage.scratch import materialize
 
 EARLY_MILESTONES = (10, 50)
 MILESTONE_STEP = 100
@@ -181,7 +182,7 @@ def student_overall_effort(
         F.min("overall_rank").alias("shared_rank"),
         ((students - F.max("overall_rank")) / students).alias("share_below"),
     )
-    return skew_join(ranked, broadcast_if_small(ties), ["lessons"]).select(
+    return skew_join(ranked, materialize(ties), ["lessons"]).select(
         "city_id", "stu_id", "lessons", "overall_rank", "shared_rank", "share_below"
     )
 

@@ -10,12 +10,13 @@ from rollbook.functions.dates import day_text, years_since
 from rollbook.functions.measures import mode_mask, mode_segment
 from rollbook.functions.text import clean_name, percent_label, report_id
 from rollbook.jobs.inspection import SPOT_CHECK_FRAGMENT
-from rollbook.operators.joins import broadcast_if_small, skew_join
+from rollbook.operators.joins import skew_join
 from rollbook.operators.ranking import number_rows
 from rollbook.plans import rules
 from rollbook.plans.students import branch_sizes
 from rollbook.sources.schemas import STUDENTS
 from rollbook.sources.warehouse import Source, open_warehouse
+from rollbook.storage.scratch import materialize
 
 
 def staff_directory(spark: SparkSession, source: Source) -> DataFrame:
@@ -89,7 +90,7 @@ def students_with_branch_size(
 ) -> DataFrame:
     """Each active student row with the number of such rows in its branch."""
     warehouse = open_warehouse(spark, source)
-    sizes = broadcast_if_small(branch_sizes(spark, warehouse, config))
+    sizes = materialize(branch_sizes(spark, warehouse, config))
     return skew_join(rules.active_students(warehouse, config.as_of), sizes, ["city_id"]).select(
         "city_id", "stu_id", "create_time", "city_stu_num"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.config import DEFAULT_CONFIG, ReportConfig
-from rollbook.operators.joins import broadcast_if_small, skew_join, stack
+from rollbook.operators.joins import skew_join, stack
 from rollbook.operators.ranking import top_per_group
 from rollbook.plans.attendance import student_attendance
 from rollbook.sources.schemas import STUDENT_KEY
@@ -70,7 +70,7 @@ def subject_recommendations(
         .groupBy(*STUDENT_KEY)
         .agg(F.sort_array(F.collect_set("subj_id")).alias("history"))
     )
-    suggested = broadcast_if_small(suggestions(histories.groupBy("history").count(), places))
+    suggested = materialize(suggestions(histories.groupBy("history").count(), places))
     return skew_join(histories, suggested, ["history"]).select(
         "city_id", "stu_id", "place", "subj_id"
     )

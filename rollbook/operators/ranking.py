@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import broadcast_if_small
 from rollbook.storage.scratch import materialize
 
 
@@ -49,7 +48,7 @@ def number_rows(
     number = (F.col("_position") + F.col("_shift")).cast(data_type)
     return (
         ordered.select("*", run)
-        .join(broadcast_if_small(shifts), "_run")
+        .join(materialize(shifts), "_run")
         .select(*rows.columns, number.alias(name))
     )
 

@@ -12,6 +12,7 @@ A class of a million students has hardly more packages than a class of thirty.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,10 +21,12 @@ from pyspark.sql import functions as F
 from rollbook.config import DEFAULT_CONFIG, RefundBounds, ReportConfig
 from rollbook.functions.dates import real_day
 from rollbook.functions.predicates import all_present
-from rollbook.operators.joins import broadcast_if_small, salted_join, skew_join
+from rollbook.operators.joins import salted_join, skew_join
 from rollbook.plans import rules
+from rollbook.session import shuffle_partitions
 from rollbook.sources.schemas import CLASS_KEY, SEAT_KEY
 from rollbook.sources.warehouse import Source, Warehouse, open_warehouse
+from rollbook.storage.buckets import Buckets
 from rollbook.storage.database import Database
 
 PACKAGE_KEY = (*CLASS_KEY, "kind", "reg_cuc_cnt", "ret_cuc_cnt")
@@ -121,16 +124,25 @@ class Attendance:
         """Only the timetable rows that meet ``condition``."""
         return replace(self, timetable=self.timetable.where(condition))
 
-    def for_batch(self, bookings: DataFrame) -> Attendance:
-        """The attendance of a batch of bookings. Other classes are dropped before any shuffle."""
+    def prepare_batches(self) -> Callable[[DataFrame], Attendance]:
+        """Lay classes and timetable out by class, and return how to get a batch's attendance.
+
+        A batch of bookings then reads only the buckets of its classes, and drops the other classes
+        in those before any shuffle.
+        """
         key = list(CLASS_KEY)
-        booked = broadcast_if_small(bookings.select(*key).distinct())
-        return replace(
-            self,
-            bookings=bookings,
-            classes=self.classes.join(booked, key, "left_semi"),
-            timetable=self.timetable.join(booked, key, "left_semi"),
-        )
+        buckets = Buckets(key, shuffle_partitions(self.classes.sparkSession))
+        stored = [buckets.materialize(rows) for rows in (self.classes, self.timetable)]
+
+        def of_batch(bookings: DataFrame) -> Attendance:
+            touched = F.col("bucket").isin(buckets.touched_by(bookings))
+            booked = bookings.select(*key).distinct()
+            classes, timetable = (
+                rows.where(touched).drop("bucket").join(booked, key, "left_semi") for rows in stored
+            )
+            return replace(self, bookings=bookings, classes=classes, timetable=timetable)
+
+        return of_batch
 
     def identified(self) -> Attendance:
         """Only bookings that name a student."""
@@ -149,10 +161,14 @@ class Attendance:
         return self.of_classes(F.col("class_type").isin(*modes))
 
     def lessons_of(self, packages: DataFrame) -> DataFrame:
-        """Pair rows that carry a package key with their class and the lessons they cover."""
-        booked = skew_join(packages, self.classes, CLASS_KEY)
+        """Pair rows that carry a package key with their class and the lessons they cover.
+
+        No class is hot among packages, so both joins and a following sum share one partitioning.
+        """
+        key = list(CLASS_KEY)
         # Both sides grow with the data, and the shuffle spreads the fan-out over all tasks.
-        return skew_join(booked, self.timetable.hint("merge"), CLASS_KEY).where(covers(self.bounds))
+        paired = packages.join(self.classes, key).join(self.timetable.hint("merge"), key)
+        return paired.where(covers(self.bounds))
 
     def lessons(self) -> DataFrame:
         """One row per booking and attended lesson."""
@@ -292,7 +308,7 @@ def student_lessons(
 
     The teacher is the one who gave the lesson; venue, subject and mode are the class's.
     """
-    lessons = Attendance.of(open_warehouse(spark, source), config).lessons()
+    lessons = Attendance.of(open_warehouse(spark, source, validate=True), config).lessons()
     return (work or Database.scratch(spark)).replace("student_lessons", lessons)
 
 
@@ -301,10 +317,24 @@ def refund_bounds_compare(
 ) -> DataFrame:
     """The lessons credited per withdrawn student and class under each :class:`RefundBounds`."""
     warehouse = open_warehouse(spark, source)
-    refunds = booked_classes(warehouse, config).where(F.col("kind") == rules.REFUND)
-    held = rules.held_lessons(warehouse, config.as_of)
+    # As one struct, the lesson counts match even where one of them is null.
+    refunds = (
+        rules.bookings(warehouse, config.as_of)
+        .where(F.col("kind") == rules.REFUND)
+        .select(*SEAT_KEY, F.struct("kind", "reg_cuc_cnt", "ret_cuc_cnt").alias("package"))
+    )
+    key, names = [*CLASS_KEY, "package"], {f"{bounds}_lessons": bounds for bounds in RefundBounds}
+    per_package = (
+        refunds.select(*key)
+        .distinct()
+        .select("*", "package.*")
+        .join(rules.started_classes(warehouse, config), list(CLASS_KEY))
+        .join(rules.held_lessons(warehouse, config.as_of).hint("merge"), list(CLASS_KEY), "left")
+        .groupBy(*key)
+        .agg(*(F.count_if(covers(bounds)).alias(name) for name, bounds in names.items()))
+    )
     return (
-        skew_join(refunds, held.hint("merge"), CLASS_KEY, "left")
+        skew_join(refunds, per_package, key)
         .groupBy("city_id", "stu_id", "cla_id")
-        .agg(*(F.count_if(covers(bounds)).alias(f"{bounds}_lessons") for bounds in RefundBounds))
+        .agg(*(F.sum(name).alias(name) for name in names))
     )

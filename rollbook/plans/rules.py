@@ -73,6 +73,11 @@ def is_regular_class(config: ReportConfig) -> Column:
     return F.col("term_id").isin(*config.terms) & F.col("class_type").isin(*MODES)
 
 
+def has_started(as_of: date) -> Column:
+    """A class that began by ``as_of``."""
+    return F.col("cla_s_date") <= as_of.isoformat()
+
+
 def active_students(warehouse: Warehouse, as_of: date) -> DataFrame:
     """The student rows that are active on ``as_of``."""
     return warehouse[STUDENTS].where(is_active_student(as_of))
@@ -112,7 +117,7 @@ def valid_classes(warehouse: Warehouse, config: ReportConfig) -> DataFrame:
 
 def started_classes(warehouse: Warehouse, config: ReportConfig) -> DataFrame:
     """The eligible class rows: valid, and started by the report day."""
-    return valid_classes(warehouse, config).where(F.col("cla_s_date") <= config.as_of.isoformat())
+    return valid_classes(warehouse, config).where(has_started(config.as_of))
 
 
 def held_lessons(warehouse: Warehouse, as_of: date) -> DataFrame:

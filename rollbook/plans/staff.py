@@ -16,7 +16,7 @@ from rollbook.config import DEFAULT_CONFIG, ReportConfig
 from rollbook.functions.dates import day_text, years_since
 from rollbook.functions.measures import first_row, hours
 from rollbook.functions.text import clean_name, percent_label, report_id
-from rollbook.operators.joins import broadcast_if_small, skew_join
+from rollbook.operators.joins import skew_join
 from rollbook.operators.ranking import number_rows
 from rollbook.operators.sequences import repeat_rows
 from rollbook.plans import rules
@@ -24,6 +24,7 @@ from rollbook.session import concurrently
 from rollbook.sources.schemas import CLASS_KEY, STAFF_KEY
 from rollbook.sources.warehouse import Source, Warehouse, open_warehouse
 from rollbook.storage.database import Database
+from rollbook.storage.scratch import materialize
 
 # The published table is filled by position, so this order is part of the interface. So are the
 # names: the two ``tea_first_class_cuc`` columns hold the class level, and ``hourse`` is spelt so.
@@ -165,7 +166,7 @@ def staff_lessons(
     work: Database | None = None,
 ) -> DataFrame:
     """Every held lesson credited to a teacher or tutor, stored as work table ``staff_lessons``."""
-    warehouse = open_warehouse(spark, source)
+    warehouse = open_warehouse(spark, source, validate=True)
     held = rules.held_lessons(warehouse, config.as_of).drop("tea_id")
     assigned = repeat_rows(assignments(warehouse, config), "copies")
     lessons = skew_join(held, assigned, CLASS_KEY).select(
@@ -174,18 +175,51 @@ def staff_lessons(
     return (work or Database.scratch(spark)).replace("staff_lessons", lessons)
 
 
-def _teaching_summary(warehouse: Warehouse, config: ReportConfig) -> DataFrame:
-    """The number of ``lessons`` and the ``first`` one, for each person with a held lesson."""
-    per_class = (
+def _lessons_per_class(warehouse: Warehouse, config: ReportConfig) -> DataFrame:
+    return (
         rules.held_lessons(warehouse, config.as_of)
         .groupBy(*CLASS_KEY)
         .agg(F.count("*").alias("held"), first_row("class_time", "cuc_no").alias("opening"))
     )
-    first = first_row("opening.class_time", "cla_id", "opening.cuc_no", *_CLASS_DETAILS)
+
+
+def _bookings_per_class(warehouse: Warehouse) -> DataFrame:
+    booked = F.count("*").alias("booked")
+    return rules.bookings(warehouse, until=None).groupBy(*CLASS_KEY).agg(booked)
+
+
+def _lesson_measures() -> list[Column]:
+    """Aggregates over a person's assignments: the number of ``lessons`` and the ``first`` one."""
+    opening = F.struct("opening.class_time", "cla_id", "opening.cuc_no", *_CLASS_DETAILS)
+    return [
+        F.sum(F.col("held") * F.col("copies")).alias("lessons"),
+        F.min(F.when(F.isnotnull("held"), opening)).alias("first"),
+    ]
+
+
+def _student_measure() -> Column:
+    return F.sum(F.col("booked") * F.col("copies")).alias("tea_stu_nums")
+
+
+def _teaching_summary(warehouse: Warehouse, config: ReportConfig) -> DataFrame:
+    """The :func:`_lesson_measures` of each person with a held lesson."""
+    return (
+        skew_join(assignments(warehouse, config), _lessons_per_class(warehouse, config), CLASS_KEY)
+        .groupBy(*STAFF_KEY)
+        .agg(*_lesson_measures())
+    )
+
+
+def career_summary(warehouse: Warehouse, config: ReportConfig) -> DataFrame:
+    """Lessons, first lesson and students of each person with a held lesson, in one aggregation."""
+    per_class = _lessons_per_class(warehouse, config).join(
+        _bookings_per_class(warehouse), list(CLASS_KEY), "full"
+    )
     return (
         skew_join(assignments(warehouse, config), per_class, CLASS_KEY)
         .groupBy(*STAFF_KEY)
-        .agg(F.sum(F.col("held") * F.col("copies")).alias("lessons"), first.alias("first"))
+        .agg(*_lesson_measures(), _student_measure())
+        .where(F.isnotnull("lessons"))
     )
 
 
@@ -233,11 +267,10 @@ def staff_student_count(
     A student in two classes counts twice.
     """
     warehouse = open_warehouse(spark, source)
-    per_class = rules.bookings(warehouse, until=None).groupBy(*CLASS_KEY).count()
     return (
-        skew_join(assignments(warehouse, config), per_class, CLASS_KEY)
+        skew_join(assignments(warehouse, config), _bookings_per_class(warehouse), CLASS_KEY)
         .groupBy("city_id", "tea_id")
-        .agg(F.sum(F.col("count") * F.col("copies")).alias("tea_stu_nums"))
+        .agg(_student_measure())
     )
 
 
@@ -251,7 +284,7 @@ def _with_effort(summary: DataFrame, warehouse: Warehouse, config: ReportConfig)
     ranked, sizes = concurrently(
         warehouse.spark,
         lambda: number_rows(summary, ["city_id"], [F.desc("lessons"), "tea_id"], "tea_strive_rank"),
-        lambda: broadcast_if_small(teachers),
+        lambda: materialize(teachers),
     )
     label = percent_label(F.col("tea_strive_rank"), F.col("city_teacher_nums"))
     return skew_join(ranked, sizes, ["city_id"]).withColumn("tea_strive_ratio", label)
@@ -281,9 +314,9 @@ def build_staff_report(
     row with the person's id, active or not, and each such row gives a report row.
     """
     warehouse = open_warehouse(spark, source)
-    teaching, seniority = concurrently(
+    careers, seniority = concurrently(
         spark,
-        lambda: _with_effort(_teaching_summary(warehouse, config), warehouse, config),
+        lambda: _with_effort(career_summary(warehouse, config), warehouse, config),
         lambda: staff_seniority(spark, warehouse, config),
     )
     names = rules.staff_rows(warehouse).select(
@@ -291,7 +324,7 @@ def build_staff_report(
         clean_name("tea_name").alias("tea_name"),
         F.col("city_name").alias("tea_city_name"),
     )
-    figures = teaching.join(staff_student_count(spark, warehouse, config), list(STAFF_KEY))
+    figures = careers.where(F.isnotnull("tea_stu_nums"))
     return (
         skew_join(skew_join(seniority, figures, STAFF_KEY), names, STAFF_KEY)
         .select(

@@ -17,14 +17,15 @@ from rollbook.functions.dates import on_or_before, years_since
 from rollbook.functions.measures import first_row, hours, mode_mask, mode_segment
 from rollbook.functions.predicates import all_present
 from rollbook.functions.text import clean_name, percent_label, report_id
-from rollbook.operators.joins import broadcast_if_small, skew_join, stack
+from rollbook.operators.joins import skew_join
 from rollbook.operators.ranking import number_rows
 from rollbook.plans import rules
-from rollbook.plans.attendance import PACKAGE_COLUMNS, Attendance
+from rollbook.plans.attendance import PACKAGE_COLUMNS, Attendance, covers
 from rollbook.session import concurrently
 from rollbook.sources.schemas import CLASS_KEY, STUDENT_KEY, TEACHERS
 from rollbook.sources.warehouse import Source, Warehouse, open_warehouse
 from rollbook.storage.database import Database
+from rollbook.storage.scratch import materialize
 
 # The published table is filled by position, so this order is part of the interface.
 REPORT_COLUMNS = {
@@ -77,7 +78,7 @@ def student_scope(
     work: Database | None = None,
 ) -> DataFrame:
     """Who belongs to which class on the report day, stored as work table ``student_scope``."""
-    scope = memberships(open_warehouse(spark, source), config.as_of)
+    scope = memberships(open_warehouse(spark, source, validate=True), config.as_of)
     return (work or Database.scratch(spark)).replace("student_scope", scope)
 
 
@@ -195,7 +196,7 @@ def with_effort(
     ranked, sizes = concurrently(
         counts.sparkSession,
         lambda: number_rows(counts, within, [F.desc("lessons"), "stu_id"], "stu_strive_rank"),
-        lambda: broadcast_if_small(sizes),
+        lambda: materialize(sizes),
     )
     label = percent_label(F.col("stu_strive_rank"), F.col("city_stu_num"))
     return skew_join(ranked, sizes, within).withColumn("stu_strive_ratio", label)
@@ -252,20 +253,23 @@ def study_summary(warehouse: Warehouse, config: ReportConfig) -> DataFrame:
         .fillna(0, ["reg_cuc_cnt", "ret_cuc_cnt"])
     )
     attendance = Attendance.of(warehouse, config, bookings)
-    packages = attendance.packages()
-    lessons = attendance.lessons_of(packages).select(
-        *PACKAGE_COLUMNS,
-        F.struct(*_LESSON_ORDER).alias("lesson"),
-        F.when(F.col("class_type") == ONLINE, F.struct("class_time")).alias("online_lesson"),
-    )
-    modes = skew_join(packages, rules.valid_classes(warehouse, config), CLASS_KEY)
+    valid = rules.valid_classes(warehouse, config).drop("tea_id")
+    timetable = attendance.timetable.withColumnsRenamed({name: f"_{name}" for name in CLASS_KEY})
+    attends = [
+        *(F.col(name) == F.col(f"_{name}") for name in CLASS_KEY),
+        rules.has_started(config.as_of),
+        covers(config.refund_bounds),
+    ]
+    attended, online = F.isnotnull("cuc_no"), F.col("class_type") == ONLINE
     summaries = (
-        stack(modes.select(*PACKAGE_COLUMNS, "class_type"), lessons)
+        attendance.packages()
+        .join(valid, list(CLASS_KEY))
+        .join(timetable.hint("merge"), attends, "left")
         .groupBy(*PACKAGE_COLUMNS)
         .agg(
-            F.count("lesson").alias("lessons"),
-            F.min("lesson").alias("first"),
-            F.min("online_lesson").alias("first_online"),
+            F.count_if(attended).alias("lessons"),
+            F.min(F.when(attended, F.struct(*_LESSON_ORDER))).alias("first"),
+            F.min(F.when(attended & online, F.struct("class_time"))).alias("first_online"),
             mode_mask().alias("mode_mask"),
         )
     )
