@@ -62,7 +62,7 @@ def upsert_memberships(spark: SparkSession, batches: Iterable[DataFrame], folder
     """Upsert batches of :func:`membership_events` into the table in ``folder``, and read it back.
 
     The first batch ever creates the table. Batches may be late or come twice: an older event never
-    replaces a newer state. Each batch writes only the memberships it touches.
+    replaces a newer state. Each batch reads only its buckets and writes only its memberships.
     """
     table = UpsertTable(spark, folder, STATUS_SCHEMA, SEAT_KEY)
     for events in batches:

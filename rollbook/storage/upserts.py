@@ -1,69 +1,88 @@
-"""A Parquet table that is kept current by upserts, at the cost of the changes alone."""
+"""A partitioned Parquet table that is kept current by upserts, at the cost of what changes."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import stack
+from rollbook.session import shuffle_partitions
 from rollbook.storage import files
+from rollbook.storage.buckets import Buckets
 from rollbook.storage.scratch import materialized
 
-_PART = re.compile(r"(?P<batch>[0-9]{12})-(changes|snapshot)")
 
+@dataclass
+class _Progress:
+    """The last complete ``batch``, and per bucket the numbers of its first and its next part."""
 
-def _match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    same = [F.equal_null(name, f"_{name}") for name in keys.columns]
-    return rows.join(keys.toDF(*(f"_{name}" for name in keys.columns)), same, how)
+    first: list[int]
+    next: list[int]
+    slots: int
+    batch: int = -1
+    writes: int = 0
+
+    def is_full(self, bucket: int) -> bool:
+        """Whether a bucket has only the one slot left that folding it needs."""
+        return self.next[bucket] - self.first[bucket] == self.slots - 1
+
+    def parts(self, buckets: Iterable[int], which: slice = slice(None)) -> list[str]:
+        """The folders of some buckets' current parts, oldest first."""
+        return [
+            f"bucket={bucket}/slot={part % self.slots}"
+            for bucket in buckets
+            for part in range(self.first[bucket], self.next[bucket])[which]
+        ]
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table stored as one folder per numbered batch, of which a key's newest is the valid one.
+    """A table in buckets. A batch adds a part to each bucket it touches; a key's newest rows count.
 
-    Readers see a batch once its write is complete. Writing a batch again replaces it, which is
-    what makes a restarted stream exactly-once. There must be only one writer.
+    A bucket with too many parts is folded into one, and later parts take the folders that this
+    frees, so the table does not grow with its history. Readers see a batch once it is complete, and
+    a batch that comes again is skipped, which makes a restarted stream exactly-once. There must be
+    only one writer, and a read that a fold overtakes fails and has to be repeated.
 
     Attributes:
         schema: The table's columns, as DDL.
         key: A batch that holds a key replaces all earlier rows of that key. Nulls count as equal.
-        max_parts: When a read would open this many folders, they are folded into a snapshot.
-            Folders numbered below the newest snapshot are no longer read and may be expired.
+        bucket_by: The key columns that choose the bucket; by default all.
+        buckets: How many a new table gets; by default one per shuffle partition.
+        max_parts: The number of parts at which a new table's buckets are folded; at least 2.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     key: Sequence[str]
+    bucket_by: Sequence[str] = ()
+    buckets: int | None = None
     max_parts: int = 16
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a batch."""
-        *later, oldest = self._read_parts(before)
-        if not later:
-            return oldest.drop("_batch")
-        # The oldest part is by far the largest. It is only filtered, and stays out of the window.
-        changes = stack(*later)
-        kept = _match_keys(oldest.drop("_batch"), changes.select(*self.key), "left_anti")
-        return kept.unionByName(self._newest(changes))
+    def read(self) -> DataFrame:
+        """The current rows."""
+        progress = self._progress()
+        return self._current(progress, range(len(progress.next))).drop("_batch")
 
-    def lookup(self, keys: DataFrame, before: int, where: Column | None = None) -> DataFrame:
-        """The rows before a batch that match ``keys``, which holds some or all key columns.
+    def lookup(self, keys: DataFrame, where: Column | None = None) -> DataFrame:
+        """The current rows that match ``keys``, which holds at least the bucketing columns.
 
-        ``where`` is applied while scanning, so it can skip old files. Once it holds for a key's
-        rows, it must hold for all their later versions.
+        Only their buckets are read. ``where`` is applied while scanning, so it can skip old files.
+        Once it holds for a key's rows, it must hold for all their later versions.
         """
-        rows = stack(*self._read_parts(before))
+        progress = self._progress()
+        rows = self._scan(progress.parts(self._buckets(progress).touched_by(keys)))
         rows = rows if where is None else rows.where(where)
-        return self._newest(_match_keys(rows, keys, "left_semi"))
+        return self._newest(_match_keys(rows, keys, "left_semi")).drop("_batch")
 
     def next_batch(self) -> int:
         """The number after that of the last complete batch."""
-        return max(self._parts(), default=-1) + 1
+        return self._progress().batch + 1
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` as the new rows of their keys. Fits ``foreachBatch`` as it is.
@@ -71,49 +90,87 @@ class UpsertTable:
         Raises:
             ValueError: A later batch is stored already, as happens if a checkpoint was lost.
         """
-        if self.next_batch() > batch + 1:
+        progress = self._progress()
+        if progress.batch > batch:
             raise ValueError(f"{self.folder} is ahead of batch {batch}; was its checkpoint lost?")
-        earlier = self._parts(before=batch)
-        if len(earlier) >= self.max_parts:
-            self._write(self.read(before=batch), max(earlier), "snapshot")
-        self._write(rows, batch, "changes")
+        # A stream's state advances only if its batch is computed, so a repeat is computed too.
+        with materialized(rows) as changes:
+            if progress.batch < batch:
+                touched = self._buckets(progress).touched_by(changes)
+                if full := [bucket for bucket in touched if progress.is_full(bucket)]:
+                    self._fold(full, progress)
+                progress.batch = batch
+                self._write(changes, touched, progress)
 
     def merge(self, rows: DataFrame, batch: int, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert what ``combine`` makes of ``rows`` and the stored rows of the same keys.
 
         ``combine`` folds each key's rows into one of the same shape, as a sum or a minimum does.
         """
-        if not self._parts(before=batch):
+        if self.next_batch() == 0:
             self.upsert(combine(rows), batch)
             return
         with materialized(combine(rows)) as changes:
-            stored = self.lookup(changes.select(*self.key), before=batch)
+            stored = self.lookup(changes.select(*self.key))
             self.upsert(combine(changes.unionByName(stored)), batch)
 
-    def _read_parts(self, before: int | None) -> list[DataFrame]:
-        reader = self.spark.read.schema(self.schema)
-        parts = {batch: reader.parquet(path) for batch, path in self._parts(before).items()}
-        parts = parts or {0: self.spark.createDataFrame([], self.schema).limit(0)}
-        return [rows.withColumn("_batch", F.lit(batch)) for batch, rows in parts.items()]
+    def _buckets(self, progress: _Progress) -> Buckets:
+        return Buckets(self.bucket_by or self.key, len(progress.next))
+
+    def _scan(self, parts: list[str]) -> DataFrame:
+        schema = f"{self.schema}, _batch bigint"
+        if not parts:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{part}" for part in parts))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_batch")))
-        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "_batch")
-
-    def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
-        path = f"{self.folder}/{batch:012d}-{kind}"
-        rows.write.mode("overwrite").parquet(path)
-        # Spark leaves this marker itself, unless the cluster has turned that off.
-        files.touch(self.spark, f"{path}/_SUCCESS")
-
-    def _parts(self, before: int | None = None) -> dict[int, str]:
-        """The folders to read by batch number, newest first: all changes back to a snapshot."""
-        parts = {}
-        for name in reversed(files.children(self.spark, self.folder)):
-            match, path = _PART.fullmatch(name), f"{self.folder}/{name}"
-            wanted = match and (before is None or int(match["batch"]) < before)
-            if wanted and files.exists(self.spark, f"{path}/_SUCCESS"):
-                parts[int(match["batch"])] = path
-                if name.endswith("snapshot"):
-                    break
-        return parts
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+    def _current(self, progress: _Progress, buckets: Sequence[int]) -> DataFrame:
+        # A bucket's oldest part is by far its largest. It is only filtered, and stays unsorted.
+        oldest = self._scan(progress.parts(buckets, slice(1)))
+        changes = self._scan(progress.parts(buckets, slice(1, None)))
+        kept = _match_keys(oldest, changes.select(*self.key), "left_anti")
+        return kept.unionByName(self._newest(changes))
+
+    def _fold(self, buckets: list[int], progress: _Progress) -> None:
+        rows = self._current(progress, buckets)
+        for bucket in buckets:
+            progress.first[bucket] = progress.next[bucket]
+        self._write(rows, buckets, progress)
+
+    def _write(self, rows: DataFrame, buckets: list[int], progress: _Progress) -> None:
+        """Overwrite the next slot, which no reader uses, of each bucket; then record the parts."""
+        slots = F.expr(f"array({', '.join(str(part % progress.slots) for part in progress.next)})")
+        (
+            self._buckets(progress)
+            .arrange(rows.withColumn("_batch", F.lit(progress.batch).cast("long")))
+            .withColumn("slot", F.get(slots, "bucket"))
+            .write.partitionBy("bucket", "slot")
+            .option("partitionOverwriteMode", "dynamic")
+            .parquet(self.folder, mode="overwrite")
+        )
+        for bucket in buckets:
+            progress.next[bucket] += 1
+        progress.writes += 1
+        # Two files take turns, so that one is whole even if the run dies while writing the other.
+        path = self._progress_files()[progress.writes % 2]
+        files.write_bytes(self.spark, path, json.dumps(asdict(progress)).encode())
+
+    def _progress(self) -> _Progress:
+        count = self.buckets or shuffle_partitions(self.spark)
+        found = [_Progress([0] * count, [0] * count, self.max_parts + 1)]
+        for path in self._progress_files():
+            if files.exists(self.spark, path):
+                with suppress(json.JSONDecodeError):
+                    found.append(_Progress(**json.loads(files.read_bytes(self.spark, path))))
+        return max(found, key=lambda progress: progress.writes)
+
+    def _progress_files(self) -> list[str]:
+        return [f"{self.folder}/_progress-{turn}.json" for turn in range(2)]
+
+
+def _match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    same = [F.equal_null(name, f"_{name}") for name in keys.columns]
+    return rows.join(keys.toDF(*(f"_{name}" for name in keys.columns)), same, how)

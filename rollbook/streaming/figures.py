@@ -16,7 +16,7 @@ from rollbook.plans.staff import assignments
 from rollbook.plans.students import memberships, total_columns
 from rollbook.sources.schemas import CLASS_KEY, ENROLMENTS, LESSONS, REFUNDS, STAFF_KEY, STUDENT_KEY
 from rollbook.sources.warehouse import Source, Warehouse, open_warehouse
-from rollbook.storage.scratch import materialize
+from rollbook.storage.scratch import materialize, materialized
 from rollbook.storage.upserts import UpsertTable
 from rollbook.streaming.live import LiveTable, replay
 
@@ -44,9 +44,10 @@ def live_student_totals(
 ) -> LiveTable:
     """Each student's totals and first lesson time, as orders and refunds arrive.
 
-    Classes and the timetable stand still. The table itself is the only state.
+    Classes and the timetable stand still, and are prepared once. The table is the only state.
     """
     attendance = Attendance.of(warehouse, config)
+    of_batch = attendance.prepare_batches()
     table = UpsertTable(warehouse.spark, f"{folder}/table", TOTALS_SCHEMA, STUDENT_KEY)
 
     def add_up(rows: DataFrame) -> DataFrame:
@@ -58,10 +59,10 @@ def live_student_totals(
         )
 
     def apply(bookings: DataFrame, batch: int) -> None:
-        gains = attendance.for_batch(bookings).per_booking(
-            stu_first_class_time=first_row("class_time")["class_time"]
-        )
-        table.merge(gains.withColumnRenamed("lessons", "stu_curriculum_amounts"), batch, add_up)
+        first = first_row("class_time")["class_time"]
+        with materialized(bookings) as arrived:
+            gains = of_batch(arrived).per_booking(stu_first_class_time=first)
+            table.merge(gains.withColumnRenamed("lessons", "stu_curriculum_amounts"), batch, add_up)
 
     return LiveTable.updating(attendance.bookings, folder, apply, table.read)
 
@@ -94,7 +95,7 @@ def live_staff_leaderboard(
 
     def apply(changed: DataFrame, batch: int) -> None:
         contenders = (
-            changed.unionByName(table.read(before=batch).drop("place"))
+            changed.unionByName(table.read().drop("place"))
             .groupBy(*STAFF_KEY)
             .agg(F.max("tea_cuc_amounts").alias("tea_cuc_amounts"))
         )

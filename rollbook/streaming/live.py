@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, pairwise
-from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rollbook.session import concurrently
@@ -21,13 +19,20 @@ from rollbook.storage.scratch import scratch_path
 MAX_BYTES_PER_BATCH = 16 * 1024**3
 REPLAY_DELIVERIES = 3
 
-_changing_settings = Lock()
+# Streams accept rows however late they are, so their state belongs on disk, not on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
 class LiveTable:
     """A stream that is ready to start, and a way to ``read`` the table it maintains."""
 
+    spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
 
@@ -37,7 +42,7 @@ class LiveTable:
         table = f"{folder}/table"
         writer = rows.writeStream.options(path=table, checkpointLocation=f"{folder}/checkpoint")
         reader = rows.sparkSession.read.schema(rows.schema)
-        return cls(writer.format("parquet"), lambda: reader.parquet(table))
+        return cls(rows.sparkSession, writer.format("parquet"), lambda: reader.parquet(table))
 
     @classmethod
     def updating(
@@ -49,10 +54,16 @@ class LiveTable:
     ) -> LiveTable:
         """Pass each batch's new or changed rows to ``apply``, which must tolerate a repeat."""
         writer = rows.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
-        return cls(writer.outputMode("update").foreachBatch(apply), read)
+        return cls(rows.sparkSession, writer.outputMode("update").foreachBatch(apply), read)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
-        """Look for new files every ``interval``; without one, stop after those that are there."""
+        """Look for new files every ``interval``; without one, stop after those that are there.
+
+        Those of the :data:`STATE_SETTINGS` that the session leaves open are chosen for it.
+        """
+        for name, value in STATE_SETTINGS.items():
+            if self.spark.conf.get(name, None) is None:
+                self.spark.conf.set(name, value)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return self.writer.trigger(**trigger).start()
 
@@ -108,23 +119,5 @@ def replay(
     for delivery in zip(*cut_tables, strict=True):
         for part in chain(*delivery):
             files.move(spark, f"{waiting}/{part}", f"{landing}/{part}")
-        with _one_partition_per_core(spark):
-            query = live.start()
-        query.awaitTermination()
+        live.catch_up()
     return live.read()
-
-
-@contextmanager
-def _one_partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """Limit the shuffle partitions of streams that start in this block to the number of cores.
-
-    Each partition commits a state store in every batch, and adaptive execution cannot merge them.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    with _changing_settings:
-        before = spark.conf.get(setting)
-        spark.conf.set(setting, min(int(before), spark.sparkContext.defaultParallelism))
-        try:
-            yield
-        finally:
-            spark.conf.set(setting, before)

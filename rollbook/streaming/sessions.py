@@ -66,15 +66,16 @@ def unite_sessions(lines: DataFrame) -> DataFrame:
 def upsert_sessions(table: UpsertTable, arrived: DataFrame, batch: int) -> None:
     """Merge newly ``arrived`` lines into the stored sessions of the same students.
 
-    Sessions that ended well before the batch's oldest order cannot change, and the files that
-    hold only such sessions are skipped.
+    Only those students' buckets are read. A session that ended well before its student's oldest
+    new order cannot change and is not written again; files of still older sessions are skipped.
     """
     oldest = arrived.agg(F.min("start")).first()[0]
     if oldest is None:
         return
-    students = arrived.select(*STUDENT_KEY).distinct()
-    stored = table.lookup(students, before=batch, where=F.col("end") >= oldest - GAP_SECONDS)
-    with materialized(stored.where(F.col("order_rows") > 0)) as reopened:
+    students = arrived.groupBy(*STUDENT_KEY).agg((F.min("start") - GAP_SECONDS).alias("since"))
+    stored = table.lookup(students.drop("since"), where=F.col("end") >= oldest - GAP_SECONDS)
+    in_reach = skew_join(stored, students, STUDENT_KEY).where(F.col("end") >= F.col("since"))
+    with materialized(in_reach.where(F.col("order_rows") > 0).drop("since")) as reopened:
         # A reopened line is written without orders, unless a united line takes its place.
         superseded = reopened.withColumns({"order_rows": F.lit(0), "paid_rows": F.lit(0)})
         lines = (
@@ -107,7 +108,7 @@ def sessions_of(lines: DataFrame) -> DataFrame:
 
 def live_enrolment_sessions(warehouse: Warehouse, folder: str) -> LiveTable:
     """Each student's booking sessions, which show retries and classes booked together."""
-    table = UpsertTable(warehouse.spark, f"{folder}/table", LINE_SCHEMA, LINE_KEY)
+    table = UpsertTable(warehouse.spark, f"{folder}/table", LINE_SCHEMA, LINE_KEY, STUDENT_KEY)
 
     def apply(lines: DataFrame, batch: int) -> None:
         with materialized(lines) as arrived:

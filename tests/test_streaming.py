@@ -10,8 +10,18 @@ from rollbook import Warehouse
 from rollbook.sources.schemas import ENROLMENTS, LESSONS, REFUNDS
 from rollbook.storage.upserts import UpsertTable
 from rollbook.streaming import figures, order_desk, sessions
-from rollbook.streaming.live import with_streams
-from tests.support import class_row, course, lesson, order, refund, rows_of, teacher, write_table
+from rollbook.streaming.live import STATE_SETTINGS, replay, with_streams
+from tests.support import (
+    class_row,
+    course,
+    lesson,
+    order,
+    refund,
+    rows_of,
+    settings,
+    teacher,
+    write_table,
+)
 
 
 @pytest.fixture
@@ -58,6 +68,19 @@ def test_membership_is_announced_once_across_restarts(feed):
     assert rows_of(table, "stu_id") == [(None,), ("new",), ("s",)]
 
 
+def test_stream_keeps_the_partition_count_and_holds_its_state_on_disk(spark, small, tmp_path):
+    def job(warehouse, _):
+        return figures.live_student_scope(warehouse, str(tmp_path))
+
+    for name in STATE_SETTINGS:
+        spark.conf.unset(name)
+    partitions = spark.sparkContext.defaultParallelism + 1
+    with settings(spark, {"shuffle.partitions": partitions}):
+        replay(Warehouse.from_folder(spark, small), [ENROLMENTS, REFUNDS], job, deliveries=1)
+    logs = tmp_path.glob("checkpoint/state/0/*/*.changelog")
+    assert len({log.parent for log in logs}) == partitions
+
+
 def test_running_stream_picks_up_new_files_in_batches_of_bounded_size(spark, empty, tmp_path):
     static, landing = Warehouse.from_folder(spark, empty), tmp_path / "landing"
     warehouse = with_streams(static, str(landing), [ENROLMENTS], max_bytes_per_batch=1)
