@@ -1,22 +1,34 @@
 """A copy of the warehouse without the faults that multiply report rows and split ranks.
 
-The reports take the sources as they are. Run on the cleaned copy instead, they give each student
+The reports take the sources as they are. Run on the cleaned copy instead, they give each person
 one row and each branch one order of seniority.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.measures import first_row
-from rollbook.operators.joins import broadcast_if_small, skew_join, stack
+from rollbook.operators.joins import skew_join, stack
+from rollbook.plans import rules
 from rollbook.session import concurrently
-from rollbook.sources.schemas import OWN_IDS, SCHEMAS, STUDENTS
+from rollbook.sources.loading import check_copy
+from rollbook.sources.schemas import CLASSES, OWN_IDS, SCHEMAS, STUDENTS, TEACHERS, TUTORS
 from rollbook.sources.warehouse import Source, Warehouse, open_warehouse
 from rollbook.storage.database import Database
+from rollbook.storage.scratch import materialize
+
+STATUS_FLAGS = {
+    STUDENTS: ("is_del",),
+    CLASSES: ("is_del", "is_lvl_can", "is_cla_clo"),
+    TEACHERS: ("tea_state",),
+    TUTORS: ("is_freeze",),
+}
+TUTOR_SUFFIX = "~tutor"
 
 
 def branch_names(warehouse: Warehouse) -> DataFrame:
@@ -32,29 +44,48 @@ def branch_names(warehouse: Warehouse) -> DataFrame:
 
 
 def one_row_per_key(table: str, rows: DataFrame) -> DataFrame:
-    """Of the rows that share an id, the one with fewest nulls, and among those the smallest.
+    """Of the rows that share an id: one in use, then the one with fewest nulls, then the smallest.
 
-    Orders and refunds have no id of their own, so only their exact copies go.
+    A row in use beats one that is deleted, closed or frozen, because the reports count such an id
+    already and cleaning should take nobody's report away. Orders and refunds have no id of their
+    own, so only their exact copies go.
     """
     if table not in OWN_IDS:
         return rows.distinct()
     nulls = sum(F.isnull(name).cast("int") for name in rows.columns)
-    best = rows.groupBy(OWN_IDS[table], "city_id").agg(first_row(nulls, *rows.columns).alias("row"))
+    preferred = first_row(~_in_use(table), nulls, *rows.columns).alias("row")
+    best = rows.groupBy(OWN_IDS[table], "city_id").agg(preferred)
     return best.select(*(f"row.{name}" for name in rows.columns))
 
 
+def flag_conflicts(table: str, rows: DataFrame) -> DataFrame:
+    """The ids of a table in :data:`STATUS_FLAGS` that are in use on some rows but not on all."""
+    in_use = _in_use(table)
+    differ = (F.bool_or(in_use) & ~F.bool_and(in_use)).alias("differ")
+    return rows.groupBy(OWN_IDS[table], "city_id").agg(differ).where("differ").drop("differ")
+
+
 def cleaned(warehouse: Warehouse) -> Warehouse:
-    """The warehouse with :func:`one_row_per_key` and the usual :func:`branch_names`."""
-    names = broadcast_if_small(branch_names(warehouse))
+    """The warehouse with :func:`one_row_per_key` and the usual :func:`branch_names`.
+
+    The staff report takes a teacher and a tutor with the same id for one person. Such a tutor's id
+    gets :data:`TUTOR_SUFFIX`, on the tutor's own row and on their classes.
+    """
+    names = materialize(branch_names(warehouse))
+    tutor_key = ["tutor_id", "city_id"]
+    teacher_ids = warehouse[TEACHERS].select("tea_id", "city_id")
+    shared_ids = warehouse[TUTORS].select(*tutor_key).intersect(teacher_ids)
+    new_ids = materialize(shared_ids.withColumn("new", F.concat("tutor_id", F.lit(TUTOR_SUFFIX))))
+
+    def corrected(rows: DataFrame, column: str, corrections: DataFrame) -> DataFrame:
+        *key, new = corrections.columns
+        if column not in rows.columns:
+            return rows
+        matched = skew_join(rows, corrections, key, "left")
+        return matched.withColumn(column, F.coalesce(new, column)).select(*rows.columns)
 
     def open_table(table: str) -> DataFrame:
-        rows = warehouse[table]
-        if "city_name" in rows.columns:
-            rows = (
-                skew_join(rows, names, ["city_id"], "left")
-                .withColumn("city_name", F.coalesce("usual_name", "city_name"))
-                .select(*rows.columns)
-            )
+        rows = corrected(corrected(warehouse[table], "city_name", names), "tutor_id", new_ids)
         return one_row_per_key(table, rows)
 
     return Warehouse(warehouse.spark, open_table)
@@ -63,18 +94,28 @@ def cleaned(warehouse: Warehouse) -> Warehouse:
 def clean_sources(
     spark: SparkSession, source: Source, *, target: Database | None = None
 ) -> DataFrame:
-    """Store the :func:`cleaned` tables in ``target``, and count their rows before and after."""
+    """Store the :func:`cleaned` tables in ``target``; count rows and :func:`flag_conflicts`."""
     warehouse = open_warehouse(spark, source, validate=True)
-    warehouse.open_all(SCHEMAS)
-    clean, target = cleaned(warehouse), target or Database.scratch(spark)
+    target = target or Database.scratch(spark)
+    check_copy(warehouse, SCHEMAS, target)
+    clean = cleaned(warehouse)
 
     def store(table: str) -> DataFrame:
-        before = warehouse[table].agg(F.count("*").alias("source_rows"))
-        after = target.replace(table, clean[table]).agg(F.count("*").alias("clean_rows"))
-        return stack(before, after).withColumn("table_name", F.lit(table))
+        rows = warehouse[table]
+        counted = {"source_rows": rows, "clean_rows": target.replace(table, clean[table])}
+        if table in STATUS_FLAGS:
+            counted["flag_conflicts"] = flag_conflicts(table, rows)
+        counts = (part.agg(F.count("*").alias(name)) for name, part in counted.items())
+        return stack(*counts).withColumn("table_name", F.lit(table))
 
+    figures = ("source_rows", "clean_rows", "flag_conflicts")
     return (
         stack(*concurrently(spark, *(partial(store, table) for table in SCHEMAS)))
         .groupBy("table_name")
-        .agg(F.sum("source_rows").alias("source_rows"), F.sum("clean_rows").alias("clean_rows"))
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in figures))
     )
+
+
+def _in_use(table: str) -> Column:
+    unset = (F.col(flag).eqNullSafe(rules.UNSET) for flag in STATUS_FLAGS.get(table, ()))
+    return reduce(and_, unset, F.lit(True))

@@ -8,7 +8,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 100_000
+from rollbook.session import shuffle_partitions
+
 MAX_SALTED_KEYS = 1_000
 ROWS_PER_SALT = 1_000
 SALTS_PER_PARTITION = 8
@@ -63,7 +64,7 @@ def salted_join(
         size: A column that ``lookup`` carries too, with the same values. The result lacks it.
         spread_by: Columns of ``facts`` that vary within a key.
     """
-    most = SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
     salts = F.expr(f"least(ceil(coalesce({size}, 1) / {ROWS_PER_SALT}), {most})")
     hot = sizes.where(F.col(size) > ROWS_PER_SALT).orderBy(F.desc(size)).limit(max_keys)
     salted_facts = facts.join(F.broadcast(hot), list(key), "left").withColumn(
@@ -75,18 +76,6 @@ def salted_join(
     return joined.drop("_salt", size)
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``rows`` as a broadcast table if there are at most ``max_rows``, else unchanged.
-
-    Meant for small summaries of large tables. The planner overestimates those, and by the time
-    adaptive execution knows better it has already shuffled the other side of the join.
-    """
-    head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
-
-
 def stack(*parts: DataFrame) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null there.
 
