@@ -139,6 +139,7 @@ def _earlier_classes(overlaps: Overlaps, classes: DataFrame, min_shared: int) ->
             .agg(F.min("member").alias("other"))
             .withColumn("next_start", F.lead("other_start").over(by_day))
         )
-        offered = skew_join(profiled, overlaps.across_links(latest, min_shared), profile)
+        linked = overlaps.across(overlaps.profile_links(min_shared), latest)
+        offered = skew_join(profiled, linked, profile)
         candidates = stack(candidates, offered.where("next_start IS NULL OR start <= next_start"))
     return candidates.where(F.col("other_start") < F.col("start"))

@@ -2,11 +2,14 @@
 
 Groups of up to ``crowd_size`` members are *ordinary*. Their members are paired directly, which
 costs at most ``crowd_size`` rows per membership. Larger groups are *crowds* and are never paired.
-Instead each member gets a *profile*, the list of their crowds. Members with the same profile are
+Instead each member gets a *profile*, their crowds from small to large. Members with one profile are
 alike as far as crowds go, so crowd overlaps are worked out once between profiles. A class of a
 million students adds one profile, not half a trillion pairs.
 
-Profiles that share a crowd are paired, so ``crowd_size`` should be high enough to keep crowds few.
+Nor are profiles paired through their largest crowds. Two that share ``k`` crowds must share one
+that is not among the ``k - 1`` largest of either. And where one shared crowd is enough, all that
+matters about a profile's largest is its size and its smallest members. What is left to pair grows
+with the second-largest crowd of each profile, and is cut into blocks of even cost.
 """
 
 from __future__ import annotations
@@ -19,9 +22,11 @@ from pyspark.sql import functions as F
 from rollbook.operators.graphs import both_directions
 from rollbook.operators.joins import skew_join, stack
 from rollbook.operators.ranking import top_per_group
+from rollbook.session import shuffle_partitions
 from rollbook.storage.scratch import materialize
 
 CROWD_SIZE = 256
+PROFILES_PER_BLOCK = 256
 
 
 class Overlaps:
@@ -37,12 +42,12 @@ class Overlaps:
         self.scope = tuple(scope)
         self._memberships = materialize(memberships.select(*scope, "group", "member"))
         group_key = ["group", *scope]
-        crowds = self._memberships.groupBy(*group_key).count().where(F.col("count") > crowd_size)
-        self.profiles = materialize(
-            skew_join(self._memberships, crowds, group_key, "left_semi")
-            .groupBy("member", *scope)
-            .agg(F.sort_array(F.collect_list("group")).alias("profile"))
+        sizes = self._memberships.groupBy(*group_key).count()
+        self._in_crowds = materialize(
+            skew_join(self._memberships, sizes.where(F.col("count") > crowd_size), group_key)
         )
+        by_size = F.sort_array(F.collect_list(F.struct("count", "group")))["group"].alias("profile")
+        self.profiles = materialize(self._in_crowds.groupBy("member", *scope).agg(by_size))
         self.has_crowds = not self.profiles.isEmpty()
 
     def pairs(self, min_shared: int = 1) -> DataFrame:
@@ -51,9 +56,9 @@ class Overlaps:
         ``shared`` counts all their common groups, and ``shared_crowds`` the crowds among those.
         """
         scope = self.scope
-        profiled = skew_join(self._memberships, self.profiles, ["member", *scope], "left")
-        in_crowd = F.coalesce(F.array_contains("profile", F.col("group")), F.lit(False))
-        ordinary = profiled.where(~in_crowd)
+        crowds = self._in_crowds.select("group", *scope).distinct()
+        ordinary = skew_join(self._memberships, crowds, ["group", *scope], "left_anti")
+        ordinary = skew_join(ordinary, self.profiles, ["member", *scope], "left")
         others = ordinary.withColumnsRenamed({"member": "other", "profile": "other_profile"})
         shared_crowds = F.zeroifnull(F.array_size(F.array_intersect("profile", "other_profile")))
         pairs = (
@@ -67,27 +72,41 @@ class Overlaps:
         )
         return both_directions(pairs, "member", "other")
 
-    def profile_links(self, min_shared: int = 1) -> DataFrame:
-        """Each ``profile`` and ``other_profile``, itself included, with their ``shared`` crowds."""
-        spread = (
-            self.profiles.where(F.size("profile") >= min_shared)
-            .select(*self.scope, "profile")
-            .distinct()
-            .withColumn("crowd", F.explode("profile"))
-        )
-        others = spread.withColumnRenamed("profile", "other_profile")
+    def profile_links(self, min_shared: int = 1, skip_largest: bool = False) -> DataFrame:
+        """Each ``profile`` and ``other_profile``, itself included, with their ``shared`` crowds.
+
+        ``skip_largest`` leaves out the others that share nothing but the profile's largest crowd.
+        """
         common = F.array_intersect("profile", "other_profile")
         return (
-            skew_join(spread, others, ["crowd", *self.scope])
-            .where((F.col("crowd") == F.array_min(common)) & (F.size(common) >= min_shared))
+            self.profile_candidates(min_shared, skip_largest)
+            .where((F.col("crowd") == F.get(common, 0)) & (F.size(common) >= min_shared))
             .withColumn("shared", F.size(common).cast("long"))
             .drop("crowd")
         )
 
-    def across_links(self, per_profile: DataFrame, min_shared: int = 1) -> DataFrame:
-        """Hand rows that describe a ``profile`` to each profile that is linked with it."""
+    def profile_candidates(self, min_shared: int, skip_largest: bool) -> DataFrame:
+        """The join behind :meth:`profile_links`: two profiles for each ``crowd`` they meet in."""
+        distinct = self.profiles.select(*self.scope, "profile").distinct()
+
+        def without_largest(count: int) -> DataFrame:
+            kept = F.greatest(F.size("profile") - count, F.lit(0))
+            return distinct.withColumn("crowd", F.explode(F.slice("profile", 1, kept)))
+
+        own = without_largest(max(min_shared - 1, int(skip_largest)))
+        others = without_largest(min_shared - 1).withColumnRenamed("profile", "other_profile")
+        crowd = ["crowd", *self.scope]
+        blocks = own.groupBy(*crowd).agg(F.ceil(F.count("*") / PROFILES_PER_BLOCK).alias("block"))
+        own = skew_join(own, blocks, crowd).withColumn("block", F.pmod(F.hash("profile"), "block"))
+        every_block = F.explode(F.sequence(F.lit(0), F.col("block") - 1))
+        others = skew_join(others, blocks, crowd).withColumn("block", every_block)
+        # The input is small for its output, so adaptive execution must not merge its partitions.
+        spread = own.repartition(shuffle_partitions(own.sparkSession), *crowd, "block")
+        return spread.join(others.hint("merge"), [*crowd, "block"]).drop("block")
+
+    def across(self, links: DataFrame, per_profile: DataFrame) -> DataFrame:
+        """Hand rows that describe a ``profile`` to each profile that ``links`` pairs with it."""
         others = per_profile.withColumnRenamed("profile", "other_profile")
-        links = self.profile_links(min_shared)
         return skew_join(links, others, ["other_profile", *self.scope]).drop("other_profile")
 
     def to_members(self, per_profile: DataFrame) -> DataFrame:
@@ -102,11 +121,12 @@ class Overlaps:
         ties = self.pairs().withColumn("partners", (F.col("shared_crowds") == 0).cast("long"))
         if self.has_crowds:
             # Two candidates per profile are enough, as at most one of them is the member itself.
-            candidates = self.across_links(self._smallest_members(2))
+            met = self._met_in_crowds(min_shared=1, named=2)
             profile = ["profile", *self.scope]
+            candidates = met.groupBy(*profile, "other").agg(F.max("shared").alias("shared"))
             best = top_per_group(candidates, profile, [F.desc("shared"), "other"], places=2)
             crowd_ties = self.to_members(best).where(F.col("member") != F.col("other"))
-            ties = stack(ties, crowd_ties, self._crowd_partners(1))
+            ties = stack(ties, crowd_ties, self._partners(met))
         rank = F.when(F.isnotnull("other"), F.struct(-F.col("shared"), "other"))
         return (
             ties.groupBy("member", *self.scope)
@@ -128,23 +148,43 @@ class Overlaps:
         edges = materialize(self.pairs(min_shared))
         degrees = edges.withColumn("partners", (F.col("shared_crowds") < min_shared).cast("long"))
         if self.has_crowds:
-            # The members of linked profiles form a clique; a star connects them just as well.
-            stars = self.to_members(self.across_links(self._smallest_members(1), min_shared))
-            edges = stack(edges, stars.where(F.col("member") != F.col("other")))
-            degrees = stack(degrees, self._crowd_partners(min_shared))
+            # The members of linked profiles form a clique; their leaders connect them as well.
+            profile = ["profile", *self.scope]
+            met = self._met_in_crowds(min_shared, named=1)
+            leaders = self._smallest(self.profiles, "profile", 1).drop("place")
+            between = skew_join(met, leaders.withColumnRenamed("other", "member"), profile)
+            within = self.to_members(skew_join(leaders, met, profile, "left_semi"))
+            edges = stack(edges, between, within).where(F.col("member") != F.col("other"))
+            degrees = stack(degrees, self._partners(met))
         degrees = degrees.groupBy("member", *self.scope).agg(F.sum("partners").alias("partners"))
         return edges.select(*self.scope, "member", "other"), degrees.where(F.col("partners") > 0)
 
-    def _smallest_members(self, count: int) -> DataFrame:
-        smallest = top_per_group(self.profiles, ["profile", *self.scope], ["member"], count)
-        return smallest.select(*self.scope, "profile", F.col("member").alias("other"))
-
-    def _crowd_partners(self, min_shared: int) -> DataFrame:
-        """Per member, how many others share at least ``min_shared`` crowds with them."""
-        sizes = self.profiles.groupBy("profile", *self.scope).count()
-        partners = (
-            self.across_links(sizes, min_shared)
-            .groupBy("profile", *self.scope)
-            .agg((F.sum("count") - 1).alias("partners"))
-        )
-        return self.to_members(partners)
+    def _smallest(self, members: DataFrame, by: str, count: int) -> DataFrame:
+        smallest = top_per_group(members, [by, *self.scope], ["member"], count)
+        return smallest.withColumnRenamed("member", "other")
+
+    def _met_in_crowds(self, min_shared: int, named: int) -> DataFrame:
+        """Per ``profile``, the sets of members with whom it has ``shared`` crowds enough.
+
+        Each set comes as its ``named`` smallest members, ``other``. Summing ``people`` over a
+        profile's rows counts everyone in the sets once.
+        """
+        profile = ["profile", *self.scope]
+        sizes = self.profiles.groupBy(*profile).count()
+        named_profiles = self._smallest(self.profiles, "profile", named).join(sizes, profile)
+        links = self.profile_links(min_shared, skip_largest=True)
+        largest = F.element_at("profile", -1)
+        counted = F.array_contains("other_profile", largest) & F.lit(min_shared == 1)
+        met = self.across(links.withColumn("counted", counted), named_profiles)
+        if min_shared == 1:
+            crowds = self._smallest(self._in_crowds, "group", named)
+            own = sizes.select(*profile, largest.alias("group"))
+            whole = skew_join(own, crowds, ["group", *self.scope])
+            met = stack(met, whole.withColumns({"shared": F.lit(1), "counted": F.lit(False)}))
+        people = F.when((F.col("place") == 1) & ~F.col("counted"), F.col("count")).alias("people")
+        return materialize(met.select(*profile, "other", "shared", people))
+
+    def _partners(self, met: DataFrame) -> DataFrame:
+        """Per member, how many others :meth:`_met_in_crowds` holds."""
+        partners = (F.sum("people") - 1).alias("partners")
+        return self.to_members(met.groupBy("profile", *self.scope).agg(partners))

@@ -12,11 +12,12 @@ from rollbook.definitions import definition
 from rollbook.insights import classmates
 from rollbook.operators.calendars import bit_of, calendars, first_position, spell_out, word_of
 from rollbook.operators.graphs import connected_components, page_rank, trace_roots
-from rollbook.operators.joins import broadcast_if_small, skew_join
+from rollbook.operators.joins import skew_join
 from rollbook.operators.overlaps import Overlaps
 from rollbook.operators.ranking import number_rows
 from rollbook.operators.sequences import consecutive_pairs, disjoint_intervals, repeat_rows
-from tests.support import assert_equals_sql, rows_of, settings
+from rollbook.storage.scratch import materialize
+from tests.support import assert_equals_sql, plan_of, rows_of, settings
 
 
 @pytest.mark.parametrize("within", [["key"], []])
@@ -45,10 +46,11 @@ def test_skew_join_refuses_keys_of_two_types(spark):
 
 
 def test_only_small_tables_are_broadcast(spark):
-    rows = spark.range(5)
-    assert broadcast_if_small(rows, max_rows=4) is rows
-    assert broadcast_if_small(rows, max_rows=5) is not rows
-    assert rows_of(broadcast_if_small(rows, max_rows=5)) == rows_of(rows)
+    facts = spark.range(100_000)
+    small, large = (materialize(facts.where(f"id < {n}").distinct()) for n in (5, 100_000))
+    with settings(spark, {"autoBroadcastJoinThreshold": "16k"}):
+        assert "Broadcast" in plan_of(skew_join(facts, small, ["id"]))
+        assert "Broadcast" not in plan_of(skew_join(facts, large, ["id"]))
 
 
 def test_consecutive_pairs_cross_periods(spark):
@@ -126,22 +128,48 @@ def test_page_rank_with_a_dead_end(spark):
     assert dict(rows_of(ranked, "node", "score")) == pytest.approx(scores)
 
 
-@pytest.mark.parametrize("crowd_size", [1, 6])
-def test_closest_partner_is_exact_when_groups_are_crowds(spark, crowd_size):
+def overlapping_groups(spark, crowd_size, sizes):
+    """Random groups of 30 members, and by brute force how many groups any two share."""
     random = Random(crowd_size)
-    groups = [random.sample(range(30), size) for size in (1, 2, 2, 3, 5, 6, 6, 7, 9, 12, 20)]
+    groups = [random.sample(range(30), size) for size in sizes]
     shared = defaultdict(Counter)
     for members in groups:
         for member, other in permutations(members, 2):
             shared[member][other] += 1
-    expected = [
+    memberships = [("x", n, member) for n, members in enumerate(groups) for member in members]
+    rows = spark.createDataFrame(memberships, "scope string, group int, member int")
+    return Overlaps(rows, ["scope"], crowd_size), shared
+
+
+MIXED_SIZES = (1, 2, 2, 3, 5, 6, 6, 7, 9, 12, 20)
+WITH_EVERYONE = (30, 2, 3, 3, *[4, 5, 6] * 4)
+
+
+@pytest.mark.parametrize(
+    ("crowd_size", "sizes"), [(1, MIXED_SIZES), (6, MIXED_SIZES), (3, WITH_EVERYONE)]
+)
+def test_closest_partner_is_exact_when_groups_are_crowds(spark, crowd_size, sizes):
+    overlaps, shared = overlapping_groups(spark, crowd_size, sizes)
+    assert rows_of(overlaps.closest(), "member", "partners", "closest", "shared") == [
         (member, len(others), *min(others.items(), key=lambda item: (-item[1], item[0])))
         for member, others in sorted(shared.items())
     ]
-    memberships = [("x", n, member) for n, members in enumerate(groups) for member in members]
-    rows = spark.createDataFrame(memberships, "scope string, group int, member int")
-    closest = Overlaps(rows, ["scope"], crowd_size).closest()
-    assert rows_of(closest, "member", "partners", "closest", "shared") == expected
+
+
+@pytest.mark.parametrize("min_shared", [1, 3])
+def test_graph_is_exact_with_a_group_of_everyone(spark, min_shared):
+    overlaps, shared = overlapping_groups(spark, 3, WITH_EVERYONE)
+    links = [(a, b) for a in shared for b, count in shared[a].items() if count >= min_shared]
+
+    def circles(edges):
+        circle = {member: {member} for member in range(30)}
+        for one, other in edges:
+            circle |= dict.fromkeys(circle[one] | circle[other], circle[one] | circle[other])
+        return circle
+
+    edges, degrees = overlaps.graph(min_shared)
+    assert dict(rows_of(degrees, "member", "partners")) == Counter(one for one, _ in links)
+    assert circles(rows_of(edges, "member", "other")) == circles(links)
 
 
 @pytest.mark.parametrize(

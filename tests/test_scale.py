@@ -88,6 +88,18 @@ def test_huge_group_is_never_paired(spark):
     assert rows_of(summary) == [(ROWS - 1, 0, ROWS - 1), (ROWS - 1, 1, 1)]
 
 
+def test_profiles_are_not_paired_through_a_group_of_everyone(spark):
+    def join_rows(members):
+        # Everyone is in group -1, and in three groups of about twenty.
+        groups = ", ".join(f"3 * pmod(hash(id, {n}), {members // 20}) + {n}" for n in range(3))
+        columns = ("0 AS scope", f"explode(array(-1, {groups})) AS group", "id AS member")
+        overlaps = Overlaps(spark.range(members).selectExpr(*columns), ["scope"], crowd_size=4)
+        return [overlaps.profile_candidates(shared, skip_largest=True).count() for shared in (1, 3)]
+
+    for fewer, more in zip(join_rows(1000), join_rows(2000)):
+        assert more < 2.2 * fewer
+
+
 def test_cutoff_reaches_the_scan(spark, small):
     assert "LessThan(reg_time,2018-01-09)" in plan_of(orders_to_date(spark, small))
 
@@ -105,3 +117,18 @@ def test_student_summary_scans_the_orders_twice_and_needs_no_window(spark, small
             plan = plan_of(summary)
     assert len(re.findall("FileScan.*pay_flag", plan)) == 2
     assert "Window" not in plan
+
+
+@pytest.mark.parametrize(
+    ("summary", "shuffles"),
+    [
+        (lambda warehouse, config: students.student_totals(warehouse.spark, warehouse, config), 7),
+        (students.study_summary, 8),
+        (staff.career_summary, 8),
+    ],
+)
+def test_summaries_scan_the_classes_once_and_shuffle_little(spark, small, summary, shuffles):
+    with settings(spark, AS_IF_LARGE | {"adaptive.enabled": False}):
+        plan = plan_of(summary(Warehouse.from_folder(spark, small), DEFAULT_CONFIG))
+    assert len(re.findall("FileScan.*term_id", plan)) == 1
+    assert len(re.findall("- Exchange hash", plan)) <= shuffles
