@@ -2,15 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections import defaultdict
+from collections.abc import Mapping
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.config import CLASSROOM_MODES, DEFAULT_CONFIG, ReportConfig
 from rollbook.plans.attendance import student_attendance
 from rollbook.sources.warehouse import Source
+from rollbook.storage.scratch import materialize
 
 TREND_YEARS = 3
-TREND_DAMPING = 0.8
+BACKTEST_YEARS = 3
+DAMPINGS = [tenths / 10 for tenths in range(11)]
+
+# The school's lessons in the twelve months of each year that had any.
+History = Mapping[int, np.ndarray]
+
+
+def growth(history: History, year: int, damping: float) -> float:
+    """How many times the lessons of the year before ``year`` to expect, by a damped linear trend.
+
+    The trend goes back up to :data:`TREND_YEARS`, to a year with lessons in as many months as the
+    last one. A school without such a year has no trend.
+    """
+    latest = history[year - 1]
+    for span in range(TREND_YEARS, 0, -1):
+        base = history.get(year - 1 - span)
+        if base is not None and np.count_nonzero(base) >= np.count_nonzero(latest):
+            return 1 + damping * (1 - base.sum() / latest.sum()) / span
+    return 1.0
+
+
+def fit_damping(history: History, year: int) -> float:
+    """The smallest damping that would have forecast the last years before ``year`` best."""
+    known = [past for past in range(year - BACKTEST_YEARS, year) if {past, past - 1} <= {*history}]
+
+    def error(damping: float) -> float:
+        forecasts = (history[past - 1].sum() * growth(history, past, damping) for past in known)
+        return sum(abs(total - history[past].sum()) for past, total in zip(known, forecasts))
+
+    return min(DAMPINGS, key=error)
+
+
+def monthly_factors(history: History, year: int) -> list[float]:
+    """For each month of ``year``, the lessons to expect per lesson of the year before."""
+    if year - 1 not in history:
+        return [0.0] * 12
+    season = sum(history.values())
+    return (growth(history, year, fit_damping(history, year)) * season / season.sum()).tolist()
 
 
 def lesson_demand_forecast(
@@ -27,46 +69,33 @@ def lesson_demand_forecast(
     school, because a single branch's months are too noisy to show either.
     """
     year = year or config.as_of.year - 1
-    monthly = (
+    monthly = materialize(
         student_attendance(spark, source, config)
         .in_modes(*CLASSROOM_MODES)
         .of_lessons(F.year("lesson_day") <= year)
-        .volume("city_id", F.trunc("lesson_day", "month").alias("period"))
-        .withColumn("years_ago", year - F.year("period"))
+        .volume("city_id", F.year("lesson_day").alias("year"), F.month("lesson_day").alias("month"))
     )
-    years_ago = F.col("years_ago")
+    is_past = F.col("year") < year
+    history = defaultdict(lambda: np.zeros(12))
+    # One row per month of the calendar, however large the school is.
+    for row in monthly.where(is_past).groupBy("year", "month").sum("lessons").collect():
+        history[row.year][row.month - 1] = row[-1]
 
-    def lessons(in_years: Column) -> Column:
-        wanted = in_years & (F.month("period") == F.col("month"))
+    def lessons(wanted: Column) -> Column:
         return F.sum(F.when(wanted, F.col("lessons")).otherwise(0))
 
-    grid = (
-        monthly.withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
-        .groupBy("city_id", "month")
+    same_month, last_year = F.col("month") == F.col("place") + 1, F.col("year") == year - 1
+    factors = F.posexplode(F.lit(monthly_factors(dict(history), year))).alias("place", "factor")
+    return (
+        monthly.select("*", factors)
+        .groupBy("city_id", "place", "factor")
         .agg(
-            lessons(years_ago == 0).alias("actual"),
-            lessons(years_ago == 1).alias("latest"),
-            lessons(years_ago == 1 + TREND_YEARS).alias("base"),
-            lessons(years_ago > 0).alias("history"),
-            F.bool_or(years_ago > 0).alias("has_history"),
+            F.format_string(f"{year:04d}-%02d", F.col("place") + 1).alias("lesson_month"),
+            lessons(same_month & ~is_past).alias("actual_lessons"),
+            lessons(same_month & last_year).alias("last_year_lessons"),
+            (lessons(last_year) * F.col("factor")).alias("forecast_lessons"),
+            F.bool_or(is_past).alias("has_history"),
         )
         .where("has_history")
-    )
-
-    # The grid has every month for every branch, so a sum over both gives the school's total.
-    def all_branches(column: str) -> Column:
-        return F.sum(column).over(Window.partitionBy("month"))
-
-    def all_months(column: Column | str) -> Column:
-        return F.sum(column).over(Window.partitionBy("city_id"))
-
-    latest, base = all_months(all_branches("latest")), all_months(all_branches("base"))
-    growth = 1 + TREND_DAMPING * F.try_divide(latest - base, latest) / TREND_YEARS
-    season = all_branches("history") / all_months(all_branches("history"))
-    return grid.select(
-        "city_id",
-        F.format_string(f"{year:04d}-%02d", "month").alias("lesson_month"),
-        F.col("actual").alias("actual_lessons"),
-        F.col("latest").alias("last_year_lessons"),
-        F.greatest(all_months("latest") * growth * season, F.lit(0.0)).alias("forecast_lessons"),
+        .drop("place", "factor", "has_history")
     )
