@@ -1,92 +1,146 @@
 """Link the accounts of students who moved between branches.
 
-Accounts carry no birth date or phone number, so the evidence is a name and good timing. Showing a
-child somebody else's years is worse than missing a move, and doubtful cases stay unlinked.
+No column says who moved. Accounts of one name in two branches are compared on birth date, guardians
+and their phones, timing and course of study, and each finding multiplies the odds that they are one
+child. Showing a child somebody else's years is worse than missing a move, so a doubtful account is
+marked as ambiguous and stays on its own.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.audits.accounts import named_accounts
 from rollbook.config import DEFAULT_CONFIG, ReportConfig
 from rollbook.functions.dates import day_number, real_day
 from rollbook.functions.measures import first_row
+from rollbook.functions.text import bare_name
 from rollbook.operators.graphs import trace_roots
 from rollbook.operators.joins import skew_join, stack
 from rollbook.plans.attendance import student_attendance
-from rollbook.sources.schemas import STUDENT_KEY
+from rollbook.sources.schemas import ALL_SCHEMAS, CONTACTS, STUDENT_KEY, STUDENTS
 from rollbook.sources.warehouse import Source, Warehouse, open_warehouse
 from rollbook.storage.scratch import materialize
 
+# A clue that more accounts share, such as the school's own phone, singles nobody out.
+MAX_ACCOUNTS_PER_CLUE = 32
 
-def _studying_accounts(warehouse: Warehouse, config: ReportConfig) -> DataFrame:
-    """Each ``account`` with lessons, with their number and span, and its name and sign-up day."""
-    studies = (
-        student_attendance(warehouse.spark, warehouse, config)
-        .per_booking(first_day=F.min("lesson_day"), last_day=F.max("lesson_day"))
-        .groupBy(*STUDENT_KEY)
-        .agg(
-            F.sum("lessons").alias("lessons"),
-            F.min("first_day").alias("first_day"),
-            F.max("last_day").alias("last_day"),
+# How many times likelier each finding is for one child than for two namesakes.
+BIRTH_ODDS = {"same": 3000.0, "slip": 2.5, "unknown": 1.0, "other": 0.02}
+FAMILY_ODDS = {"phone": 1e6, "guardian": 2000.0, "unknown": 1.0, "other": 0.1}
+# Of the movers: the share who sign up soon after their last lesson, and the odds of other timings.
+SOON_SHARE, LATER_ODDS, OVERLAP_ODDS = 0.4, 1.0, 0.2
+# Namesakes can share a birthday, so accounts that name different families get no more than this.
+MAX_CONFIDENCE_ACROSS_FAMILIES = 0.5
+
+_COURSE = ("subj_id", "lvl_id", "class_type")
+_CONTINUITIES = ("same_subject", "next_level", "same_mode")
+
+
+def cross_branch_student_linking(
+    spark: SparkSession,
+    source: Source,
+    config: ReportConfig = DEFAULT_CONFIG,
+    *,
+    within_days: int = 180,
+    move_rate: float = 0.03,
+    min_confidence: float = 0.9,
+    min_doubt: float = 0.1,
+) -> DataFrame:
+    """Assign each account with lessons to a person, and total the person's years over all branches.
+
+    A person is named after their first account, and ``move_no`` counts the moves since. An account
+    continues the latest earlier one among its :func:`possible_moves` that reaches
+    ``min_confidence``; its ``link`` is then ``moved``. It is ``ambiguous`` if its best
+    ``confidence`` only reaches ``min_doubt``, and otherwise ``first``.
+    """
+    warehouse = open_warehouse(spark, source)
+    contacts = _contacts(warehouse)
+    accounts = materialize(_studying_accounts(warehouse, contacts, config))
+    candidates = possible_moves(accounts.dropna(subset="name"), contacts, within_days, move_rate)
+
+    sure = F.col("confidence") >= min_confidence
+    latest = F.max(F.when(sure, F.struct("parent_signup", "parent", "confidence")))
+    verdicts = materialize(
+        candidates.groupBy("account").agg(
+            latest["parent"].alias("parent"),
+            F.coalesce(latest["confidence"], F.max("confidence")).alias("confidence"),
         )
     )
-    names = (
-        named_accounts(warehouse)
-        .groupBy(*STUDENT_KEY)
-        .agg(first_row(real_day("create_time").alias("signup_day"), "name_key").alias("oldest"))
-        .select(*STUDENT_KEY, "oldest.*")
+    moves = verdicts.where(sure).select(F.col("account").alias("node"), "parent")
+    origins = moves.select(F.col("parent").alias("node")).subtract(moves.select("node"))
+    chains = trace_roots(stack(moves, origins), scope=[]).withColumnRenamed("node", "account")
+    assigned = (
+        accounts.join(verdicts.drop("parent"), "account", "left")
+        .join(chains, "account", "left")
+        .withColumn("person", F.coalesce("root", "account"))
+    )
+    persons = assigned.groupBy("person").agg(
+        F.count("*").alias("person_accounts"),
+        F.sum("lessons").alias("person_lessons"),
+        F.min("first.lesson_day").alias("person_first_day"),
+    )
+    link = F.when(sure, "moved").when(F.col("confidence") >= min_doubt, "ambiguous")
+    return skew_join(assigned, persons, ["person"]).select(
+        "account.*",
+        F.col("person.city_id").alias("person_city_id"),
+        F.col("person.stu_id").alias("person_stu_id"),
+        F.zeroifnull("depth").alias("move_no"),
+        link.otherwise("first").alias("link"),
+        "confidence",
+        "lessons",
+        *persons.drop("person").columns,
     )
-    accounts = studies.join(names, list(STUDENT_KEY), "left")
-    return accounts.withColumn("account", F.struct("city_id", "stu_id")).drop(*STUDENT_KEY)
 
 
-def handovers(accounts: DataFrame, within_days: int) -> DataFrame:
-    """Each ``account`` opened soon after a namesake's last lesson in another branch (``parent``).
+def possible_moves(
+    accounts: DataFrame, contacts: DataFrame, within_days: int, move_rate: float
+) -> DataFrame:
+    """Each ``account`` with the earlier ones (``parent``) it may continue, and the ``confidence``.
 
-    Both must be the only ones of that name to do so at the time. That is settled on counts per
-    name and day, so namesakes are never paired, however common the name.
+    The odds start from ``move_rate``, the assumed share of accounts that continue another, against
+    the number of namesakes expected by chance. Where no guardian or phone is shared, a pair
+    competes with all others of either account, so only a clear mutual best match can be sure.
     """
-    events = stack(
-        accounts.where(F.col("signup_day") <= F.col("last_day")).select(
-            "name_key", F.col("last_day").alias("day"), F.col("account").alias("parent")
-        ),
-        accounts.select("name_key", F.col("signup_day").alias("day"), "account"),
-    )
-    by_day = Window.partitionBy("name_key").orderBy(day_number("day"))
-    before, after = by_day.rangeBetween(-within_days, -1), by_day.rangeBetween(1, within_days)
-    sole_parent = F.when(F.sum("arrivals").over(after) == 1, F.col("parent"))
+    pairs = materialize(_compare(accounts, contacts, within_days))
+    signups = accounts.groupBy(F.year("signup_day").alias("year")).agg(
+        (F.count("*") / (F.datediff(F.max("signup_day"), F.min("signup_day")) + 1)).alias("per_day")
+    )
+    gap, population = F.col("gap"), max(accounts.count(), 1)
+    timing = (
+        F.when(gap.between(1, within_days), SOON_SHARE / (F.col("per_day") * within_days))
+        .when(gap < 1, OVERLAP_ODDS / population)
+        .otherwise(LATER_ODDS / population)
+    )
+    findings = _odds_of("birth", BIRTH_ODDS) * _odds_of("family", FAMILY_ODDS) * _course_odds(pairs)
+
+    # An account's pairs are bounded by its clues, and so are these windows.
+    odds, ends = F.col("odds"), (Window.partitionBy("account"), Window.partitionBy("parent"))
+    rivals = F.when(_same_family(), odds).otherwise(F.greatest(*map(F.sum(odds).over, ends)))
+    limit = F.when(F.col("family") == "other", MAX_CONFIDENCE_ACROSS_FAMILIES)
+    confidence = F.least(odds / (1 + rivals), limit).alias("confidence")
     return (
-        events.groupBy("name_key", "day")
-        .agg(
-            F.count("parent").alias("departures"),
-            F.count("account").alias("arrivals"),
-            F.min("parent").alias("parent"),
-            F.min("account").alias("account"),
-        )
-        .withColumn("parent", sole_parent)
-        .withColumns(
-            {"parent": F.min("parent").over(before), "departures": F.sum("departures").over(before)}
-        )
-        .where("arrivals = 1 AND departures = 1 AND parent.city_id <> account.city_id")
-        .select("account", "parent", "name_key", F.year("day").alias("year"))
+        skew_join(skew_join(pairs, name_chances(pairs, accounts), ["name"]), signups, ["year"])
+        .withColumn("odds", move_rate * timing / F.col("chance") * findings)
+        .select("account", "parent", "parent_signup", confidence)
     )
 
 
 def name_chances(names: DataFrame, population: DataFrame) -> DataFrame:
-    """The ``chance`` that a random account has each ``name_key`` of ``names``.
+    """The ``chance``, one in a billion at least, that a random account has each ``name``.
 
     Most names are too rare to count, so the chance comes from how often each character follows
     the one before it in ``population``.
     """
 
     def bigrams(rows: DataFrame) -> DataFrame:
-        # A name key holds no spaces, so a space can mark its two ends.
-        padded = F.concat(F.lit(" "), "name_key", F.lit(" "))
+        # A name holds no spaces, so a space can mark its two ends.
+        padded = F.concat(F.lit(" "), "name", F.lit(" "))
         pairs = F.regexp_extract_all(padded, F.lit("(?s)(?=(..))."))
-        return rows.select("name_key", F.explode(pairs).alias("bigram"))
+        return rows.select("name", F.explode(pairs).alias("bigram"))
 
     same_start = Window.partitionBy(F.substring("bigram", 1, 1))
     follows = (
@@ -96,61 +150,160 @@ def name_chances(names: DataFrame, population: DataFrame) -> DataFrame:
         .withColumn("follows", F.col("count") / F.sum("count").over(same_start))
     )
     return (
-        skew_join(bigrams(names.select("name_key").distinct()), follows, ["bigram"])
-        .groupBy("name_key")
-        .agg(F.product("follows").alias("chance"))
+        skew_join(bigrams(names.select("name").distinct()), follows, ["bigram"])
+        .groupBy("name")
+        .agg(F.greatest(F.product("follows"), F.lit(1e-9)).alias("chance"))
     )
 
 
-def cross_branch_student_linking(
-    spark: SparkSession,
-    source: Source,
-    config: ReportConfig = DEFAULT_CONFIG,
-    *,
-    within_days: int = 180,
-    move_rate: float = 0.02,
-    min_confidence: float = 0.9,
+def _account() -> Column:
+    return F.struct("city_id", "stu_id").alias("account")
+
+
+def _any_day(text: str) -> Column:
+    return real_day(F.translate(text, "/", "-"))
+
+
+def _contacts(warehouse: Warehouse) -> DataFrame:
+    """Each contact's ``account``, ``birth_day``, ``guardian`` and ``phone``, if there are any."""
+    none = warehouse.spark.createDataFrame([], ALL_SCHEMAS[CONTACTS]).limit(0)
+    return (warehouse[CONTACTS] if warehouse.has(CONTACTS) else none).select(
+        _account(),
+        _any_day("birth_date").alias("birth_day"),
+        bare_name("guardian_name").alias("guardian"),
+        F.col("phone_hash").cast("string").alias("phone"),
+    )
+
+
+def _studying_accounts(
+    warehouse: Warehouse, contacts: DataFrame, config: ReportConfig
 ) -> DataFrame:
-    """Assign each account with lessons to a person, and total the person's years over all branches.
+    """Each ``account`` with lessons: their number, the ``first`` and ``last``, and who it is."""
+    lesson = F.when(F.isnotnull("lesson_day"), F.struct("lesson_day", *_COURSE))
+    ends = F.min("first").alias("first"), F.max("last").alias("last")
+    studies = (
+        student_attendance(warehouse.spark, warehouse, config)
+        .per_booking(first=F.min(lesson), last=F.max(lesson))
+        .groupBy(*STUDENT_KEY)
+        .agg(_account(), F.sum("lessons").alias("lessons"), *ends)
+    )
+    names = (
+        warehouse[STUDENTS]
+        .withColumns({"signup_day": _any_day("create_time"), "name": bare_name("stu_real_name")})
+        .dropna(subset=["signup_day", "name"])
+        .groupBy(*STUDENT_KEY)
+        .agg(first_row("signup_day", "name").alias("oldest"))
+        .select(*STUDENT_KEY, "oldest.*")
+    )
+    families = contacts.groupBy("account.stu_id", "account.city_id").agg(
+        F.min("birth_day").alias("birth_day"), (F.count("guardian") > 0).alias("has_family")
+    )
+    key = list(STUDENT_KEY)
+    return studies.join(names, key, "left").join(families, key, "left").drop(*key)
 
-    A person is named after their first account, and ``move_no`` counts the moves since. Each of
-    the :func:`handovers` has a ``confidence``: it weighs ``move_rate``, the assumed share of
-    leavers who continue in another branch, against the number of namesakes expected to sign up by
-    chance in the same ``within_days``. Those that reach ``min_confidence`` are linked.
-    """
-    accounts = materialize(_studying_accounts(open_warehouse(spark, source), config))
-    named = accounts.dropna(subset="name_key")
-    candidates = materialize(handovers(named, within_days))
-    signups = named.groupBy(F.year("signup_day").alias("year")).agg(
-        (F.count("*") / _days_spanned("signup_day")).alias("signups_per_day")
-    )
-    coincidences = F.col("chance") * F.col("signups_per_day") * within_days
-    moves = materialize(
-        skew_join(candidates.join(name_chances(candidates, named), "name_key"), signups, ["year"])
-        .select("account", "parent", (move_rate / (move_rate + coincidences)).alias("confidence"))
-        .where(F.col("confidence") >= min_confidence)
-    )
-
-    origins = moves.select(F.col("parent").alias("account")).join(moves, "account", "left_anti")
-    chains = trace_roots(stack(moves, origins).withColumnRenamed("account", "node"), scope=[])
-    # A person's accounts follow one another in time, so the calendar bounds this window.
-    person = Window.partitionBy("person")
+
+def _clues(accounts: DataFrame, contacts: DataFrame, within_days: int) -> DataFrame:
+    """The telling clues of each ``account``, as a ``kind`` and a ``value``."""
+
+    def with_name(value: Column | str) -> Column:
+        return F.concat("name", F.lit(" "), value)
+
+    def period(day: str, later: int = 0) -> Column:
+        return with_name(F.floor(day_number(day) / within_days) + later)
+
+    def clues(rows: DataFrame, *found: tuple[str, Column]) -> DataFrame:
+        each = (F.struct(F.lit(kind).alias("kind"), value.alias("value")) for kind, value in found)
+        return rows.select("account", F.inline(F.array(*each))).dropna()
+
+    own = clues(
+        accounts,
+        ("birth", with_name("birth_day")),
+        ("timing", period("signup_day")),
+        ("timing", period("last.lesson_day")),
+        ("timing", period("last.lesson_day", later=1)),
+    )
+    named = skew_join(contacts, accounts.select("account", "name"), ["account"])
+    family = clues(named, ("guardian", with_name("guardian")), ("phone", F.col("phone")))
+    found = stack(own, family).distinct()
+    sizes = found.groupBy("value", "kind").count()
+    telling = sizes.where(F.col("count").between(2, MAX_ACCOUNTS_PER_CLUE))
+    return materialize(skew_join(found, telling, ["value", "kind"], "left_semi"))
+
+
+def _compare(accounts: DataFrame, contacts: DataFrame, within_days: int) -> DataFrame:
+    """The findings on each ``account`` and earlier ``parent`` elsewhere that share a clue."""
+    clues = _clues(accounts, contacts, within_days)
+    shared = (
+        clues.join(clues.withColumnRenamed("account", "parent"), ["value", "kind"])
+        .where(F.col("account.city_id") != F.col("parent.city_id"))
+        .groupBy("account", "parent")
+        .agg(*(F.bool_or(F.col("kind") == kind).alias(kind) for kind in ("phone", "guardian")))
+    )
+    details = accounts.select("account", F.struct(*accounts.drop("account").columns))
+    new, old = F.col("new"), F.col("old")
+    apart = F.abs(F.datediff(new.birth_day, old.birth_day))
+    one_digit = F.levenshtein(new.birth_day.cast("string"), old.birth_day.cast("string")) == 1
+    birth = F.when(apart == 0, "same").when((apart <= 31) | one_digit, "slip")
+    family = F.when(F.col("phone"), "phone").when(F.col("guardian"), "guardian")
+    step = _level_number(new["first"]) - _level_number(old["last"])
+    findings = {
+        "birth": birth.when(apart > 0, "other").otherwise("unknown"),
+        "family": family.when(new.has_family & old.has_family, "other").otherwise("unknown"),
+        "gap": F.datediff(new.signup_day, old["last"].lesson_day),
+        "same_subject": new["first"].subj_id == old["last"].subj_id,
+        "next_level": step.between(0, 1),
+        "same_mode": new["first"].class_type == old["last"].class_type,
+        "name": F.least(new["name"], old["name"]),
+        "year": F.year(new.signup_day),
+        "parent_signup": old.signup_day,
+    }
+    same_birth = F.col("birth") == "same"
+    # Siblings share a family, so a name may differ only by a stray ending, and only with the date.
+    stray_ending = F.greatest(new["name"], old["name"]).startswith(F.col("name")) & same_birth
     return (
-        accounts.join(chains.withColumnRenamed("node", "account"), "account", "left")
-        .withColumn("person", F.coalesce("root", "account"))
-        .select(
-            "account.*",
-            F.col("person.city_id").alias("person_city_id"),
-            F.col("person.stu_id").alias("person_stu_id"),
-            F.zeroifnull("depth").alias("move_no"),
-            "confidence",
-            "lessons",
-            F.count("*").over(person).alias("person_accounts"),
-            F.sum("lessons").over(person).alias("person_lessons"),
-            F.min("first_day").over(person).alias("person_first_day"),
-        )
+        shared.join(details.toDF("account", "new"), "account")
+        .join(details.toDF("parent", "old"), "parent")
+        .withColumns(findings)
+        .where((old.signup_day < new.signup_day) & ((new["name"] == old["name"]) | stray_ending))
+        .where(_same_family() | same_birth | F.col("gap").between(1, within_days))
+        .select("account", "parent", *findings)
+    )
+
+
+def _level_number(lesson: Column) -> Column:
+    return F.regexp_substr(lesson.lvl_id, F.lit("[0-9]+")).try_cast("int")
+
+
+def _same_family() -> Column:
+    return F.col("family").isin("phone", "guardian")
+
+
+def _odds_of(finding: str, odds: Mapping[str | bool, float]) -> Column:
+    table = F.create_map(*(F.lit(part) for entry in odds.items() for part in entry))
+    return F.coalesce(F.try_element_at(table, finding), F.lit(1.0))
+
+
+def _course_odds(pairs: DataFrame) -> Column:
+    """What carrying on a subject, level or mode says in this school.
+
+    It is learned from the pairs that the contacts settle: those with the same birth date and
+    family, against those that differ in both.
+    """
+    birth, family = F.col("birth"), F.col("family")
+    settled = F.when((birth == "same") & _same_family(), True).when(
+        (birth == "other") & (family == "other"), False
     )
+    counts: Counter = Counter()
+    for row in pairs.groupBy(settled.alias("one_child"), *_CONTINUITIES).count().collect():
+        for name in _CONTINUITIES:
+            counts[name, row.one_child, row[name]] += row["count"]
 
+    def share(name: str, one_child: bool, found: bool) -> float:
+        total = counts[name, one_child, True] + counts[name, one_child, False]
+        return (counts[name, one_child, found] + 1) / (total + 2)
 
-def _days_spanned(day: str) -> Column:
-    return F.datediff(F.max(day), F.min(day)) + 1
+    odds = F.lit(1.0)
+    for name in _CONTINUITIES:
+        gains = {seen: share(name, True, seen) / share(name, False, seen) for seen in (True, False)}
+        odds *= _odds_of(name, gains)
+    return odds

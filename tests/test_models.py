@@ -1,6 +1,6 @@
 """Models are judged on outcomes that they were not trained on, and must not peek at them."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 from random import Random
 
@@ -12,11 +12,11 @@ from rollbook import Warehouse
 from rollbook.catalogue import QUERIES
 from rollbook.models.churn import refund_risk_model, student_return_model
 from rollbook.models.clusters import student_clusters
-from rollbook.models.demand import lesson_demand_forecast
+from rollbook.models.demand import fit_damping, lesson_demand_forecast, monthly_factors
 from rollbook.models.linking import cross_branch_student_linking
 from rollbook.models.recommendations import subject_recommendations
-from rollbook.sources.schemas import ENROLMENTS, LESSONS, REFUNDS
-from tests.support import ask, course, order, rows_of, student
+from rollbook.sources.schemas import ALL_SCHEMAS, ENROLMENTS, LESSONS, REFUNDS
+from tests.support import ask, connect, contact, course, order, rows_of, student
 
 MODELS = [name for name, query in QUERIES.items() if ".models." in query.__module__]
 
@@ -101,21 +101,37 @@ def test_clusters_are_tight_and_settled(spark, sample):
     assert (distances.argmin(axis=1) == students.cluster_no).mean() >= 0.98
 
 
-def test_recommendations_are_new_subjects_and_often_taken(spark, sample):
+def subjects_of(spark, source):
+    """Per student the subjects before 2017, those begun later, and those suggested by place."""
     taken = """
         SELECT (city_id, stu_id), subj_id, year(min(lesson_day)) < 2017
         FROM (${dated_lessons}) WHERE subj_id IS NOT NULL GROUP BY ALL"""
     history, later, suggested = defaultdict(set), defaultdict(set), defaultdict(dict)
-    for person, subj_id, is_past in ask(sample, taken):
+    for person, subj_id, is_past in ask(source, taken):
         (history if is_past else later)[person].add(subj_id)
-    for *person, place, subj_id in rows_of(subject_recommendations(spark, sample)):
+    for *person, place, subj_id in rows_of(subject_recommendations(spark, source)):
         suggested[tuple(person)][subj_id] = place
+    return history, later, suggested
+
+
+def hit_rate(suggested, later):
+    return np.mean([not later[one].isdisjoint(suggested[one]) for one in suggested if later[one]])
 
+
+def test_recommendations_are_new_subjects_and_often_taken(spark, sample):
+    history, later, suggested = subjects_of(spark, sample)
     assert suggested.keys() == history.keys()
     for person, places in suggested.items():
         assert list(places.values()) == [1, 2, 3] and history[person].isdisjoint(places)
-    hits = [not later[person].isdisjoint(suggested[person]) for person in history if later[person]]
-    assert np.mean(hits) >= 0.45
+    assert hit_rate(suggested, later) >= 0.45
+
+
+def test_recommendations_beat_the_most_popular_subjects_in_a_large_school(spark, sample):
+    history, later, suggested = subjects_of(spark, sample.with_name("sf0.1"))
+    takers = Counter(subject for subjects in history.values() for subject in subjects)
+    ranking = sorted(takers, key=lambda subject: (-takers[subject], subject))
+    popular = {one: [s for s in ranking if s not in history[one]][:3] for one in history}
+    assert hit_rate(suggested, later) > hit_rate(popular, later)
 
 
 def test_related_subjects_come_before_popular_ones(spark, school):
@@ -147,6 +163,22 @@ def test_forecast_beats_repeating_last_year_without_seeing_this_one(spark, sampl
     assert rows_of(blind, *forecast) == rows_of(result, *forecast)
 
 
+@pytest.mark.parametrize("years", [1, 2, 3, 6])
+def test_flat_history_gives_a_flat_forecast(years):
+    history = {year: np.full(12, 100) for year in range(2017 - years, 2017)}
+    assert monthly_factors(history, 2017) == pytest.approx([1 / 12] * 12)
+
+
+def test_damping_follows_what_would_have_worked_in_earlier_years():
+    def history(*totals):
+        return {2011 + n: np.full(12, total) for n, total in enumerate(totals)}
+
+    assert fit_damping(history(1, 2, 3, 4, 5, 6), 2017) == 1
+    assert sum(monthly_factors(history(1, 2, 3, 4, 5, 6), 2017)) == pytest.approx(7 / 6)
+    assert fit_damping(history(1, 2, 3, 3, 3, 3), 2017) == 0
+    assert fit_damping(history(1, 2, 3, 3, 3, 3, 99), 2017) == 0
+
+
 def stay(name, city_id, start, stu_id):
     """An account that is opened on ``start`` and has two weekly lessons from that day."""
     where = {"city_id": city_id}
@@ -192,6 +224,76 @@ def test_linking_finds_planted_movers_and_leaves_namesakes_alone(spark, school):
     )
 
 
+def test_contacts_tell_movers_from_twins_and_from_namesakes(spark, school):
+    # Made-up children: the name, birth date, guardian and phone on an account and on a later one.
+    stories = {
+        "new_phone": [("Ada", "2005-01-02", "Al", 1), ("ada (2)", "2005/01/02", "Al", 2)],
+        "mistyped": [("Bea", "2006-03-04", "Bo", 3), ("Bea", "2006-03-14", "Bru", 3)],
+        "twins": [("Cid", "2007-05-06", "Cy", 4), ("Cat", "2007-05-06", "Cy", 4)],
+        "same_day": [("Dee", "2008-07-08", "Di", 5), ("Dee", "2008-07-08", "Dan", 6)],
+        "school_phone": [("Eve", "2001-01-01", "Ed", 0), ("Eve", "2009-09-09", "Em", 0)],
+    }
+    rows = []
+    for n in range(40):
+        rows += stay("Eve", "A", date(2013, 1, 1) + timedelta(days=n), str(n))
+        rows += [contact(str(n), phone_hash=0, city_id="A")]
+    for story, accounts in stories.items():
+        for city_id, year, (name, *details) in zip("AB", (2013, 2016), accounts):
+            rows += stay(name, city_id, date(year, 3, 1), story)
+            rows += [contact(story, *details, city_id=city_id)]
+    later = cross_branch_student_linking(spark, school(*rows)).where("city_id = 'B'")
+    assert dict(rows_of(later, "stu_id", "link")) == {
+        **{"new_phone": "moved", "mistyped": "moved", "same_day": "ambiguous"},
+        **{"twins": "first", "school_phone": "first"},
+    }
+
+
+def split_histories(source, folder):
+    """Copy a warehouse, moving some students' later orders to an account in a twin of their branch.
+
+    A third of the movers get new phones, and a tenth no contacts at all. Returns the movers.
+    """
+    connection = connect(source)
+    connection.sql("""
+        CREATE TABLE movers AS
+        SELECT city_id, stu_id, max(reg_time) AS moved, hash(stu_id, city_id) % 30 AS draw
+        FROM dw_regist SEMI JOIN dw_student USING (city_id, stu_id)
+        WHERE pay_flag = '1' AND reg_time LIKE '201_-%' GROUP BY city_id, stu_id
+        HAVING left(min(reg_time), 4) < left(moved, 4) ORDER BY hash(city_id, stu_id) LIMIT 300""")
+    twin, own = "city_id || '+' AS city_id", "t JOIN movers USING (city_id, stu_id)"
+    added = {
+        "dw_class": f"SELECT * REPLACE ({twin}) FROM t",
+        "dw_curriculum": f"SELECT * REPLACE ({twin}) FROM t",
+        "dw_student": f"SELECT t.* REPLACE ({twin}, moved AS create_time) FROM {own}",
+        "dw_student_contact": f"""
+            SELECT t.* REPLACE ({twin}, xor(phone_hash, (draw % 3 = 0)::INT) AS phone_hash)
+            FROM {own} WHERE draw >= 3""",
+        "dw_regist": f"""
+            SELECT t.* REPLACE ({twin}) FROM {own} WHERE reg_time = moved
+            EXCEPT ALL SELECT t.* FROM {own} WHERE reg_time = moved""",
+    }
+    for table in ALL_SCHEMAS:
+        rows = f"WITH t AS (FROM {table}) FROM t UNION ALL {added.get(table, 'FROM t WHERE false')}"
+        connection.sql(rows).write_parquet(str(folder / f"{table}.parquet"))
+    return connection.sql("SELECT city_id, stu_id FROM movers").fetchall()
+
+
+def precision_and_recall(result, movers):
+    """Over the movers whose two accounts both have lessons."""
+    columns = ("city_id", "stu_id", "person_city_id", "person_stu_id")
+    person = {row[:2]: row[2:] for row in rows_of(result, *columns)}
+    pairs = [(old, (f"{old[0]}+", old[1])) for old in movers]
+    pairs = [(old, new) for old, new in pairs if old in person and new in person]
+    found = sum(person[old] == person[new] for old, new in pairs)
+    return found / sum(person[new] != new for _, new in pairs), found / len(pairs)
+
+
+def test_linking_reunites_split_histories_of_real_students(spark, sample, tmp_path):
+    movers = split_histories(sample, tmp_path)
+    precision, recall = precision_and_recall(cross_branch_student_linking(spark, tmp_path), movers)
+    assert precision >= 0.97 and recall >= 0.8
+
+
 @pytest.mark.parametrize("name", MODELS)
 def test_models_cope_with_no_data_and_with_hardly_any(spark, empty, school, name):
     assert QUERIES[name](spark, empty).collect() == []
