@@ -2,11 +2,15 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rollbook.catalogue import QUERIES
 from rollbook.definitions import SQL_FILES, definition
+from rollbook.storage.database import Database
+from rollbook.storage.scratch import materialize
 from tests.support import assert_equals_sql, plan_of
 
 UNSCALABLE = "CartesianProduct|NestedLoopJoin|EvalPython"
@@ -18,8 +22,36 @@ CASES = [
 ]
 
 
+def check_plan(rows):
+    assert not re.search(UNSCALABLE, plan_of(rows))
+
+
+@pytest.fixture(scope="module")
+def checked_writes():
+    """Check the plan of everything that is stored on the way to a result, too."""
+
+    def checked(write):
+        def check_and_write(writer, *arguments, **options):
+            check_plan(writer._df)
+            write(writer, *arguments, **options)
+
+        return check_and_write
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("parquet", "json", "saveAsTable", "insertInto"):
+            patch.setattr(DataFrameWriter, name, checked(getattr(DataFrameWriter, name)))
+        yield
+
+
+def test_plan_check_sees_stored_tables(spark, checked_writes):
+    all_pairs = spark.range(2).crossJoin(spark.range(2).toDF("other"))
+    for store in (materialize, partial(Database.scratch(spark).replace, "t")):
+        with pytest.raises(AssertionError):
+            store(all_pairs)
+
+
 @pytest.fixture(scope="module")
-def results(request, spark):
+def results(request, spark, checked_writes):
     """The selected cases, computed a few at a time: on small tables Spark mostly sits planning."""
     selected = [
         (item.callspec.params["name"], item.callspec.params["warehouse"])
@@ -29,7 +61,7 @@ def results(request, spark):
 
     def compute(name, folder):
         rows = QUERIES[name](spark, folder)
-        assert not re.search(UNSCALABLE, plan_of(rows))
+        check_plan(rows)
         return rows.toArrow()
 
     pool = ThreadPoolExecutor(4)

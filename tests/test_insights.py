@@ -4,8 +4,8 @@ from datetime import date
 
 import pytest
 
-from rollbook.insights import classmates, highlights, journeys, teaching, volumes
-from tests.support import class_row, course, lesson, order, refund, rows_of, student
+from rollbook.insights import classmates, highlights, journeys, ledger, teaching, volumes
+from tests.support import class_row, course, lesson, order, refund, rows_of, student, teacher
 
 
 @pytest.fixture(scope="module")
@@ -116,3 +116,127 @@ def test_chain_goes_on_while_the_group_changes_completely(spark, school):
         ("2016", "2015", "2014", 2),
         ("2017", None, "2017", 0),
     ]
+
+
+def test_favourite_teacher_is_who_gave_the_lessons_and_ties_go_by_text(spark, school):
+    staff = [teacher("10", tea_real_name=name) for name in ("Wu(2)", "Xi", None)]
+    givers = enumerate(["9", "10", "9", "10", "t1", None], start=1)
+    lessons = [lesson("c", n, "2017-01-07", tea_id=tea_id) for n, tea_id in givers]
+    source = school(*staff, class_row("c", 6), *lessons, order("s", "c", 6), order("z", "c", 1))
+    favourites = highlights.student_favourite_teacher(spark, source)
+    assert rows_of(favourites) == [("01", "s", "10", "Wu", 2, 0.4)]
+
+
+def test_overall_effort_shares_ranks_between_equals(spark, school):
+    bought = {"9": 2, "10": 2, "best": 3, "last": 1, None: 3}
+    source = school(*course("c", 3), *(order(stu_id, "c", n) for stu_id, n in bought.items()))
+    assert rows_of(highlights.student_overall_effort(spark, source).drop("city_id")) == [
+        ("10", 2, 2, 2, 0.25),
+        ("9", 2, 3, 2, 0.25),
+        ("best", 3, 1, 1, 0.75),
+        ("last", 1, 4, 4, 0.0),
+    ]
+
+
+def test_top_students_are_active_and_cut_at_the_tenth(spark, school):
+    ids = "abcdefghijk"
+    accounts = [*map(student, f"{ids}a"), student("gone", is_del="1")]
+    orders = [*(order(stu_id, "c", 1) for stu_id in f"{ids}k"), order("gone", "c", 3)]
+    top = highlights.subject_top_students(spark, school(*accounts, *course("c", 3), *orders))
+    expected = [(1, "k", 2), *((place, stu_id, 1) for place, stu_id in enumerate(ids[:9], 2))]
+    assert rows_of(top, "place", "stu_id", "lessons") == expected
+
+
+def test_staff_years_by_hand(spark, small):
+    recap = teaching.staff_yearly_recap(spark, small).where("city_id = '01'").drop("city_id")
+    assert rows_of(recap) == [
+        ("t1", 2016, 4, 10.4, 1, 1, 4),
+        ("t1", 2017, 5, 13.0, 1, 1, 9),
+        ("t2", 2018, 2, 5.2, 1, 1, 2),
+        ("u1", 2017, 5, 13.0, 1, 1, 5),
+    ]
+
+
+def test_distinct_students_by_hand(spark, small):
+    # Deleted Di came back to Kim. Ann's refund before the start and Cy's unpaid order are no seats.
+    assert rows_of(teaching.staff_distinct_students(spark, small)) == [
+        ("01", "t1", 4, 3, 1),
+        ("01", "t2", 1, 1, 0),
+        ("01", "u1", 2, 2, 0),
+        ("02", "t1", 1, 1, 0),
+    ]
+
+
+def test_substitutions_count_each_lesson_once(spark, school):
+    givers = [(1, "t1"), (1, "t1"), (2, "cover"), (3, None)]
+    lessons = [lesson("c", number, "2017-01-07", tea_id=tea_id) for number, tea_id in givers]
+    unled = [class_row("d", 1, tea_id=None), lesson("d", 1, "2017-01-07")]
+    source = school(class_row("c", 4), *lessons, lesson("c", 4, "2018-01-09"), *unled)
+    assert rows_of(teaching.teacher_substitutions(spark, source).drop("city_id")) == [
+        ("cover", 0, 0, 0, 0, 1),
+        ("t1", 3, 1, 1, 1, 1),
+    ]
+
+
+def test_students_flow_to_the_teacher_they_met_later(spark, school):
+    taught = {"2015-01-03": "z", "2016-01-02": "a", "2017-01-07": "z"}
+    classes = [row for day in taught for row in course(day, 1, day, tea_id=taught[day])]
+    orders = [order(stu_id, day, 1) for stu_id in "st" for day in taught]
+    ranks = teaching.teacher_flow_rank(spark, school(*classes, *orders)).drop("city_id")
+    # The only edge leads from z to a, so z = 0.15 / 2 + 0.85 * (1 - z) / 2.
+    z = 0.5 / 1.425
+    assert rows_of(ranks) == [("a", 2, pytest.approx(1 - z)), ("z", 0, pytest.approx(z))]
+
+
+def test_report_summary_by_hand(spark, small):
+    assert rows_of(volumes.branch_report_summary(spark, small)) == [
+        ("branch", "01", None, 2, 9, 4.5, 2.5, 1),
+        ("branch", "02", None, 1, 1, 1.0, 1.0, 0),
+        ("school", None, None, 3, 10, 3.0, 2.0, 1),
+        ("segment", "01", "3", 1, 6, 6.0, 3.0, 1),
+        ("segment", "01", "6", 1, 3, 3.0, 2.0, 0),
+        ("segment", "02", "1", 1, 1, 1.0, 1.0, 0),
+    ]
+
+
+def test_cube_adds_up_lessons_but_not_students(spark, small):
+    cube = {row[:3]: row[3:] for row in rows_of(volumes.lesson_volume_cube(spark, small))}
+    assert cube[None, None, None] == (14, 4, 4)
+    assert cube[None, None, "4"] == (7, 3, 2)
+    assert cube[None, "2018-01", None] == (3, 2, 2)
+    assert cube["01", None, "2"] == (5, 2, 1)
+    assert cube["01", "2017-03", "2"] == (4, 2, 1)
+    assert cube["01", "2017-04", "2"] == (1, 1, 1)
+    assert ("02", None, "1") not in cube
+
+
+def test_subject_sets_with_support_and_lift(spark, school):
+    takers = {"9": "abc", "10": "aab", "art": "d"}
+    classes = [row for subject in takers for row in course(subject, 1, subj_id=subject)]
+    orders = [order(stu_id, subject, 1) for subject in takers for stu_id in takers[subject]]
+    assert rows_of(journeys.subject_combinations(spark, school(*classes, *orders))) == [
+        ("10", 1, 2, 0.5, 1.0),
+        ("10,9", 2, 2, 0.5, pytest.approx(4 / 3)),
+        ("9", 1, 3, 0.75, 1.0),
+        ("art", 1, 1, 0.25, 1.0),
+    ]
+
+
+def test_ledger_by_hand(spark, school):
+    days = ["2017-08-05", "2017-09-02", "2017-11-04", "2017-12-02", "2018-01-13"]
+    lessons = [lesson("c", number, day) for number, day in enumerate(days, start=1)]
+    # The first lesson was due before this sale, so it counts as taught on the day of the sale.
+    stayer = [order("a", "c", 5, "2017-09-01 10:00:00")] * 2
+    # Lesson 2 was given before the refund, lesson 3 on its very day.
+    leaver = [order("b", "c", 4, "2017-07-01", pay_flag="0"), refund("b", "c", 4, 4, "2017-11-04")]
+    unsold = refund("x", "c", 5, 1)
+    source = school(class_row("c", 5), *lessons, *stayer, *leaver, unsold)
+    assert rows_of(ledger.prepaid_lesson_ledger(spark, source).drop("city_id")) == [
+        ("2017-07", 4, 0, 0, 4),
+        ("2017-08", 0, 0, 0, 4),
+        ("2017-09", 5, 3, 0, 6),
+        ("2017-10", 0, 0, 0, 6),
+        ("2017-11", 0, 1, 3, 2),
+        ("2017-12", 0, 1, 0, 1),
+        ("2018-01", 0, 0, 0, 1),
+    ]

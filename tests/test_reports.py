@@ -179,3 +179,26 @@ def test_staff_need_a_booking_and_a_branch_with_a_teacher(spark, school):
     assert rows_of(staff.staff_totals(spark, source), "tea_id") == [("t1",), ("u",)]
     assert rows_of(staff.staff_effort(spark, source), "tea_id") == [("t1",)]
     assert staff.build_staff_report(spark, source).isEmpty()
+
+
+def test_spans_are_not_clamped_and_keep_unknown_students(spark, school):
+    bookings = [order(None, "c", 6), order("a", "c", None), refund("b", "c", 3, 0)]
+    left_out = [order("x", "c", 1, "2018-01-09 00:00:00"), refund("x", "c", 1, 1, ret_cla_type="1")]
+    spans = attendance.enrolment_spans(spark, school(class_row("c", 4), *bookings, *left_out))
+    assert rows_of(spans, "stu_id", "kind", "cuc_start_no", "cuc_end_no") == [
+        (None, "paid", -1, None),
+        ("a", "paid", None, None),
+        ("b", "refund", 2, 5),
+    ]
+
+
+def test_three_readings_of_a_refund_by_hand(spark, school):
+    counts = {None: (5, 3), "late": (4, 2), "over": (6, 4), "blank": (5, None)}
+    refunds = [refund(stu_id, "c", *counts[stu_id]) for stu_id in [*counts, "late"]]
+    compared = attendance.refund_bounds_compare(spark, school(*course("c", 5), *refunds))
+    assert rows_of(compared.drop("city_id", "cla_id")) == [
+        (None, 3, 2, 3),
+        ("blank", 0, 0, 0),
+        ("late", 6, 4, 0),
+        ("over", 2, 1, 5),
+    ]
