@@ -20,6 +20,7 @@ from rollbook.audits.enrolments import enrolment_quarantine
 from rollbook.catalogue import QUERIES
 from rollbook.config import DEFAULT_CONFIG, RefundBounds, ReportConfig
 from rollbook.jobs.cleaning import clean_sources
+from rollbook.jobs.erasure import erase_in_place
 from rollbook.jobs.export import student_timeline_export
 from rollbook.jobs.history import student_snapshots_backfill
 from rollbook.jobs.inspection import PREVIEW_ROWS, rows_named
@@ -49,10 +50,11 @@ STREAMS = {
 }
 
 
-def _warehouse(spark: SparkSession, source: str) -> Warehouse:
-    if source.startswith(CATALOG_PREFIX):
-        return Warehouse.from_catalog(spark, source.removeprefix(CATALOG_PREFIX))
-    return Warehouse.from_folder(spark, source)
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    if args.source.startswith(CATALOG_PREFIX):
+        database = args.source.removeprefix(CATALOG_PREFIX)
+        return Warehouse.from_catalog(spark, database, time_zone=args.time_zone)
+    return Warehouse.from_folder(spark, args.source, time_zone=args.time_zone)
 
 
 def _database(spark: SparkSession, where: str) -> Database:
@@ -74,20 +76,25 @@ def _configured(function, args: Namespace):
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Check the source tables, load them into a database and profile their columns."""
     target = _database(spark, args.target)
-    load_sources(spark, _warehouse(spark, args.source), target=target).show(100, truncate=False)
+    load_sources(spark, _warehouse(spark, args), target=target).show(100, truncate=False)
 
 
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Store a copy of the source tables with one row per id and one name per branch."""
     target = _database(spark, args.target)
-    clean_sources(spark, _warehouse(spark, args.source), target=target).show()
+    clean_sources(spark, _warehouse(spark, args), target=target).show()
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Purge deleted students from the tables of a database, in place and for good."""
+    erase_in_place(_database(spark, args.target)).groupBy("source").sum().show(truncate=False)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Build the retrospectives and publish them over the existing tables."""
     publish_reports(
         spark,
-        _warehouse(spark, args.source),
+        _warehouse(spark, args),
         _config(args),
         work=_database(spark, args.work),
         target=_database(spark, args.target),
@@ -100,7 +107,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Upsert the people whose rows in a published report have changed."""
     refresh(
         REPORTS_BY_NAME[args.report],
-        _warehouse(spark, args.source),
+        _warehouse(spark, args),
         _config(args),
         work=_database(spark, args.work),
         target=_database(spark, args.target),
@@ -119,31 +126,31 @@ def _show(spark: SparkSession, args: Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Write students' totals and effort for several days into the history table."""
-    source = _warehouse(spark, args.source)
+    source = _warehouse(spark, args)
     student_snapshots_backfill(spark, source, _config(args), days=args.days, folder=args.folder)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Export each student's class history as JSON lines, in a folder per branch."""
-    source = _warehouse(spark, args.source)
+    source = _warehouse(spark, args)
     student_timeline_export(spark, source, _config(args), folder=args.folder)
 
 
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
     """Split the enrolment orders into accepted and quarantined ones."""
-    source, target = _warehouse(spark, args.source), _database(spark, args.target)
+    source, target = _warehouse(spark, args), _database(spark, args.target)
     enrolment_quarantine(spark, source, target=target).groupBy("reason").count().show()
 
 
 def _memberships(spark: SparkSession, args: Namespace) -> None:
     """Upsert the source's payments and refunds, as one batch, into the membership table."""
-    upsert_memberships(spark, [membership_events(_warehouse(spark, args.source))], args.folder)
+    upsert_memberships(spark, [membership_events(_warehouse(spark, args))], args.folder)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Bring a live table up to date with the files in a landing folder."""
     job, tables = STREAMS[args.table]
-    warehouse = with_streams(_warehouse(spark, args.source), args.landing, tables)
+    warehouse = with_streams(_warehouse(spark, args), args.landing, tables)
     live = _configured(job, args)(warehouse, args.folder)
     if args.interval:
         live.start(args.interval).awaitTermination()
@@ -153,7 +160,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run any query, and show its first rows or store all of them."""
-    rows = _configured(QUERIES[args.query], args)(spark, _warehouse(spark, args.source))
+    rows = _configured(QUERIES[args.query], args)(spark, _warehouse(spark, args))
     if args.output:
         rows.write.parquet(args.output)
     else:
@@ -177,19 +184,22 @@ _ARGUMENTS = {
     "--rows": dict(type=int, default=PREVIEW_ROWS, help="how many rows to show"),
     "--source": dict(required=True, help="the source tables"),
     "--target": dict(required=True, metavar="DATABASE", help="where tables are published"),
+    "--time-zone": dict(help="accept native dates and timestamps, of a school in this zone"),
     "--work": dict(required=True, metavar="DATABASE", help="where tables are staged"),
 }
-_BY_THE_RULES = ("--source", "--as-of", "--refund-bounds")
+_SOURCE = ("--source", "--time-zone")
+_BY_THE_RULES = (*_SOURCE, "--as-of", "--refund-bounds")
 _COMMANDS = {
-    "load": (_load, ["--source", "--target"]),
-    "clean": (_clean, ["--source", "--target"]),
+    "load": (_load, [*_SOURCE, "--target"]),
+    "clean": (_clean, [*_SOURCE, "--target"]),
+    "erase": (_erase, ["--target"]),
     "publish": (_publish, [*_BY_THE_RULES, "--work", "--target", "--only", "--resume"]),
     "refresh": (_refresh, ["report", *_BY_THE_RULES, "--work", "--target"]),
     "show": (_show, ["report", "--target", "--name", "--rows"]),
     "backfill": (_backfill, [*_BY_THE_RULES, "--folder", "--days"]),
     "export": (_export, [*_BY_THE_RULES, "--folder"]),
-    "quarantine": (_quarantine, ["--source", "--target"]),
-    "memberships": (_memberships, ["--source", "--folder"]),
+    "quarantine": (_quarantine, [*_SOURCE, "--target"]),
+    "memberships": (_memberships, [*_SOURCE, "--folder"]),
     "stream": (_stream, ["table", *_BY_THE_RULES, "--landing", "--folder", "--interval"]),
     "query": (_query, ["query", *_BY_THE_RULES, "--output", "--rows"]),
 }

@@ -25,6 +25,12 @@ def test_load_publish_and_look_up(run, small, tmp_path):
     assert run("show", "staff", *places[2:]).startswith("4 rows")
 
 
+def test_erase_purges_a_loaded_database(run, spark, small, tmp_path):
+    run("load", "--source", small, "--target", tmp_path)
+    assert "erased_rows" in run("erase", "--target", tmp_path)
+    assert spark.read.parquet(f"{tmp_path}/dw_student").count() == 4
+
+
 def test_query_stores_its_whole_result(run, spark, small, tmp_path):
     output = tmp_path / "result"
     rules = ["--refund-bounds", "exclusive"]

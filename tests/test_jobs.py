@@ -4,6 +4,7 @@ import json
 from dataclasses import replace
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,14 +12,26 @@ from rollbook import Database, ReportConfig, Warehouse
 from rollbook.audits.enrolments import ACCEPTED_TABLE, enrolment_quarantine
 from rollbook.definitions import definition
 from rollbook.jobs.cleaning import clean_sources
+from rollbook.jobs.erasure import TABLES, erase_in_place
 from rollbook.jobs.export import student_timeline_export
 from rollbook.jobs.history import student_snapshots_backfill
 from rollbook.jobs.inspection import rows_named, student_report_preview
 from rollbook.jobs.memberships import membership_events, upsert_memberships
 from rollbook.jobs.publishing import STAFF_REPORT, STUDENT_REPORT, publish_reports, student_report
-from rollbook.jobs.refresh import ChangeSet, student_report_refresh
-from rollbook.sources.schemas import ENROLMENTS, STUDENTS
-from tests.support import assert_equals_sql, course, order, rows_of, student
+from rollbook.jobs.refresh import ChangeSet, staff_report_refresh, student_report_refresh
+from rollbook.sources.loading import copy_tables
+from rollbook.sources.schemas import ALL_SCHEMAS, CLASSES, ENROLMENTS, STUDENTS, TUTORS
+from tests.support import (
+    assert_equals_sql,
+    contact,
+    course,
+    order,
+    refund,
+    rows_of,
+    student,
+    teacher,
+    tutor,
+)
 
 LAST_WEEK = ReportConfig(as_of=date(2018, 1, 1))
 
@@ -90,6 +103,16 @@ def test_refresh_removes_a_deleted_student_and_rewrites_nobody_else(spark, small
     assert places["work"].read("student_report_changes").isEmpty()
 
 
+def test_staff_refresh_by_hand(spark, small):
+    # In the last week Lou gave a second lesson and Max a first; the other rows stay as they were.
+    assert rows_of(staff_report_refresh(spark, small)) == [
+        ("01", "t1", "unchanged", 9, 9, 1),
+        ("01", "t2", "updated", 1, 2, 1),
+        ("01", "u1", "unchanged", 5, 5, 1),
+        ("02", "t1", "inserted", None, 1, 1),
+    ]
+
+
 def test_backfilling_a_day_replaces_that_day_alone(spark, small, empty, tmp_path):
     days, folder = [date(2016, 12, 31), date(2017, 12, 31)], str(tmp_path)
     both = rows_of(student_snapshots_backfill(spark, small, days=days, folder=folder))
@@ -134,6 +157,58 @@ def test_cleaned_copy_keeps_the_fullest_row_and_serves_as_a_source(spark, school
     ]
 
 
+def test_cleaning_keeps_the_row_in_use_and_parts_teacher_from_tutor(spark, school, tmp_path):
+    accounts = [student("a", stu_real_name=None), student("a", is_del="1"), student("a", is_del="")]
+    staff = [teacher("t1"), tutor("t1"), tutor("u")]
+    source = school(*accounts, *staff, *course("c", 1, tutor_id="t1"))
+    target = Database.at(spark, tmp_path)
+    counts = clean_sources(spark, source, target=target)
+    assert rows_of(counts.where("flag_conflicts > 0")) == [(STUDENTS, 3, 1, 1)]
+    assert rows_of(target.read(STUDENTS), "is_del") == [("0",)]
+    assert rows_of(target.read(TUTORS), "tutor_id") == [("t1~tutor",), ("u",)]
+    assert rows_of(target.read(CLASSES), "tea_id", "tutor_id") == [("t1", "t1~tutor")]
+
+
+@pytest.mark.parametrize("warehouse", ["sample", "messy"])
+def test_reports_on_the_cleaned_copy_have_one_row_per_person(request, spark, tmp_path, warehouse):
+    clean_sources(spark, request.getfixturevalue(warehouse), target=Database.at(spark, tmp_path))
+    for report in (STUDENT_REPORT, STAFF_REPORT):
+        people = rows_of(report.build(spark, tmp_path), *report.key)
+        assert len(people) == len(set(people)) > 0
+
+
+def test_erasure_survives_a_stop_and_leaves_no_trace(spark, school, tmp_path, monkeypatch):
+    accounts = [student("gone", is_del="1"), student("back", is_del="1"), student("back")]
+    orders = [order("gone", "c", 1), order("gone", "c", 1), order("back", "c", 1)]
+    others = [contact("gone"), contact("gone", city_id="02"), refund("gone", "c", 1, 1)]
+    source = school(*accounts, *orders, *others, teacher("t1"), *course("c", 1))
+    store = Database.at(spark, tmp_path)
+    copy_tables(Warehouse.from_folder(spark, source), ALL_SCHEMAS, store)
+
+    def die_in_the_orders(table, rows, in_place):
+        rows = rows.where("raise_error('cut') IS NULL") if table == ENROLMENTS else rows
+        Database.overwrite(store, table, rows, in_place=in_place)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="cut"):
+        patch.setattr(store, "overwrite", die_in_the_orders)
+        erase_in_place(store)
+    erase_in_place(store)
+    assert [rows_of(store.read(table), "city_id", "stu_id") for table in TABLES] == [
+        [("01", "back"), ("01", "back")],
+        [("02", "gone")],
+        [("01", None), ("01", None), ("01", "back")],
+        [("01", None)],
+    ]
+    stored = set(tmp_path.rglob("*.parquet"))
+    rows = [row for path in stored for row in pq.read_table(path).to_pylist()]
+    assert ("01", "gone") not in {(row["city_id"], row.get("stu_id")) for row in rows}
+    staff = STAFF_REPORT.build(spark, tmp_path).toArrow()
+    assert_equals_sql(staff, definition("staff_report"), source)
+
+    assert erase_in_place(store).where("erased_rows > 0").isEmpty()
+    assert set(tmp_path.rglob("*.parquet")) == stored
+
+
 def test_accepted_and_quarantined_orders_add_up_to_the_input(spark, small, messy, places):
     enrolment_quarantine(spark, small, target=places["target"])
     rejected = enrolment_quarantine(spark, messy, target=places["target"])

@@ -1,23 +1,28 @@
 """Sources, catalog tables, upserted tables and scratch space."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from rollbook import Database, Warehouse
+from rollbook.catalogue import QUERIES
+from rollbook.definitions import definition
+from rollbook.jobs.publishing import REPORTS
 from rollbook.plans.students import student_totals
 from rollbook.sources.loading import load_sources
-from rollbook.sources.schemas import SCHEMAS, SchemaError
-from rollbook.storage.database import TargetMismatchError
-from rollbook.storage.files import exists
-from rollbook.storage.scratch import materialize, materialized, shared_folder
+from rollbook.sources.schemas import NATIVE_TYPES, SCHEMAS, TEACHERS, SchemaError
+from rollbook.storage.database import OwnInputError, TargetMismatchError
+from rollbook.storage.files import exists, move
+from rollbook.storage.scratch import discard, materialize, materialized, shared_folder
 from rollbook.storage.upserts import UpsertTable
-from tests.support import rows_of, student
+from tests.support import assert_equals_sql, order, rows_of, settings, student
 
 
 def test_loaded_tables_replace_the_old_ones_and_serve_as_a_source(spark, messy, small, tmp_path):
@@ -48,6 +53,65 @@ def test_extra_columns_and_their_order_do_not_matter(spark, school):
     assert rows_of(Warehouse.from_folder(spark, source)["dw_student"]) == expected
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "column"),
+    [
+        ("student_lessons", "dw_regist", "pay_flag"),
+        ("student_scope", "dw_regist", "pay_flag"),
+        ("approx_active_students", "dw_regist", "pay_flag"),
+        ("staff_lessons", "dw_teacher", "tea_state"),
+        ("store_class_totals", "dw_curriculum", "cuc_date"),
+    ],
+)
+def test_missing_column_stops_a_job_before_it_writes(spark, school, tmp_path, job, table, column):
+    path = school(order("s", "c", 1)) / f"{table}.parquet"
+    pq.write_table(pq.read_table(path).drop_columns(column), path)
+    with pytest.raises(SchemaError, match=f"{table}.{column} is missing"):
+        QUERIES[job](spark, path.parent, work=Database.at(spark, tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
+def test_target_that_is_the_source_is_refused_before_any_write(spark, small, tmp_path):
+    folder = tmp_path / "100% raw"
+    database = Database.at(spark, folder)
+    load_sources(spark, small, target=database)
+    stored = set(folder.rglob("*"))
+    for job in ("load_sources", "load_table", "clean_sources", "erase_deleted_students"):
+        for source in (folder, Warehouse.from_catalog(spark, database.name)):
+            with pytest.raises(OwnInputError):
+                QUERIES[job](spark, source, target=database)
+    assert set(folder.rglob("*")) == stored
+
+
+@pytest.fixture(scope="module")
+def typed(small, tmp_path_factory):
+    """The small school with dates, zoneless times for teachers, and otherwise instants."""
+    folder = tmp_path_factory.mktemp("typed")
+    for table in SCHEMAS:
+        rows = pq.read_table(small / f"{table}.parquet")
+        (name,) = NATIVE_TYPES.keys() & rows.column_names
+        values = rows[name].cast(pa.date32() if name.endswith("date") else pa.timestamp("us"))
+        if name.endswith("time") and table != TEACHERS:
+            values = pc.assume_timezone(values, "+14:00")
+        pq.write_table(rows.drop_columns(name).append_column(name, values), folder / table)
+    return folder
+
+
+@pytest.mark.parametrize(("report", "zone"), list(zip(REPORTS, ["America/Adak", "Asia/Kolkata"])))
+def test_native_dates_and_times_read_as_their_text_in_any_zone(spark, small, typed, report, zone):
+    with settings(spark, {"session.timeZone": zone}):
+        warehouse = Warehouse.from_folder(spark, typed, time_zone="+14:00")
+        for table in SCHEMAS:
+            assert rows_of(warehouse[table]) == rows_of(Warehouse.from_folder(spark, small)[table])
+        result = report.build(spark, warehouse).toArrow()
+    assert_equals_sql(result, definition(report.published_table), small)
+
+
+def test_native_types_are_refused_unless_asked_for(spark, typed):
+    with pytest.raises(SchemaError, match="dw_regist.reg_time is timestamp"):
+        Warehouse.from_folder(spark, typed)["dw_regist"]
+
+
 def test_replace_changes_rows_schema_and_stamp(spark, tmp_path):
     database = Database.at(spark, tmp_path / "it's a 100% odd name")
     database.replace("t", spark.range(3), stamp="monday")
@@ -77,6 +141,37 @@ def test_overwrite_refuses_rows_that_do_not_fit(spark, tmp_path, rows, error):
     assert rows_of(database.read("t")) == [(0,), (1,)]
 
 
+def test_copy_that_fails_midway_leaves_the_old_rows_readable(spark, tmp_path):
+    database = Database.at(spark, tmp_path / "100% published")
+    database.overwrite("t", spark.range(1))
+    database.overwrite("t", spark.range(2))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        database.overwrite("t", spark.range(100, numPartitions=4).selectExpr("1 DIV (id - 99)"))
+    assert rows_of(database.read("t")) == [(0,), (1,)]
+    assert database.overwrite("t", spark.range(3)).count() == 3
+
+
+@pytest.mark.parametrize(("moves", "rows_seen"), [(0, 1), (1, 1), (2, 2)])
+def test_swap_that_is_cut_short_shows_one_whole_version(spark, tmp_path, moves, rows_seen):
+    database = Database.at(spark, tmp_path)
+    database.replace("t", spark.range(1))
+    steps = iter([move] * moves)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr("rollbook.storage.files.move", lambda *arguments: next(steps)(*arguments))
+        database.overwrite("t", spark.range(2))
+    assert database.read("t").count() == rows_seen
+    assert database.overwrite("t", spark.range(3)).count() == 3
+    assert {path.name for path in tmp_path.iterdir()} == {"t", "_t.previous"}
+
+
+def test_upsert_into_a_folder_stages_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr("rollbook.storage.database.materialize")
+    database = Database.at(spark, tmp_path)
+    database.replace("t", spark.sql("VALUES (1, 'a'), (2, 'b'), (3, 'c') AS t(key, value)"))
+    keys, rows = spark.sql("VALUES 2, 3 AS t(key)"), spark.sql("SELECT 3 AS key, 'd' AS value")
+    assert rows_of(database.upsert("t", keys, rows)) == [(1, "a"), (3, "d")]
+
+
 def test_tables_that_the_catalog_forgot_are_found_again(spark, tmp_path):
     database = Database.at(spark, tmp_path)
     database.replace("t", spark.range(1))
@@ -94,7 +189,8 @@ def test_database_name_cannot_point_to_two_places(spark, tmp_path):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return UpsertTable(spark, str(tmp_path), "key string, n bigint", ["key"], max_parts=3)
+    schema = "key string, n bigint"
+    return UpsertTable(spark, str(tmp_path), schema, ["key"], buckets=1, max_parts=3)
 
 
 def batch_of(table, *rows):
@@ -127,11 +223,33 @@ def test_batch_numbers_cannot_start_over(table):
 
 def test_half_written_batch_is_invisible(table, tmp_path):
     table.upsert(batch_of(table, ("a", 1)), 0)
-    unfinished = tmp_path / "000000000001-changes"
+    unfinished = tmp_path / "bucket=0" / "slot=1"
     unfinished.mkdir()
-    pq.write_table(pa.table({"key": ["a"], "n": [2]}), unfinished / "part-0.parquet")
+    pq.write_table(pa.table({"key": ["a"], "n": [2], "_batch": [1]}), unfinished / "part-0.parquet")
+    (tmp_path / "_progress-0.json").write_text('{"first": [0], "ne')
     assert rows_of(table.read()) == [("a", 1)]
     assert table.next_batch() == 1
+    table.upsert(batch_of(table, ("b", 3)), 1)
+    assert rows_of(table.read()) == [("a", 1), ("b", 3)]
+
+
+def test_batch_of_one_key_reads_and_writes_only_its_bucket(table, tmp_path):
+    table = replace(table, buckets=8)
+    table.upsert(batch_of(table, *((str(n), n) for n in range(100))), 0)
+    stored, changed = set(tmp_path.glob("*/*/*")), batch_of(table, ("7", 0))
+    found = table.lookup(changed.select("key"))
+    assert rows_of(found) == [("7", 7)]
+    (bucket,) = {Path(path).parents[1].name for path in found.inputFiles()}
+    table.upsert(changed, 1)
+    assert {path.parents[1].name for path in stored ^ set(tmp_path.glob("*/*/*"))} == {bucket}
+
+
+def test_superseded_parts_give_way_to_later_ones(table, tmp_path):
+    table.upsert(batch_of(table, *((str(n), n) for n in range(100))), 0)
+    for batch in range(1, 8):
+        table.upsert(batch_of(table, ("0", batch)), batch)
+    assert pq.read_table(tmp_path).num_rows <= 100 + table.max_parts
+    assert rows_of(table.read())[:2] == [("0", 7), ("1", 1)]
 
 
 def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
@@ -146,6 +264,12 @@ def test_table_of_one_block_is_removed_after_it(spark):
     assert not any(exists(spark, path) for path in paths)
 
 
+def test_only_scratch_tables_can_be_discarded(spark, small):
+    rows = Warehouse.from_folder(spark, small)["dw_student"]
+    discard(rows)
+    assert rows.count() == 5
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_cluster_without_a_checkpoint_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
