@@ -118,7 +118,7 @@ def normalise_archives(
             failing with :class:`MalformedArchiveError`. Each record is then held until it is whole.
 
     Returns:
-        Each ``archive`` with its ``n_records``, ``n_bytes`` and, if it was salvaged, its ``damage``.
+        Each ``archive`` with its ``n_records``, ``n_bytes`` and, if salvaged, its ``damage``.
     """
     folder, target = files.qualified(spark, fspath(folder)), claim_folder(spark, target)
     # Without its content column this source only lists the files, and deals them out by size.

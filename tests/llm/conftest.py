@@ -18,7 +18,8 @@ def assert_native(monkeypatch):
         write(writer, *arguments, **options)
 
     def check(result):
-        assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", f"{plans}{plan_of(result)}")
+        for plan in [*plans, plan_of(result)]:
+            assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
     return check

@@ -16,9 +16,9 @@ ROWS = [*enumerate(TEXTS), (3, "Abc"), (4, "aBC"), (None, "abc")]
 
 
 def test_sample_equals_its_definition_without_python(spark, sample, assert_native):
-    result = exact_copies(spark, sample)
+    rows, result = read_table(spark, sample, "documents"), exact_copies(spark, sample)
     assert_native(result)
-    assert_equals_definition(result, "exact_copies", documents=read_table(spark, sample, "documents"))
+    assert_equals_definition(result, "exact_copies", documents=rows)
 
 
 @pytest.mark.parametrize("rows_per_salt", [2, 1000])

@@ -14,7 +14,7 @@ from tests.llm.support import pages
 from tests.support import rows_of
 
 CASES = {
-    "<h1>Head</h1><p>one\n  two<p>three<div>a</div><div>b</div>": "Head\n\none two\n\nthree\n\na\nb",
+    "<h1>Top</h1><p>one\n  two<p>three<div>a</div><div>b</div>": "Top\n\none two\n\nthree\n\na\nb",
     "in<b>line</b> <i> words</i><br>next<br><br>last</p>end": "inline words\nnext\n\nlast\n\nend",
     "<p><b>bold<p>still</b> one<b><div>x</b>y</div>": "bold\n\nstill one\n\nxy",
     "<pre>\n a  b\n\n  c\n</pre>d": " a  b\n\n  c\n\nd",
@@ -24,7 +24,7 @@ CASES = {
     "<div style=visibility:hidden>a<i style='visibility: visible'>b</i></div>": "b",
     "<template><td>a</template><details><summary>b</summary>c</details><dialog>d": "b",
     "<svg><title/><desc>a</desc><path/></svg>b": "b",
-    "<ul><li>a<li>b<br>c<ol start=9><li>d<li>e</ol><li>f</ul>": "- a\n- b\n  c\n  9. d\n  10. e\n- f",
+    "<ul><li>a<li>b<br>c<ol start=9><li>d<li>e</ol><li>f": "- a\n- b\n  c\n  9. d\n  10. e\n- f",
     "<ol reversed><li>a<li hidden>b<li>c<li value=7>d": "3. a\n2. c\n7. d",
     "<dl><dt>term<dd>meaning<dt>next</dl><blockquote>a<p>b": "term\n  meaning\nnext\n\n  a\n\n  b",
     "<table><caption>Pets<tr><th>Name<th>Legs<tr><td>猫<td>4<tr><td>Spider<td>8</table>": (

@@ -17,7 +17,7 @@ def test_each_stage_removes_its_own_fault_and_nothing_else(spark, tmp_path):
     random = Random(0)
     clean, item = [prose(random, 20) for _ in range(60)] + [prose(random, 5000)], prose(random, 4)
     faults = [
-        {100: None, 101: "", 102: clean[0].replace(" ", "### "), 103: "again " * 200, None: clean[4]},
+        {100: None, 101: "", 102: clean[0].replace(" ", "### "), 103: "buy " * 200, None: clean[4]},
         {-1: clean[1].lower()},
         {104: f"{clean[2]} One more."},
         {105: f"{prose(random, 10)} {item}"},

@@ -35,7 +35,8 @@ def test_label_model_recovers_how_accurate_each_labeller_is():
 
 def test_held_out_documents_agree_with_their_labels(spark, sample, model):
     unseen = read_table(spark, sample, "documents").where("doc_id % 2 = 1")
-    judged = quality.score_quality(unseen, model).join(read_table(spark, sample, "labels"), "doc_id")
+    labels = read_table(spark, sample, "labels")
+    judged = quality.score_quality(unseen, model).join(labels, "doc_id")
     kept = judged.toPandas().groupby("quality").kept.mean()
     assert kept[1] >= 0.99 and kept[0] <= 0.1
 

@@ -12,7 +12,8 @@ URLS = [
     *(None, "", "example.net/en/", "://", "http://net", "http://net/", "http://a.net?x=/"),
     *("HTTP://WWW.Example.NET/en/a#b", "http://example.net/EN/", "http://badexample.net/en/"),
     *("http://example.net/en", "http://a.example.net:80/", "http://a.b.c.example.com/de/x?y"),
-    *("http://É.org/fr/\n", "http://.org/fr/", "http://a.org./fr/", "http://a.com/?u=http://b.net/"),
+    *("http://É.org/fr/\n", "http://.org/fr/", "http://a.org./fr/"),
+    "http://a.com/?u=http://b.net/",
     f"http://{'a.' * 50_000}net/{'x' * 100_000}",
 ]
 
@@ -47,7 +48,7 @@ def test_nested_rules_over_many_ranges_equal_brute_force(spark):
 
     rules = [(random.choice(["allow", "block"]), *place(3)) for _ in range(120)]
     places = [place(4) for _ in range(1000)] + [rules[0][1:]] * 500
-    rows = pages(spark, [(n, f"http://{host}{path}", None) for n, (host, path) in enumerate(places)])
+    rows = pages(spark, [(n, "http://" + "".join(url), None) for n, url in enumerate(places)])
     with settings(spark, {"shuffle.partitions": 12}):
         result = judge_urls(rows, spark.createDataFrame(rules, RULE_SCHEMA), default="neither")
         assert rows_of(result) == [(n, *url, *decide(*url)) for n, url in enumerate(places)]

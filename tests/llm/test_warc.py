@@ -29,11 +29,14 @@ def test_pages_round_trip_and_only_large_copies_are_revisits(spark, tmp_path):
     expected = []
     for page_id, _, body in rows:
         payload = (body or "").encode()
-        stored = ("revisit", "<urn:page:2>", b"") if page_id in (3, 4) else ("response", None, payload)
+        stored = ("revisit", "<urn:page:2>", b"")
+        if page_id not in (3, 4):
+            stored = ("response", None, payload)
         expected.append((f"<urn:page:{page_id}>", f"sha256:{sha256(payload).hexdigest()}", *stored))
     columns = ("record_id", "payload_digest", "record_type", "refers_to", "payload")
     assert rows_of(records, *columns) == sorted(expected)
-    assert {row.url for row in records.collect()} == {"urn:page:0", "http://a.test/%20b%0D%0Ac:%20d"}
+    urls = {row.url for row in records.collect()}
+    assert urls == {"urn:page:0", "http://a.test/%20b%0D%0Ac:%20d"}
 
 
 RECORDS = [
@@ -57,7 +60,8 @@ def test_every_record_becomes_a_member_of_its_own_wherever_the_old_ones_ended(sp
     assert (target / "cut anywhere.warc.gz").read_bytes() == rewritten
     places = rows_of(index.select("offset", "length").distinct())
     assert [inflate_member(rewritten[start : start + size]) for start, size in places] == RECORDS
-    assert rows_of(fetch_records(index.where("record_type = 'metadata'")), "payload") == [(b"last",)] * 2
+    fetched = fetch_records(index.where("record_type = 'metadata'"))
+    assert rows_of(fetched, "payload") == [(b"last",)] * 2
 
 
 def test_broken_archive_fails_or_is_salvaged_on_request(spark, tmp_path):
@@ -67,10 +71,11 @@ def test_broken_archive_fails_or_is_salvaged_on_request(spark, tmp_path):
     with pytest.raises(PythonException, match="broken after 1 records"):
         normalise_archives(spark, tmp_path / "whole", tmp_path / "strict")
     assert not list((tmp_path / "strict").iterdir())
-    (summary,) = normalise_archives(spark, tmp_path / "whole", tmp_path / "kept", salvage=True).collect()
+    kept = tmp_path / "kept"
+    (summary,) = normalise_archives(spark, tmp_path / "whole", kept, salvage=True).collect()
     assert summary.n_records == 1 and "broken" in summary.damage
-    assert rows_of(fetch_records(read_index(spark, tmp_path / "kept")), "record_type") == [("warcinfo",)]
-    assert gzip.decompress((tmp_path / "kept" / "a.warc.gz").read_bytes()) == RECORDS[0]
+    assert rows_of(fetch_records(read_index(spark, kept)), "record_type") == [("warcinfo",)]
+    assert gzip.decompress((kept / "a.warc.gz").read_bytes()) == RECORDS[0]
 
 
 def test_no_pages(spark, tmp_path):
