@@ -19,7 +19,7 @@ from rollbook.llm.exact_dedup import drop_copies
 from rollbook.llm.near_dedup import drop_near_copies
 from rollbook.llm.packing import pack_documents, with_checksums
 from rollbook.llm.quality import drop_junk, fit_quality_model
-from rollbook.storage.scratch import materialize
+from rollbook.storage.scratch import supersede
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -> DataFrame:
@@ -60,5 +60,5 @@ def run(spark: SparkSession, sf_dir: Folder) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``, storing each result as Parquet."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = supersede(docs, stage(spark, docs, sf_dir))
     return docs
