@@ -54,13 +54,15 @@ class MatchRules:
     """When a document is taken to hold an item.
 
     Attributes:
-        window: The tokens in a window. A shorter item is one window.
-        min_literals: A window with fewer tokens that are not slots says nothing about its origin.
+        window: The tokens in a window. A shorter item is one window,
+        min_tokens: but one shorter than this is too common a phrase to look for.
+        min_literals: A window with fewer tokens that are not slots must match word for word.
         enough_tokens: A document holds an item if it matches this many of the item's tokens,
         enough_share: or this share of them.
     """
 
     window: int = 8
+    min_tokens: int = 4
     min_literals: int = 3
     enough_tokens: int = 13
     enough_share: float = 0.7
@@ -78,7 +80,8 @@ def find_leaks(
     size lets only the windows through that the benchmark probably has, and those are joined
     exactly. Matching windows at one distance from the item's start form a passage. It is
     consistent if each of the item's values is always replaced by the same value, and different
-    names by different names. Punctuation, spacing and an all-lower or all-upper case do not matter.
+    names by different names. Of an inconsistent passage only the windows count in which nothing was
+    replaced. Punctuation, spacing and an all-lower or all-upper case do not matter.
 
     Null and empty texts, on either side, match nothing. Repeated rows count once; rows without an
     id are left out, other columns are ignored and an empty table gives no rows.
@@ -90,12 +93,12 @@ def find_leaks(
     index = materialize(_index(benchmark, rules))
     widths = [width for (width,) in index.select(F.size("template")).distinct().collect()]
     windows = _windows(_templates(texts_of(documents)), F.lit(sorted(widths) or [rules.window]))
-    hits = skew_join(_sift(windows, index), index.withColumnsRenamed(_ITEM_SIDE), _WINDOW_KEY)
+    likely = _with_spelling(_sift(windows, index), rules)
+    hits = skew_join(likely, index.withColumnsRenamed(_ITEM_SIDE), _WINDOW_KEY)
     covered = F.size(F.array_distinct(F.flatten(F.collect_set("covered"))))
     matched = F.col("matched_tokens")
     return (
         _passages(hits)
-        .where("consistent")
         .groupBy("doc_id", "item_id")
         .agg(
             covered.alias("matched_tokens"),
@@ -145,7 +148,7 @@ def benchmark_leaks(spark: SparkSession, source: Folder) -> DataFrame:
     return flag_contaminated(documents, benchmark)
 
 
-_WINDOW_KEY = ["hash", "template"]
+_WINDOW_KEY = ["hash", "template", "spelling"]
 _ITEM_SIDE = {"position": "item_position", "values": "item_values", "tokens": "item_tokens"}
 
 
@@ -195,19 +198,22 @@ def _windows(templates: DataFrame, widths: Column) -> DataFrame:
 
 
 def _index(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
-    """The telling windows of each item, as written and in lower case, where names do not show."""
+    """The windows of each item, as written and in lower case, where names do not show."""
     text = text_or_empty("text")
     spellings = benchmark.where(F.isnotnull("item_id")).select(
         "item_id", F.explode(F.array(text, F.lower(text))).alias("text")
     )
     width = F.least(F.size("words"), F.lit(rules.window))
+    windows = _windows(_templates(spellings), F.array(width))
+    return _with_spelling(windows.where(F.col("tokens") >= rules.min_tokens), rules).distinct()
+
+
+def _with_spelling(windows: DataFrame, rules: MatchRules) -> DataFrame:
+    """Put ``values`` in lower case, and hash them as ``spelling`` if the template says little."""
     literals = F.size(F.filter("template", lambda token: ~token.isin(NAME, NUMBER, UNIT)))
-    return (
-        _windows(_templates(spellings), F.array(width))
-        .where(literals >= rules.min_literals)
-        .withColumn("values", F.transform("values", lambda value: F.lower(value)))
-        .distinct()
-    )
+    spelling = F.xxhash64(F.when(literals < rules.min_literals, F.col("values")))
+    lowered = windows.withColumn("values", F.transform("values", lambda value: F.lower(value)))
+    return lowered.withColumn("spelling", spelling)
 
 
 def _sift(windows: DataFrame, index: DataFrame) -> DataFrame:
@@ -224,36 +230,31 @@ def _sift(windows: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def _passages(hits: DataFrame) -> DataFrame:
-    """Per alignment of an item with a document: the positions ``covered``, and the slot check."""
+    """Per alignment of item and document: the positions ``covered``, and if slots ``changed``."""
 
     def filling(kind: Column, offset: Column) -> Column:
-        before, after = F.get("item_values", offset), F.lower(F.get("values", offset))
+        before, after = F.get("item_values", offset), F.get("values", offset)
         return F.struct(kind.alias("kind"), before.alias("before"), after.alias("after"))
 
-    def united(column: str) -> Column:
-        return F.array_distinct(F.flatten(F.collect_list(column))).alias(column)
+    def united(lists: Column) -> Column:
+        return F.array_distinct(F.flatten(F.collect_list(lists)))
 
     def all_differ(values: Column) -> Column:
         return F.size(F.array_distinct(values)) == F.size(values)
 
     slots = F.filter(F.transform("template", filling), lambda s: s["kind"].isin(NAME, NUMBER, UNIT))
     names = F.filter("slots", lambda slot: slot["kind"] == NAME)
+    consistent = all_differ(F.col("slots.before")) & all_differ(names["after"])
+    replaced = F.exists("slots", lambda slot: slot["before"] != slot["after"])
+    covered = F.when(consistent, F.col("matched")).otherwise(F.col("verbatim"))
     start = F.col("item_position")
+    positions = F.sequence(start, start + F.size("template") - 1)
     return (
-        hits.select(
-            "doc_id",
-            "item_id",
-            "item_tokens",
-            (F.col("position") - start).alias("shift"),
-            F.sequence(start, start + F.size("template") - 1).alias("covered"),
-            slots.alias("slots"),
-        )
-        .groupBy("doc_id", "item_id", "item_tokens", "shift")
-        .agg(united("covered"), united("slots"))
-        .withColumns(
-            {
-                "consistent": all_differ(F.col("slots.before")) & all_differ(names["after"]),
-                "changed": F.exists("slots", lambda slot: slot["before"] != slot["after"]),
-            }
+        hits.groupBy("doc_id", "item_id", "item_tokens", F.col("position") - start)
+        .agg(
+            united(slots).alias("slots"),
+            united(positions).alias("matched"),
+            united(F.when(F.col("values") == F.col("item_values"), positions)).alias("verbatim"),
         )
+        .withColumns({"covered": covered, "changed": consistent & replaced})
     )

@@ -40,13 +40,14 @@ def test_slots_may_change_but_only_consistently(spark):
         question().replace(" ", "\n ").replace(",", ""),
         question().replace("meets", "by chance runs into"),
         question().partition(" How")[0],
+        question(again="Ed"),
     ]
     other = question("Émile", "Zoe", first="1,200.5", second="seven", unit="miles")
     changed = [other, question(unit="m"), f"{question()} {other}"]
     clean = [
         question("Cy", "Di", again="Ed"),
         question("Cy", "Cy"),
-        question().replace("12 km", "12 kg"),
+        question("Cy", "Di", first="4", second="9").replace("9 km", "9 kg"),
         "Ann walks 3 km to school and meets nobody at all on the way there.",
     ]
     texts = documents(spark, enumerate(as_written + changed + clean))
@@ -57,16 +58,17 @@ def test_slots_may_change_but_only_consistently(spark):
 
 def test_odd_rows_on_both_sides(spark):
     short, only_slots = "who painted these blue horses", "1 2 3 4 5 6 7 8 9 10 11 12 13 14"
-    items = [*enumerate([question(), None, "", short, only_slots, question()]), (None, "a b c d")]
-    texts = [None, "", f"{'filler ' * 200_000}{question()}", f"So {short}?", only_slots, "a b c d"]
+    items = [*enumerate([question(), None, "", short, only_slots, question(), "7"])]
+    items += [(None, "7 " * 20)]
+    texts = [None, "", f"{'filler ' * 200_000}{question()}", f"So {short}?", only_slots, "7 " * 20]
     rows = documents(spark, [*enumerate(texts), (3, texts[3]), (5, texts[5]), (None, question())])
     listed = benchmark(spark, items + items[:1])
     assert rows_of(flag_contaminated(rows, listed), "doc_id", "n_items", "first_item_id") == [
         *((0, 0, None), (1, 0, None), (2, 2, 0)),
-        *((3, 1, 3), (4, 0, None), (5, 0, None)),
+        *((3, 1, 3), (4, 1, 4), (5, 0, None)),
     ]
     kept = drop_contaminated(rows, listed)
-    assert kept.dtypes == rows.dtypes and rows_of(kept, "doc_id") == [(0,), (1,), (4,), (5,)]
+    assert kept.dtypes == rows.dtypes and rows_of(kept, "doc_id") == [(0,), (1,), (5,)]
 
 
 def test_no_documents_or_no_items(spark):
