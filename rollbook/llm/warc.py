@@ -93,8 +93,11 @@ def write_archives(
     revisits = materialize(
         skew_join(large, originals, ["digest"]).where("page_id != original").distinct()
     )
-    records = captures.join(revisits, ["page_id", "digest"], "left").select(
-        "page_id", "url", F.encode("html", "UTF-8"), "digest", "original"
+    # The order makes a repeated task cut its archives at the same records.
+    records = (
+        captures.join(revisits, ["page_id", "digest"], "left")
+        .sortWithinPartitions("page_id", "digest", "url")
+        .select("page_id", "url", F.encode("html", "UTF-8"), "digest", "original")
     )
     write = partial(_write, folder=folder, date=date, archive_bytes=archive_bytes, level=level)
     return materialize(map_rows(records, write, "archive string, n_bytes long"))
