@@ -12,11 +12,12 @@ from rollbook.llm.corpus import Folder, keep_documents, read_table, texts_of
 from rollbook.llm.lsh_forest import Forest, candidate_pairs, signatures
 from rollbook.llm.minhash import shingles, words_of
 from rollbook.llm.workers import map_rows
-from rollbook.operators.graphs import connected_components, relabel
+from rollbook.operators.graphs import contract, relabel
 from rollbook.operators.joins import skew_join
-from rollbook.storage.scratch import materialize
+from rollbook.storage.scratch import discard, materialize
 
 DEFAULT_FOREST = Forest()
+MAX_LEFTOVER_LINKS = 100_000
 
 
 def find_near_copies(documents: DataFrame, forest: Forest = DEFAULT_FOREST) -> DataFrame:
@@ -72,18 +73,43 @@ def _components(candidates: DataFrame, texts: DataFrame, forest: Forest) -> Data
     involved = pairs.select(F.explode(F.array("doc_id", "other")).alias("doc_id")).distinct()
     texts = materialize(texts.join(involved, "doc_id", "left_semi").distinct())
 
-    pairs = pairs.withColumns({"src": F.col("doc_id"), "dst": F.col("other")})
-    parts = connected_components(_confirmed(pairs.where("place = 1"), texts, forest), [])
-    between = relabel(relabel(pairs.where("place > 1"), "src", parts, []), "dst", parts, [])
-    merged = connected_components(_confirmed(between.where("src != dst"), texts, forest), [])
+    ends = pairs.withColumns({"src": F.col("doc_id"), "dst": F.col("other")})
+    parts = _connect(_confirmed(ends.where("place = 1"), texts, forest))
+    between = relabel(relabel(ends.where("place > 1"), "src", parts, []), "dst", parts, [])
+    merged = _connect(_confirmed(between.where("src != dst"), texts, forest))
+    discard(pairs, texts)
 
     # A node that only the second round links is its own part.
     late = merged.join(parts, "node", "left_anti")
-    labels = materialize(relabel(parts, "component", merged, []).unionByName(late))
+    labels = relabel(parts, "component", merged, []).unionByName(late)
     smallest = labels.groupBy(F.col("component").alias("label")).agg(F.min("node"))
     return relabel(labels, "component", smallest.toDF("node", "component"), [])
 
 
+def _connect(links: DataFrame) -> DataFrame:
+    """Label each ``node`` of ``links`` with one node of its ``component``.
+
+    Contraction runs on the whole cluster, for as many rounds as it takes to leave at most
+    :data:`MAX_LEFTOVER_LINKS`. One task unites those, which spares a dozen nearly empty rounds.
+    """
+    labels, leftover = contract(links, [], MAX_LEFTOVER_LINKS)
+    last = map_rows(leftover.select("src", "dst").coalesce(1), _unite, "node long, component long")
+    return materialize(relabel(labels, "component", materialize(last), []))
+
+
+def _unite(links: Iterator[tuple]) -> Iterator[tuple]:
+    parents: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node], node = parents[parent], parent
+        return node
+
+    for src, dst in links:
+        parents[root(src)] = root(dst)
+    yield from ((node, root(node)) for node in parents)
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
     """``src`` and ``dst`` of the pairs whose texts are similar enough."""
     # Hubs are joined while the rows are narrow; the comparisons then spread evenly by ``doc_id``.

@@ -35,7 +35,8 @@ def test_sample_equals_brute_force(spark, sample):
     assert rows_of(near_copies(spark, sample)) == by_brute_force(texts)
 
 
-def test_crowds_chains_and_odd_rows_equal_brute_force(spark):
+def test_crowds_chains_and_odd_rows_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr("rollbook.llm.near_dedup.MAX_LEFTOVER_LINKS", 10)
     random = Random(0)
     centre, passage, edge, long = (words(random, count) for count in (150, 60, 104, 60_000))
     chain = [words(random, 150)]
