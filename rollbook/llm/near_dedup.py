@@ -17,6 +17,7 @@ from rollbook.operators.joins import skew_join
 from rollbook.storage.scratch import discard, materialize
 
 DEFAULT_FOREST = Forest()
+MAX_BROADCAST_IDS = 4_000_000
 MAX_LEFTOVER_LINKS = 100_000
 
 
@@ -70,8 +71,7 @@ def _components(candidates: DataFrame, texts: DataFrame, forest: Forest) -> Data
     pairs = materialize(
         candidates.distinct().select("doc_id", "other", F.rank().over(likeliest).alias("place"))
     )
-    involved = pairs.select(F.explode(F.array("doc_id", "other")).alias("doc_id")).distinct()
-    texts = materialize(texts.join(involved, "doc_id", "left_semi").distinct())
+    texts = materialize(_texts_in(pairs, texts))
 
     ends = pairs.withColumns({"src": F.col("doc_id"), "dst": F.col("other")})
     parts = _connect(_confirmed(ends.where("place = 1"), texts, forest))
@@ -86,6 +86,14 @@ def _components(candidates: DataFrame, texts: DataFrame, forest: Forest) -> Data
     return relabel(labels, "component", smallest.toDF("node", "component"), [])
 
 
+def _texts_in(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts that ``pairs`` name. The others move only if the ids are too many to broadcast."""
+    both_ends = F.explode(F.array("doc_id", "other")).alias("doc_id")
+    ids = materialize(pairs.select(both_ends).distinct())
+    wanted = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+    return texts.join(wanted, "doc_id", "left_semi").distinct()
+
+
 def _connect(links: DataFrame) -> DataFrame:
     """Label each ``node`` of ``links`` with one node of its ``component``.
 
