@@ -15,6 +15,7 @@ from rollbook.storage.upserts import UpsertTable
 from rollbook.streaming.live import LiveTable, replay
 
 REFUND_WINDOW = timedelta(days=180)
+SEAT_SALTS = 4
 
 DAILY_SCHEMA = (
     "city_id string, reg_day date, order_rows bigint, paid_rows bigint, paid_lessons bigint"
@@ -43,13 +44,19 @@ def stream_daily_enrolments(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def live_refund_matching(
-    warehouse: Warehouse, folder: str, max_lateness: timedelta | None = None
+    warehouse: Warehouse,
+    folder: str,
+    max_lateness: timedelta | None = None,
+    salts: int = SEAT_SALTS,
 ) -> LiveTable:
     """Each refund with each order, paid or not, for the same seat in the 180 days before it.
 
     Either may arrive first. By default no row is ever too late, so all stay in the join's state.
     A feed that can promise a ``max_lateness`` lets Spark forget the rows that can no longer match;
     rows that break the promise may be missed.
+
+    The orders of one seat are spread over ``salts`` state partitions, at the price of keeping each
+    refund as many times. Like the partition count, the number is fixed by the first run.
     """
     orders = warehouse[ENROLMENTS].select(
         *STUDENT_KEY, F.col("cur_cla_id").alias("cla_id"), real_seconds("reg_time").alias("ordered")
@@ -74,8 +81,10 @@ def live_refund_matching(
         order_time, spare = F.col("ordered_at"), timedelta(days=1)
         latest = order_time + F.lit(REFUND_WINDOW + spare)
         in_time &= F.col("refunded_at").between(order_time, latest)
+    orders = orders.withColumn("salt", F.pmod(F.hash("ordered"), F.lit(salts)))
+    refunds = refunds.withColumn("salt", F.explode(F.lit(list(range(salts)))))
     pairs = (
-        orders.join(refunds, list(SEAT_KEY))
+        orders.join(refunds, [*SEAT_KEY, "salt"])
         .where(in_time)
         .select(
             "city_id",
