@@ -11,6 +11,9 @@ Nulls in other columns are carried along. An empty table passes through every st
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.llm.corpus import Folder, read_table
@@ -19,6 +22,7 @@ from rollbook.llm.exact_dedup import drop_copies
 from rollbook.llm.near_dedup import drop_near_copies
 from rollbook.llm.packing import pack_documents, with_checksums
 from rollbook.llm.quality import drop_junk, fit_quality_model
+from rollbook.session import build_session
 from rollbook.storage.scratch import supersede
 
 
@@ -62,3 +66,16 @@ def run(spark: SparkSession, sf_dir: Folder) -> DataFrame:
     for _, stage in STAGES:
         docs = supersede(docs, stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces, as Parquet")
+    args = parser.parse_args(argv)
+    run(build_session(), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

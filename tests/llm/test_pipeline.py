@@ -39,4 +39,5 @@ def test_each_stage_removes_its_own_fault_and_nothing_else(spark, tmp_path):
 def test_empty_corpus_passes_through_every_stage(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     write_benchmark(spark, tmp_path)
-    assert corpus_pipeline.run(spark, tmp_path).collect() == []
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/packed"])
+    assert spark.read.parquet(f"{tmp_path}/packed").collect() == []
