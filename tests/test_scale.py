@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,7 +66,7 @@ def test_hot_keys_beyond_the_salted_ones_keep_all_their_rows(spark):
 
 def test_ranking_spreads_even_identical_rows(skewed):
     numbered = number_rows(skewed.select("key"), ["key"], ["key"], "n")
-    assert largest_share(numbered, F.input_file_name()) < 0.15
+    assert max(pq.read_metadata(path).num_rows for path in numbered.inputFiles()) < 0.15 * ROWS
     assert rows_of(numbered.where("key = 0"), "n") == [(n + 1,) for n in range(ROWS // 2)]
 
 
