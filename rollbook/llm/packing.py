@@ -131,7 +131,7 @@ def _hashed_vector(ids: bytes) -> np.ndarray:
 def _with_positions(placed: DataFrame) -> DataFrame:
     """Sort by the curve, and add the tokens of all earlier documents as ``position``."""
     key = ["curve_key", "doc_id"]
-    ranges = KeyRanges.sample(placed.select(*key))
+    ranges = KeyRanges.sample(placed, *key, weight="doc_tokens")
     # One row per range, so both the window and the broadcast are bounded by the partition count.
     totals = placed.groupBy(ranges.number(*key).alias("range")).agg(F.sum("doc_tokens").alias("n"))
     before = F.sum("n").over(Window.orderBy("range")) - F.col("n")

@@ -15,7 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES_PER_RANGE = 32
+from rollbook.session import shuffle_partitions
+
+SAMPLES_PER_RANGE = 100
+MIN_ROWS_PER_RANGE = 16
 
 
 @dataclass(frozen=True)
@@ -25,12 +28,13 @@ class KeyRanges:
     splitters: list[tuple]
 
     @classmethod
-    def sample(cls, keys: DataFrame) -> Self:
-        """Ranges with about equally many rows of ``keys``, at most one per shuffle partition."""
-        most = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        share = min(1.0, most * SAMPLES_PER_RANGE / max(keys.count(), 1))
-        drawn = sorted(map(tuple, keys.sample(share, seed=0).collect()))
-        ranges = min(most, 1 + 2 * len(drawn) // SAMPLES_PER_RANGE)
+    def sample(cls, rows: DataFrame, *key: str, weight: str = "1") -> Self:
+        """Ranges of ``key`` with about the same ``weight``, at most one per shuffle partition."""
+        most, size = shuffle_partitions(rows.sparkSession), F.expr(weight)
+        (total,) = rows.agg(F.sum(size)).first()
+        chosen = F.rand(seed=0) * (total or 0) / (most * SAMPLES_PER_RANGE) < size
+        drawn = sorted(map(tuple, rows.where(chosen).select(*key).collect()))
+        ranges = min(most, 1 + len(drawn) // MIN_ROWS_PER_RANGE)
         return cls(sorted({drawn[n * len(drawn) // ranges] for n in range(1, ranges)}))
 
     def __len__(self) -> int:

@@ -75,7 +75,7 @@ def write_token_files(
 
     texts = texts_of(documents)
     ordered = (
-        KeyRanges.sample(texts.select("doc_id"))
+        KeyRanges.sample(texts, "doc_id")
         .partition(texts, "doc_id")
         .sortWithinPartitions("doc_id", "text")
     )

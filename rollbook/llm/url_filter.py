@@ -52,7 +52,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     intervals = _intervals(rules)
     probes = _probes(pages, [depth for (depth,) in intervals.select("depth").distinct().collect()])
     # With ``tie`` in the splitters, even the pages of a single URL spread over several ranges.
-    ranges = KeyRanges.sample(stack(probes, intervals).select("key", "tie"))
+    ranges = KeyRanges.sample(stack(probes, intervals), "key", "tie")
 
     first = ranges.number("key", F.lit(-_LONG_LIMIT))
     everywhere = F.explode(F.sequence(first, ranges.last_with_prefix("key")))
