@@ -31,7 +31,7 @@ from rollbook.llm.quality_signals import (
     Labeller,
     TextProfile,
 )
-from rollbook.llm.workers import map_rows, ship_library
+from rollbook.llm.workers import map_rows, prepare_workers
 
 MAX_TRAINING_DOCUMENTS = 20_000
 THRESHOLD = 0.5
@@ -158,7 +158,7 @@ def quality_scores(spark: SparkSession, source: Folder) -> DataFrame:
 
 
 def _scorer(spark: SparkSession, model: QualityModel) -> Callable[[Column | str], Column]:
-    ship_library(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf("double")
     def quality_score(texts: pa.Array) -> pa.Array:

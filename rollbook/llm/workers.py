@@ -19,7 +19,8 @@ from rollbook.storage.scratch import scratch_path
 
 T = TypeVar("T")
 
-CHUNK_BYTES = 2 << 20
+BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+CHUNK_BYTES = 1 << 20
 ROWS_PER_SLICE = 512
 _BYTES_PER_VALUE = 64
 _LIBRARY = Path(__file__).parents[1]
@@ -28,8 +29,14 @@ _shipping = Lock()
 _supplied_applications: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this library to the executors, once per application, so they need not install it."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this library to the executors, once per application, so they need not install it.
+
+    Unless the session says otherwise, rows also reach Python in small batches. A batch of texts is
+    held on both sides and outside the heap, where Spark's default size would add up.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_SIZE)
     context = spark.sparkContext
     with _shipping:
         if context.applicationId in _supplied_applications or not _LIBRARY.is_dir():
@@ -50,7 +57,7 @@ def map_batches(
     schema: str,
 ) -> DataFrame:
     """``mapInArrow`` for a function that uses this library."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
