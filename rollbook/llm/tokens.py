@@ -7,6 +7,8 @@ which ``numpy.frombuffer(ids, "<u4")`` reads without a copy.
 from __future__ import annotations
 
 import os
+import re
+import struct
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import pairwise
@@ -27,13 +29,17 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 MAX_KNOWN_WORDS = 500_000
 MAX_KNOWN_LENGTH = 32
-CHARACTERS_PER_CALL = 20_000
+TEXT_BYTES_PER_STEP = 2 << 20
 
 _BYTES = np.arange(256)
 _LETTER = np.isin(_BYTES, list(ascii_letters.encode()))
 _ENDS_LETTERS = ~_LETTER & (_BYTES < 0x80)
 # The first bytes of characters that cannot be white space, which in UTF-8 starts with C2 or E1-E3.
 _SOLID = (_BYTES > 0x20) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
+# A byte-level vocabulary spells the bytes that Latin-1 cannot print as the characters from 256 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = [256 + _UNPRINTABLE.index(n) if n in _UNPRINTABLE else n for n in range(256)]
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
 
 def share_tokenizer(spark: SparkSession, path: str | os.PathLike | None = None) -> Broadcast:
@@ -47,7 +53,7 @@ def encode_documents(
 ) -> Iterator[tuple[int, bytes]]:
     """Inside a task: each ``(doc_id, text)`` as ``(doc_id, ids)``, with ``end_id`` appended."""
     encoder, end = _encoder(tokenizer.value), np.array([end_id], ID).tobytes()
-    for chunk in chunked(documents, row_bytes):
+    for chunk in chunked(documents, row_bytes, TEXT_BYTES_PER_STEP):
         doc_ids, texts = zip(*chunk)
         yield from zip(doc_ids, (ids + end for ids in encoder.encode(texts)))
 
@@ -72,6 +78,10 @@ class Encoder:
             and not splitter.add_prefix_space
         )
         self._special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._takes_plain_words = self._splits_words and not any(
+            map(_LATIN_WORD.fullmatch, self._special)
+        )
+        self._model = tokenizer.model
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
@@ -100,19 +110,21 @@ class Encoder:
     def _look_up(self, distinct: pa.Array) -> list[bytes]:
         words = distinct.to_numpy(zero_copy_only=False).tolist()
         found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self._encode_words(words[place] for place in missing)):
-            found[place] = ids
-            if len(self._known) < MAX_KNOWN_WORDS and len(words[place]) <= MAX_KNOWN_LENGTH:
-                self._known[words[place]] = ids
+        for place in [place for place, ids in enumerate(found) if ids is None]:
+            word = words[place]
+            found[place] = self._encode_word(word)
+            if len(self._known) < MAX_KNOWN_WORDS and len(word) <= MAX_KNOWN_LENGTH:
+                self._known[word] = found[place]
         return found
 
-    def _encode_words(self, words: Iterable[str]) -> Iterator[bytes]:
-        for some in chunked(words, len, CHARACTERS_PER_CALL):
-            result = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(result.ids, ID).tobytes()
-            edges = np.searchsorted(result.word_ids, np.arange(len(some) + 1)) * ID.itemsize
-            yield from (ids[start:end] for start, end in pairwise(edges.tolist()))
+    def _encode_word(self, word: str) -> bytes:
+        if self._takes_plain_words and _LATIN_WORD.fullmatch(word):
+            # There is nothing to split, and the model alone takes half the time.
+            spelled = word.encode().decode("latin-1").translate(_SPELLING)
+            ids = [token.id for token in self._model.tokenize(spelled)]
+        else:
+            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=1)

@@ -11,7 +11,7 @@ from tests.llm.support import plain_ids, tokenizer_file
 PIECES = [
     *("a", "The", "word", "s", "'", "'s", "'ll", "1", "42", ".", "!?", "é", "語", "🌱", "́", "<"),
     *(" ", " ", "  ", "\n", "\n\n", "\r", "\t", "\x1c", "\x7f", "\x85", "\xa0", " ", "　"),
-    *("\0", "﻿"),
+    *("à", "í", "Öß", "ɏ", "×", "÷", "\0", "﻿"),
 ]
 
 
