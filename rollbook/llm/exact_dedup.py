@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.corpus import Folder, ascii_lower, keep_documents, read_table, texts_of
 from rollbook.operators.joins import skew_join
+from rollbook.session import shuffle_partitions
 from rollbook.storage.scratch import materialize
 
 Keep = Literal["smallest", "largest"]
@@ -61,14 +62,9 @@ def find_copies(
     )
     unsettled = F.when(F.col("leads") & F.isnotnull("salt"), F.col("text"))
     runs = materialize(
-        _compare_neighbours(in_ranges, key, preferred).select(
-            "doc_id",
-            "keep_id",
-            "copies",
-            F.sha2("text", 256).alias("text_sha256"),
-            unsettled.alias("text"),
-            *key,
-        ).transform(_with_group_size, key)
+        _compare_neighbours(in_ranges, key, preferred)
+        .withColumns({"text_sha256": F.sha2("text", 256), "text": unsettled})
+        .transform(_with_group_size, key)
     )
 
     leaders = runs.where(F.isnotnull("text")).select(
@@ -109,8 +105,7 @@ def _with_salt(texts: DataFrame, rows_per_salt: int) -> DataFrame:
     The broadcast holds a few keys per shuffle partition, so a key that it leaves out has only a
     fraction of one partition's share of the rows.
     """
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    most = SALTS_PER_PARTITION * partitions
+    most = SALTS_PER_PARTITION * shuffle_partitions(texts.sparkSession)
     route = F.xxhash64("opening", "length").alias("route")
     frequent = (
         texts.groupBy(route)

@@ -27,8 +27,8 @@ def find_near_copies(documents: DataFrame, forest: Forest = DEFAULT_FOREST) -> D
     Texts with the same words enter the forest once. Every link between different texts is confirmed
     on the shingles themselves, so none is false; see :class:`Forest` for the chance to miss one.
 
-    A null or empty text, or one without words, is linked with nothing. Rows that share an id are
-    one document, with the links of all its texts and the size of the largest. Rows without an id
+    A null or empty text, or one without words, is linked with nothing. Rows that share an id give
+    one result, with the smallest of their groups and the largest of their sizes. Rows without an id
     are left out, other columns are ignored and an empty table gives no rows.
 
     Returns:

@@ -36,6 +36,7 @@ from rollbook.llm.warc_records import (
 )
 from rollbook.llm.workers import map_rows
 from rollbook.operators.joins import skew_join
+from rollbook.session import shuffle_partitions
 from rollbook.storage import files
 from rollbook.storage.scratch import materialize
 
@@ -148,7 +149,7 @@ def fetch_records(index: DataFrame) -> DataFrame:
         The index's columns as the records themselves give them, the ``http_headers`` of those that
         hold an HTTP message, and the ``payload``, which is empty for a revisit.
     """
-    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(index.sparkSession)
     places = (
         index.select("archive", "offset", "length")
         .repartitionByRange(tasks, "archive", "offset")
