@@ -10,8 +10,8 @@ they are its candidates. Sparse parts of the corpus are so searched at the small
 next to no link is missed, and crowded parts only as much deeper as they need.
 
 The members of a crowded root are also paired with its *hubs*, the documents that lie deepest in
-crowds over all trees. Two similar members of a crowd either depart from its centre in the same
-way, which leads them to a region of their own, or are each at least as similar to the centre.
+crowds over all trees. That joins most of a crowd cheaply, but may leave links out. The forest
+therefore also names the members of every root that it has not paired in full, for an exact search.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from functools import partial, reduce
 from hashlib import sha256
 from math import sqrt
 from operator import add
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -48,8 +49,9 @@ _LEVEL_VALUES = 256 ** np.arange(PATH_LEVELS)
 class Forest:
     """What counts as similar, and the shape of the forest that searches for it.
 
-    Outside crowds a pair with similarity ``s`` is missed with probability
+    A pair with similarity ``s`` shares no root, and is missed, with probability
     ``(1 - s ** min_depth) ** trees``: with the defaults, two in a million at the threshold.
+    ``region_size`` and ``hubs`` only decide how much is left to the exact search.
 
     Attributes:
         percent: The Jaccard similarity from which two documents are linked.
@@ -70,6 +72,21 @@ class Forest:
         return int(SKETCH_BITS * differs + SCREEN_DEVIATIONS * deviation)
 
 
+class Candidates(NamedTuple):
+    """What a forest finds.
+
+    Attributes:
+        pairs: ``doc_id`` and ``other`` with their sketches' ``distance``, maybe several times. Any
+            number may name a hub as ``other``, but those of one ``doc_id`` are bounded by the
+            forest's shape.
+        unfinished: ``root`` and ``doc_id`` for the roots that ``pairs`` may not cover, because they
+            are crowded or lie at an end of a partition.
+    """
+
+    pairs: DataFrame
+    unfinished: DataFrame
+
+
 def signatures(texts: DataFrame, forest: Forest) -> DataFrame:
     """Per ``doc_id`` and ``text``: a ``digest`` of its words, ``n_shingles``, labels and a sketch.
 
@@ -80,12 +97,8 @@ def signatures(texts: DataFrame, forest: Forest) -> DataFrame:
     return map_batches(texts, partial(_sign, forest=forest), f"{schema}, {_SKETCH_FIELDS}")
 
 
-def candidate_pairs(signed: DataFrame, forest: Forest) -> DataFrame:
-    """Pairs ``doc_id``, ``other`` of distinct non-empty texts, with their sketches' ``distance``.
-
-    A pair may come several times. Any number of pairs may name a hub as ``other``, but those of one
-    ``doc_id`` are bounded by the forest's shape.
-    """
+def find_candidates(signed: DataFrame, forest: Forest) -> Candidates:
+    """Search the forest of the :func:`signatures` of distinct non-empty texts."""
     label = ["root", "path", "doc_id"]
     flat = (
         signed.select("doc_id", "n_shingles", *_SKETCH, F.inline(F.arrays_zip("root", "path")))
@@ -95,8 +108,9 @@ def candidate_pairs(signed: DataFrame, forest: Forest) -> DataFrame:
     schema = f"doc_id long, other long, distance long, root long, depth long, {_SKETCH_FIELDS}"
     swept = materialize(map_batches(flat, partial(_sweep, forest=forest), schema))
     neighbours = swept.where(F.isnotnull("other")).select("doc_id", "other", "distance")
-    crowds = swept.where(F.isnull("other")).drop("other", "distance")
-    return stack(neighbours, _hub_pairs(crowds, forest))
+    unfinished = swept.where(F.isnull("other")).drop("other", "distance")
+    pairs = stack(neighbours, _hub_pairs(unfinished.where(F.col("depth") > 0), forest))
+    return Candidates(pairs, unfinished.select("root", "doc_id"))
 
 
 def _sign(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:
@@ -131,22 +145,26 @@ def _sign(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.Reco
 
 
 def _sweep(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:
-    """Over sorted labels: the pairs inside each region, and the members of crowded roots.
+    """Over sorted labels: the pairs inside each region, and the members of unfinished roots.
 
     A row's region shows in the ``region_size`` rows on either side, so that many are held back
     from each batch, and as many more kept as their context.
     """
-    held, done = None, 0
-    for batch in batches:
+    held, done, outer_roots = None, 0, []
+    for batch in filter(len, batches):
         rows = batch if held is None else pa.concat_batches([held, batch])
+        outer_roots = outer_roots or [rows["root"][0].as_py()]
         ready = max(done, rows.num_rows - forest.region_size)
-        yield from _scan(rows, np.arange(done, ready), forest)
+        yield from _scan(rows, np.arange(done, ready), outer_roots, forest)
         held, done = rows.slice(max(0, ready - forest.region_size)), min(ready, forest.region_size)
     if held is not None:
-        yield from _scan(held, np.arange(done, held.num_rows), forest)
+        outer_roots.append(held["root"][-1].as_py())
+        yield from _scan(held, np.arange(done, held.num_rows), outer_roots, forest)
 
 
-def _scan(rows: pa.RecordBatch, wanted: np.ndarray, forest: Forest) -> Iterator[pa.RecordBatch]:
+def _scan(
+    rows: pa.RecordBatch, wanted: np.ndarray, outer_roots: list[int], forest: Forest
+) -> Iterator[pa.RecordBatch]:
     doc_id, size, root, path = (
         rows[name].to_numpy() for name in ("doc_id", "n_shingles", "root", "path")
     )
@@ -164,9 +182,9 @@ def _scan(rows: pa.RecordBatch, wanted: np.ndarray, forest: Forest) -> Iterator[
     runs[starts + reach] = common_depth(starts, starts + reach)
     crowded_to = sliding_window_view(runs, reach + 1).max(axis=1)
 
-    crowd = wanted[crowded_to[wanted] > 0]
-    members = dict(zip(_SKETCH, sketch[crowd].T), root=root[crowd], depth=crowded_to[crowd])
-    yield _swept(doc_id[crowd], **members)
+    named = wanted[(crowded_to[wanted] > 0) | np.isin(root[wanted], outer_roots)]
+    members = dict(zip(_SKETCH, sketch[named].T), root=root[named], depth=crowded_to[named])
+    yield _swept(doc_id[named], **members)
 
     pairs, one = [], wanted
     for step in range(1, reach + 1):

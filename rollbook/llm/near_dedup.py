@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.corpus import Folder, keep_documents, read_table, texts_of
-from rollbook.llm.lsh_forest import Forest, candidate_pairs, signatures
+from rollbook.llm.lsh_forest import Candidates, Forest, find_candidates, signatures
 from rollbook.llm.minhash import shingles, words_of
+from rollbook.llm.prefix_filter import pairs_across_parts
 from rollbook.llm.workers import map_rows
 from rollbook.operators.graphs import contract, relabel
-from rollbook.operators.joins import skew_join
-from rollbook.storage.scratch import discard, materialize
+from rollbook.operators.joins import skew_join, stack
+from rollbook.storage.scratch import discard, materialize, supersede
 
 DEFAULT_FOREST = Forest()
 MAX_BROADCAST_IDS = 4_000_000
@@ -43,7 +44,7 @@ def find_near_copies(documents: DataFrame, forest: Forest = DEFAULT_FOREST) -> D
 
     grouped = members.select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("group"))
     return (
-        relabel(grouped, "group", _components(candidate_pairs(distinct, forest), texts, forest), [])
+        relabel(grouped, "group", _components(find_candidates(distinct, forest), texts, forest), [])
         .groupBy("doc_id")
         .agg(F.max("n_shingles").alias("n_shingles"), F.min("group").alias("component_id"))
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
@@ -60,36 +61,56 @@ def near_copies(spark: SparkSession, source: Folder) -> DataFrame:
     return find_near_copies(read_table(spark, source, "documents"))
 
 
-def _components(candidates: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
+def _components(candidates: Candidates, texts: DataFrame, forest: Forest) -> DataFrame:
     """Each linked ``node`` with the smallest id that it reaches, as ``component``.
 
     Each document's likeliest candidate is tried first, which joins most of any group. Of the other
     candidates only those between different parts can still change the result, and all these are
-    tried.
+    tried. Last, the unfinished roots that still hold several parts are searched exactly.
     """
-    likeliest = Window.partitionBy("doc_id").orderBy("distance", "other")
-    pairs = materialize(
-        candidates.distinct().select("doc_id", "other", F.rank().over(likeliest).alias("place"))
-    )
-    texts = materialize(_texts_in(pairs, texts))
-
-    ends = pairs.withColumns({"src": F.col("doc_id"), "dst": F.col("other")})
-    parts = _connect(_confirmed(ends.where("place = 1"), texts, forest))
-    between = relabel(relabel(ends.where("place > 1"), "src", parts, []), "dst", parts, [])
-    merged = _connect(_confirmed(between.where("src != dst"), texts, forest))
+    place = F.rank().over(Window.partitionBy("doc_id").orderBy("distance", "other")).alias("place")
+    pairs = materialize(candidates.pairs.distinct().select("doc_id", "other", place))
+    named = pairs.select(F.explode(F.array("doc_id", "other")).alias("doc_id"))
+    texts = materialize(_texts_in(stack(named, candidates.unfinished), texts))
+
+    parts = _connect(_confirmed(_with_ends(pairs.where("place = 1")), texts, forest))
+    parts = _merged(parts, pairs.where("place > 1"), texts, forest)
+    doubtful = texts.join(_in_divided_roots(candidates.unfinished, parts), "doc_id")
+    rest = pairs_across_parts(doubtful, forest.shingle_words, forest.percent)
+    parts = _merged(parts, rest, texts, forest)
     discard(pairs, texts)
 
-    # A node that only the second round links is its own part.
+    smallest = parts.groupBy(F.col("component").alias("label")).agg(F.min("node"))
+    return relabel(parts, "component", smallest.toDF("node", "component"), [])
+
+
+def _with_ends(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumns({"src": F.col("doc_id"), "dst": F.col("other")})
+
+
+def _merged(parts: DataFrame, pairs: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
+    """``parts`` united by those of the ``pairs`` between them that prove similar."""
+    between = relabel(relabel(_with_ends(pairs), "src", parts, []), "dst", parts, [])
+    links = materialize(_confirmed(between.where("src != dst"), texts, forest))
+    if links.isEmpty():
+        return parts
+    merged = _connect(links)
+    # A node that was linked with nothing so far is its own part.
     late = merged.join(parts, "node", "left_anti")
-    labels = relabel(parts, "component", merged, []).unionByName(late)
-    smallest = labels.groupBy(F.col("component").alias("label")).agg(F.min("node"))
-    return relabel(labels, "component", smallest.toDF("node", "component"), [])
+    return supersede(parts, relabel(parts, "component", merged, []).unionByName(late))
+
+
+def _in_divided_roots(members: DataFrame, parts: DataFrame) -> DataFrame:
+    """``doc_id`` and ``part`` of the ``members`` of roots that hold more than one part."""
+    placed = relabel(members.withColumn("part", F.col("doc_id")), "part", parts, [])
+    divided = placed.groupBy("root").agg((F.min("part") < F.max("part")).alias("divided"))
+    chosen = skew_join(placed, divided.where("divided"), ["root"], "left_semi")
+    return materialize(chosen.select("doc_id", "part").distinct())
 
 
-def _texts_in(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The texts that ``pairs`` name. The others move only if the ids are too many to broadcast."""
-    both_ends = F.explode(F.array("doc_id", "other")).alias("doc_id")
-    ids = materialize(pairs.select(both_ends).distinct())
+def _texts_in(named: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts of the ids in ``named``. The others move only if these are too many to broadcast."""
+    ids = materialize(named.select("doc_id").distinct())
     wanted = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
     return texts.join(wanted, "doc_id", "left_semi").distinct()
 

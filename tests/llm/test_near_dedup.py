@@ -5,7 +5,7 @@ from itertools import combinations
 from random import Random
 
 from rollbook.llm.corpus import read_table, texts_of
-from rollbook.llm.lsh_forest import Forest, candidate_pairs, signatures
+from rollbook.llm.lsh_forest import Forest, find_candidates, signatures
 from rollbook.llm.near_dedup import find_near_copies, near_copies
 from tests.llm.support import documents, words
 from tests.support import rows_of, settings
@@ -58,11 +58,38 @@ def test_crowds_chains_and_odd_rows_equal_brute_force(spark, monkeypatch):
     assert rows_of(result) == by_brute_force(rows)
 
 
+def forest_pairs(spark, rows, forest):
+    signed = signatures(texts_of(documents(spark, rows)), forest)
+    return rows_of(find_candidates(signed, forest).pairs.distinct())
+
+
+def test_links_that_regions_and_hubs_miss_are_found(spark):
+    random = Random(0)
+    form = words(random, 200)
+    # All fill in one form and are 71% alike. Twins share seven more words, which just links them.
+    openings = [form + words(random, 7) for _ in range(200)]
+    rows = [(n, " ".join(openings[n // 2] + words(random, 33))) for n in range(400)]
+    forest = Forest(region_size=4)
+    assert sum(one // 2 == other // 2 for one, other, _ in forest_pairs(spark, rows, forest)) < 200
+    result = find_near_copies(documents(spark, rows), forest)
+    assert rows_of(result) == by_brute_force(rows)
+    assert result.where("kept").count() == 200
+
+
+def test_links_do_not_depend_on_where_partitions_end(spark):
+    original = words(Random(0), 104)
+    rows = [(1, " ".join(original)), (2, " ".join(original[:79]))]
+    # Each of the eight labels gets a partition of its own.
+    with settings(spark, {"shuffle.partitions": 8, "adaptive.coalescePartitions.enabled": "false"}):
+        result = find_near_copies(documents(spark, rows), Forest(trees=4, min_depth=1))
+        assert rows_of(result) == by_brute_force(rows)
+
+
 def candidates(spark, members, forest):
     random = Random(0)
     centre = words(random, 150)
-    rows = documents(spark, ((n, " ".join(edited(random, centre, 1))) for n in range(members)))
-    return rows_of(candidate_pairs(signatures(texts_of(rows), forest), forest).distinct())
+    rows = [(n, " ".join(edited(random, centre, 1))) for n in range(members)]
+    return forest_pairs(spark, rows, forest)
 
 
 def test_candidates_grow_with_a_crowd_and_not_with_its_square(spark):
