@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,10 +26,11 @@ from rollbook.storage.scratch import discard, materialize
 
 # Rows that share an id are told apart by ``version``, a hash of the text.
 _DOCUMENT = ["doc_id", "version", "part", "size"]
+_POSTINGS = "shingle long, documents array<struct<doc_id long, version long, part long, size long>>"
 
 
 def pairs_across_parts(members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Pairs ``doc_id``, ``other`` that include all across parts with ``percent`` similarity or more.
+    """Pairs ``doc_id``, ``other`` that include all across parts at least ``percent`` alike.
 
     ``members`` has ``doc_id``, ``part`` and ``text``, without nulls. A text without words is in no
     pair. A pair may come in both directions, and still has to be confirmed.
@@ -71,38 +73,48 @@ def _prefixes(members: DataFrame, shingle_words: int, percent: int) -> DataFrame
     ``reach`` is the largest size that the similar document can have.
     """
     texts = members.select("doc_id", F.xxhash64("text"), "part", "text")
-    schema = "doc_id long, version long, part long, shingles array<long>"
-    sets = materialize(map_batches(texts, partial(_hash_shingles, width=shingle_words), schema))
-    held = sets.withColumn("size", F.size("shingles").cast("long")).select(
-        *_DOCUMENT, F.explode("shingles").alias("shingle")
-    )
+    postings = materialize(map_batches(texts, partial(_invert, width=shingle_words), _POSTINGS))
+    fingerprint = F.expr("aggregate(documents, 0L, (bits, one) -> bits ^ xxhash64(one.doc_id))")
+    parts = F.col("documents.part")
     bridging = materialize(
-        held.groupBy("shingle")
+        postings.groupBy("shingle")
         .agg(
-            F.count("*").alias("holders"),
-            F.bit_xor(F.xxhash64("doc_id")).alias("token"),
-            (F.min("part") < F.max("part")).alias("bridges"),
+            F.sum(F.size("documents")).alias("holders"),
+            F.bit_xor(fingerprint).alias("token"),
+            (F.min(F.array_min(parts)) < F.max(F.array_max(parts))).alias("bridges"),
         )
         .where("bridges")
     )
     commonest_first = Window.partitionBy(*_DOCUMENT).orderBy(F.desc("holders"), "token")
     reach = F.expr(f"({100 + percent} * remaining) div {percent} - size")
     prefixes = materialize(
-        skew_join(held, bridging, ["shingle"])
+        skew_join(postings, bridging, ["shingle"])
+        .select("holders", "token", F.inline("documents"))
         .groupBy(*_DOCUMENT, "holders", "token")
         .count()
         .withColumn("remaining", F.sum("count").over(commonest_first))
         .where(100 * F.col("remaining") >= percent * F.col("size"))
         .select("token", "doc_id", "part", "size", reach.alias("reach"))
     )
-    discard(sets, bridging)
+    discard(postings, bridging)
     return prefixes
 
 
-def _hash_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _invert(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Each shingle with its documents per megabyte of text, so a hot one takes few rows."""
+    fields = pa.struct([(name, pa.int64()) for name in _DOCUMENT])
     for chunk in chunked(tuples(batches), row_bytes):
-        worded = ((key, words_of(text)) for *key, text in chunk)
-        rows = [(*key, shingle_hashes(words, width).view("i8")) for key, words in worded if words]
-        if rows:
-            columns = [pa.array(column) for column in zip(*rows)]
-            yield pa.record_batch(columns, ["doc_id", "version", "part", "shingles"])
+        documents, sets = [], []
+        for *key, text in chunk:
+            if words := words_of(text):
+                sets.append(shingle_hashes(words, width).view(np.int64))
+                documents.append((*key, len(sets[-1])))
+        if not sets:
+            continue
+        hashes = np.concatenate(sets)
+        order = np.argsort(hashes, kind="stable")
+        owners = np.repeat(np.arange(len(sets)), list(map(len, sets)))[order]
+        shingles, starts = np.unique(hashes[order], return_index=True)
+        offsets = np.append(starts, len(order)).astype(np.int32)
+        lists = pa.ListArray.from_arrays(offsets, pa.array(documents, fields).take(owners))
+        yield pa.record_batch({"shingle": shingles, "documents": lists})
