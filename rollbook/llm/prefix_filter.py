@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.minhash import shingle_hashes, words_of
@@ -24,16 +24,20 @@ from rollbook.llm.workers import chunked, map_batches, row_bytes, tuples
 from rollbook.operators.joins import skew_join
 from rollbook.storage.scratch import discard, materialize
 
-# Rows that share an id are told apart by ``version``, a hash of the text.
-_DOCUMENT = ["doc_id", "version", "part", "size"]
-_POSTINGS = "shingle long, documents array<struct<doc_id long, version long, part long, size long>>"
+# Rows that share an id are told apart by ``version``, a hash of id and text.
+_DOCUMENT = ["version", "doc_id", "part", "size"]
+_POSTINGS = (
+    "block long, shingle long, "
+    "documents array<struct<version long, doc_id long, part long, size long>>"
+)
+_PREFIXES = "token long, doc_id long, part long, size long, reach long"
 
 
 def pairs_across_parts(members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Pairs ``doc_id``, ``other`` that include all across parts at least ``percent`` alike.
 
-    ``members`` has ``doc_id``, ``part`` and ``text``, without nulls. A text without words is in no
-    pair. A pair may come in both directions, and still has to be confirmed.
+    ``members`` has ``doc_id``, ``part`` and ``text``, without nulls or repeated rows. A text
+    without words is in no pair. A pair may come in both directions, and still has to be confirmed.
     """
     prefixes = _prefixes(members, shingle_words, percent)
     # Parts meet before their documents do, so that pairs within a part are never formed.
@@ -71,10 +75,13 @@ def _prefixes(members: DataFrame, shingle_words: int, percent: int) -> DataFrame
 
     Shingles that the very same documents hold, like those of one passage, form a single token.
     ``reach`` is the largest size that the similar document can have.
+
+    A *block* is about a megabyte of whole texts. Its shingles travel once, however many of its
+    documents hold them, and return to one task with their counts over all blocks.
     """
-    texts = members.select("doc_id", F.xxhash64("text"), "part", "text")
+    texts = members.select(F.xxhash64("doc_id", "text"), "doc_id", "part", "text")
     postings = materialize(map_batches(texts, partial(_invert, width=shingle_words), _POSTINGS))
-    fingerprint = F.expr("aggregate(documents, 0L, (bits, one) -> bits ^ xxhash64(one.doc_id))")
+    fingerprint = F.expr("aggregate(documents, 0L, (bits, one) -> bits ^ one.version)")
     parts = F.col("documents.part")
     bridging = materialize(
         postings.groupBy("shingle")
@@ -85,23 +92,31 @@ def _prefixes(members: DataFrame, shingle_words: int, percent: int) -> DataFrame
         )
         .where("bridges")
     )
-    commonest_first = Window.partitionBy(*_DOCUMENT).orderBy(F.desc("holders"), "token")
-    reach = F.expr(f"({100 + percent} * remaining) div {percent} - size")
     prefixes = materialize(
         skew_join(postings, bridging, ["shingle"])
-        .select("holders", "token", F.inline("documents"))
-        .groupBy(*_DOCUMENT, "holders", "token")
-        .count()
-        .withColumn("remaining", F.sum("count").over(commonest_first))
-        .where(100 * F.col("remaining") >= percent * F.col("size"))
-        .select("token", "doc_id", "part", "size", reach.alias("reach"))
+        .select("block", "holders", "token", "documents")
+        .groupBy("block")
+        .applyInArrow(lambda block: _cut_prefixes(block, percent), _PREFIXES)
     )
     discard(postings, bridging)
     return prefixes
 
 
+def _cut_prefixes(block: pa.Table, percent: int) -> pa.Table:
+    """The tokens from which on, in the order from rare to common, enough of a document remains."""
+    documents = block["documents"].combine_chunks()
+    held = pa.Table.from_struct_array(documents.flatten()).to_pandas(use_threads=False)
+    for name in ("holders", "token"):
+        held[name] = block[name].take(documents.value_parent_indices()).to_numpy()
+    commonest_first = held.groupby(["holders", "token", *_DOCUMENT]).size().iloc[::-1]
+    tokens = commonest_first.groupby("version").cumsum().reset_index(name="remaining")
+    tokens["reach"] = (100 + percent) * tokens["remaining"] // percent - tokens["size"]
+    prefixes = tokens[100 * tokens["remaining"] >= percent * tokens["size"]]
+    return pa.table({name: prefixes[name] for name in ("token", "doc_id", "part", "size", "reach")})
+
+
 def _invert(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Each shingle with its documents per megabyte of text, so a hot one takes few rows."""
+    """Each shingle of a block with its documents. A block is named by its first ``version``."""
     fields = pa.struct([(name, pa.int64()) for name in _DOCUMENT])
     for chunk in chunked(tuples(batches), row_bytes):
         documents, sets = [], []
@@ -117,4 +132,5 @@ def _invert(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
         shingles, starts = np.unique(hashes[order], return_index=True)
         offsets = np.append(starts, len(order)).astype(np.int32)
         lists = pa.ListArray.from_arrays(offsets, pa.array(documents, fields).take(owners))
-        yield pa.record_batch({"shingle": shingles, "documents": lists})
+        block = np.full(len(shingles), documents[0][0])
+        yield pa.record_batch({"block": block, "shingle": shingles, "documents": lists})

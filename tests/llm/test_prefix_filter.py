@@ -34,3 +34,11 @@ def test_a_large_part_and_a_common_passage_give_no_pairs(spark):
     variants = [(n, 0, " ".join(passage + words(random, 3))) for n in range(500)]
     quoting = [(n, n, " ".join(passage + words(random, 30))) for n in range(500, 1000)]
     assert pairs_of(spark, variants + quoting, shingle_words=5) == set()
+
+
+def test_texts_that_share_an_id_are_each_searched(spark):
+    random = Random(0)
+    common, first, second = words(random, 40), words(random, 40), words(random, 40)
+    texts = [(1, first), (1, second), (2, first), (3, second), (4, words(random, 40))]
+    rows = [(n, n, " ".join(common + own + words(random, 2))) for n, own in texts]
+    assert pairs_of(spark, rows, shingle_words=5) == {frozenset((1, 2)), frozenset((1, 3))}
