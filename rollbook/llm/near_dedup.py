@@ -128,19 +128,23 @@ def _connect(links: DataFrame) -> DataFrame:
 
 def _unite(links: Iterator[tuple]) -> Iterator[tuple]:
     parents: dict[int, int] = {}
+    for src, dst in links:
+        parents[_root(parents, src)] = _root(parents, dst)
+    yield from ((node, _root(parents, node)) for node in parents)
 
-    def root(node: int) -> int:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node], node = parents[parent], parent
-        return node
 
-    for src, dst in links:
-        parents[root(src)] = root(dst)
-    yield from ((node, root(node)) for node in parents)
+def _root(parents: dict[int, int], node: int) -> int:
+    while (parent := parents.get(node, node)) != node:
+        parents[node], node = parents.get(parent, parent), parent
+    return node
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
-    """``src`` and ``dst`` of the pairs whose texts are similar enough."""
+    """Links ``src``-``dst`` that connect just what the pairs with similar enough texts connect.
+
+    A task does not compare a pair whose ends it has already connected. Within a large group of
+    variants that is nearly every pair.
+    """
     # Hubs are joined while the rows are narrow; the comparisons then spread evenly by ``doc_id``.
     with_one = skew_join(pairs, texts.toDF("other", "other_text"), ["other"])
     with_both = skew_join(with_one, texts, ["doc_id"]).select("src", "dst", "text", "other_text")
@@ -152,8 +156,13 @@ def _compare(pairs: Iterator[tuple], forest: Forest) -> Iterator[tuple]:
     def shingle_set(text: str) -> set:
         return shingles(words_of(text), forest.shingle_words)
 
+    parents: dict[int, int] = {}
     for src, dst, *texts in pairs:
+        src_root, dst_root = _root(parents, src), _root(parents, dst)
+        if src_root == dst_root:
+            continue
         one, other = map(shingle_set, texts)
         shared = len(one & other)
         if shared and 100 * shared >= forest.percent * (len(one) + len(other) - shared):
+            parents[src_root] = dst_root
             yield src, dst
