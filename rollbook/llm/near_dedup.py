@@ -70,10 +70,10 @@ def _components(candidates: Candidates, texts: DataFrame, forest: Forest) -> Dat
     """
     place = F.rank().over(Window.partitionBy("doc_id").orderBy("distance", "other")).alias("place")
     pairs = materialize(candidates.pairs.distinct().select("doc_id", "other", place))
-    named = pairs.select(F.explode(F.array("doc_id", "other")).alias("doc_id"))
-    texts = materialize(_texts_in(stack(named, candidates.unfinished), texts))
+    likeliest, others = pairs.where("place = 1"), pairs.select(F.col("other").alias("doc_id"))
+    texts = materialize(_texts_in(stack(likeliest, others, candidates.unfinished), texts))
 
-    parts = _connect(_confirmed(_with_ends(pairs.where("place = 1")), texts, forest))
+    parts = _connect(_confirmed(_with_ends(likeliest), texts, forest))
     parts = _merged(parts, pairs.where("place > 1"), texts, forest)
     doubtful = texts.join(_in_divided_roots(candidates.unfinished, parts), "doc_id")
     rest = pairs_across_parts(doubtful, forest.shingle_words, forest.percent)
