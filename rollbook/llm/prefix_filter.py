@@ -79,7 +79,9 @@ def _prefixes(members: DataFrame, shingle_words: int, percent: int) -> DataFrame
     A *block* is about a megabyte of whole texts. Its shingles travel once, however many of its
     documents hold them, and return to one task with their counts over all blocks.
     """
-    texts = members.select(F.xxhash64("doc_id", "text"), "doc_id", "part", "text")
+    version = F.xxhash64("doc_id", "text").alias("version")
+    # Similar texts compress so well that a few tasks of a scan would hold a whole crowd.
+    texts = members.select(version, "doc_id", "part", "text").repartition("version")
     postings = materialize(map_batches(texts, partial(_invert, width=shingle_words), _POSTINGS))
     fingerprint = F.expr("aggregate(documents, 0L, (bits, one) -> bits ^ one.version)")
     parts = F.col("documents.part")
