@@ -253,8 +253,10 @@ def study_summary(warehouse: Warehouse, config: ReportConfig) -> DataFrame:
         .fillna(0, ["reg_cuc_cnt", "ret_cuc_cnt"])
     )
     attendance = Attendance.of(warehouse, config, bookings)
-    valid = rules.valid_classes(warehouse, config).drop("tea_id")
-    timetable = attendance.timetable.withColumnsRenamed({name: f"_{name}" for name in CLASS_KEY})
+    valid = attendance.by_class(rules.valid_classes(warehouse, config).drop("tea_id"))
+    timetable = attendance.by_class(attendance.timetable).withColumnsRenamed(
+        {name: f"_{name}" for name in CLASS_KEY}
+    )
     attends = [
         *(F.col(name) == F.col(f"_{name}") for name in CLASS_KEY),
         rules.has_started(config.as_of),
@@ -262,7 +264,7 @@ def study_summary(warehouse: Warehouse, config: ReportConfig) -> DataFrame:
     ]
     attended, online = F.isnotnull("cuc_no"), F.col("class_type") == ONLINE
     summaries = (
-        attendance.packages()
+        attendance.by_class(attendance.packages())
         .join(valid, list(CLASS_KEY))
         .join(timetable.hint("merge"), attends, "left")
         .groupBy(*PACKAGE_COLUMNS)
