@@ -59,3 +59,9 @@ def test_student_report_is_joined_and_ranked_in_small_tasks(
     build_student_report(spark, small)
     (summary,) = (plan for plan in stored_plans if "_salt" in plan)
     assert_tasks_follow_orders(summary, small, "cla_id", "_salt", "lessons")
+
+
+def test_linking_shuffles_accounts_and_not_their_clues(spark, small, stored_plans):
+    QUERIES["cross_branch_student_linking"](spark, small)
+    assert any(fixed_tasks(plan, "name") for plan in stored_plans)
+    assert not any(re.search("Exchange.*value#", plan) for plan in stored_plans)
