@@ -19,8 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.graphs import both_directions
 from rollbook.operators.joins import skew_join, stack
+from rollbook.operators.partitions import tasks_for, tasks_for_rows
 from rollbook.operators.ranking import top_per_group
 from rollbook.session import shuffle_partitions
 from rollbook.storage.scratch import materialize
@@ -42,7 +42,9 @@ class Overlaps:
         self.scope = tuple(scope)
         self._memberships = materialize(memberships.select(*scope, "group", "member"))
         group_key = ["group", *scope]
-        sizes = self._memberships.groupBy(*group_key).count()
+        sizes = materialize(self._memberships.groupBy(*group_key).count())
+        pairs = F.when(F.col("count") <= crowd_size, F.col("count") * F.col("count"))
+        self._pair_count = sizes.agg(F.zeroifnull(F.sum(pairs))).first()[0]
         self._in_crowds = materialize(
             skew_join(self._memberships, sizes.where(F.col("count") > crowd_size), group_key)
         )
@@ -54,23 +56,32 @@ class Overlaps:
         """Each ``member`` and ``other`` who share an ordinary group, in both directions.
 
         ``shared`` counts all their common groups, and ``shared_crowds`` the crowds among those.
+        Each member is sent the rosters of their groups, so pairs are made and counted in the
+        member's task and never shuffled. The number of tasks follows the number of pairs.
         """
         scope = self.scope
         crowds = self._in_crowds.select("group", *scope).distinct()
         ordinary = skew_join(self._memberships, crowds, ["group", *scope], "left_anti")
         ordinary = skew_join(ordinary, self.profiles, ["member", *scope], "left")
-        others = ordinary.withColumnsRenamed({"member": "other", "profile": "other_profile"})
-        shared_crowds = F.zeroifnull(F.array_size(F.array_intersect("profile", "other_profile")))
-        pairs = (
-            ordinary.join(others.hint("merge"), ["group", *scope])
-            .where(F.col("member") < F.col("other"))
+        rosters = (
+            ordinary.repartition(tasks_for(self._memberships), "group", *scope)
+            .groupBy("group", *scope)
+            .agg(F.collect_list(F.struct("member", "profile")).alias("roster"))
+            .withColumns({"other": F.col("roster.member"), "theirs": F.col("roster.profile")})
+            .select(*scope, "other", "theirs", F.inline("roster"))
+        )
+        tasks = tasks_for_rows(rosters.sparkSession, self._pair_count)
+        shared_crowds = F.zeroifnull(F.array_size(F.array_intersect("profile", "theirs")))
+        return (
+            rosters.repartition(tasks, "member", *scope)
+            .select(*scope, "member", "profile", F.inline(F.arrays_zip("other", "theirs")))
+            .where(F.col("member") != F.col("other"))
             .groupBy("member", "other", *scope, shared_crowds.alias("shared_crowds"))
             .count()
             .withColumn("shared", F.col("count") + F.col("shared_crowds"))
             .where(F.col("shared") >= min_shared)
-            .drop("count")
+            .select(*scope, "shared_crowds", "shared", "member", "other")
         )
-        return both_directions(pairs, "member", "other")
 
     def profile_links(self, min_shared: int = 1, skip_largest: bool = False) -> DataFrame:
         """Each ``profile`` and ``other_profile``, itself included, with their ``shared`` crowds.
@@ -147,6 +158,7 @@ class Overlaps:
         """
         edges = materialize(self.pairs(min_shared))
         degrees = edges.withColumn("partners", (F.col("shared_crowds") < min_shared).cast("long"))
+        edges = edges.where(F.col("member") < F.col("other"))
         if self.has_crowds:
             # The members of linked profiles form a clique; their leaders connect them as well.
             profile = ["profile", *self.scope]

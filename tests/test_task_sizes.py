@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from rollbook.operators import partitions
+from rollbook.operators.overlaps import Overlaps
 from rollbook.plans.students import build_student_report
 from tests.support import plan_of, settings
 
@@ -65,3 +66,12 @@ def test_linking_shuffles_accounts_and_not_their_clues(spark, small, stored_plan
     QUERIES["cross_branch_student_linking"](spark, small)
     assert any(fixed_tasks(plan, "name") for plan in stored_plans)
     assert not any(re.search("Exchange.*value#", plan) for plan in stored_plans)
+
+
+def test_pairs_are_counted_in_tasks_that_follow_their_number(spark, small_tasks):
+    for members in (1000, 2000):
+        rows = spark.range(members).selectExpr("0 AS scope", "id DIV 10 AS group", "id AS member")
+        pairs = Overlaps(rows, ["scope"]).pairs()
+        per_task = pairs.selectExpr("spark_partition_id() AS task").toPandas().value_counts()
+        assert per_task.sum() == 9 * members
+        assert per_task.max() < 1500
