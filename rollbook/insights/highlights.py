@@ -39,18 +39,24 @@ def student_yearly_recap(
     }
     years = Window.partitionBy(*STUDENT_KEY).orderBy("study_year")
     year_before = F.zeroifnull(F.sum("lessons").over(years.rangeBetween(-1, -1)))
+    attendance = student_attendance(spark, source, config)
+
+    def distinct(column: str) -> Column:
+        # A student's year holds few values, and each ``count_distinct`` would copy all rows.
+        return F.size(F.collect_set(column)).cast("long")
+
     return (
-        student_attendance(spark, source, config)
-        .dated()
+        attendance.dated()
         .per_booking(F.year("lesson_day").alias("study_year"), "subj_id", "tea_id", **day_sets)
+        .repartition(attendance.tasks, *STUDENT_KEY)
         .groupBy("city_id", "stu_id", "study_year")
         .agg(
             F.sum("lessons").alias("lessons"),
             hours(F.sum("lessons"), config.lesson_hours).alias("hours"),
             sum(F.bit_count(F.bit_or(days)) for days in day_sets).cast("long").alias("study_days"),
-            F.count_distinct("cla_id").alias("classes"),
-            F.count_distinct("subj_id").alias("subjects"),
-            F.count_distinct("tea_id").alias("teachers"),
+            distinct("cla_id").alias("classes"),
+            distinct("subj_id").alias("subjects"),
+            distinct("tea_id").alias("teachers"),
         )
         .select(
             "*",

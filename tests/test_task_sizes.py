@@ -6,6 +6,7 @@ from math import ceil
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from rollbook.catalogue import QUERIES
 from rollbook.operators import partitions
 from rollbook.operators.overlaps import Overlaps
 from rollbook.plans.students import build_student_report
@@ -75,3 +76,9 @@ def test_pairs_are_counted_in_tasks_that_follow_their_number(spark, small_tasks)
         per_task = pairs.selectExpr("spark_partition_id() AS task").toPandas().value_counts()
         assert per_task.sum() == 9 * members
         assert per_task.max() < 1500
+
+
+def test_yearly_recap_copies_no_rows_to_count_distinct_values(spark, small, small_tasks):
+    plan = plan_of(QUERIES["student_yearly_recap"](spark, small))
+    assert "Expand" not in plan
+    assert_tasks_follow_orders(plan, small, "stu_id")
