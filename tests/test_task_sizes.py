@@ -82,3 +82,10 @@ def test_yearly_recap_copies_no_rows_to_count_distinct_values(spark, small, smal
     plan = plan_of(QUERIES["student_yearly_recap"](spark, small))
     assert "Expand" not in plan
     assert_tasks_follow_orders(plan, small, "stu_id")
+
+
+def test_closest_partners_are_found_without_shuffling_pairs(spark):
+    rows = spark.range(100).selectExpr("0 AS scope", "id DIV 10 AS group", "id AS member")
+    plan = plan_of(Overlaps(rows, ["scope"]).closest())
+    assert fixed_tasks(plan, "member")
+    assert not re.search("Exchange.*other#", plan)
