@@ -10,6 +10,9 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rollbook.operators.joins import stack
+from rollbook.operators.partitions import spread
+from rollbook.operators.sieves import sift
 from rollbook.session import shuffle_partitions
 from rollbook.storage import files
 from rollbook.storage.buckets import Buckets
@@ -69,6 +72,12 @@ class UpsertTable:
         progress = self._progress()
         return self._current(progress, range(len(progress.next))).drop("_batch")
 
+    def read_clustered(self) -> DataFrame:
+        """:meth:`read` in one shuffle, which also serves a grouping by the bucketing columns."""
+        progress = self._progress()
+        rows = self._scan(progress.parts(range(len(progress.next))))
+        return self._newest(spread(rows, *self._buckets(progress).key)).drop("_batch")
+
     def lookup(self, keys: DataFrame, where: Column | None = None) -> DataFrame:
         """The current rows that match ``keys``, which holds at least the bucketing columns.
 
@@ -80,6 +89,26 @@ class UpsertTable:
         rows = rows if where is None else rows.where(where)
         return self._newest(_match_keys(rows, keys, "left_semi")).drop("_batch")
 
+    def gather(self, rows: DataFrame, by: Sequence[str], where: Column | None = None) -> DataFrame:
+        """``rows`` and the current rows with the same ``by`` columns; ``is_stored`` says which.
+
+        ``by`` is a part of the key that holds the bucketing columns, and ``where`` is as for
+        :meth:`lookup`. One shuffle serves to match the rows, to find the newest and to group them
+        afterwards. ``rows`` are read several times.
+        """
+        progress = self._progress()
+        stored = self._scan(progress.parts(self._buckets(progress).touched_by(rows)))
+        suspects, _ = sift(stored if where is None else stored.where(where), rows, by)
+        is_new = F.isnull("_batch")
+        is_newest = F.col("_batch") == F.max("_batch").over(Window.partitionBy(*self.key))
+        is_matched = F.bool_or(is_new).over(Window.partitionBy(*by))
+        return (
+            spread(stack(rows, suspects), *by)
+            .withColumns({"is_stored": ~is_new, "_wanted": is_new | (is_newest & is_matched)})
+            .where("_wanted")
+            .drop("_batch", "_wanted")
+        )
+
     def next_batch(self) -> int:
         """The number after that of the last complete batch."""
         return self._progress().batch + 1

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import real_seconds, seconds_text
-from rollbook.operators.joins import skew_join, stack
 from rollbook.plans import rules
 from rollbook.sources.schemas import ENROLMENTS, STUDENT_KEY
 from rollbook.sources.warehouse import Source, Warehouse, open_warehouse
@@ -45,22 +44,17 @@ def order_lines(orders: DataFrame) -> DataFrame:
 def unite_sessions(lines: DataFrame) -> DataFrame:
     """Give each line the ``start`` and ``end`` of the united session that it falls into.
 
-    Whatever starts in the same half-hour slot shares a session. The breaks are therefore found
-    among slots, of which even the busiest account has no more than the calendar holds.
+    Lines that already lie by student are not shuffled, here or for a grouping that follows.
     """
-    slot_key = [*STUDENT_KEY, "slot"]
-    slotted = lines.withColumn("slot", F.floor(F.col("start") / GAP_SECONDS))
-    by_slot = Window.partitionBy(*STUDENT_KEY).orderBy("slot")
-    busy_until = F.max("end").over(by_slot.rowsBetween(Window.unboundedPreceding, -1))
+    in_order = Window.partitionBy(*STUDENT_KEY).orderBy("start")
+    busy_until = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.col("start") - busy_until <= GAP_SECONDS
-    sessions = (
-        slotted.groupBy(*slot_key)
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .withColumn("start", F.when(continues, None).otherwise(F.col("start")))
-        .withColumn("start", F.max("start").over(by_slot))
+    return (
+        lines.withColumn("opening", F.when(continues, None).otherwise(F.col("start")))
+        .withColumn("start", F.max("opening").over(in_order))
         .withColumn("end", F.max("end").over(Window.partitionBy(*STUDENT_KEY, "start")))
+        .drop("opening")
     )
-    return skew_join(slotted.drop("start", "end"), sessions, slot_key).drop("slot")
 
 
 def upsert_sessions(table: UpsertTable, arrived: DataFrame, batch: int) -> None:
@@ -72,22 +66,30 @@ def upsert_sessions(table: UpsertTable, arrived: DataFrame, batch: int) -> None:
     oldest = arrived.agg(F.min("start")).first()[0]
     if oldest is None:
         return
-    students = arrived.groupBy(*STUDENT_KEY).agg((F.min("start") - GAP_SECONDS).alias("since"))
-    stored = table.lookup(students.drop("since"), where=F.col("end") >= oldest - GAP_SECONDS)
-    in_reach = skew_join(stored, students, STUDENT_KEY).where(F.col("end") >= F.col("since"))
-    with materialized(in_reach.where(F.col("order_rows") > 0).drop("since")) as reopened:
-        # A reopened line is written without orders, unless a united line takes its place.
-        superseded = reopened.withColumns({"order_rows": F.lit(0), "paid_rows": F.lit(0)})
-        lines = (
-            stack(unite_sessions(stack(arrived, reopened)), superseded)
-            .groupBy(*LINE_KEY)
-            .agg(
-                F.max("end").alias("end"),
-                F.sum("order_rows").alias("order_rows"),
-                F.sum("paid_rows").alias("paid_rows"),
-            )
+    is_stored = F.col("is_stored")
+    first_new = F.min(F.when(~is_stored, F.col("start"))).over(Window.partitionBy(*STUDENT_KEY))
+    in_reach = (
+        table.gather(arrived, STUDENT_KEY, where=F.col("end") >= oldest - GAP_SECONDS)
+        .withColumn("since", first_new - GAP_SECONDS)
+        .where((F.col("end") >= F.col("since")) & (F.col("order_rows") > 0))
+        .withColumn("former", F.when(is_stored, F.struct("start", "end")))
+    )
+    # A reopened line is written without orders, unless a united line takes its place.
+    nothing = (F.lit(0).cast("long").alias(name) for name in ("order_rows", "paid_rows"))
+    superseded = F.struct("former.start", "former.end", *nothing)
+    united = F.struct("start", "end", "order_rows", "paid_rows")
+    lines = (
+        unite_sessions(in_reach)
+        .select(*STUDENT_KEY, "cla_id", F.inline(F.array(united, superseded)))
+        .dropna(subset="start")
+        .groupBy(*LINE_KEY)
+        .agg(
+            F.max("end").alias("end"),
+            F.sum("order_rows").alias("order_rows"),
+            F.sum("paid_rows").alias("paid_rows"),
         )
-        table.upsert(lines, batch)
+    )
+    table.upsert(lines, batch)
 
 
 def sessions_of(lines: DataFrame) -> DataFrame:
@@ -115,7 +117,7 @@ def live_enrolment_sessions(warehouse: Warehouse, folder: str) -> LiveTable:
             upsert_sessions(table, arrived, batch)
 
     lines = order_lines(warehouse[ENROLMENTS])
-    return LiveTable.updating(lines, folder, apply, lambda: sessions_of(table.read()))
+    return LiveTable.updating(lines, folder, apply, lambda: sessions_of(table.read_clustered()))
 
 
 def stream_enrolment_sessions(spark: SparkSession, source: Source) -> DataFrame:

@@ -9,7 +9,11 @@ from pyspark.sql import DataFrameWriter
 from rollbook.catalogue import QUERIES
 from rollbook.operators import partitions
 from rollbook.operators.overlaps import Overlaps
+from rollbook.operators.sieves import sift
 from rollbook.plans.students import build_student_report
+from rollbook.sources.schemas import STUDENT_KEY
+from rollbook.storage.upserts import UpsertTable
+from rollbook.streaming import sessions
 from tests.support import plan_of, settings
 
 BYTES_PER_TASK = 256
@@ -89,3 +93,21 @@ def test_closest_partners_are_found_without_shuffling_pairs(spark):
     plan = plan_of(Overlaps(rows, ["scope"]).closest())
     assert fixed_tasks(plan, "member")
     assert not re.search("Exchange.*other#", plan)
+
+
+@pytest.mark.parametrize(("words", "most_suspects"), [(1, 5000), (1024, 130)])
+def test_sieve_loses_no_row_and_no_match_even_when_full(spark, words, most_suspects):
+    rows = spark.range(5000).selectExpr("nullif(id, 0) AS key")
+    keys = rows.where("key IS NULL OR key < 100")
+    suspects, others = map(rows_of, sift(rows, keys, ["key"], words))
+    assert set(rows_of(keys)) <= set(suspects) and len(suspects) <= most_suspects
+    assert len(suspects) + len(others) == len({*suspects, *others}) == 5000
+
+
+def test_a_batch_of_sessions_is_matched_and_united_in_one_shuffle(spark, tmp_path, stored_plans):
+    table = UpsertTable(spark, str(tmp_path), sessions.LINE_SCHEMA, sessions.LINE_KEY, STUDENT_KEY)
+    for batch, time in enumerate((600, 0)):
+        line = spark.createDataFrame([("s", "01", time, "c", time, 1, 1)], sessions.LINE_SCHEMA)
+        sessions.upsert_sessions(table, line, batch)
+    assert len(re.findall("Exchange hash.*stu_id#", "".join(stored_plans))) == 2
+    assert rows_of(table.read_clustered(), "start", "order_rows") == [(0, 2), (600, 0)]
