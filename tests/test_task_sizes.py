@@ -111,3 +111,7 @@ def test_a_batch_of_sessions_is_matched_and_united_in_one_shuffle(spark, tmp_pat
         sessions.upsert_sessions(table, line, batch)
     assert len(re.findall("Exchange hash.*stu_id#", "".join(stored_plans))) == 2
     assert rows_of(table.read_clustered(), "start", "order_rows") == [(0, 2), (600, 0)]
+
+
+def test_volume_cube_spreads_bookings_over_months_in_small_tasks(spark, small, small_tasks):
+    assert_tasks_follow_orders(plan_of(QUERIES["lesson_volume_cube"](spark, small)), small, "_salt")
