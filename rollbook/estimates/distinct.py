@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rollbook.config import DEFAULT_CONFIG, ReportConfig
 from rollbook.functions.dates import month_text
-from rollbook.operators.joins import skew_join
+from rollbook.operators.joins import salted_join, skew_join
+from rollbook.operators.overlaps import CROWD_SIZE
 from rollbook.plans.attendance import student_attendance
 from rollbook.sources.schemas import CLASS_KEY, STUDENT_KEY
 from rollbook.sources.warehouse import Source, open_warehouse
@@ -17,7 +18,7 @@ from rollbook.storage.scratch import materialize
 # 2**14 registers give a standard error of 0.8% in at most 16 KB. Small sets take four bytes per
 # element and are practically exact.
 PRECISION = 14
-# A class's sketch travels to each of its students, so it is half that size, with an error of 1.1%.
+# A class's sketch is united once per student, so it is half that size, with an error of 1.1%.
 CLASS_PRECISION = 13
 
 SKETCH_TABLE = "monthly_student_sketches"
@@ -57,21 +58,72 @@ def approx_active_students(
 
 
 def approx_classmate_reach(
-    spark: SparkSession, source: Source, config: ReportConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    source: Source,
+    config: ReportConfig = DEFAULT_CONFIG,
+    *,
+    crowd_size: int = CROWD_SIZE,
 ) -> DataFrame:
     """How many different people, themselves included, each student has learned alongside.
 
     The sketches of a student's classes are united, so someone met twice counts once. The estimate
     is then held between the size of the largest class and that of all the classes together.
+
+    Only the small sketches of classes of up to ``crowd_size`` travel to their students. Those of
+    larger classes, the crowds, are united once per set of crowds, and the students go to them.
     """
-    seats = materialize(student_attendance(spark, source, config).seats())
+    attendance = student_attendance(spark, source, config)
+    seats = materialize(attendance.seats())
     members = F.count("*").alias("members")
     classes = materialize(seats.groupBy(*CLASS_KEY).agg(members, _student_sketch(CLASS_PRECISION)))
-    united = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
-    reach = F.greatest(F.max("members"), F.least(united, F.sum(F.col("members") - 1) + 1))
-    return (
-        skew_join(seats, classes, CLASS_KEY)
+    crowded, crowd_key = F.col("members") > crowd_size, ["crowds", "city_id"]
+    crowds = F.sort_array(F.collect_list(F.when(crowded, F.col("cla_id")))).alias("crowds")
+
+    def to_seats(rows: DataFrame) -> DataFrame:
+        sized = rows.withColumn("seats", F.col("members"))
+        sizes = sized.select(*CLASS_KEY, "seats")
+        return salted_join(seats, sized, CLASS_KEY, sizes=sizes, size="seats", spread_by=["stu_id"])
+
+    crowd_sets = (
+        to_seats(classes.where(crowded).drop("sketch"))
+        .groupBy(*STUDENT_KEY)
+        .agg(crowds)
+        .groupBy(*crowd_key)
+        .count()
+        .withColumn("cla_id", F.explode("crowds"))
+    )
+    crowd_sketches = materialize(
+        skew_join(crowd_sets, classes.where(crowded), CLASS_KEY)
+        .groupBy(*crowd_key, "count")
+        .agg(F.hll_union_agg("sketch").alias("crowd_sketch"))
+    )
+    students = (
+        to_seats(classes.withColumn("sketch", F.when(~crowded, F.col("sketch"))))
+        .repartition(attendance.tasks, *STUDENT_KEY)
         .groupBy(*STUDENT_KEY)
-        .agg(F.count("*").alias("classes"), reach.alias("reach"))
-        .select("city_id", "stu_id", "classes", "reach")
+        .agg(
+            F.count("*").alias("classes"),
+            F.max("members").alias("least"),
+            (F.sum(F.col("members") - 1) + 1).alias("most"),
+            F.hll_union_agg("sketch").alias("sketch"),
+            crowds,
+        )
+    )
+    crowd_count = F.size("crowds")
+    united = F.when(crowd_count == F.col("classes"), F.col("crowd_sketch")).otherwise(
+        F.hll_union("crowd_sketch", "sketch")
+    )
+    in_crowds = salted_join(
+        students.where(crowd_count > 0),
+        crowd_sketches,
+        crowd_key,
+        sizes=crowd_sketches.drop("crowd_sketch"),
+        size="count",
+        spread_by=["stu_id"],
+    ).withColumn("sketch", united)
+    reach = F.greatest("least", F.least(F.hll_sketch_estimate("sketch"), "most"))
+    return (
+        students.where(crowd_count == 0)
+        .unionByName(in_crowds.drop("crowd_sketch"))
+        .select("city_id", "stu_id", "classes", reach.alias("reach"))
     )

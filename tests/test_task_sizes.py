@@ -14,7 +14,7 @@ from rollbook.plans.students import build_student_report
 from rollbook.sources.schemas import STUDENT_KEY
 from rollbook.storage.upserts import UpsertTable
 from rollbook.streaming import sessions
-from tests.support import plan_of, settings
+from tests.support import plan_of, rows_of, settings
 
 BYTES_PER_TASK = 256
 
@@ -115,3 +115,8 @@ def test_a_batch_of_sessions_is_matched_and_united_in_one_shuffle(spark, tmp_pat
 
 def test_volume_cube_spreads_bookings_over_months_in_small_tasks(spark, small, small_tasks):
     assert_tasks_follow_orders(plan_of(QUERIES["lesson_volume_cube"](spark, small)), small, "_salt")
+
+
+def test_reach_is_the_same_whether_or_not_sketches_travel_to_the_students(spark, messy):
+    reach = QUERIES["approx_classmate_reach"]
+    assert rows_of(reach(spark, messy, crowd_size=4)) == rows_of(reach(spark, messy))
