@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import skew_join, stack
+from rollbook.operators.partitions import spread
+from rollbook.operators.sieves import sift
 from rollbook.plans import rules
 from rollbook.session import concurrently
 from rollbook.sources.loading import copy_tables
@@ -25,7 +27,7 @@ from rollbook.sources.schemas import (
 )
 from rollbook.sources.warehouse import Source, open_warehouse
 from rollbook.storage.database import Database
-from rollbook.storage.scratch import materialize
+from rollbook.storage.scratch import materialize, materialized
 
 PERSONAL_TABLES = (STUDENTS, CONTACTS)
 TABLES = (*PERSONAL_TABLES, ENROLMENTS, REFUNDS)
@@ -58,11 +60,17 @@ def erase_in_place(store: Database) -> DataFrame:
     tables = [table for table in TABLES if table != CONTACTS or store.exists(table)]
     for table in tables:
         check_schema(table, store.read(table).schema)
-    accounts = erased_accounts(store.read(STUDENTS))
+    with materialized(erased_accounts(store.read(STUDENTS))) as accounts:
+        return _erase(store, tables, accounts)
+
+
+def _erase(store: Database, tables: list[str], accounts: DataFrame) -> DataFrame:
     erased = F.isnotnull("_erased")
 
     def marked(table: str) -> DataFrame:
-        return skew_join(store.read(table), accounts, STUDENT_KEY, "left")
+        # Most rows are of other accounts. They skip the join's shuffle and keep their order.
+        suspects, others = sift(store.read(table), accounts, STUDENT_KEY)
+        return stack(others, skew_join(suspects, accounts, STUDENT_KEY, "left"))
 
     def purge(table: str) -> None:
         rows = marked(table).withColumn("stu_id", F.when(~erased, F.col("stu_id")))
@@ -82,10 +90,12 @@ def erase_in_place(store: Database) -> DataFrame:
     if not accounts.isEmpty():
         concurrently(store.spark, *(partial(purge, table) for table in tables if table != STUDENTS))
         purge(STUDENTS)
+    left = stack(*(_named(table, store.read(table)) for table in tables))
+    students = spread(left.dropna(subset="stu_id"), *STUDENT_KEY).distinct()
     after = (
-        stack(*(_named(table, store.read(table)) for table in tables))
+        stack(left.drop("stu_id"), students)
         .groupBy("source", "city_id")
-        .agg(F.count("*").alias("rows"), F.count_distinct("stu_id").alias("students"))
+        .agg(F.count_if(F.isnull("stu_id")).alias("rows"), F.count("stu_id").alias("students"))
     )
     return before.join(after, ["source", "city_id"], "left").select(
         "source",

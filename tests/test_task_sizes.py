@@ -14,7 +14,7 @@ from rollbook.plans.students import build_student_report
 from rollbook.sources.schemas import STUDENT_KEY
 from rollbook.storage.upserts import UpsertTable
 from rollbook.streaming import sessions
-from tests.support import plan_of, rows_of, settings
+from tests.support import order, plan_of, rows_of, settings, student
 
 BYTES_PER_TASK = 256
 
@@ -120,3 +120,12 @@ def test_volume_cube_spreads_bookings_over_months_in_small_tasks(spark, small, s
 def test_reach_is_the_same_whether_or_not_sketches_travel_to_the_students(spark, messy):
     reach = QUERIES["approx_classmate_reach"]
     assert rows_of(reach(spark, messy, crowd_size=4)) == rows_of(reach(spark, messy))
+
+
+def test_erasure_finds_its_accounts_once_and_sifts_before_joining(spark, school, stored_plans):
+    rows = student("gone", is_del="1"), student("s"), order("gone", "c", 1), order("s", "c", 1)
+    result = QUERIES["erase_deleted_students"](spark, school(*rows))
+    assert rows_of(result, "rows_after", "erased_rows", "students_after") == [(1, 1, 1), (2, 1, 1)]
+    (before,) = (plan for plan in stored_plans if "erased_rows" in plan)
+    assert "is_del" not in before
+    assert len(re.findall("BroadcastHashJoin.*_word#", before)) == 8
