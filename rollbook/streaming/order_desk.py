@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import real_day, real_seconds, seconds_text
+from rollbook.operators.joins import skew_join, stack
 from rollbook.plans import rules
 from rollbook.sources.schemas import ENROLMENTS, REFUNDS, SEAT_KEY, STUDENT_KEY
 from rollbook.sources.warehouse import Source, Warehouse, open_warehouse
+from rollbook.storage.scratch import materialized
 from rollbook.storage.upserts import UpsertTable
 from rollbook.streaming.live import LiveTable, replay
 
@@ -20,6 +22,16 @@ SEAT_SALTS = 4
 DAILY_SCHEMA = (
     "city_id string, reg_day date, order_rows bigint, paid_rows bigint, paid_lessons bigint"
 )
+# ``arrival`` is the number of a row's batch. As part of the key, it makes an upsert an append.
+ARRIVAL_KEY = (*SEAT_KEY, "arrival")
+HISTORY_SCHEMA = (
+    "stu_id string, city_id string, cla_id string, ordered bigint, refunded bigint, "
+    "ret_cla_type string, ret_cuc_cnt int, arrival bigint"
+)
+PAIR_SCHEMA = (
+    "city_id string, stu_id string, cla_id string, reg_time string, refund_time string, "
+    "seconds_between bigint, ret_cla_type string, ret_cuc_cnt int, arrival bigint"
+)
 
 
 def live_daily_enrolments(warehouse: Warehouse, folder: str) -> LiveTable:
@@ -51,12 +63,14 @@ def live_refund_matching(
 ) -> LiveTable:
     """Each refund with each order, paid or not, for the same seat in the 180 days before it.
 
-    Either may arrive first. By default no row is ever too late, so all stay in the join's state.
-    A feed that can promise a ``max_lateness`` lets Spark forget the rows that can no longer match;
-    rows that break the promise may be missed.
+    Either may arrive first. By default no row is ever too late, so all are kept in a bucketed table
+    that each batch is joined with. A feed that can promise a ``max_lateness`` is joined in Spark's
+    state instead, which forgets the rows that can no longer match; rows that break the promise may
+    be missed.
 
-    The orders of one seat are spread over ``salts`` state partitions, at the price of keeping each
-    refund as many times. Like the partition count, the number is fixed by the first run.
+    In that state, the orders of one seat are spread over ``salts`` partitions, at the price of
+    keeping each refund as many times. Like the partition count, the number is fixed by the first
+    run, and so is the choice between table and state.
     """
     orders = warehouse[ENROLMENTS].select(
         *STUDENT_KEY, F.col("cur_cla_id").alias("cla_id"), real_seconds("reg_time").alias("ordered")
@@ -72,32 +86,62 @@ def live_refund_matching(
             "ret_cuc_cnt",
         )
     )
-    wait = F.col("refunded") - F.col("ordered")
-    in_time = wait.between(0, int(REFUND_WINDOW.total_seconds()))
-    if max_lateness is not None:
-        orders = _with_watermark(orders, "ordered", max_lateness)
-        refunds = _with_watermark(refunds, "refunded", max_lateness)
-        # The same range on the event times, with a day to spare because clocks change.
-        order_time, spare = F.col("ordered_at"), timedelta(days=1)
-        latest = order_time + F.lit(REFUND_WINDOW + spare)
-        in_time &= F.col("refunded_at").between(order_time, latest)
+    if max_lateness is None:
+        return _match_with_history(orders, refunds, folder)
+    orders = _with_watermark(orders, "ordered", max_lateness)
+    refunds = _with_watermark(refunds, "refunded", max_lateness)
+    # The same range on the event times, with a day to spare because clocks change.
+    order_time, spare = F.col("ordered_at"), timedelta(days=1)
+    in_time = F.col("refunded_at").between(order_time, order_time + F.lit(REFUND_WINDOW + spare))
     orders = orders.withColumn("salt", F.pmod(F.hash("ordered"), F.lit(salts)))
     refunds = refunds.withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    pairs = (
-        orders.join(refunds, [*SEAT_KEY, "salt"])
-        .where(in_time)
-        .select(
-            "city_id",
-            "stu_id",
-            "cla_id",
-            seconds_text("ordered").alias("reg_time"),
-            seconds_text("refunded").alias("refund_time"),
-            wait.alias("seconds_between"),
-            "ret_cla_type",
-            "ret_cuc_cnt",
-        )
+    return LiveTable.appending(_pairs(orders.join(refunds, [*SEAT_KEY, "salt"]), in_time), folder)
+
+
+def _pairs(joined: DataFrame, wanted: Column) -> DataFrame:
+    wait = F.col("refunded") - F.col("ordered")
+    return joined.where(wait.between(0, int(REFUND_WINDOW.total_seconds())) & wanted).select(
+        "city_id",
+        "stu_id",
+        "cla_id",
+        seconds_text("ordered").alias("reg_time"),
+        seconds_text("refunded").alias("refund_time"),
+        wait.alias("seconds_between"),
+        "ret_cla_type",
+        "ret_cuc_cnt",
     )
-    return LiveTable.appending(pairs, folder)
+
+
+def _match_with_history(orders: DataFrame, refunds: DataFrame, folder: str) -> LiveTable:
+    """Append the pairs that each batch completes, joining it with the earlier rows of its seats.
+
+    Spark's state would store and probe every order one by one, though few ever meet a refund.
+    """
+    spark = orders.sparkSession
+    history = UpsertTable(spark, f"{folder}/history", HISTORY_SCHEMA, ARRIVAL_KEY, SEAT_KEY)
+    table = UpsertTable(spark, f"{folder}/table", PAIR_SCHEMA, ARRIVAL_KEY, SEAT_KEY)
+    is_order, is_refund = F.isnotnull("ordered"), F.isnotnull("refunded")
+
+    def apply(rows: DataFrame, batch: int) -> None:
+        arrival = F.lit(batch).cast("long")
+        with materialized(rows.withColumn("arrival", arrival)) as arrived:
+
+            def side(own: Column, other: Column, *columns: Column | str) -> DataFrame:
+                seats = arrived.where(other).select(*SEAT_KEY)
+                earlier = history.lookup(seats, where=own & (F.col("arrival") < batch))
+                return stack(arrived.where(own), earlier).select(*SEAT_KEY, *columns)
+
+            joined = skew_join(
+                side(is_order, is_refund, "ordered", F.col("arrival").alias("order_arrival")),
+                side(is_refund, is_order, "refunded", "ret_cla_type", "ret_cuc_cnt", "arrival"),
+                SEAT_KEY,
+            )
+            found = _pairs(joined, F.greatest("order_arrival", "arrival") == batch)
+            table.upsert(found.withColumn("arrival", arrival), batch)
+            history.upsert(arrived, batch)
+
+    events = stack(orders, refunds).dropna(subset=list(SEAT_KEY))
+    return LiveTable.updating(events, folder, apply, lambda: table.read_clustered().drop("arrival"))
 
 
 def _with_watermark(rows: DataFrame, seconds: str, lateness: timedelta) -> DataFrame:

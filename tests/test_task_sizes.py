@@ -11,10 +11,12 @@ from rollbook.operators import partitions
 from rollbook.operators.overlaps import Overlaps
 from rollbook.operators.sieves import sift
 from rollbook.plans.students import build_student_report
-from rollbook.sources.schemas import STUDENT_KEY
+from rollbook.sources.schemas import ENROLMENTS, REFUNDS, STUDENT_KEY
+from rollbook.sources.warehouse import Warehouse
 from rollbook.storage.upserts import UpsertTable
-from rollbook.streaming import sessions
-from tests.support import order, plan_of, rows_of, settings, student
+from rollbook.streaming import order_desk, sessions
+from rollbook.streaming.live import replay
+from tests.support import order, plan_of, refund, rows_of, settings, student
 
 BYTES_PER_TASK = 256
 
@@ -129,3 +131,13 @@ def test_erasure_finds_its_accounts_once_and_sifts_before_joining(spark, school,
     (before,) = (plan for plan in stored_plans if "erased_rows" in plan)
     assert "is_del" not in before
     assert len(re.findall("BroadcastHashJoin.*_word#", before)) == 8
+
+
+def test_refunds_are_matched_without_keeping_every_order_in_state(spark, school, tmp_path):
+    def job(warehouse, _):
+        return order_desk.live_refund_matching(warehouse, str(tmp_path))
+
+    rows = [order("s", "c", 1), refund("s", "c", 1, 1)] * 3
+    warehouse = Warehouse.from_folder(spark, school(*rows))
+    assert replay(warehouse, [ENROLMENTS, REFUNDS], job, deliveries=2).count() == 9
+    assert not (tmp_path / "checkpoint" / "state").exists()
