@@ -67,4 +67,4 @@ def upsert_memberships(spark: SparkSession, batches: Iterable[DataFrame], folder
     table = UpsertTable(spark, folder, STATUS_SCHEMA, SEAT_KEY)
     for events in batches:
         table.merge(events, table.next_batch(), latest_status)
-    return table.read()
+    return table.read_clustered()

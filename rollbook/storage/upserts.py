@@ -135,13 +135,13 @@ class UpsertTable:
         """Upsert what ``combine`` makes of ``rows`` and the stored rows of the same keys.
 
         ``combine`` folds each key's rows into one of the same shape, as a sum or a minimum does.
+        ``rows`` are shuffled as they are, so combine them first if one key may hold a large share.
         """
         if self.next_batch() == 0:
-            self.upsert(combine(rows), batch)
+            self.upsert(combine(spread(rows, *self.key)), batch)
             return
-        with materialized(combine(rows)) as changes:
-            stored = self.lookup(changes.select(*self.key))
-            self.upsert(combine(changes.unionByName(stored)), batch)
+        with materialized(rows) as arrived:
+            self.upsert(combine(self.gather(arrived, self.key).drop("is_stored")), batch)
 
     def _buckets(self, progress: _Progress) -> Buckets:
         return Buckets(self.bucket_by or self.key, len(progress.next))

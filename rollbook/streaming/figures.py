@@ -62,7 +62,8 @@ def live_student_totals(
         first = first_row("class_time")["class_time"]
         with materialized(bookings) as arrived:
             gains = of_batch(arrived).per_booking(stu_first_class_time=first)
-            table.merge(gains.withColumnRenamed("lessons", "stu_curriculum_amounts"), batch, add_up)
+            totals = add_up(gains.withColumnRenamed("lessons", "stu_curriculum_amounts"))
+            table.merge(totals, batch, add_up)
 
     return LiveTable.updating(attendance.bookings, folder, apply, table.read)
 

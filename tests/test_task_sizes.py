@@ -141,3 +141,12 @@ def test_refunds_are_matched_without_keeping_every_order_in_state(spark, school,
     warehouse = Warehouse.from_folder(spark, school(*rows))
     assert replay(warehouse, [ENROLMENTS, REFUNDS], job, deliveries=2).count() == 9
     assert not (tmp_path / "checkpoint" / "state").exists()
+
+
+def test_a_merge_shuffles_by_key_once(spark, tmp_path, stored_plans):
+    table = UpsertTable(spark, str(tmp_path), "key string, n bigint", ["key"])
+    for batch, keys in enumerate([("a", "b", None), ("a", "a", None), ("a",)]):
+        rows = spark.createDataFrame([(key, 1) for key in keys], table.schema)
+        table.merge(rows, batch, lambda rows: rows.groupBy("key").sum("n").toDF("key", "n"))
+    assert len(re.findall("Exchange hash.*key#", "".join(stored_plans))) == 3
+    assert rows_of(table.read_clustered()) == [(None, 2), ("a", 4), ("b", 1)]
