@@ -150,3 +150,8 @@ def test_a_merge_shuffles_by_key_once(spark, tmp_path, stored_plans):
         table.merge(rows, batch, lambda rows: rows.groupBy("key").sum("n").toDF("key", "n"))
     assert len(re.findall("Exchange hash.*key#", "".join(stored_plans))) == 3
     assert rows_of(table.read_clustered()) == [(None, 2), ("a", 4), ("b", 1)]
+
+
+def test_first_lessons_are_sorted_in_small_tasks(spark, small, small_tasks):
+    plan = plan_of(QUERIES["student_first_lesson"](spark, small))
+    assert_tasks_follow_orders(plan, small, "cla_id", "_salt")
