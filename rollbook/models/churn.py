@@ -9,7 +9,8 @@ from rollbook.config import DEFAULT_CONFIG, ReportConfig
 from rollbook.functions.dates import real_date, real_day
 from rollbook.functions.measures import first_row, mode_mask
 from rollbook.models.logistic import predict_chance
-from rollbook.operators.joins import skew_join, stack
+from rollbook.operators.joins import salted_join, stack
+from rollbook.operators.partitions import spread
 from rollbook.plans import rules
 from rollbook.plans.attendance import student_attendance
 from rollbook.sources.schemas import CLASS_KEY, ENROLMENTS, REFUNDS, SEAT_KEY, STUDENT_KEY
@@ -37,8 +38,7 @@ def _ordered_seats(warehouse: Warehouse, config: ReportConfig) -> DataFrame:
         .select(*STUDENT_KEY, F.col("rc_cla_id").alias("cla_id"), F.lit(True).alias("is_refund"))
     )
     seats = (
-        stack(orders, withdrawals)
-        .dropna(subset=list(SEAT_KEY))
+        spread(stack(orders, withdrawals).dropna(subset=list(SEAT_KEY)), *SEAT_KEY)
         .groupBy(*SEAT_KEY)
         .agg(
             F.bool_or("is_refund").alias("refunded"),
@@ -56,7 +56,9 @@ def _ordered_seats(warehouse: Warehouse, config: ReportConfig) -> DataFrame:
         .agg(first_row("start", "class_type", "subj_id", "term_id", "total_cuc_cnt").alias("first"))
         .select(*CLASS_KEY, "first.*")
     )
-    return skew_join(seats, classes, CLASS_KEY)
+    sizes = materialize(orders.groupBy(*CLASS_KEY).count())
+    sized = classes.join(sizes, list(CLASS_KEY))
+    return salted_join(seats, sized, CLASS_KEY, sizes=sizes, size="count", spread_by=["stu_id"])
 
 
 def refund_risk_model(

@@ -155,3 +155,11 @@ def test_a_merge_shuffles_by_key_once(spark, tmp_path, stored_plans):
 def test_first_lessons_are_sorted_in_small_tasks(spark, small, small_tasks):
     plan = plan_of(QUERIES["student_first_lesson"](spark, small))
     assert_tasks_follow_orders(plan, small, "cla_id", "_salt")
+
+
+def test_seats_at_risk_are_grouped_and_joined_in_small_tasks(
+    spark, small, small_tasks, stored_plans
+):
+    QUERIES["refund_risk_model"](spark, small)
+    (seats,) = (plan for plan in stored_plans if "never_ordered" in plan)
+    assert_tasks_follow_orders(seats, small, "stu_id", "_salt")
