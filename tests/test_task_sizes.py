@@ -163,3 +163,8 @@ def test_seats_at_risk_are_grouped_and_joined_in_small_tasks(
     QUERIES["refund_risk_model"](spark, small)
     (seats,) = (plan for plan in stored_plans if "never_ordered" in plan)
     assert_tasks_follow_orders(seats, small, "stu_id", "_salt")
+
+
+def test_branch_summary_is_joined_in_small_tasks(spark, small, small_tasks):
+    plan = plan_of(QUERIES["branch_report_summary"](spark, small))
+    assert_tasks_follow_orders(plan, small, "cla_id", "_salt")
