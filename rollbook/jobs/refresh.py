@@ -9,12 +9,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.config import DEFAULT_CONFIG, ReportConfig
 from rollbook.jobs.publishing import STAFF_REPORT, STUDENT_REPORT, Report, stage
-from rollbook.operators.joins import skew_join
+from rollbook.operators.partitions import spread
+from rollbook.operators.sieves import keep_keys
 from rollbook.session import concurrently
 from rollbook.sources.warehouse import Source, open_warehouse
 from rollbook.storage.database import Database
@@ -27,7 +28,7 @@ def compare_reports(report: Report, old: DataFrame, new: DataFrame) -> DataFrame
 
     A person is ``unchanged`` if both versions hold the same rows equally often. Otherwise they are
     ``inserted``, ``updated`` or, for instance after their account was deleted, ``removed``.
-    Rows are compared by a digest of 128 bits, so only keys and digests are shuffled.
+    Rows are compared by a digest of 128 bits, so only keys and digests are shuffled, and once.
     """
     # A hash skips nulls, so it is also told where they are.
     values = [value for name in report.columns for value in (F.isnull(name), F.col(name))]
@@ -39,10 +40,10 @@ def compare_reports(report: Report, old: DataFrame, new: DataFrame) -> DataFrame
         .when(F.col("differs"), "updated")
         .otherwise("unchanged")
     )
+    both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
     return (
-        old.withColumn("is_new", F.lit(False))
-        .unionByName(new.withColumn("is_new", F.lit(True)))
-        .groupBy(*report.key, lessons, *digest)
+        spread(both.select(is_new, *report.key, lessons, *digest), *report.key)
+        .groupBy(*report.key, lessons, "digest0", "digest1")
         .agg(F.count_if(~is_new).alias("old_rows"), F.count_if(is_new).alias("new_rows"))
         .groupBy(*report.key)
         .agg(
@@ -72,18 +73,18 @@ class ChangeSet:
         """Store the changes as work tables ``<report>_outcomes`` and ``<report>_changes``."""
         name = report.published_table
         outcomes = work.replace(f"{name}_outcomes", compare_reports(report, old, new))
-        rows = skew_join(new, _changed_people(report, outcomes), report.key, "left_semi")
+        rows = keep_keys(new.dropna(subset=report.key), outcomes, report.key, _has_changed())
         return cls(report, outcomes, work.replace(f"{name}_changes", rows.select(*report.columns)))
 
     def apply(self, target: Database) -> DataFrame:
         """Replace all published rows of each changed person. Doing so again changes nothing."""
-        changed = _changed_people(self.report, self.outcomes)
+        changed = self.outcomes.where(_has_changed()).select(*self.report.key)
         target.upsert(self.report.published_table, changed, self.rows)
         return self.report.read(target)
 
 
-def _changed_people(report: Report, outcomes: DataFrame) -> DataFrame:
-    return outcomes.where(F.col("outcome") != "unchanged").select(*report.key)
+def _has_changed() -> Column:
+    return F.col("outcome") != "unchanged"
 
 
 def refresh(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_WORDS = 2**19
@@ -27,3 +27,19 @@ def sift(
     # Null-safe, so that both parts keep the same outer join and share its broadcast.
     passes = F.zeroifnull("_bits").bitwiseAND(bit) != 0
     return probed.where(passes).drop("_word", "_bits"), probed.where(~passes).drop("_word", "_bits")
+
+
+def keep_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str], wanted: Column) -> DataFrame:
+    """The ``rows`` whose ``key`` is ``wanted`` in ``keys``, a stored table that lists them all.
+
+    The rows are sifted by the wanted keys or by the others, whichever are fewer, so that few are
+    shuffled both when nearly all stay and when nearly all go. Nulls count as equal.
+    """
+    staying, going = keys.agg(F.count_if(wanted), F.count_if(~wanted)).first()
+    fewer = keys.where(wanted if staying <= going else ~wanted).select(*key)
+    suspects, others = sift(rows, fewer, key)
+    fewer = fewer.toDF(*(f"_{name}" for name in key))
+    same = [F.equal_null(name, f"_{name}") for name in key]
+    if staying <= going:
+        return suspects.join(fewer, same, "left_semi")
+    return others.unionByName(suspects.join(fewer, same, "left_anti"))

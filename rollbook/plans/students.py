@@ -7,6 +7,7 @@ unknown students and a null id. Only the final report is limited to active stude
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,9 +19,10 @@ from rollbook.functions.measures import first_row, hours, mode_mask, mode_segmen
 from rollbook.functions.predicates import all_present
 from rollbook.functions.text import clean_name, percent_label, report_id
 from rollbook.operators.joins import skew_join
+from rollbook.operators.partitions import tasks_for
 from rollbook.operators.ranking import number_rows
 from rollbook.plans import rules
-from rollbook.plans.attendance import PACKAGE_COLUMNS, Attendance, covers
+from rollbook.plans.attendance import Attendance
 from rollbook.session import concurrently
 from rollbook.sources.schemas import CLASS_KEY, STUDENT_KEY, TEACHERS
 from rollbook.sources.warehouse import Source, Warehouse, open_warehouse
@@ -241,48 +243,29 @@ def student_mode_mask(
 def study_summary(warehouse: Warehouse, config: ReportConfig) -> DataFrame:
     """Lesson count, first lessons and mode segment of each student who attended anything.
 
-    All are settled per package first, so the bookings are shuffled only twice: to their package
-    and then to their student.
+    The bookings are shuffled only twice: to their class and then to their student.
     """
     # A booking that is too late or lacks a count attends nothing, but its mode still counts.
     complete = all_present("reg_cuc_cnt", "ret_cuc_cnt")
     in_time = on_or_before("booking_time", config.as_of)
-    bookings = (
-        rules.bookings(warehouse, until=None)
-        .withColumn("kind", F.when(complete & in_time, F.col("kind")).otherwise("mode only"))
-        .fillna(0, ["reg_cuc_cnt", "ret_cuc_cnt"])
+    bookings = rules.bookings(warehouse, until=None).withColumn(
+        "kind", F.when(complete & in_time, F.col("kind"))
     )
-    attendance = Attendance.of(warehouse, config, bookings)
-    valid = attendance.by_class(rules.valid_classes(warehouse, config).drop("tea_id"))
-    timetable = attendance.by_class(attendance.timetable).withColumnsRenamed(
-        {name: f"_{name}" for name in CLASS_KEY}
-    )
-    attends = [
-        *(F.col(name) == F.col(f"_{name}") for name in CLASS_KEY),
-        rules.has_started(config.as_of),
-        covers(config.refund_bounds),
-    ]
-    attended, online = F.isnotnull("cuc_no"), F.col("class_type") == ONLINE
-    summaries = (
-        attendance.by_class(attendance.packages())
-        .join(valid, list(CLASS_KEY))
-        .join(timetable.hint("merge"), attends, "left")
-        .groupBy(*PACKAGE_COLUMNS)
-        .agg(
-            F.count_if(attended).alias("lessons"),
-            F.min(F.when(attended, F.struct(*_LESSON_ORDER))).alias("first"),
-            F.min(F.when(attended & online, F.struct("class_time"))).alias("first_online"),
-            mode_mask().alias("mode_mask"),
-        )
+    attendance = replace(
+        Attendance.of(warehouse, config, bookings), classes=rules.valid_classes(warehouse, config)
     )
+    openings = attendance.openings(counts=rules.has_started(config.as_of))
+    attended, online = F.col("lessons") > 0, F.col("class_type") == ONLINE
     return (
-        attendance.bookings_of(summaries)
+        attendance.by_student(openings)
         .groupBy(*STUDENT_KEY)
         .agg(
             F.sum("lessons").alias("lessons"),
-            F.min("first").alias("first"),
-            F.min("first_online")["class_time"].alias("stu_first_online_class_time"),
-            mode_segment(F.bit_or("mode_mask")).alias("class_type"),
+            F.min(F.when(attended, F.struct(*_LESSON_ORDER))).alias("first"),
+            F.min(F.when(attended & online, F.struct("class_time")))["class_time"].alias(
+                "stu_first_online_class_time"
+            ),
+            mode_segment(mode_mask()).alias("class_type"),
         )
         .where(F.col("lessons") > 0)
         .select("*", *_first_lesson_columns())
@@ -300,8 +283,10 @@ def join_report_rows(warehouse: Warehouse, students: DataFrame, summary: DataFra
         F.col("tea_id").alias("stu_first_class_teacher_id"),
         clean_name("tea_real_name").alias("stu_first_class_teacher_name"),
     )
-    studied = skew_join(students, summary, STUDENT_KEY)
-    return skew_join(studied, teachers, ["stu_first_class_teacher_id", "city_id"], "left")
+    named = skew_join(summary, teachers, ["stu_first_class_teacher_id", "city_id"], "left")
+    # Whole report rows are never shuffled, and come out by branch, which stores compactly.
+    key, tasks = ["city_id", "stu_id"], tasks_for(students, summary)
+    return students.repartition(tasks, *key).join(named.repartition(tasks, *key).hint("merge"), key)
 
 
 def build_student_report(

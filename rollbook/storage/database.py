@@ -11,9 +11,11 @@ from typing import Self
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rollbook.operators.sieves import keep_keys
 from rollbook.storage import files
-from rollbook.storage.scratch import materialize, scratch_path
+from rollbook.storage.scratch import materialize, materialized, scratch_path
 
 
 class TargetMismatchError(ValueError):
@@ -37,6 +39,7 @@ class Database:
 
     New tables are Parquet folders below the database's location. Without a persistent metastore
     the catalog forgets them when the session ends; opening the same location finds them again.
+    They are compressed with Zstandard, unless the session names a codec.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str | PathLike | None = None):
@@ -101,7 +104,7 @@ class Database:
             OwnInputError: ``rows`` are read from the table's own folder. It is left unchanged.
         """
         self.refuse_own_input(table, rows)
-        rows.write.saveAsTable(
+        rows.write.option("compression", self._codec()).saveAsTable(
             self.full_name(table), format="parquet", mode="overwrite", path=self._folder(table)
         )
         if stamp is not None:
@@ -152,15 +155,21 @@ class Database:
         """Swap all rows of the given ``keys`` for ``rows``, keep the others, and read back.
 
         A key without new rows is deleted. Columns are matched by position. The merged rows are
-        written once, unless the table cannot be swapped and they have to be staged first.
+        written once, unless the table cannot be swapped and they have to be staged first. Which
+        stored rows stay is settled on their keys alone.
         """
         if keys.isEmpty():
             return self.read(table)
-        kept = self.read(table).toDF(*rows.columns).join(keys, keys.columns, "left_anti")
-        merged = rows.unionByName(kept)
-        if not self._is_plain_folder(table):
-            merged = materialize(merged)
-        return self.overwrite(table, merged)
+        stored, key = self.read(table).toDF(*rows.columns), keys.columns
+        swapped = keys.distinct().withColumn("_swapped", F.lit(True))
+        with materialized(stored.select(*key).join(swapped, key, "left"), "zstd") as fates:
+            merged = rows.unionByName(keep_keys(stored, fates, key, F.isnull("_swapped")))
+            if not self._is_plain_folder(table):
+                merged = materialize(merged)
+            return self.overwrite(table, merged)
+
+    def _codec(self) -> str:
+        return self.spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
 
     def _is_plain_folder(self, table: str) -> bool:
         ((text,),) = self.spark.sql(f"DESCRIBE EXTENDED {self.full_name(table)} AS JSON").collect()
@@ -175,7 +184,7 @@ class Database:
     def _swap_in(self, table: str, rows: DataFrame) -> None:
         previous, incoming = self._beside(table, "previous"), self._beside(table, "incoming")
         spare = incoming if files.exists(self.spark, incoming) else previous
-        rows.write.parquet(spare, mode="overwrite")
+        rows.write.parquet(spare, mode="overwrite", compression=self._codec())
         if spare == previous:
             files.move(self.spark, previous, incoming)
         files.move(self.spark, self._folder(table), previous)

@@ -7,14 +7,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.config import DEFAULT_CONFIG
+from rollbook.definitions import definition
 from rollbook.listings.orders import orders_to_date
-from rollbook.operators.joins import salted_join, skew_join
+from rollbook.operators.joins import deal_salted, salted_join, skew_join
 from rollbook.operators.overlaps import Overlaps
 from rollbook.operators.ranking import number_rows, top_per_group
 from rollbook.operators.sequences import repeat_rows
 from rollbook.plans import staff, students
 from rollbook.sources.warehouse import Warehouse
-from tests.support import plan_of, rows_of, settings
+from tests.support import (
+    assert_equals_sql,
+    class_row,
+    course,
+    order,
+    plan_of,
+    rows_of,
+    settings,
+    student,
+)
 
 # Nothing is broadcast, and a few kilobytes count as a large partition.
 AS_IF_LARGE = {
@@ -133,3 +143,23 @@ def test_summaries_scan_the_classes_once_and_shuffle_little(spark, small, summar
         plan = plan_of(summary(Warehouse.from_folder(spark, small), DEFAULT_CONFIG))
     assert len(re.findall("FileScan.*term_id", plan)) == 1
     assert len(re.findall("- Exchange hash", plan)) <= shuffles
+
+
+def test_student_summary_meets_classes_and_timetable_in_one_step(spark, small):
+    with settings(spark, AS_IF_LARGE | {"adaptive.enabled": False}):
+        plan = plan_of(students.study_summary(Warehouse.from_folder(spark, small), DEFAULT_CONFIG))
+    assert len(re.findall("- Exchange hash", plan)) == 4
+
+
+def test_dealing_two_tables_spreads_a_hot_key_and_loses_no_match(spark, skewed):
+    facts, lookup = deal_salted(skewed, spark.range(1000).toDF("key"), ["key"], spread_by=["id"])
+    assert largest_share(facts, F.spark_partition_id()) < 0.3
+    assert facts.join(lookup, ["key", "_salt"]).count() == ROWS
+
+
+def test_report_of_a_salted_class_with_conflicting_rows_equals_its_definition(spark, school):
+    people = [student(f"s{n}") for n in range(2500)]
+    orders = [order(f"s{n}", "open", n % 5) for n in range(2500)]
+    folder = school(*people, *orders, *course("open", 4), class_row("open", 3, venue_id="z"))
+    report = students.build_student_report(spark, folder)
+    assert_equals_sql(report.toArrow(), definition("student_report"), folder)
