@@ -168,3 +168,9 @@ def test_seats_at_risk_are_grouped_and_joined_in_small_tasks(
 def test_branch_summary_is_joined_in_small_tasks(spark, small, small_tasks):
     plan = plan_of(QUERIES["branch_report_summary"](spark, small))
     assert_tasks_follow_orders(plan, small, "cla_id", "_salt")
+
+
+def test_classmates_seats_are_made_distinct_in_small_tasks(spark, small, small_tasks, stored_plans):
+    QUERIES["student_closest_classmate"](spark, small)
+    (seats,) = (plan for plan in stored_plans if "_salt" in plan)
+    assert_tasks_follow_orders(seats, small, "stu_id")
