@@ -14,6 +14,7 @@ from rollbook.operators.overlaps import Overlaps
 from rollbook.operators.ranking import number_rows, top_per_group
 from rollbook.operators.sequences import repeat_rows
 from rollbook.plans import staff, students
+from rollbook.plans.attendance import Attendance
 from rollbook.sources.warehouse import Warehouse
 from tests.support import (
     assert_equals_sql,
@@ -163,3 +164,10 @@ def test_report_of_a_salted_class_with_conflicting_rows_equals_its_definition(sp
     folder = school(*people, *orders, *course("open", 4), class_row("open", 3, venue_id="z"))
     report = students.build_student_report(spark, folder)
     assert_equals_sql(report.toArrow(), definition("student_report"), folder)
+
+
+def test_booking_without_lessons_carries_only_its_student_and_mode(spark, school):
+    warehouse = Warehouse.from_folder(spark, school(order("s", "c", 0), *course("c", 2)))
+    (row,) = Attendance.of(warehouse, DEFAULT_CONFIG).openings().collect()
+    filled = {name: value for name, value in row.asDict().items() if value is not None}
+    assert filled == {"city_id": "01", "stu_id": "s", "class_type": "4", "lessons": 0}
