@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.config import CLASSROOM_MODES, DEFAULT_CONFIG, MODES, ReportConfig
@@ -11,7 +11,7 @@ from rollbook.functions.measures import first_row, mode_mask
 from rollbook.operators.joins import skew_join, stack
 from rollbook.operators.sequences import disjoint_intervals, interval_steps
 from rollbook.plans import rules
-from rollbook.plans.attendance import covered_range, student_attendance
+from rollbook.plans.attendance import PACKAGE_COLUMNS, Attendance, covered_range, student_attendance
 from rollbook.plans.students import join_report_rows, student_profiles, study_summary
 from rollbook.sources.schemas import CLASS_KEY, SEAT_KEY, STUDENT_KEY
 from rollbook.sources.warehouse import Source, open_warehouse
@@ -45,15 +45,22 @@ def branch_report_summary(
     return summary.select("level", *summary.columns[:-1])
 
 
-def _students_per_cell(attended: DataFrame) -> DataFrame:
+def _students_per_cell(attendance: Attendance, month: Column) -> DataFrame:
     """Partial counts of a branch's distinct students by month and mode, where null means all.
 
-    A student's modes are folded into a mask, so the rows are only doubled, not multiplied by four.
+    A booking travels to its student with the list of its months, and is spread over them only in
+    the student's task. There the modes are folded into a mask, so they multiply no rows.
     """
-    monthly = [*STUDENT_KEY, "lesson_month"]
+    months = (
+        attendance.per_package(month, "class_type")
+        .groupBy(*PACKAGE_COLUMNS, "class_type")
+        .agg(F.collect_list("lesson_month").alias("months"))
+    )
     has_mode = F.col("modes").bitwiseAND(F.col("class_type").cast("long")) > 0
     return (
-        attended.groupingSets([monthly, [*STUDENT_KEY]], *monthly)
+        attendance.by_student(attendance.bookings_of(months))
+        .withColumn("lesson_month", F.explode(F.array_append("months", F.lit(None).cast("string"))))
+        .groupBy(*STUDENT_KEY, "lesson_month")
         .agg(mode_mask().alias("modes"))
         .groupBy("city_id", "lesson_month", "modes")
         .agg(F.count("*").alias("students"))
@@ -79,7 +86,7 @@ def lesson_volume_cube(
         attendance.volume(*CLASS_KEY, month, "class_type")
         .groupingSets(subsets, "city_id", *cell)
         .agg(F.sum("lessons").alias("lessons"), F.count_distinct("cla_id").alias("classes")),
-        _students_per_cell(attendance.per_booking(month, "class_type")),
+        _students_per_cell(attendance, month),
     )
     return per_branch.groupingSets([["city_id", *cell], cell], "city_id", *cell).agg(
         *(F.sum(measure).alias(measure) for measure in ("lessons", "students", "classes"))

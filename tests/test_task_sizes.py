@@ -174,3 +174,9 @@ def test_classmates_seats_are_made_distinct_in_small_tasks(spark, small, small_t
     QUERIES["student_closest_classmate"](spark, small)
     (seats,) = (plan for plan in stored_plans if "_salt" in plan)
     assert_tasks_follow_orders(seats, small, "stu_id")
+
+
+def test_volume_cube_shuffles_no_row_per_student_and_month(spark, small, small_tasks):
+    plan = plan_of(QUERIES["lesson_volume_cube"](spark, small))
+    assert_tasks_follow_orders(plan, small, "stu_id")
+    assert not re.search("Exchange.*stu_id#.*lesson_month#", plan)
