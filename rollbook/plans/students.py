@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rollbook.config import DEFAULT_CONFIG, ONLINE, ReportConfig
 from rollbook.functions.dates import on_or_before, years_since
-from rollbook.functions.measures import first_row, hours, mode_mask, mode_segment
+from rollbook.functions.measures import hours, mode_mask, mode_segment
 from rollbook.functions.predicates import all_present
 from rollbook.functions.text import clean_name, percent_label, report_id
 from rollbook.operators.joins import skew_join
@@ -144,13 +144,19 @@ def student_first_online(
 
 def _first_lessons(attendance: Attendance) -> DataFrame:
     return (
-        attendance.per_booking(first=first_row(*_LESSON_ORDER))
+        attendance.by_student(attendance.openings())
         .groupBy(*STUDENT_KEY)
-        .agg(F.min("first").alias("first"))
+        .agg(_first_lesson())
+        .where(F.isnotnull("first"))
         .select("city_id", "stu_id", *_first_lesson_columns())
     )
 
 
+def _first_lesson() -> Column:
+    """Aggregate over :meth:`Attendance.openings`: the ``first`` lesson, or null without any."""
+    return F.min(F.when(F.col("lessons") > 0, F.struct(*_LESSON_ORDER))).alias("first")
+
+
 def _first_lesson_columns() -> list[Column]:
     return [F.col(f"first.{field}").alias(name) for field, name in _FIRST_LESSON_NAMES.items()]
 
@@ -261,7 +267,7 @@ def study_summary(warehouse: Warehouse, config: ReportConfig) -> DataFrame:
         .groupBy(*STUDENT_KEY)
         .agg(
             F.sum("lessons").alias("lessons"),
-            F.min(F.when(attended, F.struct(*_LESSON_ORDER))).alias("first"),
+            _first_lesson(),
             F.min(F.when(attended & online, F.struct("class_time")))["class_time"].alias(
                 "stu_first_online_class_time"
             ),

@@ -180,3 +180,8 @@ def test_volume_cube_shuffles_no_row_per_student_and_month(spark, small, small_t
     plan = plan_of(QUERIES["lesson_volume_cube"](spark, small))
     assert_tasks_follow_orders(plan, small, "stu_id")
     assert not re.search("Exchange.*stu_id#.*lesson_month#", plan)
+
+
+def test_first_lessons_are_chosen_per_student_in_small_tasks(spark, small, small_tasks):
+    plan = plan_of(QUERIES["student_first_lesson"](spark, small))
+    assert_tasks_follow_orders(plan, small, "stu_id")
