@@ -185,3 +185,8 @@ def test_volume_cube_shuffles_no_row_per_student_and_month(spark, small, small_t
 def test_first_lessons_are_chosen_per_student_in_small_tasks(spark, small, small_tasks):
     plan = plan_of(QUERIES["student_first_lesson"](spark, small))
     assert_tasks_follow_orders(plan, small, "stu_id")
+
+
+def test_branch_summary_meets_its_students_in_small_tasks(spark, small, small_tasks):
+    plan = plan_of(QUERIES["branch_report_summary"](spark, small))
+    assert_tasks_follow_orders(plan, small, "stu_id")
