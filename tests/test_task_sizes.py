@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from rollbook.catalogue import QUERIES
+from rollbook.jobs import inspection
 from rollbook.operators import partitions
 from rollbook.operators.overlaps import Overlaps
 from rollbook.operators.sieves import sift
 from rollbook.plans.students import build_student_report
 from rollbook.sources.schemas import ENROLMENTS, REFUNDS, STUDENT_KEY
 from rollbook.sources.warehouse import Warehouse
+from rollbook.storage.database import Database
 from rollbook.storage.upserts import UpsertTable
 from rollbook.streaming import order_desk, sessions
 from rollbook.streaming.live import replay
@@ -41,6 +43,19 @@ def stored_plans(spark, monkeypatch):
         yield plans
 
 
+@pytest.fixture
+def table_plans(monkeypatch):
+    """The plan of each table that a database replaced, by the table's name."""
+    plans, replace = {}, Database.replace
+
+    def record(database, table, rows, stamp=None):
+        plans[table] = plan_of(rows)
+        return replace(database, table, rows, stamp)
+
+    monkeypatch.setattr(Database, "replace", record)
+    return plans
+
+
 def fixed_tasks(plan, column):
     """The task counts of the shuffles by ``column`` that adaptive execution cannot merge."""
     found = re.findall(rf"partitioning\(.*{column}#.*, (\d+)\), REPARTITION_BY_NUM", plan)
@@ -190,3 +205,8 @@ def test_first_lessons_are_chosen_per_student_in_small_tasks(spark, small, small
 def test_branch_summary_meets_its_students_in_small_tasks(spark, small, small_tasks):
     plan = plan_of(QUERIES["branch_report_summary"](spark, small))
     assert_tasks_follow_orders(plan, small, "stu_id")
+
+
+def test_name_lookup_joins_the_report_in_small_tasks(spark, small, small_tasks, table_plans):
+    inspection.student_name_lookup(spark, small)
+    assert min(fixed_tasks(table_plans["student_report_staged"], "stu_id"), default=0) > 4
