@@ -210,3 +210,9 @@ def test_branch_summary_meets_its_students_in_small_tasks(spark, small, small_ta
 def test_name_lookup_joins_the_report_in_small_tasks(spark, small, small_tasks, table_plans):
     inspection.student_name_lookup(spark, small)
     assert min(fixed_tasks(table_plans["student_report_staged"], "stu_id"), default=0) > 4
+
+
+def test_preview_sums_up_its_students_in_small_tasks(spark, small, small_tasks, stored_plans):
+    assert inspection.student_report_preview(spark, small, rows=2).count() == 2
+    (summary,) = (plan for plan in stored_plans if "_salt" in plan)
+    assert_tasks_follow_orders("\n".join(re.findall("Exchange hash.*", summary)), small, "stu_id")
