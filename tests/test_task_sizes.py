@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from rollbook.catalogue import QUERIES
-from rollbook.jobs import inspection
+from rollbook.jobs import inspection, publishing
 from rollbook.operators import partitions
 from rollbook.operators.overlaps import Overlaps
 from rollbook.operators.sieves import sift
@@ -216,3 +216,10 @@ def test_preview_sums_up_its_students_in_small_tasks(spark, small, small_tasks,
     assert inspection.student_report_preview(spark, small, rows=2).count() == 2
     (summary,) = (plan for plan in stored_plans if "_salt" in plan)
     assert_tasks_follow_orders("\n".join(re.findall("Exchange hash.*", summary)), small, "stu_id")
+
+
+def test_publishing_shuffles_no_whole_student_rows(spark, small, table_plans):
+    with settings(spark, {"autoBroadcastJoinThreshold": -1}):
+        publishing.publish_reports(spark, small)
+    last_step = re.search("(Exchange|Join) .*", table_plans["student_report_staged"])[0]
+    assert re.match("Join .*stu_id#", last_step)
