@@ -3,6 +3,7 @@
 import re
 from math import ceil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -18,7 +19,7 @@ from rollbook.storage.database import Database
 from rollbook.storage.upserts import UpsertTable
 from rollbook.streaming import order_desk, sessions
 from rollbook.streaming.live import replay
-from tests.support import order, plan_of, refund, rows_of, settings, student
+from tests.support import course, order, plan_of, refund, rows_of, settings, student
 
 BYTES_PER_TASK = 256
 
@@ -223,3 +224,13 @@ def test_publishing_shuffles_no_whole_student_rows(spark, small, table_plans):
         publishing.publish_reports(spark, small)
     last_step = re.search("(Exchange|Join) .*", table_plans["student_report_staged"])[0]
     assert re.match("Join .*stu_id#", last_step)
+
+
+def test_typed_sources_are_reported_in_small_tasks(spark, school, small_tasks, table_plans):
+    folder = school(student("s"), order("s", "c", 2), *course("c", 2))
+    path = folder / "dw_regist.parquet"
+    orders = spark.read.parquet(str(path))
+    pq.write_table(orders.withColumn("reg_time", orders.reg_time.cast("timestamp")).toArrow(), path)
+    report = publishing.student_report(spark, Warehouse.from_folder(spark, folder, time_zone="UTC"))
+    assert rows_of(report, "stu_id", "stu_curriculum_amounts") == [("s", 2)]
+    assert min(fixed_tasks(table_plans["student_report_staged"], "stu_id"), default=0) > 4
