@@ -19,12 +19,12 @@ from rollbook.functions.measures import hours, mode_mask, mode_segment
 from rollbook.functions.predicates import all_present
 from rollbook.functions.text import clean_name, percent_label, report_id
 from rollbook.operators.joins import skew_join
-from rollbook.operators.partitions import tasks_for
+from rollbook.operators.partitions import read_in_small_tasks, tasks_for
 from rollbook.operators.ranking import number_rows
 from rollbook.plans import rules
 from rollbook.plans.attendance import Attendance
 from rollbook.session import concurrently
-from rollbook.sources.schemas import CLASS_KEY, STUDENT_KEY, TEACHERS
+from rollbook.sources.schemas import CLASS_KEY, STUDENT_KEY, STUDENTS, TEACHERS
 from rollbook.sources.warehouse import Source, Warehouse, open_warehouse
 from rollbook.storage.database import Database
 from rollbook.storage.scratch import materialize
@@ -91,6 +91,7 @@ def student_memberships(spark: SparkSession, source: Source) -> DataFrame:
 
 def student_profiles(warehouse: Warehouse, config: ReportConfig) -> DataFrame:
     """Each active student row with a cleaned name and the calendar years since sign-up."""
+    read_in_small_tasks(warehouse[STUDENTS])
     return rules.active_students(warehouse, config.as_of).select(
         "city_id",
         "city_name",
