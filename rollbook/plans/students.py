@@ -18,7 +18,7 @@ from rollbook.functions.dates import on_or_before, years_since
 from rollbook.functions.measures import hours, mode_mask, mode_segment
 from rollbook.functions.predicates import all_present
 from rollbook.functions.text import clean_name, percent_label, report_id
-from rollbook.operators.joins import skew_join
+from rollbook.operators.joins import lookup_join, skew_join
 from rollbook.operators.partitions import read_in_small_tasks, tasks_for
 from rollbook.operators.ranking import number_rows
 from rollbook.plans import rules
@@ -290,9 +290,9 @@ def join_report_rows(warehouse: Warehouse, students: DataFrame, summary: DataFra
         F.col("tea_id").alias("stu_first_class_teacher_id"),
         clean_name("tea_real_name").alias("stu_first_class_teacher_name"),
     )
-    named = skew_join(summary, teachers, ["stu_first_class_teacher_id", "city_id"], "left")
-    # Whole report rows are never shuffled, and come out by branch, which stores compactly.
     key, tasks = ["city_id", "stu_id"], tasks_for(students, summary)
+    named = lookup_join(summary, teachers, ["stu_first_class_teacher_id", "city_id"], spread_by=key)
+    # Whole report rows are never shuffled, and come out by branch, which stores compactly.
     return students.repartition(tasks, *key).join(named.repartition(tasks, *key).hint("merge"), key)
 
 

@@ -1,14 +1,28 @@
 """No task of a report holds more rows because the school has grown."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
+from rollbook.definitions import definition
 from rollbook.jobs import inspection
-from rollbook.operators import partitions
+from rollbook.operators import joins, partitions
+from rollbook.plans import students
 from rollbook.sources.schemas import ENROLMENTS, STUDENTS
-from tests.support import course, order, rows_of, student
+from tests.support import (
+    assert_equals_sql,
+    course,
+    order,
+    plan_of,
+    rows_of,
+    settings,
+    student,
+    teacher,
+)
 
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+NO_BROADCAST = {"autoBroadcastJoinThreshold": -1}
 PEOPLE = 3000
 
 
@@ -54,3 +68,29 @@ def test_split_size_stays_for_small_tables_and_where_it_was_chosen(spark, school
     spark.conf.set(SPLIT_SETTING, "64m")
     partitions.read_in_small_tasks(many)
     assert spark.conf.get(SPLIT_SETTING) == "64m"
+
+
+def test_preview_meets_many_teachers_in_small_tasks(spark, school):
+    namesakes = teacher("t1", tea_real_name="Kim"), teacher("t1", tea_real_name="Lee")
+    untaught = student("alone"), order("alone", "d", 1), *course("d", 1, tea_id=None)
+    folder = school(*crowd(), *namesakes, *untaught)
+    with settings(spark, NO_BROADCAST):
+        plan = plan_of(students.build_student_report(spark, folder))
+        shown = inspection.student_report_preview(spark, folder, rows=3 * PEOPLE)
+    assert re.search("partitioning.stu_first_class_teacher_id#.*_salt#.*REPARTITION_BY_NUM", plan)
+    assert_equals_sql(shown.toArrow(), definition("student_report"), folder)
+
+
+@pytest.mark.parametrize("hot", ["0", "NULL"])
+def test_lookup_spreads_a_hot_or_missing_key_and_keeps_its_rows(spark, hot):
+    facts = spark.range(40_000).selectExpr("id", f"if(id % 2 = 0, {hot}, id % 1000) AS key")
+    lookup = spark.range(600).selectExpr("nullif(id % 500, 1) AS key", "id AS value")
+    with settings(spark, NO_BROADCAST | {"shuffle.partitions": 16}):
+        joined = joins.lookup_join(facts, lookup, ["key"], spread_by=["id"])
+        assert most_rows_in_a_task(joined) < 10_000
+        assert rows_of(joined) == rows_of(facts.join(lookup, "key", "left"))
+
+
+def test_a_small_lookup_shuffles_nothing(spark):
+    joined = joins.lookup_join(spark.range(100), spark.range(10), ["id"], spread_by=["id"])
+    assert "Exchange hash" not in plan_of(joined)
