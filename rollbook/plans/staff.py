@@ -16,7 +16,8 @@ from rollbook.config import DEFAULT_CONFIG, ReportConfig
 from rollbook.functions.dates import day_text, years_since
 from rollbook.functions.measures import first_row, hours
 from rollbook.functions.text import clean_name, percent_label, report_id
-from rollbook.operators.joins import skew_join
+from rollbook.operators.joins import skew_join, stack
+from rollbook.operators.partitions import read_in_small_tasks, tasks_for
 from rollbook.operators.ranking import number_rows
 from rollbook.operators.sequences import repeat_rows
 from rollbook.plans import rules
@@ -211,12 +212,24 @@ def _teaching_summary(warehouse: Warehouse, config: ReportConfig) -> DataFrame:
 
 
 def career_summary(warehouse: Warehouse, config: ReportConfig) -> DataFrame:
-    """Lessons, first lesson and students of each person with a held lesson, in one aggregation."""
-    per_class = _lessons_per_class(warehouse, config).join(
-        _bookings_per_class(warehouse), list(CLASS_KEY), "full"
+    """Lessons, first lesson and students of each person with a held lesson, in one aggregation.
+
+    No class is hot once its lessons and bookings are counted, so the counts meet each other and
+    the staff in tasks that grow in number with the timetable.
+    """
+    held, booked = _lessons_per_class(warehouse, config), _bookings_per_class(warehouse)
+    assigned = assignments(warehouse, config)
+    read_in_small_tasks(held, booked, assigned)
+    key, tasks = ["city_id", "cla_id"], tasks_for(held, assigned)
+    per_class = (
+        stack(held, booked)
+        .repartition(tasks, *key)
+        .groupBy(*key)
+        .agg(*(F.max(name).alias(name) for name in ("held", "opening", "booked")))
     )
     return (
-        skew_join(assignments(warehouse, config), per_class, CLASS_KEY)
+        assigned.repartition(tasks, *key)
+        .join(per_class.hint("merge"), key)
         .groupBy(*STAFF_KEY)
         .agg(*_lesson_measures(), _student_measure())
         .where(F.isnotnull("lessons"))

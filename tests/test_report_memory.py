@@ -5,11 +5,13 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from rollbook.config import DEFAULT_CONFIG
 from rollbook.definitions import definition
-from rollbook.jobs import inspection
+from rollbook.jobs import inspection, publishing
 from rollbook.operators import joins, partitions
-from rollbook.plans import students
+from rollbook.plans import staff, students
 from rollbook.sources.schemas import ENROLMENTS, STUDENTS
+from rollbook.sources.warehouse import Warehouse
 from tests.support import (
     assert_equals_sql,
     course,
@@ -94,3 +96,17 @@ def test_lookup_spreads_a_hot_or_missing_key_and_keeps_its_rows(spark, hot):
 def test_a_small_lookup_shuffles_nothing(spark):
     joined = joins.lookup_join(spark.range(100), spark.range(10), ["id"], spread_by=["id"])
     assert "Exchange hash" not in plan_of(joined)
+
+
+def test_staff_meet_their_classes_in_tasks_that_are_not_merged(spark, small):
+    with settings(spark, NO_BROADCAST):
+        plan = plan_of(staff.career_summary(Warehouse.from_folder(spark, small), DEFAULT_CONFIG))
+    assert len(re.findall("partitioning.*cla_id#.*REPARTITION_BY_NUM", plan)) == 2
+
+
+def test_publishing_the_staff_alone_reads_in_small_splits(spark, school, small_splits):
+    folder = school(*crowd(), teacher("t1"))
+    path = in_small_row_groups(folder, ENROLMENTS)
+    published = publishing.publish_reports(spark, folder, reports=[publishing.STAFF_REPORT])
+    assert rows_of(published) == [("staff", 1, 1, 2)]
+    assert most_rows_in_a_task(spark.read.parquet(path)) < PEOPLE / 3
