@@ -110,3 +110,13 @@ def test_publishing_the_staff_alone_reads_in_small_splits(spark, school, small_s
     published = publishing.publish_reports(spark, folder, reports=[publishing.STAFF_REPORT])
     assert rows_of(published) == [("staff", 1, 1, 2)]
     assert most_rows_in_a_task(spark.read.parquet(path)) < PEOPLE / 3
+
+
+def test_a_copy_written_by_one_task_is_read_by_many(spark, tmp_path, small_splits, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 500)
+    rows = spark.range(PEOPLE, numPartitions=1).selectExpr("id", "timestamp_seconds(id) AS time")
+    partitions.write_for_small_tasks(rows, str(tmp_path / "copy"))
+    copy = spark.read.parquet(str(tmp_path / "copy"))
+    partitions.read_in_small_tasks(copy)
+    assert most_rows_in_a_task(copy) == 500
+    assert rows_of(copy) == rows_of(rows)
