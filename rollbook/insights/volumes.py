@@ -26,9 +26,8 @@ def branch_report_summary(
     count per distinct lesson total for it, not the rows.
     """
     warehouse = open_warehouse(spark, source)
-    rows = join_report_rows(
-        warehouse, student_profiles(warehouse, config), study_summary(warehouse, config)
-    )
+    students, studies = student_profiles(warehouse, config), study_summary(warehouse, config)
+    rows = join_report_rows(warehouse, students, studies, stored=False)
     level = (
         F.when(F.grouping("city_id") == 1, "school")
         .when(F.grouping("class_type") == 1, "branch")

@@ -18,7 +18,7 @@ from rollbook.functions.dates import on_or_before, years_since
 from rollbook.functions.measures import hours, mode_mask, mode_segment
 from rollbook.functions.predicates import all_present
 from rollbook.functions.text import clean_name, percent_label, report_id
-from rollbook.operators.joins import lookup_join, skew_join
+from rollbook.operators.joins import is_broadcast, lookup_join, skew_join
 from rollbook.operators.partitions import read_in_small_tasks, tasks_for
 from rollbook.operators.ranking import number_rows
 from rollbook.plans import rules
@@ -280,10 +280,13 @@ def study_summary(warehouse: Warehouse, config: ReportConfig) -> DataFrame:
     )
 
 
-def join_report_rows(warehouse: Warehouse, students: DataFrame, summary: DataFrame) -> DataFrame:
+def join_report_rows(
+    warehouse: Warehouse, students: DataFrame, summary: DataFrame, *, stored: bool = True
+) -> DataFrame:
     """Give each student row its :func:`study_summary` and the name of the first teacher.
 
     Students without lessons drop out. A teacher id on several rows gives a row for each.
+    A ``summary`` that is not ``stored`` yet is stored here if the teachers' join reads it twice.
     """
     teachers = warehouse[TEACHERS].select(
         "city_id",
@@ -291,6 +294,8 @@ def join_report_rows(warehouse: Warehouse, students: DataFrame, summary: DataFra
         clean_name("tea_real_name").alias("stu_first_class_teacher_name"),
     )
     key, tasks = ["city_id", "stu_id"], tasks_for(students, summary)
+    if not stored and not is_broadcast(teachers):
+        summary = materialize(summary, compression="zstd")
     named = lookup_join(summary, teachers, ["stu_first_class_teacher_id", "city_id"], spread_by=key)
     # Whole report rows are never shuffled, and come out by branch, which stores compactly.
     return students.repartition(tasks, *key).join(named.repartition(tasks, *key).hint("merge"), key)

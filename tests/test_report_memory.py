@@ -7,6 +7,7 @@ import pytest
 
 from rollbook.config import DEFAULT_CONFIG
 from rollbook.definitions import definition
+from rollbook.insights.volumes import branch_report_summary
 from rollbook.jobs import inspection, publishing
 from rollbook.operators import joins, partitions
 from rollbook.plans import staff, students
@@ -120,3 +121,12 @@ def test_a_copy_written_by_one_task_is_read_by_many(spark, tmp_path, small_split
     partitions.read_in_small_tasks(copy)
     assert most_rows_in_a_task(copy) == 500
     assert rows_of(copy) == rows_of(rows)
+
+
+def test_branch_summary_spreads_its_teachers_without_summing_up_students_twice(spark, messy):
+    with settings(spark, NO_BROADCAST):
+        summary = branch_report_summary(spark, messy)
+        plan, rows = plan_of(summary), summary.toArrow()
+    assert re.search("partitioning.stu_first_class_teacher_id#.*_salt#.*REPARTITION_BY_NUM", plan)
+    assert "pay_flag" not in plan
+    assert_equals_sql(rows, definition("branch_report_summary"), messy)
